@@ -1,0 +1,161 @@
+"""Pointers into the cube: which cells are surprising, and which explain a change."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+
+from salescube.functions.dates import year_and_month
+from salescube.functions.labels import with_names
+from salescube.functions.measures import exact_total, ratio, sums, to_cents
+from salescube.operators.cube import cube
+from salescube.operators.lattice import GID, Lattice
+from salescube.plans.sales import counted_sales, join_channel, sales_summary
+from salescube.runtime.actions import small_frame
+from salescube.runtime.scratch import materialize
+from salescube.sources.source import SourceLike, open_source
+
+_DIMENSIONS = ("type_key", "category_id", "store_id", "channel_key")
+
+_HISTORY_MONTHS = 12
+_SHORTEST_HISTORY = 6
+# With fewer sales than this to expect in a month, a cell's amount is too erratic to judge.
+_FEWEST_EXPECTED_SALES = 5
+
+
+def unusual_cube_cells(spark: SparkSession, source: SourceLike, threshold: float = 3.5) -> DataFrame:
+    """Flag the months in which a cell of one or two dimensions sold much more or less than expected.
+
+    A cell is expected to keep the share of the whole chain's revenue that it had in the twelve months
+    before, so growth and seasons common to all cells surprise nobody. ``score`` is the departure in
+    standard deviations, which allow for the chance of single sales and for how much the share has
+    swung before. A month in which a cell sold nothing is judged like any other.
+    """
+    tables = open_source(spark, source)
+    amount = F.col("amount").cast("double")
+    finest = (
+        join_channel(counted_sales(tables), tables)
+        .groupBy(*_DIMENSIONS, F.expr("year * 12 + month - 1").alias("period"))
+        .agg(*sums(["sale_count", "amount"]), F.sum(amount * amount).alias("squares"))
+    )
+    lattice = Lattice((*_DIMENSIONS, "period"), large=("store_id",))
+    groupings = [(*chosen, "period") for size in range(3) for chosen in combinations(_DIMENSIONS, size)]
+    cells = materialize(cube(finest, lattice, ["sale_count", "amount", "squares"], groupings))
+
+    is_chain = F.col(GID) == lattice.gid(["period"])
+    # One row per calendar month, which bounds both the collected list and the broadcast.
+    chain = cells.where(is_chain & (amount > 0)).select("period", amount.alias("chain_amount"))
+    periods = F.lit(sorted(row.period for row in chain.collect())).cast("array<int>")
+    following = F.lead("period").over(Window.partitionBy(*_DIMENSIONS).orderBy("period"))
+    spans = cells.where(~is_chain).withColumn("following", following).withColumnRenamed("period", "sold_in")
+    covered = F.filter(periods, lambda p: (p >= F.col("sold_in")) & F.coalesce(p < F.col("following"), F.lit(True)))
+    filled = {c: F.when(F.col("period") == F.col("sold_in"), F.col(c)).otherwise(0) for c in ("sale_count", "amount", "squares")}
+    series = spans.withColumn("period", F.explode(covered)).withColumns(filled).join(F.broadcast(chain), "period")
+
+    flagged = _scored(series).where(F.abs("score") >= threshold)
+    return with_names(
+        flagged.select(
+            *_DIMENSIONS,
+            *year_and_month(F.col("period")),
+            "sale_count",
+            to_cents("amount").alias("amount"),
+            to_cents("expected").alias("expected_amount"),
+            F.round("score", 3).alias("score"),
+        )
+    )
+
+
+def _scored(series: DataFrame) -> DataFrame:
+    """Add ``expected`` and ``score`` to the months that have enough history."""
+    earlier = Window.partitionBy(*_DIMENSIONS).orderBy("period").rangeBetween(-_HISTORY_MONTHS, -1)
+    amount, chain = F.col("amount").cast("double"), F.col("chain_amount")
+    scale = chain / F.sum(chain).over(earlier)
+    judged = series.withColumns(
+        {
+            "history": F.count("*").over(earlier),
+            "expected_sales": F.sum("sale_count").over(earlier) * scale,
+            "expected": F.sum(amount).over(earlier) * scale,
+            # The month's own sales enter the estimate, so that a single large one is no alarm.
+            "chance": F.sqrt((F.sum("squares").over(earlier) * scale + F.col("squares")) / 2),
+            "swing": F.stddev(amount / chain).over(earlier) * chain,
+        }
+    )
+    enough = (F.col("history") >= _SHORTEST_HISTORY) & (F.col("expected_sales") >= _FEWEST_EXPECTED_SALES)
+    return judged.where(enough).withColumn("score", ratio(amount - F.col("expected"), F.greatest("chance", "swing")))
+
+
+def explain_sales_change(
+    spark: SparkSession, source: SourceLike, years: Sequence[int] | None = None, cells: int = 8
+) -> DataFrame:
+    """Explain the change in revenue between two years, by default the last two, with a few cube cells.
+
+    Each step picks the cell, of up to three dimensions, whose growth best sets it apart from the sales
+    still unexplained, in the spirit of Sarawagi (1999). A sale belongs to the first step that covers it,
+    and the last row, with no dimension set, holds all others, so ``change`` adds up to the whole change.
+    """
+    tables = open_source(spark, source)
+    sales = tables["sale_records"]
+    if years is None:
+        latest = sales.agg(F.max(F.year("sold_at"))).first()[0] or 0
+        years = (latest - 1, latest)
+    lattice = Lattice((*_DIMENSIONS, "month"), large=("store_id",))
+    summary = sales_summary(tables, [*lattice.dimensions, "year"], sales.where(F.year("sold_at").isin(*years)))
+    sides = [exact_total(F.when(F.col("year") == y, F.col("amount"))).alias(s) for s, y in zip(("old", "new"), years)]
+    finest = materialize(summary.groupBy(*lattice.dimensions).agg(*sides))
+
+    picks = _pick_cells(finest, lattice, cells)
+    step = F.coalesce(*(F.when(_covers(pick), n) for n, pick in enumerate(picks, start=1)), F.lit(len(picks) + 1))
+    totals = finest.groupBy(step.alias("step")).agg(*sums(["old", "new"]))
+    layout = finest.select(F.lit(0).alias("step"), *lattice.dimensions).schema
+    named = totals.join(small_frame(spark, [(n, *pick) for n, pick in enumerate(picks, start=1)], layout), "step", "left")
+    change = F.col("new") - F.col("old")
+    return with_names(
+        named.select(
+            "step",
+            *lattice.dimensions,
+            F.lit(years[0]).alias("old_year"),
+            F.lit(years[1]).alias("new_year"),
+            to_cents("old").alias("old_amount"),
+            to_cents("new").alias("new_amount"),
+            to_cents(change).alias("change"),
+            F.when(F.col("old") > 0, ratio(change, "old")).alias("growth"),
+        )
+    )
+
+
+def _pick_cells(finest: DataFrame, lattice: Lattice, limit: int) -> list[Row]:
+    """Greedily choose the cells that most raise the likelihood of how revenue splits between the years."""
+    groupings = [chosen for size in (1, 2, 3) for chosen in combinations(lattice.dimensions, size)]
+    old, new = F.col("old").cast("double"), F.col("new").cast("double")
+    rest_old, rest_new = finest.agg(exact_total("old"), exact_total("new")).first()
+    negligible = 1e-6 * float(abs(rest_old) + abs(rest_new))
+
+    picks: list[Row] = []
+    while len(picks) < limit:
+        all_old, all_new = F.lit(float(rest_old)), F.lit(float(rest_new))
+        gain = _likelihood(old, new) + _likelihood(all_old - old, all_new - new) - _likelihood(all_old, all_new)
+        candidates = cube(finest, lattice, ["old", "new"], groupings).withColumn("gain", gain)
+        best = candidates.select(F.struct(*lattice.dimensions).alias("cell"), "old", "new", "gain", GID).orderBy(
+            F.desc("gain"), F.desc(F.bit_count(GID)), "cell"
+        ).first()
+        if best is None or best.gain <= negligible:
+            break
+        picks.append(best.cell)
+        finest = finest.where(~_covers(best.cell))
+        rest_old, rest_new = rest_old - best.old, rest_new - best.new
+    return picks
+
+
+def _covers(cell: Row) -> Column:
+    return reduce(operator.and_, (F.col(c).eqNullSafe(v) for c, v in cell.asDict().items() if v is not None))
+
+
+def _likelihood(old: Column, new: Column) -> Column:
+    """The log-likelihood of two amounts under their own ratio. Net returns count as nothing."""
+    both = F.greatest(old, F.lit(0.0)) + F.greatest(new, F.lit(0.0))
+    return sum(F.when(side > 0, side * F.log(side / both)).otherwise(0.0) for side in (old, new))

@@ -1,0 +1,44 @@
+"""The cube rules on another star: wholesale order lines with text dimensions and floating-point measures."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salescube.functions.measures import MEASURES
+from salescube.operators.cube import full_cube
+from salescube.operators.joins import lookup
+from salescube.operators.lattice import Lattice
+from salescube.sources.source import Source, SourceLike, open_source
+
+
+def order_lines(source: Source) -> DataFrame:
+    """Every line of ``lineitem`` with the attributes of its order and customer, null where these are missing."""
+    segments = source["customer"].selectExpr("c_custkey AS customer_key", "c_mktsegment AS segment")
+    orders = source["orders"].selectExpr(
+        "o_orderkey AS order_key",
+        "o_custkey AS customer_key",
+        "o_orderpriority AS priority",
+        "year(o_orderdate) AS order_year",
+    )
+    lines = source["lineitem"].selectExpr(
+        "l_orderkey AS order_key",
+        "l_returnflag AS return_flag",
+        "l_linestatus AS line_status",
+        "l_quantity AS quantity",
+        "l_extendedprice AS amount",
+    )
+    return lookup(lines, lookup(orders, segments, "customer_key", "left"), "order_key", "left")
+
+
+def cube_other_star(
+    spark: SparkSession,
+    source: SourceLike,
+    dimensions: Sequence[str] = ("return_flag", "line_status", "priority", "segment", "order_year"),
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Cube the order lines by chosen columns. A null or NaN measure counts as zero."""
+    lines = order_lines(open_source(spark, source)).fillna(0, list(measures)).withColumn("line_count", F.lit(1))
+    return full_cube(lines, Lattice(tuple(dimensions)), ["line_count", *measures])

@@ -1,0 +1,28 @@
+"""Merge events, or sessions found earlier, that follow one another closely."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salescube.functions.measures import sums
+
+
+def merge_sessions(spans: DataFrame, key: str, gap: timedelta, measures: Sequence[str]) -> DataFrame:
+    """Merge a key's spans from ``started_at`` to ``ended_at`` that are at most ``gap`` apart.
+
+    Spans that start in the same slot of length ``gap`` always belong together, so they are merged by
+    an aggregation first. What reaches the window is bounded by the calendar, however hot the key.
+    """
+    bounds = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums(measures)]
+    slot = F.window("started_at", f"{int(gap.total_seconds())} seconds")
+    slots = spans.groupBy(key, slot).agg(*bounds).drop("window")
+
+    timeline = Window.partitionBy(key).orderBy("started_at")
+    reach = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
+    opened = slots.withColumn("opens", F.col("started_at") > reach)
+    numbered = opened.withColumn("session", F.count_if("opens").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(key, "session").agg(*bounds).drop("session")

@@ -40,7 +40,8 @@ def segment_customers(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3)
+        # The row solver also copes with fewer distinct profiles than segments.
+        learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row")
         assigned = learner.fit(profiles).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))

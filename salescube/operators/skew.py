@@ -36,7 +36,8 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     At most :func:`piece_count` keys can be that frequent, which bounds what is collected.
     """
     pieces = piece_count(rows)
-    digest = F.xxhash64(*keys)
+    # The casts make the condition mean the same on a table that holds the keys in narrower types.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = _sample(rows.select(digest.alias("digest")), pieces * _SAMPLE_PER_PIECE).rollup("digest").count()
     frequent = dict(counts.orderBy(F.desc("count"), "digest").limit(pieces + 1).collect())
     sampled = frequent.pop(None, 0)

@@ -14,7 +14,8 @@ from salescube.functions.dates import format_mdy, parse_mdy
 from salescube.tables import Field, Table
 
 _NULL = r"\N"
-_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+# A byte order mark is escaped too, as readers drop one at the start of a file.
+_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\ufeff": "\\\ufeff"}
 _BACKSLASH, _ESCAPED_BACKSLASH = "\\", r"\\"
 # Holds a backslash's place while the other escapes are undone, so that it cannot start one.
 _SET_ASIDE = r"\s"

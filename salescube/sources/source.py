@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescube.runtime.files import Folder
 from salescube.sources.schemas import SOURCE_TABLES
+from salescube.tables import Table
 
 
 class Source:
@@ -49,14 +50,14 @@ class Source:
 SourceLike = Source | str | os.PathLike
 
 
-def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """A source as it is, or a folder that holds one ``<table>.parquet`` per table."""
+def open_source(spark: SparkSession, source: SourceLike, declared: Mapping[str, Table] = SOURCE_TABLES) -> Source:
+    """A source as it is, or a folder with one ``<table>.parquet`` per table, read with its declared schema."""
     if isinstance(source, Source):
         return source
     folder = os.fspath(source).rstrip("/")
 
     def read(name: str) -> DataFrame:
-        reader = spark.read.schema(SOURCE_TABLES[name].schema) if name in SOURCE_TABLES else spark.read
+        reader = spark.read.schema(declared[name].schema) if name in declared else spark.read
         return reader.parquet(f"{folder}/{name}.parquet")
 
     return Source(spark, read, lambda name: f"{folder}: {Folder(spark, folder).stamp(f'{name}.parquet')}")

@@ -36,7 +36,8 @@ def basket_product_pairs(spark: SparkSession, source: SourceLike, minimum_basket
     pairs = frequent_pairs(candidates, minimum_baskets).toDF("product_a", "product_b", "pair_baskets")
     for side in "ab":
         product = f"product_{side}"
-        pairs = lookup(pairs, popular.toDF(product, f"baskets_{side}"), product, like=contents.selectExpr(f"item AS {product}"))
+        counts = popular.toDF(product, f"baskets_{side}")
+        pairs = lookup(pairs, counts, product, like=contents.withColumnRenamed("item", product))
     lift = F.col("pair_baskets") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescube.functions.dates import month_number
 from salescube.functions.labels import CHANNEL_NAMES, label, sales_channel
 from salescube.functions.measures import (
     COUNTED_MEASURES,
@@ -72,7 +71,7 @@ def cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
     # One row per customer and month, and then per pair of months: the calendar bounds both windows.
     active = purchases.select("customer_id", F.trunc(F.col("sold_at").cast("date"), "month").alias("month")).distinct()
     members = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    age = (month_number("month") - month_number("cohort_month")).alias("months_since")
+    age = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cells = members.groupBy("cohort_month", age).agg(F.count("*").alias("active_customers"))
     sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
     return sized.withColumn("retention", ratio("active_customers", "cohort_size"))

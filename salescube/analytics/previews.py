@@ -51,10 +51,14 @@ def sampled_report_preview(
 
     sales = join_product(tables["sale_records"], tables).withColumn("year", F.year("sold_at"))
     drawn = stratified_sample(sales, strata, "sale_id", size_for, seed)
-    sample = write_table(drawn.withColumn("weight", F.expr("population / sample_size")), output_folder(spark, target, "sample"))
-    sums = sample.groupBy(*strata, "population", "sample_size").agg(F.sum(line_amount()).alias("amount"))
+    weighted = drawn.withColumn("weight", F.col("population") / F.col("sample_size"))
+    sample = write_table(weighted, output_folder(spark, target, "sample"))
+    totals = sample.groupBy(*strata, "population", "sample_size").agg(F.sum(line_amount()).alias("amount"))
     # Cutting the quotient off at three decimals leaves its rounding to cents exact.
     estimate = F.expr("(amount * population * 1000) div sample_size * 0.001").cast(CENTS)
-    return sums.select(*strata, "population", "sample_size", estimate).toDF(
-        *strata, "sale_count", "sample_count", "estimated_amount"
+    return totals.select(
+        *strata,
+        F.col("population").alias("sale_count"),
+        F.col("sample_size").alias("sample_count"),
+        estimate.alias("estimated_amount"),
     )

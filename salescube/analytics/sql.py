@@ -4,7 +4,8 @@ from salescube.plans.sql import STAR, TOTALS
 from salescube.quality.sql import PHONE_BOOK
 
 TOP_CUSTOMERS_PER_STORE = f"""{STAR}
-SELECT store_id, year, (row_number() OVER (PARTITION BY store_id, year ORDER BY amount DESC, customer_id))::INT AS place,
+SELECT store_id, year,
+       (row_number() OVER (PARTITION BY store_id, year ORDER BY amount DESC, customer_id))::INT AS place,
        customer_id, customer_name, quantity, amount
 FROM (SELECT store_id, year, customer_id, {TOTALS} FROM counted GROUP BY ALL) JOIN customers USING (customer_id)
 QUALIFY place <= 5
@@ -23,7 +24,9 @@ FROM buyers
 """
 
 COHORT_RETENTION = """
-WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', sold_at)::DATE AS seen FROM sale_records WHERE quantity > 0),
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', sold_at)::DATE AS seen FROM sale_records WHERE quantity > 0
+),
 members AS (SELECT customer_id, min(seen) AS cohort_month FROM active GROUP BY customer_id),
 cohorts AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY cohort_month)
 SELECT cohort_month, date_diff('month', cohort_month, seen)::INT AS months_since, count(*) AS active_customers,
@@ -45,7 +48,9 @@ FROM timed GROUP BY ALL
 
 CUSTOMER_HOUSEHOLDS = f"""
 WITH RECURSIVE {PHONE_BOOK},
-links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM phone_book a JOIN phone_book b USING (number)),
+links AS (
+    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM phone_book a JOIN phone_book b USING (number)
+),
 connected(customer_id, relative) AS (
     SELECT customer_id, customer_id FROM customers
     UNION SELECT customer_id, other FROM connected JOIN links ON relative = one
@@ -94,12 +99,16 @@ GROUP BY sales.product_id, year
 
 STOCK_SHORTFALL_PERIODS = """
 WITH movements AS (
-    SELECT product_id, bought_at::DATE AS day, quantity FROM purchases WHERE bought_at IS NOT NULL AND quantity IS NOT NULL
+    SELECT product_id, bought_at::DATE AS day, quantity FROM purchases
+    WHERE bought_at IS NOT NULL AND quantity IS NOT NULL
     UNION ALL SELECT product_id, sold_at::DATE, -quantity FROM sale_records
 ),
-levels AS (SELECT DISTINCT product_id, day, sum(quantity) OVER (PARTITION BY product_id ORDER BY day) AS stock FROM movements),
+levels AS (
+    SELECT DISTINCT product_id, day, sum(quantity) OVER (PARTITION BY product_id ORDER BY day) AS stock FROM movements
+),
 recoveries AS (
-    SELECT *, min(day) FILTER (stock >= 0) OVER (PARTITION BY product_id ORDER BY day DESC) AS recovered_date FROM levels
+    SELECT *, min(day) FILTER (stock >= 0) OVER (PARTITION BY product_id ORDER BY day DESC) AS recovered_date
+    FROM levels
 )
 SELECT product_id, min(day) AS start_date, recovered_date, min(stock)::BIGINT AS lowest_stock
 FROM recoveries WHERE stock < 0 GROUP BY product_id, recovered_date

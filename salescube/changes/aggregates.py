@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from salescube.changes.feed import accepted_lines, apply_changes, judge_lines, latest_changes
 from salescube.changes.ledger import APPLIED, changed_sales, log_changes, net_effect
 from salescube.changes.upkeep import PERIOD, add_totals
-from salescube.functions.measures import COUNTED_MEASURES, round_measures, scale_measures, sums, to_cents
+from salescube.functions.dates import sale_period
+from salescube.functions.measures import COUNTED_MEASURES, round_measures, to_cents
 from salescube.operators.cube import cube
+from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
-from salescube.plans.sales import counted_sales, sales_summary
+from salescube.plans.sales import sales_summary, with_sales
 from salescube.runtime.scratch import materialize, output_folder
 from salescube.sources.snapshots import Snapshot, open_snapshot
 from salescube.sources.source import Source, SourceLike, open_source
@@ -31,7 +33,7 @@ def incremental_cube_update(spark: SparkSession, source: SourceLike, target: str
     current = open_snapshot(spark, output_folder(spark, target, "cube"))
     if CUBE not in current:
         first = current.draft()
-        add_totals(first, CUBE, _cells(counted_sales(tables)))
+        add_totals(first, CUBE, _cells(tables))
         current = first.publish()
     return round_measures(update_cube(current, tables, tables["sale_feed"])[CUBE]).drop(PERIOD, "sale_count")
 
@@ -43,7 +45,7 @@ def update_cube(current: Snapshot, source: Source, feed: DataFrame) -> Snapshot:
     before = changed_sales(source["sale_records"], changes)
     if APPLIED in current:
         before = apply_changes(before, latest_changes(changed_sales(current[APPLIED], changes)))
-    add_totals(draft, CUBE, _cells(_signed_sales(source, net_effect(before, changes))))
+    add_totals(draft, CUBE, _cells(with_sales(source, materialize(net_effect(before, changes)))))
     return draft.publish()
 
 
@@ -52,14 +54,19 @@ def diff_warehouse_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     cell = ["employee_id", "year", "month"]
     changes = materialize(latest_changes(accepted_lines(judge_lines(tables["sale_feed"]))))
-    effect = _signed_sales(tables, net_effect(changed_sales(tables["sale_records"], changes), changes))
-    delta = effect.groupBy(*cell).agg(F.struct(*sums(COUNTED_MEASURES)).alias("delta"))
-    cells = delta.join(sales_summary(tables, cell), cell, "left")
+    effect = materialize(net_effect(changed_sales(tables["sale_records"], changes), changes))
+    delta = sales_summary(with_sales(tables, effect), cell).select(*cell, F.struct(*COUNTED_MEASURES).alias("delta"))
+    # Only the sales in the cells that the feed touches are summed.
+    dated = tables["sale_records"].select("*", *sale_period())
+    touched = lookup(dated, effect.select("employee_id", *sale_period()).distinct(), cell, "left_semi")
+    before = sales_summary(with_sales(tables, materialize(touched.drop("year", "month"))), cell)
+    cells = delta.join(before, cell, "left")
 
     count, quantity, amount = (F.col("delta")[m] + F.coalesce(m, F.lit(0)) for m in COUNTED_MEASURES)
+    change = F.when(F.col("sale_count").isNull(), "added").when(count == 0, "removed").otherwise("changed")
     compared = cells.select(
         *cell,
-        F.when(F.col("sale_count").isNull(), "added").when(count == 0, "removed").otherwise("changed").alias("change_type"),
+        change.alias("change_type"),
         F.col("quantity").alias("old_quantity"),
         F.when(count > 0, quantity).alias("new_quantity"),
         to_cents("amount").alias("old_amount"),
@@ -68,10 +75,7 @@ def diff_warehouse_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     return compared.where("NOT (old_quantity <=> new_quantity AND old_amount <=> new_amount)")
 
 
-def _signed_sales(source: Source, effect: DataFrame) -> DataFrame:
-    return scale_measures(counted_sales(source, effect), F.col("sign"))
-
-
-def _cells(sales: DataFrame) -> DataFrame:
+def _cells(source: Source) -> DataFrame:
     """The cube's cells, filed by year; those over all years lie in partition 0."""
-    return cube(sales, _LATTICE, COUNTED_MEASURES).withColumn(PERIOD, F.coalesce("year", F.lit(0)))
+    cells = cube(sales_summary(source, _LATTICE.dimensions), _LATTICE, COUNTED_MEASURES)
+    return cells.withColumn(PERIOD, F.coalesce("year", F.lit(0)))

@@ -17,7 +17,7 @@ from salescube.changes.feed import (
     rejected_lines,
     surviving_sales,
 )
-from salescube.changes.upkeep import PERIOD, append_new, overlapping, periods_of
+from salescube.changes.upkeep import PERIOD, append_new, matching, periods_of
 from salescube.functions.dates import year_month
 from salescube.functions.measures import exact_total, sums
 from salescube.plans.sales import measured
@@ -44,7 +44,7 @@ def log_changes(draft: Draft, feed: DataFrame) -> DataFrame:
     append_new(draft, QUARANTINE, rejected_lines(judged), "log_id")
     changes = latest_changes(accepted_lines(judged))
     if APPLIED in draft:
-        logged = overlapping(draft[APPLIED], judged, "sale_id")
+        logged = matching(draft[APPLIED], judged, "sale_id")
         newest = logged.groupBy("sale_id").agg(F.max("log_id").alias("newest"))
         changes = changes.join(newest, "sale_id", "left").where("newest IS NULL OR log_id > newest").drop("newest")
     return draft.append(APPLIED, changes)
@@ -52,7 +52,7 @@ def log_changes(draft: Draft, feed: DataFrame) -> DataFrame:
 
 def changed_sales(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows that some changes are about."""
-    return overlapping(sales, changes, "sale_id").join(changes, "sale_id", "left_semi")
+    return matching(sales, changes, "sale_id")
 
 
 def net_effect(before: DataFrame, changes: DataFrame) -> DataFrame:

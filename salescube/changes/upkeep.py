@@ -20,21 +20,22 @@ def periods_of(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(PERIOD).distinct().collect())
 
 
-def overlapping(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """At least the stored rows within the incoming range of a column.
+def matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is among the incoming ones, which are read more than once.
 
-    Ids grow with time and changes are mostly recent, so Parquet statistics skip most of a table.
+    Ids grow with time and changes are mostly recent, so their range lets Parquet statistics skip
+    much of a large table. While the incoming keys are few enough to broadcast, it is not shuffled.
     """
-    if is_small(stored):
-        return stored
-    low, high = incoming.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+    if not is_small(stored):
+        stored = stored.where(F.col(key).between(*incoming.agg(F.min(key), F.max(key)).first()))
+    keys = incoming.select(key)
+    return stored.join(F.broadcast(keys) if is_small(keys) else keys.distinct(), key, "left_semi")
 
 
 def append_new(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Append the rows whose unique key the table does not hold yet, and return those."""
     if name in draft:
-        rows = rows.join(overlapping(draft[name], rows, key), key, "left_anti")
+        rows = rows.join(matching(draft[name], rows, key), key, "left_anti")
     return draft.append(name, rows)
 
 
@@ -47,8 +48,7 @@ def add_totals(draft: Draft, name: str, delta: DataFrame) -> None:
     keys = [column for column in delta.columns if column not in COUNTED_MEASURES]
 
     def summed(*parts: DataFrame) -> DataFrame:
-        totals = stack(parts).groupBy(*keys).agg(*sums(COUNTED_MEASURES)).where(F.col("sale_count") != 0)
-        return totals.hint("rebalance", PERIOD) if PERIOD in keys else totals
+        return stack(parts).groupBy(*keys).agg(*sums(COUNTED_MEASURES)).where(F.col("sale_count") != 0)
 
     if name not in draft:
         draft.create(name, summed(delta).schema, PERIOD if PERIOD in keys else None)

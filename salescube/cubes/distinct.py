@@ -13,6 +13,7 @@ from salescube.operators.lattice import GID, Lattice
 from salescube.plans.sales import join_channel, join_employee_store, join_product
 from salescube.runtime.actions import stack
 from salescube.runtime.scratch import output_folder, write_table
+from salescube.runtime.sizing import task_count
 from salescube.sources.source import SourceLike, open_source
 
 _LATTICE = Lattice(("category_id", "store_id", "channel_key", "month", "year"))
@@ -34,7 +35,9 @@ def distinct_customer_cube(spark: SparkSession, source: SourceLike) -> DataFrame
     by_category = _roll_up(sales.select("*", *sale_period(), F.lit(0).alias(GID)), ["category_id"])
     baskets = by_category.select(*cell, "customer_id", "employee_id", "sold_at").distinct()
     by_store = _roll_up(baskets, ["store_id"]).groupBy(*cell, "customer_id").agg(F.count("*").alias("baskets"))
-    customers = _roll_up(by_store, ["month", "year"]).groupBy(*cell, "customer_id").agg(*sums(["baskets"]))
+    # The calendar bounds a customer's cells per category and store, so time is rolled up where they lie.
+    histories = by_store.repartition(task_count(sales, growth=16), "customer_id", "category_id", "store_id")
+    customers = _roll_up(histories, ["month", "year"]).groupBy(*cell, "customer_id").agg(*sums(["baskets"]))
     per_channel = customers.groupBy(*cell).agg(F.count("*").alias("customer_count"), *sums(["baskets"]))
 
     counts = ["customer_count", "baskets"]

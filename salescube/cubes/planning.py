@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from salescube.operators.cube_sizes import count_cells, estimate_cells
 from salescube.operators.lattice import GID
-from salescube.plans.sales import NATURAL_LATTICE, sales_summary
+from salescube.plans.sales import NATURAL_LATTICE, counted_sales, sales_summary
 from salescube.runtime.actions import small_frame
 from salescube.sources.source import SourceLike, open_source
 
 
 def estimate_cuboid_sizes(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Estimate the cells of each of the 256 groupings without building any."""
-    finest = sales_summary(open_source(spark, source), NATURAL_LATTICE.dimensions)
     dimension_count = len(NATURAL_LATTICE.dimensions) - F.bit_count(GID)
-    estimates = estimate_cells(finest, NATURAL_LATTICE)
+    estimates = estimate_cells(counted_sales(open_source(spark, source)), NATURAL_LATTICE)
     return estimates.select(GID, dimension_count.alias("dimension_count"), F.col("cells").alias("estimated_cells"))
 
 

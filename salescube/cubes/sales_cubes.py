@@ -19,7 +19,9 @@ def full_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
     return sales_cube(keyed_sales(spark, source), gids_of(None))
 
 
-def partial_cube(spark: SparkSession, source: SourceLike, groupings: Iterable[Grouping] = REPORT_GROUPINGS) -> DataFrame:
+def partial_cube(
+    spark: SparkSession, source: SourceLike, groupings: Iterable[Grouping] = REPORT_GROUPINGS
+) -> DataFrame:
     """Chosen groupings in the full cube's layout; by default the reports' six and the grand total."""
     return sales_cube(keyed_sales(spark, source), gids_of(groupings))
 

@@ -41,9 +41,9 @@ def slice_cube_by_nulls(
 
 def answer_requests(summary: DataFrame, requests: Mapping[str, Sequence[str]]) -> DataFrame:
     """Roll an exact summary up to each ``{request: dimensions}``; unused dimensions are null."""
-    answers = stack(cuboid(summary, used, MEASURES).withColumn("request", F.lit(name)) for name, used in requests.items())
+    answers = [cuboid(summary, used, MEASURES).withColumn("request", F.lit(name)) for name, used in requests.items()]
     dimensions = [c for c in summary.columns if any(c in used for used in requests.values())]
-    return round_measures(answers).select("request", *dimensions, *MEASURES)
+    return round_measures(stack(answers)).select("request", *dimensions, *MEASURES)
 
 
 def answer_from_summary(

@@ -36,9 +36,9 @@ def sale_period(moment: str = "sold_at") -> list[Column]:
     return [F.month(moment).alias("month"), F.year(moment).alias("year")]
 
 
-def month_number(moment: Column | str) -> Column:
-    """A calendar month as a number that grows by one from each month to the next."""
-    return F.year(moment) * 12 + F.month(moment) - 1
+def month_number() -> Column:
+    """The columns ``year`` and ``month`` as one number that grows by one from each month to the next."""
+    return F.col("year") * 12 + F.col("month") - 1
 
 
 def year_and_month(number: Column) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from salescube.analytics import baskets, customers, previews, products, stores
 from salescube.changes import aggregates, feed, ledger
-from salescube.cubes import distinct, exploration, on_demand, order_lines, planning, sales_cubes, stored
+from salescube.cubes import anomalies, distinct, explanations, on_demand, order_lines, planning, sales_cubes, stored
 from salescube.models import demand, product_types, recommendations, retention, segments
 from salescube.plans import sales, star
 from salescube.quality import constraints, reconciliation, suspects
@@ -51,8 +51,8 @@ _JOBS = (
     distinct.approx_customer_reach,
     planning.estimate_cuboid_sizes,
     planning.choose_cuboids,
-    exploration.unusual_cube_cells,
-    exploration.explain_sales_change,
+    anomalies.unusual_cube_cells,
+    explanations.explain_sales_change,
     order_lines.cube_other_star,
     constraints.check_primary_keys,
     constraints.check_foreign_keys,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Mapping
+from statistics import linear_regression
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from salescube.runtime.scratch import materialize, output_folder, write_table
 from salescube.sources.source import SourceLike, open_source
 
 _MONTHS = 12
-# A category's own season and its last year's level weigh as much as the chain's at these many sales.
+_TREND_YEARS = 3
+# With this many sales, a category's own season weighs as much as the chain's.
 _SEASON_PRIOR_SALES = 300
-_LEVEL_PRIOR_SALES = 5000
+# With this many, its share of last year weighs as much as its share of all years.
+_SHARE_PRIOR_SALES = 5000
 
 
 def forecast_category_demand(
@@ -23,59 +27,76 @@ def forecast_category_demand(
     """Forecast ``year`` from earlier sales, beside what was sold and a flat baseline of last year's mean.
 
     A forecast is the chain's yearly trend, times the category's share, times its season. Share and
-    season lean on longer or chain-wide figures while a category has few sales; the season is read
-    from numbers of sales, which bulk orders disturb less than units. ``target`` gets both errors.
+    season lean on longer or chain-wide figures while a category has few sales. ``target`` gets the
+    ``forecast`` and the summed absolute ``errors`` of both forecast and baseline.
     """
     tables = open_source(spark, source)
+    folder = output_folder(spark, target, "demand")
     sales = measured(join_product(tables["sale_records"], tables)).where(F.col("year") <= year)
     monthly = materialize(sales.groupBy("category_id", "year", "month").agg(*sums(["sale_count", "quantity"])))
-    past = monthly.where(F.col("year") < year)
-    # One total per calendar year.
-    units_per_year = dict(past.groupBy("year").sum("quantity").collect())
+    chain_units = dict(monthly.where(F.col("year") < year).groupBy("year").sum("quantity").collect())
+
+    expected = _trend(chain_units, year) * _share(chain_units, year) * _season()
+    months = _history(monthly, year).select(
+        "category_id",
+        "month",
+        "actual_quantity",
+        (_over_months("recent_units") / _MONTHS).alias("baseline_quantity"),
+        F.greatest(expected, F.lit(0.0)).alias("forecast_quantity"),
+    )
+    forecast = write_table(months, f"{folder}/forecast")
+    errors = forecast.selectExpr(
+        "sum(abs(forecast_quantity - actual_quantity)) AS forecast_error",
+        "sum(abs(baseline_quantity - actual_quantity)) AS baseline_error",
+    )
+    write_table(errors, f"{folder}/errors")
+    return forecast
+
 
-    def units(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("quantity")).otherwise(0))
+def _history(monthly: DataFrame, year: int) -> DataFrame:
+    """Twelve rows for each category that sold before ``year``, with that month's sales then and earlier."""
 
-    calendar = past.select("category_id").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(_MONTHS))))
-    months = (
-        calendar.join(monthly, ["category_id", "month"], "left")
+    def total(column: str, years: Column) -> Column:
+        return F.sum(F.when(years, F.col(column)).otherwise(0))
+
+    earlier = F.col("year") < year
+    categories = monthly.where(earlier).select("category_id").distinct()
+    return (
+        categories.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(_MONTHS))))
+        .join(monthly, ["category_id", "month"], "left")
         .groupBy("category_id", "month")
         .agg(
-            units(F.col("year") == year).alias("actual_quantity"),
-            units(F.col("year") == year - 1).alias("recent_units"),
-            units(F.col("year") < year).alias("past_units"),
-            F.sum(F.when(F.col("year") < year, F.col("sale_count")).otherwise(0)).alias("past_sales"),
+            total("quantity", F.col("year") == year).alias("actual_quantity"),
+            total("quantity", F.col("year") == year - 1).alias("recent_units"),
+            total("quantity", earlier).alias("past_units"),
+            total("sale_count", earlier).alias("past_sales"),
         )
         .withColumn("chain_sales", F.sum("past_sales").over(Window.partitionBy("month")))
     )
 
-    def yearly(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("category_id"))
-
-    chain_season = F.col("chain_sales") / yearly("chain_sales")
-    season = (F.col("past_sales") + _SEASON_PRIOR_SALES * chain_season) / (yearly("past_sales") + _SEASON_PRIOR_SALES)
-    lasting_share = yearly("past_units") / max(sum(units_per_year.values()), 1)
-    recent_share = F.coalesce(F.try_divide(yearly("recent_units"), F.lit(units_per_year.get(year - 1, 0))), lasting_share)
-    trust = yearly("past_sales") / (yearly("past_sales") + _LEVEL_PRIOR_SALES)
-    level = _trend(units_per_year, year) * (trust * recent_share + (1 - trust) * lasting_share)
-    forecast = materialize(
-        months.select(
-            "category_id",
-            "month",
-            "actual_quantity",
-            (yearly("recent_units") / _MONTHS).alias("baseline_quantity"),
-            F.greatest(level * season, F.lit(0.0)).alias("forecast_quantity"),
-        )
-    )
-    errors = [F.expr(f"sum(abs({kind}_quantity - actual_quantity)) AS {kind}_error") for kind in ("forecast", "baseline")]
-    write_table(forecast.agg(*errors), f"{output_folder(spark, target, 'demand')}/errors")
-    return forecast
 
+def _over_months(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy("category_id"))
 
-def _trend(units_per_year: dict[int, int], year: int, span: int = 3) -> float:
-    """The chain's units in ``year`` on a straight line through its last few years."""
-    years = sorted(units_per_year)[-span:]
+
+def _trend(chain_units: Mapping[int, int], year: int) -> float:
+    """The chain's units in ``year``, on a straight line through its last few years."""
+    years = sorted(chain_units)[-_TREND_YEARS:]
     if len(years) < 2:
-        return float(sum(units_per_year.values()))
-    line = np.polynomial.Polynomial.fit(years, [units_per_year[known] for known in years], deg=1)
-    return max(float(line(year)), 0.0)
+        return float(sum(chain_units.values()))
+    line = linear_regression([known - year for known in years], [chain_units[known] for known in years])
+    return max(line.intercept, 0.0)
+
+
+def _share(chain_units: Mapping[int, int], year: int) -> Column:
+    """The category's share of the chain's units."""
+    lasting = _over_months("past_units") / max(sum(chain_units.values()), 1)
+    recent = F.try_divide(_over_months("recent_units"), F.lit(chain_units.get(year - 1, 0)))
+    trust = _over_months("past_sales") / (_over_months("past_sales") + _SHARE_PRIOR_SALES)
+    return trust * F.coalesce(recent, lasting) + (1 - trust) * lasting
+
+
+def _season() -> Column:
+    """The month's share of the category's year, by numbers of sales, which bulk orders disturb less than units."""
+    chain = F.col("chain_sales") / _over_months("chain_sales")
+    return (F.col("past_sales") + _SEASON_PRIOR_SALES * chain) / (_over_months("past_sales") + _SEASON_PRIOR_SALES)

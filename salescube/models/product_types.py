@@ -9,7 +9,7 @@ from salescube.functions.labels import TYPE_NAMES, label
 from salescube.operators.joins import lookup
 from salescube.plans.sales import typed_variants
 from salescube.runtime.scratch import materialize, output_folder, write_table
-from salescube.sources.source import SourceLike, open_source
+from salescube.sources.source import Source, SourceLike, open_source
 
 _TYPE_KEYS = range(1, len(TYPE_NAMES) + 1)
 _SMOOTHING = 0.2
@@ -26,10 +26,7 @@ def predict_product_type(spark: SparkSession, source: SourceLike, target: str |
     """
     tables = open_source(spark, source)
     folder = output_folder(spark, target, "product-types")
-    kinds = typed_variants(tables).groupBy("product_id").agg(F.min("type_key").alias("type_key"), F.max("type_key").alias("last"))
-    products = tables["products"].join(kinds.where("type_key = last"), "product_id", "left")
-    products = products.withColumn("held_out", F.col("type_key").isNotNull() & (F.col("product_id") % _HELD_OUT_ONE_IN == 0))
-
+    products = _with_labels(tables)
     model = write_table(train(products.where("type_key IS NOT NULL AND NOT held_out")), f"{folder}/model")
     known = products.select("product_id", label(F.col("type_key"), TYPE_NAMES).alias("known_type"), "held_out")
     predictions = write_table(known.join(classify(tables["products"], model), "product_id"), f"{folder}/predictions")
@@ -65,6 +62,14 @@ def classify(products: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def _with_labels(source: Source) -> DataFrame:
+    """The products with ``type_key``, set where they have exactly one type, and ``held_out``."""
+    types = typed_variants(source).groupBy("product_id").agg(F.collect_set("type_key").alias("types"))
+    labels = types.where(F.size("types") == 1).select("product_id", F.col("types")[0].alias("type_key"))
+    held_out = F.col("type_key").isNotNull() & (F.col("product_id") % _HELD_OUT_ONE_IN == 0)
+    return source["products"].join(labels, "product_id", "left").withColumn("held_out", held_out)
+
+
 def _tokens(products: DataFrame) -> DataFrame:
     """A row per word of the name, and one each for the leading word, the category and the prior."""
     words = F.array_remove(F.split(F.lower(F.upper("product_name")), r"[^\p{L}\p{M}\p{N}]+"), "")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescube.functions.dates import midnight
 from salescube.operators.joins import lookup
 from salescube.operators.running import top_per_key, with_position
 from salescube.plans.sales import join_product
-from salescube.runtime.actions import side_by_side, stack
+from salescube.runtime.actions import stack
 from salescube.runtime.scratch import materialize, output_folder, write_table
 from salescube.runtime.sizing import task_count
 from salescube.sources.source import SourceLike, open_source
 
 _PAIR = ["customer_id", "product_id"]
+_EVERYTHING = "all"
 # A customer's own taste weighs as much as everyone's once they have bought this many products.
 _PRIOR_PRODUCTS = 15
 # The most positions of a ranking that one row stands for.
@@ -47,9 +48,7 @@ def recommend_products(
     chosen = write_table(best.select("customer_id", "place", "product_id", "score"), f"{folder}/recommendations")
 
     best_sellers = top_per_key(candidates, ["customer_id"], [F.desc("buyers"), "product_id"], places)
-    offers = stack([chosen.withColumn("by_model", F.lit(True)), best_sellers.withColumn("by_model", F.lit(False))])
-    hits = offers.join(sales.where(~earlier).select(*_PAIR).distinct(), _PAIR)
-    write_table(hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits"), f"{folder}/hits")
+    write_table(_hits(chosen, best_sellers, sales.where(~earlier)), f"{folder}/hits")
     return chosen
 
 
@@ -60,29 +59,39 @@ def _scored_candidates(owned: DataFrame, places: int) -> DataFrame:
     that the customer never bought. It is therefore exact to read each of these rankings only as far
     as ``places`` plus the products that the customer owns in it.
     """
-    products = materialize(owned.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers")))
-    # A customer and a product are in two rankings: that of a category, and that of everything.
-    in_both = F.explode(F.array(F.col("category_id").cast("string"), F.lit("all"))).alias("ranking")
-    listed = products.select("*", in_both, (-F.col("buyers")).alias("descending"))
-    rankings, tastes, categories = side_by_side(
-        owned.sparkSession,
-        materialize,
-        [
-            with_position(listed, ["ranking"], ["descending", "product_id"], "position").drop("descending"),
-            owned.select("customer_id", in_both).groupBy("customer_id", "ranking").agg(F.count("*").alias("owned")),
-            products.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers")),
-        ],
-    )
-    everything = owned.count()
-
-    pages = (
-        tastes.withColumn("all_owned", F.expr("max(owned) OVER (PARTITION BY customer_id)"))
-        .withColumn("first", F.expr(f"explode(sequence(1, owned + {places}, {_PAGE}))"))
-        .repartition(task_count(owned, growth=places), "customer_id", "ranking", "first")
-    )
-    wanted = pages.withColumn("position", F.expr(f"explode(sequence(first, least(first + {_PAGE - 1}, owned + {places})))"))
-    offered = lookup(wanted, lookup(rankings, categories, "category_id"), ["ranking", "position"])
-    own_share = F.when(F.col("ranking") != "all", F.col("owned") / F.col("category_buyers")).otherwise(0)
-    score = F.col("buyers") * (own_share + _PRIOR_PRODUCTS / max(everything, 1)) / (F.col("all_owned") + _PRIOR_PRODUCTS)
+    offered = lookup(_wanted(owned, places), _rankings(owned), ["ranking", "position"])
+    own_taste = F.when(F.col("ranking") != _EVERYTHING, F.col("owned") / F.col("category_buyers")).otherwise(0)
+    common_taste = _PRIOR_PRODUCTS / max(owned.count(), 1)
+    score = F.col("buyers") * (own_taste + common_taste) / (F.col("all_owned") + _PRIOR_PRODUCTS)
     scored = offered.groupBy(*_PAIR).agg(F.max("buyers").alias("buyers"), F.max(score).alias("score"))
     return scored.join(owned, _PAIR, "left_anti")
+
+
+def _in_rankings(rows: DataFrame) -> DataFrame:
+    """Each row twice: in the ``ranking`` of its category, and in that of everything."""
+    return rows.withColumn("ranking", F.explode(F.array(F.col("category_id").cast("string"), F.lit(_EVERYTHING))))
+
+
+def _rankings(owned: DataFrame) -> DataFrame:
+    """Each product's ``position`` by buyers in both of its rankings."""
+    products = materialize(owned.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers")))
+    categories = products.groupBy("category_id").agg(F.sum("buyers").alias("category_buyers"))
+    listed = _in_rankings(products).withColumn("descending", -F.col("buyers"))
+    ranked = with_position(listed, ["ranking"], ["descending", "product_id"], "position")
+    return materialize(lookup(ranked, categories, "category_id", like=products))
+
+
+def _wanted(owned: DataFrame, places: int) -> DataFrame:
+    """A row per customer, ranking and ``position`` to read. A long list is dealt out to tasks by the page."""
+    tastes = _in_rankings(owned).groupBy("customer_id", "ranking").agg(F.count("*").alias("owned"))
+    tastes = materialize(tastes.withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id"))))
+    depth = F.col("owned") + places
+    pages = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+    dealt = pages.repartition(task_count(owned, growth=places), "customer_id", "ranking", "first")
+    return dealt.withColumn("position", F.explode(F.sequence("first", F.least(F.col("first") + _PAGE - 1, depth))))
+
+
+def _hits(chosen: DataFrame, best_sellers: DataFrame, later_sales: DataFrame) -> DataFrame:
+    offers = stack([chosen.withColumn("by_model", F.lit(True)), best_sellers.withColumn("by_model", F.lit(False))])
+    taken = offers.join(later_sales.select(*_PAIR).distinct(), _PAIR)
+    return taken.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")

@@ -22,7 +22,7 @@ _FEATURES = (
     "log1p(recent_visits)",
     # How many visits the customer has missed at their usual pace.
     "log1p(idle_days * visits / (active_days + 90))",
-    "CAST(has_login AS double)",
+    "if(logins > 0, 1, 0)",
 )
 
 
@@ -36,13 +36,9 @@ def predict_customer_return(
     """
     tables = open_source(spark, source)
     folder = output_folder(spark, target, "customer-return")
-    visits = materialize(tables["sale_records"].select("customer_id", F.col("sold_at").cast("date").alias("day")).distinct())
-
-    # One featureless example of either outcome keeps the fit defined on a short or one-sided history.
-    neutral = small_frame(spark, [([0.0] * len(_FEATURES), outcome) for outcome in (False, True)], "features array<double>, came_back boolean")
-    history = stack([customer_features(visits, tables["logins"], year - 1).drop("customer_id"), neutral])
-    learner = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4)
-    learner.fit(_for_learner(materialize(history))).write().overwrite().save(f"{folder}/model")
+    days = tables["sale_records"].select("customer_id", F.col("sold_at").cast("date").alias("day"))
+    visits = materialize(days.distinct())
+    _fit(customer_features(visits, tables["logins"], year - 1)).write().overwrite().save(f"{folder}/model")
 
     model = LogisticRegressionModel.load(f"{folder}/model")
     scored = model.transform(_for_learner(customer_features(visits, tables["logins"], year)))
@@ -63,18 +59,27 @@ def customer_features(visits: DataFrame, logins: DataFrame, year: int) -> DataFr
         F.count_if(F.year("day") == year - 1).alias("recent_visits"),
         F.bool_or(F.year("day") == year).alias("came_back"),
     )
-    accounts = logins.where(F.col("registered_at") < midnight(start)).groupBy("customer_id").count()
-    known = habits.where("visits > 0").join(accounts, "customer_id", "left").withColumn("has_login", F.col("count").isNotNull())
+    accounts = logins.where(F.col("registered_at") < midnight(start)).groupBy("customer_id")
+    known = habits.where("visits > 0").join(accounts.agg(F.count("*").alias("logins")), "customer_id", "left")
     return known.select("customer_id", F.array(*map(F.expr, _FEATURES)).alias("features"), "came_back")
 
 
+def _fit(examples: DataFrame) -> LogisticRegressionModel:
+    # One featureless example of either outcome keeps the fit defined on a short or one-sided history.
+    blanks = [([0.0] * len(_FEATURES), outcome) for outcome in (False, True)]
+    neutral = small_frame(examples.sparkSession, blanks, "features array<double>, came_back boolean")
+    history = materialize(stack([examples.drop("customer_id"), neutral]))
+    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(_for_learner(history))
+
+
 def _for_learner(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"features": array_to_vector("features"), "label": F.col("came_back").cast("double")})
 
 
 def _quality(predictions: DataFrame) -> DataFrame:
     labelled = predictions.withColumn("label", F.col("came_back").cast("double"))
-    area = None if predictions.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = None if predictions.isEmpty() else evaluator.evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("customers"),
         F.avg("label").alias("share_came_back"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from salescube.plans.sales import join_product
 from salescube.runtime.scratch import materialize, output_folder, write_table
-from salescube.sources.source import SourceLike, open_source
+from salescube.sources.source import Source, SourceLike, open_source
+
+_MOST_CATEGORIES = 10_000
 
 
 def segment_customers(
@@ -26,29 +28,43 @@ def segment_customers(
     ``target`` gets each segment's size and mean profile, as a map from category id to share.
     """
     tables = open_source(spark, source)
-    # Categories are few and do not grow with the sales; they are the axes of a profile.
-    categories = sorted(row[0] for row in tables["products"].select("category_id").distinct().collect())
-    axes = F.lit(categories).cast("array<long>")
-    bought = join_product(tables["sale_records"].where(F.col("quantity") > 0), tables)
-    shares = [F.count_if(F.col("category_id") == category) / F.count("*") for category in categories]
-    profiles = materialize(
-        bought.groupBy("customer_id")
-        .agg(F.count("*").alias("sale_count"), F.array(*shares).cast("array<double>").alias("profile"))
-        .where(F.col("sale_count") >= minimum_sales)
-        .sortWithinPartitions("customer_id")
-    ).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        # The row solver also copes with fewer distinct profiles than segments.
-        learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row")
-        assigned = learner.fit(profiles).transform(profiles)
+    categories = _categories(tables)
+    profiles = materialize(_profiles(tables, categories).where(F.col("sale_count") >= minimum_sales))
+    assigned = _cluster(profiles.withColumn("features", array_to_vector("profile")), segments, seed)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    summary = assigned.groupBy("segment").agg(F.count("*").alias("customers"), F.map_from_arrays(axes, mean).alias("shares"))
+    summary = assigned.groupBy("segment").agg(
+        F.count("*").alias("customers"), F.map_from_arrays(F.lit(categories).cast("array<long>"), mean).alias("shares")
+    )
     centres = write_table(summary, output_folder(spark, target, "segments"))
+
     squares = F.zip_with("profile", F.map_values("shares"), lambda own, usual: (own - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # One centre per segment.
+    # There is one centre per segment.
     placed = assigned.join(F.broadcast(centres), "segment")
     return placed.select("customer_id", "sale_count", "segment", distance.alias("distance"))
+
+
+def _categories(source: Source) -> list[int]:
+    """The axes of a profile. Categories are few and do not grow with the sales."""
+    found = source["products"].select("category_id").distinct().take(_MOST_CATEGORIES + 1)
+    if len(found) > _MOST_CATEGORIES:
+        raise ValueError(f"profiles over more than {_MOST_CATEGORIES} categories are too sparse to segment")
+    return sorted(row.category_id for row in found)
+
+
+def _profiles(source: Source, categories: list[int]) -> DataFrame:
+    """Each buyer's share of sales per category, in a fixed order so that a seed repeats its result."""
+    bought = join_product(source["sale_records"].where(F.col("quantity") > 0), source)
+    shares = [F.count_if(F.col("category_id") == category) / F.count("*") for category in categories]
+    profile = F.array(*shares).cast("array<double>").alias("profile")
+    profiles = bought.groupBy("customer_id").agg(F.count("*").alias("sale_count"), profile)
+    return profiles.sortWithinPartitions("customer_id")
+
+
+def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
+    # The row solver also copes with fewer distinct profiles than segments.
+    learner = KMeans(predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row")
+    return learner.fit(profiles).transform(profiles)

@@ -28,7 +28,8 @@ def frequent_pairs(contents: DataFrame, minimum: int) -> DataFrame:
 
     sized = materialize(lookup(contents, sizes, "basket", "left"))
     oversized = sized.where("size IS NOT NULL")
-    aside = materialize(top_per_key(oversized, ["item"], [F.desc("size"), "basket"], minimum - 1).select("basket", "item"))
+    largest = top_per_key(oversized, ["item"], [F.desc("size"), "basket"], minimum - 1)
+    aside = materialize(largest.select("basket", "item"))
     blocks = _blocks(
         oversized.join(aside, ["basket", "item"], "left_anti")
         .withColumn("blocks", F.ceil(F.col("size") / _BLOCK_SIZE))
@@ -54,6 +55,7 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Every two blocks of a basket meet under a join key of their own, so many tasks share the basket."""
     lower = blocks.selectExpr("basket", "block AS i", "explode(sequence(block, blocks - 1)) AS j", "items AS ones")
     upper = blocks.selectExpr("basket", "explode(sequence(0, block)) AS i", "block AS j", "items AS others")
+    # Spark does not see how much an explode adds, and must not broadcast either side.
     met = lower.where("i < j").hint("merge").join(upper, ["basket", "i", "j"])
     pairs = met.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
     return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -40,16 +40,30 @@ def cuboid(fact: DataFrame, dimensions: Sequence[str], measures: Sequence[str])
     return fact.where(_all(F.col(name).isNotNull() for name in dimensions)).groupBy(*dimensions).agg(*sums(measures))
 
 
-def cube(fact: DataFrame, lattice: Lattice, measures: Sequence[str], groupings: Groupings | None = None) -> DataFrame:
-    """The cells that occur in the given groupings, or in all: dimensions, ``gid`` and summed measures."""
-    return _aggregate_cells(fact, lattice, lattice.gids(groupings), measures)
+def cube(
+    fact: DataFrame,
+    lattice: Lattice,
+    measures: Sequence[str],
+    groupings: Groupings | None = None,
+    clustered: bool = False,
+) -> DataFrame:
+    """The cells that occur in the given groupings, or in all: dimensions, ``gid`` and summed measures.
+
+    ``clustered`` is for a large cube that will be stored. At the price of a sampling pass, each task
+    gets a range of members, so it writes fewer and larger files, which a search for a member can skip.
+    """
+    return _aggregate_cells(fact, lattice, lattice.gids(groupings), measures, clustered=clustered)
 
 
 def full_cube(
-    fact: DataFrame, lattice: Lattice, measures: Sequence[str], groupings: Groupings | None = None
+    fact: DataFrame,
+    lattice: Lattice,
+    measures: Sequence[str],
+    groupings: Groupings | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Like :func:`cube`, but the grand total exists, with zeros, even if the fact is empty."""
-    return cube(stack([fact, zero_total(fact.sparkSession, measures)]), lattice, measures, groupings)
+    return cube(stack([fact, zero_total(fact.sparkSession, measures)]), lattice, measures, groupings, clustered)
 
 
 def zero_total(spark: SparkSession, measures: Sequence[str]) -> DataFrame:
@@ -101,6 +115,7 @@ def _aggregate_cells(
     measures: Sequence[str],
     extras: Sequence[Column] = (),
     keep: Callable[[WindowSpec], Column] | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Aggregate many groupings while shuffling only a few of them.
 
@@ -122,13 +137,22 @@ def _aggregate_cells(
     fact, terms, restored = _as_machine_numbers(fact, measures)
     aggregates = [*sums(terms), *extras]
 
-    finest = _aggregate(fan_out(fact.withColumn(GID, F.lit(0)), lattice, {0: list(members)}), lattice, aggregates)
-    spread_by = lattice.large or lattice.dimensions
-    finest = finest.repartition(task_count(fact, growth=len(copies)), *spread_by).sortWithinPartitions(GID, *spread_by)
-    if keep and lattice.large:
-        block = Window.partitionBy(GID, *lattice.large)
-        finest = finest.withColumn("_keep", keep(block)).where("_keep").drop("_keep")
-    cells = _aggregate(fan_out(finest, lattice, members), lattice, aggregates)
+    def aggregated(rows: DataFrame, targets: Mapping[int, Sequence[int]]) -> DataFrame:
+        copied, keys = fan_out(rows, lattice, targets), [*lattice.dimensions, GID]
+        return copied.groupBy(*keys).agg(*aggregates) if aggregates else copied.select(*keys).distinct()
+
+    fact = fact.withColumn(GID, F.lit(0))
+    if len(copies) <= 2 * len(members):
+        # So few groupings are shuffled once more cheaply than their families twice.
+        cells = aggregated(fact, {0: list(copies)})
+    else:
+        finest = aggregated(fact, {0: list(members)})
+        block = lattice.large or lattice.dimensions
+        partition = finest.repartitionByRange if clustered else finest.repartition
+        blocks = partition(task_count(fact, growth=2 * len(copies)), *block).sortWithinPartitions(GID, *block)
+        if keep and lattice.large:
+            blocks = blocks.withColumn("_keep", keep(Window.partitionBy(GID, *block))).where("_keep").drop("_keep")
+        cells = aggregated(blocks, members)
     cells = cells.withColumns(restored).drop(*(term for term in terms if term not in measures))
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))
 
@@ -200,11 +224,6 @@ def union_cuboids(cuboids: Iterable[DataFrame], lattice: Lattice) -> DataFrame:
     return stack(pad_cuboid(cells, lattice) for cells in cuboids)
 
 
-def _aggregate(cells: DataFrame, lattice: Lattice, aggregates: Sequence[Column]) -> DataFrame:
-    keys = [*lattice.dimensions, GID]
-    return cells.groupBy(*keys).agg(*aggregates) if aggregates else cells.select(*keys).distinct()
-
-
 def _grouped_by(gids: Iterable[int], key: Callable[[int], int]) -> dict[int, list[int]]:
     groups = defaultdict(list)
     for gid in gids:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescube.operators.cube import cube
 from salescube.operators.lattice import GID, Lattice
-from salescube.runtime.sizing import task_count
+from salescube.runtime.sizing import spread_out
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -30,19 +30,19 @@ def estimate_cells(fact: DataFrame, lattice: Lattice) -> DataFrame:
         sharing.setdefault(lattice.with_implied(gid), []).append(gid)
 
     # Each dimension is hashed once. A cell's hash is the XOR of its members', and null if one is null.
-    members = fact.repartition(task_count(fact, growth=len(lattice.dimensions)), *lattice.dimensions).select(
-        *(F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)).alias(name) for name in lattice.dimensions)
+    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)).alias(name) for name in lattice.dimensions]
+    members = spread_out(fact, fact.columns).select(*hashes)
+    cells = members.selectExpr(
+        "spark_partition_id() AS task",
+        *(" ^ ".join(f"`{name}`" for name in lattice.grouped(gid)) + f" AS cell_{gid}" for gid in sharing),
     )
 
     def sketch(gid: int) -> str:
-        cell = " ^ ".join(f"`{name}`" for name in lattice.grouped(gid))
         gids = ", ".join(map(str, sharing[gid]))
-        return f"struct(array({gids}) AS gids, hll_sketch_agg({cell}, {_SKETCH_BITS}) AS sketch)"
+        return f"struct(array({gids}) AS gids, hll_sketch_agg(cell_{gid}, {_SKETCH_BITS}) AS sketch)"
 
     # Tasks hand their sketches on per grouping, so that no single task has to merge them all.
-    per_task = members.groupBy(F.spark_partition_id().alias("task")).agg(
-        F.expr(f"array({', '.join(map(sketch, sharing))})").alias("sketches")
-    )
+    per_task = cells.groupBy("task").agg(F.expr(f"array({', '.join(map(sketch, sharing))})").alias("sketches"))
     merged = per_task.select(F.inline("sketches")).groupBy("gids").agg(F.hll_union_agg("sketch").alias("sketch"))
     estimates = merged.select(F.explode("gids").alias(GID), F.hll_sketch_estimate("sketch").alias("cells"))
     every = fact.sparkSession.range(0, lattice.total + 1, numPartitions=1).select(F.col("id").cast("int").alias(GID))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescube.operators.running import max_before, with_running
-from salescube.operators.skew import hot_key_filter, piece_count
+from salescube.operators.skew import pieces_per_key
 from salescube.runtime.sizing import is_small
 
 _SALT = "_salt"
@@ -33,11 +33,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = hot_key_filter(rows if like is None else like, keys)
-    if is_hot is None:
+    salts = pieces_per_key(rows if like is None else like, keys)
+    if salts is None:
         return rows.join(table, keys, how)
 
-    salts = F.when(is_hot, piece_count(rows)).otherwise(1)
     spread = rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or rows.columns)), salts))
     copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)

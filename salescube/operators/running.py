@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from salescube.operators.skew import hot_key_filter, range_number
+from salescube.operators.skew import pieces_per_key, range_number
 from salescube.runtime.sizing import is_small
 
 _RANGE = "_range"
@@ -78,12 +78,12 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
 
     ``order`` is ascending and must be unique within a key. A null key is a key like any other.
     """
-    is_hot = None if is_small(rows) else hot_key_filter(rows, keys)
-    if is_hot is None:
+    pieces = None if is_small(rows) else pieces_per_key(rows, keys)
+    if pieces is None:
         return rows.withColumns({name: c.combine(c.over(keys, order), F.lit(None)) for name, c in columns.items()})
 
-    number = F.when(is_hot, range_number(rows.where(is_hot), [*keys, *order]))
-    ranged = rows.withColumn(_RANGE, number)
+    is_hot = pieces > 1
+    ranged = rows.withColumn(_RANGE, F.when(is_hot, range_number(rows.where(is_hot), [*keys, *order])))
     across = [c.over(keys, [_RANGE], F.col(name)).alias(name) for name, c in columns.items()]
     carried = (
         ranged.where(is_hot)

@@ -23,8 +23,8 @@ def stratified_sample(
     lowest lots win. Only those under a generous threshold are ranked (Meng, 2013); the chance that
     too few pass is below 1e-20 a stratum.
     """
-    population = F.count("*")
-    sizes = materialize(rows.groupBy(*strata).agg(population.alias("population"), size_for(population).alias("sample_size")))
+    populations = rows.groupBy(*strata).agg(F.count("*").alias("population"))
+    sizes = materialize(populations.withColumn("sample_size", size_for(F.col("population"))))
     lots = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAW_RANGE)) / _DRAW_RANGE)
     shortlist = lookup(lots, sizes, strata).where("lot < (sample_size + 10 * sqrt(sample_size) + 100) / population")
     ranked = with_position(materialize(shortlist), strata, ["lot", key], "position")

@@ -28,22 +28,24 @@ def similar_pairs(rows: DataFrame, key: str, block: str, text: str) -> DataFrame
     """
     entries = rows.select(F.col(key).alias("key"), F.col(block).alias("block"), F.col(text).alias("text"))
     shared = entries.groupBy("block").count().where(F.col("count") > 1)
-    distinct = lookup(entries, shared, "block").select("block", "text", (F.col("count") > _SMALL_BLOCK).alias("crowded"))
-    texts = materialize(distinct.distinct())
+    blocks = shared.select("block", (F.col("count") > _SMALL_BLOCK).alias("crowded"))
+    texts = materialize(lookup(entries, blocks, "block").drop("key").distinct())
+    matches = materialize(_similar_texts(texts))
 
+    halves = lookup(entries.toDF("one", "block", "shorter"), matches, ["block", "shorter"])
+    pairs = lookup(halves, entries.toDF("other", "block", "longer"), ["block", "longer"]).where("one != other")
+    return pairs.selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "distance").distinct()
+
+
+def _similar_texts(texts: DataFrame) -> DataFrame:
+    """The ``shorter`` and ``longer`` text of each close pair in a block; every text is close to itself."""
     growths = [g for g in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if _is_possible(g)]
     shorter = _signed(texts, [(0, 0)]).withColumnRenamed("text", "shorter")
     longer = _signed(texts, growths).withColumnRenamed("text", "longer")
-    matches = materialize(
-        shorter.hint("merge")
-        .join(longer, ["block", "signature"])
-        .select("block", "shorter", "longer", F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-    left = lookup(entries.toDF("one", "block", "shorter"), matches, ["block", "shorter"])
-    pairs = lookup(left, entries.toDF("other", "block", "longer"), ["block", "longer"]).where("one != other")
-    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "distance").distinct()
+    # Spark does not see how much an explode adds, and must not broadcast either side.
+    met = shorter.hint("merge").join(longer, ["block", "signature"]).drop("signature")
+    distance = F.when(F.col("shorter") == F.col("longer"), 0).otherwise(F.levenshtein("shorter", "longer", MAX_EDITS))
+    return met.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
 def _is_possible(growth: tuple[int, int]) -> bool:

@@ -6,6 +6,8 @@ retried task routes its rows exactly as before, and no result depends on what wa
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,36 +15,32 @@ from pyspark.sql import functions as F
 
 from salescube.runtime.sizing import is_small, shuffle_width
 
-_MAX_PIECES = 4096
+# Pieces are hashed to tasks, so it takes several per task to even the tasks out.
 _PIECES_PER_TASK = 4
+_MAX_PIECES = 4096
 _SAMPLE_PER_PIECE = 32
 _SEED = 20
 
 
-def piece_count(rows: DataFrame) -> int:
-    """Into how many pieces a large group is cut: several per task, as pieces are hashed to tasks."""
-    return min(_PIECES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_PIECES)
-
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of pieces into which a key's rows should be cut; None if no key is hot.
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    if is_small(rows):
-        return rows
-    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=_SEED)
-
-
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with more rows than one piece should; None if there are none.
-
-    At most :func:`piece_count` keys can be that frequent, which bounds what is collected.
+    A key is hot if it alone would fill half a task, so there are a few thousand such keys at most.
+    Each gets pieces in proportion to its rows, and every other key gets one.
     """
-    pieces = piece_count(rows)
-    # The casts make the condition mean the same on a table that holds the keys in narrower types.
+    pieces = _piece_count(rows)
+    # The casts make the expression mean the same on a table that holds the keys in narrower types.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = _sample(rows.select(digest.alias("digest")), pieces * _SAMPLE_PER_PIECE).rollup("digest").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "digest").limit(pieces + 1).collect())
+    frequent = dict(counts.orderBy(F.desc("count"), "digest").limit(pieces // 2 + 1).collect())
     sampled = frequent.pop(None, 0)
-    hot = [key for key, count in frequent.items() if count > max(1, sampled / pieces)]
-    return digest.isin(hot) if hot else None
+
+    hot = defaultdict(list)
+    for key, count in frequent.items():
+        filled = pieces * count / sampled
+        if count > 1 and filled > _PIECES_PER_TASK / 2:
+            hot[4 ** math.ceil(math.log(filled, 4) + 1)].append(key)
+    return F.coalesce(*(F.when(digest.isin(found), n) for n, found in hot.items()), F.lit(1)) if hot else None
 
 
 def range_number(rows: DataFrame, order: Sequence[Column | str]) -> Column:
@@ -50,16 +48,33 @@ def range_number(rows: DataFrame, order: Sequence[Column | str]) -> Column:
 
     Rows that are equal in ``order`` share a range, so end ``order`` with a column that is unique.
     """
-    pieces = piece_count(rows)
-    size = pieces * _SAMPLE_PER_PIECE
-    position = F.struct(*((F.col(c) if isinstance(c, str) else c).alias(f"c{i}") for i, c in enumerate(order)))
-    drawn = _sample(rows.select(position.alias("position")), size).orderBy(F.xxhash64("position")).limit(size)
-    ordered = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"))
-    chosen = ordered.selectExpr(f"filter(drawn, (_, i) -> (i + 1) % ceil(size(drawn) / {pieces}) = 0) AS cuts")
-    cuts = F.from_json(F.lit(chosen.select(F.to_json("cuts")).collect()[0][0]), chosen.schema["cuts"].dataType)
+    pieces = _piece_count(rows)
+    columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    position = F.struct(*(column.alias(f"column_{i}") for i, column in enumerate(columns)))
+    cuts = _cut_points(rows.select(position.alias("position")), pieces)
 
     def bisect(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
 
     steps = [1 << power for power in reversed(range(pieces.bit_length()))]
     return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
+def _cut_points(positions: DataFrame, pieces: int) -> Column:
+    """A literal array of at most ``pieces`` evenly spaced positions. JSON carries them, whatever their type."""
+    size = pieces * _SAMPLE_PER_PIECE
+    drawn = _sample(positions, size).orderBy(F.xxhash64("position")).limit(size)
+    ordered = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"))
+    chosen = ordered.selectExpr(f"filter(drawn, (_, i) -> (i + 1) % ceil(size(drawn) / {pieces}) = 0) AS cuts")
+    [(text,)] = chosen.select(F.to_json("cuts")).collect()
+    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
+
+
+def _piece_count(rows: DataFrame) -> int:
+    return min(_PIECES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_PIECES)
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    if is_small(rows):
+        return rows
+    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=_SEED)

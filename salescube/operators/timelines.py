@@ -1,4 +1,4 @@
-"""Merge events, or sessions found earlier, that follow one another closely."""
+"""Windows over a key's timeline, arranged so that the calendar bounds each, however hot the key."""
 
 from __future__ import annotations
 
@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import sums
 
 
+def fill_periods(totals: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str]) -> DataFrame:
+    """Give each key a row for every numbered period from its first to the last of any key; gaps hold zeros.
+
+    ``totals`` has one row per key and period, and is read twice.
+    """
+    last = totals.agg(F.max(period)).first()[0] or 0
+    following = F.lead(period, 1, last + 1).over(Window.partitionBy(*keys).orderBy(period))
+    spans = totals.withColumns({"_from": F.col(period), "_until": following - 1})
+    is_own = F.col(period) == F.col("_from")
+    return (
+        spans.withColumn(period, F.explode(F.sequence("_from", "_until")))
+        .withColumns({name: F.when(is_own, F.col(name)).otherwise(0) for name in measures})
+        .drop("_from", "_until")
+    )
+
+
 def merge_sessions(spans: DataFrame, key: str, gap: timedelta, measures: Sequence[str]) -> DataFrame:
     """Merge a key's spans from ``started_at`` to ``ended_at`` that are at most ``gap`` apart.
 
-    Spans that start in the same slot of length ``gap`` always belong together, so they are merged by
-    an aggregation first. What reaches the window is bounded by the calendar, however hot the key.
+    Spans that start in the same slot of length ``gap`` always belong together, so an aggregation
+    merges those first, and the window sees one row per slot at most.
     """
     bounds = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums(measures)]
     slot = F.window("started_at", f"{int(gap.total_seconds())} seconds")
@@ -24,5 +40,5 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta, measures: Sequenc
     timeline = Window.partitionBy(key).orderBy("started_at")
     reach = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     opened = slots.withColumn("opens", F.col("started_at") > reach)
-    numbered = opened.withColumn("session", F.count_if("opens").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = opened.withColumn("session", F.count_if("opens").over(timeline))
     return numbered.groupBy(key, "session").agg(*bounds).drop("session")

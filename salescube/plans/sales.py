@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from salescube.functions.dates import sale_period
 from salescube.functions.labels import VARIANT_KINDS, sales_channel, type_of_kind, with_names
-from salescube.functions.measures import COUNTED_MEASURES, sale_measures, sums
+from salescube.functions.measures import COUNTED_MEASURES, sale_measures, scale_measures, sums
 from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
+from salescube.runtime.sizing import is_small
 from salescube.sources.source import Source, SourceLike, open_source
 
 NATURAL_LATTICE = Lattice(
@@ -28,6 +29,16 @@ NATURAL_LATTICE = Lattice(
     determined_by={"store_id": "employee_id", "channel_key": "customer_id"},
 )
 
+# Sales in order of time, with a column that breaks ties.
+SALE_ORDER = ("sold_at", "sale_id")
+
+_KEY_IN_SALES = {
+    "products": "product_id",
+    "product_variants": "product_id",
+    "employees": "employee_id",
+    "logins": "customer_id",
+}
+
 
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """Each combination of the columns once, so that joining it multiplies nothing."""
@@ -58,9 +69,29 @@ def login_holders(source: Source) -> DataFrame:
     return distinct_keys(source["logins"], "customer_id").withColumn("has_login", F.lit(True))
 
 
+def with_sales(source: Source, sales: DataFrame) -> Source:
+    """The source with other sales, such as corrections or a stream's batch.
+
+    If those are few, large tables are cut down to the members that they name as they are scanned,
+    so that nothing large is shuffled for their sake.
+    """
+    replaced = source.replace(sale_records=sales)
+    if not is_small(sales):
+        return replaced
+
+    def read(name: str) -> DataFrame:
+        key = _KEY_IN_SALES.get(name)
+        if key is None or is_small(source[name]):
+            return replaced[name]
+        return source[name].join(F.broadcast(sales.select(key)), key, "left_semi")
+
+    return Source(source.spark, read)
+
+
 def join_to_sales(sales: DataFrame, source: Source, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Look up single sales in a table, spreading the members that dominate the source's sales."""
-    return lookup(sales, table, key, how, like=source["sale_records"], spread_by=["sale_id"])
+    """Look sales or their totals up in a table, spreading the members that dominate the source's sales."""
+    spread_by = ["sale_id"] if "sale_id" in sales.columns else None
+    return lookup(sales, table, key, how, like=source["sale_records"], spread_by=spread_by)
 
 
 def join_product(sales: DataFrame, source: Source) -> DataFrame:
@@ -75,42 +106,48 @@ def join_employee_store(sales: DataFrame, source: Source) -> DataFrame:
 
 def join_channel(sales: DataFrame, source: Source) -> DataFrame:
     """Add ``channel_key``. Several logins never multiply a sale."""
-    return _channel_from_login(join_to_sales(sales, source, login_holders(source), "customer_id", "left"))
+    flagged = join_to_sales(sales, source, login_holders(source), "customer_id", "left")
+    return flagged.withColumn("channel_key", sales_channel(F.col("has_login"))).drop("has_login")
 
 
-def _channel_from_login(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("channel_key", sales_channel(F.col("has_login"))).drop("has_login")
+def measured(sales: DataFrame) -> DataFrame:
+    """Add ``month``, ``year``, ``sale_count`` and the exact ``amount`` to single sales.
 
+    Where a ``sign`` column is -1 the measures are negated, which withdraws the sale from any sum.
+    """
+    rows = sales.select(*(name for name in sales.columns if name != "quantity"), *sale_period(), *sale_measures())
+    return scale_measures(rows, F.col("sign")) if "sign" in sales.columns else rows
 
-def measured(sales: DataFrame) -> DataFrame:
-    """Add ``month``, ``year``, ``sale_count`` and the exact ``amount`` to single sales."""
-    return sales.select(*(name for name in sales.columns if name != "quantity"), *sale_period(), *sale_measures())
 
+def typed_sales(source: Source) -> DataFrame:
+    """The measured sales whose product exists, once per ``type_key``, with ``category_id``."""
+    products = join_product_type(product_category(source), source)
+    return measured(join_to_sales(source["sale_records"], source, products, "product_id"))
 
-def counted_sales(source: Source, sales: DataFrame | None = None) -> DataFrame:
-    """One measured row each time a sale counts, with every natural key but the channel.
 
-    ``sales`` defaults to the source's; pass corrections or a stream's batch to count those instead.
-    """
-    sales = source["sale_records"] if sales is None else sales
-    typed = join_to_sales(sales, source, join_product_type(product_category(source), source), "product_id")
-    return measured(join_employee_store(typed, source))
+def counted_sales(source: Source) -> DataFrame:
+    """One measured row each time a sale counts, with all eight natural keys."""
+    return join_channel(join_employee_store(typed_sales(source), source), source)
 
 
-def sales_summary(source: Source, dimensions: Sequence[str], sales: DataFrame | None = None) -> DataFrame:
+def sales_summary(source: Source, dimensions: Sequence[str]) -> DataFrame:
     """Exact totals of the counted sales per combination of natural keys, null keys included.
 
-    Nothing is dropped or rounded, so any coarser grouping can be summed from the result.
+    Nothing is dropped or rounded, so any coarser grouping can be summed from the result. A table
+    whose key is among the dimensions is joined to the totals rather than to every sale.
     """
-    counted = counted_sales(source, sales)
-    if "channel_key" in dimensions and set(dimensions) - {"channel_key", "month", "year"} == {"customer_id"}:
-        # A customer has one total per month at most, so these are fewer to look up, and none is hot.
-        totals = counted.groupBy(*(d for d in dimensions if d != "channel_key")).agg(*sums(COUNTED_MEASURES))
-        flagged = _channel_from_login(totals.join(login_holders(source), "customer_id", "left"))
-        return flagged.select(*dimensions, *COUNTED_MEASURES)
+    joins = {"employee_id": join_employee_store}
     if "channel_key" in dimensions:
-        counted = join_channel(counted, source)
-    return counted.groupBy(*dimensions).agg(*sums(COUNTED_MEASURES))
+        joins["customer_id"] = join_channel
+    rows = typed_sales(source)
+    for key, join in joins.items():
+        if key not in dimensions:
+            rows = join(rows, source)
+    rows = rows.groupBy(*(name for name in dimensions if name in rows.columns)).agg(*sums(COUNTED_MEASURES))
+    for key, join in joins.items():
+        if key in dimensions:
+            rows = join(rows, source)
+    return rows.select(*dimensions, *COUNTED_MEASURES)
 
 
 def atomic_sales(spark: SparkSession, source: SourceLike) -> DataFrame:

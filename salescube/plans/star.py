@@ -107,12 +107,12 @@ def project_fact(sales: DataFrame) -> DataFrame:
     return dated.select(*KEY_LATTICE.dimensions, *MEASURES)
 
 
-def sales_cube(fact: DataFrame, gids: Sequence[int]) -> DataFrame:
+def sales_cube(fact: DataFrame, gids: Sequence[int], clustered: bool = False) -> DataFrame:
     """The rounded cells of some groupings of the base fact, in the stored layout."""
     if 0 in gids:
         # Every family of groupings then starts from the finest cells, which are fewer than the sales.
         fact = fact.groupBy(*KEY_LATTICE.dimensions).agg(*sums(MEASURES))
-    cells = full_cube(fact, KEY_LATTICE, MEASURES, map(KEY_LATTICE.grouped, gids))
+    cells = full_cube(fact, KEY_LATTICE, MEASURES, map(KEY_LATTICE.grouped, gids), clustered)
     return round_measures(cells).select(SALES_CUBE.columns)
 
 

@@ -12,7 +12,7 @@ from salescube.operators.joins import lookup, star_join
 from salescube.operators.lattice import GID, Lattice
 from salescube.operators.running import counts_below
 from salescube.plans.dimensions import employee_members, join_store_location
-from salescube.plans.sales import counted_sales, sales_summary
+from salescube.plans.sales import sales_summary
 from salescube.runtime.scratch import materialize
 from salescube.sources.source import SourceLike, open_source
 
@@ -22,7 +22,7 @@ def employee_time_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     levels = ("employee_id", "year", "month")
     prefixes = [levels[:depth] for depth in range(len(levels) + 1)]
-    cells = full_cube(counted_sales(tables), Lattice(levels, large=("employee_id",)), MEASURES, prefixes)
+    cells = full_cube(sales_summary(tables, levels), Lattice(levels, large=("employee_id",)), MEASURES, prefixes)
     named = round_measures(cells).join(employee_members(tables), "employee_id", "left")
     return named.select(_depth(F.col(GID)), "employee_id", "employee_name", "year", "month", *MEASURES)
 

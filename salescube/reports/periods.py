@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescube.functions.dates import month_number, year_and_month
-from salescube.functions.measures import ratio, sums, to_cents
+from salescube.functions.measures import ratio, to_cents
 from salescube.operators.joins import star_join
+from salescube.operators.timelines import fill_periods
 from salescube.plans.dimensions import category_members
-from salescube.plans.sales import counted_sales, sales_summary
+from salescube.plans.sales import sales_summary
 from salescube.runtime.scratch import materialize
 from salescube.sources.source import SourceLike, open_source
 
@@ -30,18 +31,9 @@ def store_time_comparison(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     A store's series runs without gaps from its first sale to the last month of any store.
     """
-    sales = counted_sales(open_source(spark, source))
-    sold = materialize(sales.groupBy("store_id", month_number("sold_at").alias("sold_in")).agg(*sums(["amount"])))
-    last_month = sold.agg(F.max("sold_in")).first()[0] or 0
-
-    # The calendar bounds every window here: a store has one row per month.
-    next_sold = F.lead("sold_in", 1, last_month + 1).over(Window.partitionBy("store_id").orderBy("sold_in"))
-    series = (
-        sold.withColumn("until", next_sold - 1)
-        .withColumn("period", F.explode(F.sequence("sold_in", "until")))
-        .withColumn("amount", F.when(F.col("period") == F.col("sold_in"), F.col("amount")).otherwise(0))
-        .select("store_id", "period", *year_and_month(F.col("period")), "amount")
-    )
+    monthly = sales_summary(open_source(spark, source), ["store_id", "year", "month"])
+    sold = materialize(monthly.select("store_id", month_number().alias("period"), "amount"))
+    series = fill_periods(sold, ["store_id"], "period", ["amount"]).select("*", *year_and_month(F.col("period")))
     history = Window.partitionBy("store_id").orderBy("period")
     compared = series.select(
         "store_id",

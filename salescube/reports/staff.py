@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import MEASURES, round_measures, sums, to_cents
 from salescube.operators.joins import as_of_join, lookup
 from salescube.plans.dimensions import join_store_location
-from salescube.plans.sales import measured
+from salescube.plans.sales import SALE_ORDER, measured
 from salescube.sources.source import SourceLike, open_source
 
 
@@ -26,7 +26,8 @@ def customers_served(spark: SparkSession, source: SourceLike) -> DataFrame:
         .groupBy("employee_id")
         .agg(*sums(["sale_count", "baskets"]), F.count("*").alias("customer_count"))
     )
-    staff = lookup(tables["employees"].select("employee_id", "store_id"), join_store_location(tables), "store_id", "left")
+    workplaces = tables["employees"].select("employee_id", "store_id")
+    staff = lookup(workplaces, join_store_location(tables), "store_id", "left")
     everyone = staff.join(served, "employee_id", "left").fillna(0, counts)
     return everyone.select("employee_id", "store_id", "city_name", "state_code", *counts)
 
@@ -35,7 +36,7 @@ def monthly_commission(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Commission per employee, month and role, crediting each sale to the role held at that moment."""
     tables = open_source(spark, source)
     roles = tables["employee_roles"].select("employee_id", "promoted_at", "role_id", "commission")
-    credited = as_of_join(tables["sale_records"], roles, "employee_id", ("sold_at", "sale_id"), ("promoted_at", "role_id"))
+    credited = as_of_join(tables["sale_records"], roles, "employee_id", SALE_ORDER, ("promoted_at", "role_id"))
     months = measured(credited).groupBy("employee_id", "year", "month", "role_id", "commission").agg(*sums(MEASURES))
     due = to_cents(F.coalesce(F.col("amount") * F.col("commission"), F.lit(0)))
     known = months.join(tables["employees"], "employee_id", "left_semi")

@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def stamp(self, name: str) -> str:
         """Text that changes when the file, or the files of the folder, are replaced or added to."""
         if not self.exists(name):

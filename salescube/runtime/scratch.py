@@ -6,10 +6,12 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from salescube.runtime.files import Folder
 
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary")
+
 _temporary_folders: dict[str, str] = {}
 
 
@@ -32,9 +34,17 @@ def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
     return f"{shared_folder(spark)}/salescube/{purpose}-{uuid.uuid4().hex}"
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``. Raises if anything but Spark's part files lies there."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_SPARK_FILES)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a table that may be replaced: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

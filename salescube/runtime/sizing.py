@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,7 @@ def task_count(rows: DataFrame, growth: float) -> int:
     """How many tasks should share a step that makes ``growth`` times the input of ``rows``.
 
     Adaptive execution sizes tasks by what they read, which is far too coarse ahead of a fan-out.
+    The count makes whole waves, so that no core idles in the last.
     """
     spark = rows.sparkSession
     size = input_bytes(rows)
@@ -53,4 +55,14 @@ def task_count(rows: DataFrame, growth: float) -> int:
         wanted = shuffle_width(spark)
     else:
         wanted = math.ceil(size * growth / _settings(spark).filesMaxPartitionBytes())
-    return max(spark.sparkContext.defaultParallelism, min(wanted, _MAX_TASKS))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, min(wanted, _MAX_TASKS) // cores)
+
+
+def spread_out(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Before costly work per row, deal an input that is too small to occupy every core out by ``columns``."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * _settings(spark).filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(cores, *columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from salescube.functions.dates import format_mdy, parse_mdy
+from salescube.runtime.scratch import replacing
 from salescube.tables import Field, Table
 
 _NULL = r"\N"
@@ -24,7 +25,7 @@ _SET_ASIDE = r"\s"
 def write_delimited(rows: DataFrame, table: Table, path: str) -> None:
     """Replace the text files at ``path`` with the table's rows."""
     line = F.concat_ws("\t", *(F.coalesce(_to_text(field), F.lit(_NULL)) for field in table.fields))
-    rows.select(line).write.mode("overwrite").text(path)
+    replacing(rows.select(line), path).text(path)
 
 
 def read_delimited(spark: SparkSession, table: Table, path: str) -> DataFrame:

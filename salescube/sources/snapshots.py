@@ -131,6 +131,14 @@ class Draft(Snapshot):
             self.tables[name] = replace(table, folders=[f for f in table.folders if f not in superseded])
         self.append(name, rows)
 
+    def compact(self, most_folders: int = 32) -> None:
+        """Merge the smaller half of the folders of each unpartitioned table that appends have fragmented."""
+        for name, table in list(self.tables.items()):
+            if table.partition_by is None and len(table.folders) > most_folders:
+                by_size = sorted(table.folders, key=lambda folder: self.root.size(f"{name}/{folder}"), reverse=True)
+                self.tables[name] = replace(table, folders=by_size[: most_folders // 2])
+                self.append(name, self._read_folders(name, by_size[most_folders // 2 :]))
+
     def save_progress(self) -> None:
         """Record what is written so far, for :meth:`Snapshot.unfinished_draft`."""
         with self._saving:

@@ -44,6 +44,7 @@ def run_batches(
             batch.write.format("noop").mode("append").save()
             return
         apply(draft, batch)
+        draft.compact()
         draft.notes["batch"] = number
         draft.publish()
 

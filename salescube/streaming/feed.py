@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from salescube.changes.feed import ACCEPTED, QUARANTINE, accepted_lines, judge_lines, rejected_lines
 from salescube.changes.ledger import SALES, merge_changes, store_sales
 from salescube.changes.upkeep import add_totals, append_new
-from salescube.functions.measures import round_measures, sale_measures, scale_measures
+from salescube.functions.measures import COUNTED_MEASURES, round_measures
+from salescube.plans.sales import measured
 from salescube.runtime.actions import side_by_side, stack
 from salescube.runtime.scratch import materialize
 from salescube.sources.snapshots import Draft, open_snapshot
@@ -42,7 +43,7 @@ def apply_corrections(feed: DataFrame, opening_sales: DataFrame, target: str, ev
     if SALES not in current:
         first = current.draft()
         store_sales(first, opening_sales)
-        add_totals(first, DAILY_TOTALS, _daily(opening_sales.withColumn("sign", F.lit(1))))
+        add_totals(first, DAILY_TOTALS, _daily(opening_sales))
         first.publish()
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -51,6 +52,5 @@ def apply_corrections(feed: DataFrame, opening_sales: DataFrame, target: str, ev
     return round_measures(run_batches(feed, target, apply, every)[DAILY_TOTALS])
 
 
-def _daily(signed_sales: DataFrame) -> DataFrame:
-    dated = signed_sales.select(F.col("sold_at").cast("date").alias("sale_date"), *sale_measures(), "sign")
-    return scale_measures(dated, F.col("sign")).drop("sign")
+def _daily(sales: DataFrame) -> DataFrame:
+    return measured(sales).select(F.col("sold_at").cast("date").alias("sale_date"), *COUNTED_MEASURES)

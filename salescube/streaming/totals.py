@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.upkeep import PERIOD, add_totals, append_new, periods_of
+from salescube.changes.upkeep import PERIOD, add_totals, append_new, matching, periods_of
 from salescube.functions.labels import IN_STORE, ONLINE, sales_channel, with_names
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, scale_measures, sums
 from salescube.operators.cube import cube
 from salescube.operators.lattice import Lattice
-from salescube.plans.sales import distinct_keys, join_product, measured, sales_summary
+from salescube.plans.sales import distinct_keys, join_product, measured, sales_summary, with_sales
 from salescube.runtime.actions import stack
 from salescube.runtime.scratch import materialize
 from salescube.sources.snapshots import Draft
@@ -33,7 +33,7 @@ def maintain_cube(sales: DataFrame, source: Source, target: str, every: str | No
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        finest = sales_summary(source.replace(sale_records=batch), _LATTICE.dimensions)
+        finest = sales_summary(with_sales(source, batch), _LATTICE.dimensions)
         add_totals(draft, CUBE, cube(finest, _LATTICE, COUNTED_MEASURES))
 
     return with_names(round_measures(run_batches(sales, target, apply, every)[CUBE])).drop("sale_count")
@@ -60,7 +60,7 @@ def maintain_category_windows(
             draft.create(WINDOWS, changed.schema, PERIOD)
         if years := periods_of(changed):
             kept = draft.read(WINDOWS, years).join(changed, ["category_id", "window_start"], "left_anti")
-            draft.overwrite(WINDOWS, stack([kept, changed]).repartition(PERIOD), years)
+            draft.overwrite(WINDOWS, stack([kept, changed]).hint("rebalance", PERIOD), years)
 
     return round_measures(run_batches(windows, target, apply, every)[WINDOWS]).drop(PERIOD)
 
@@ -77,15 +77,16 @@ def maintain_channel_totals(sales: DataFrame, logins: DataFrame, target: str, ev
         converts = append_new(draft, _ONLINE_CUSTOMERS, registered, "customer_id")
         delta = []
         if _CUSTOMER_MONTHS in draft:
-            moved = draft[_CUSTOMER_MONTHS].join(converts, "customer_id", "left_semi")
+            moved = matching(draft[_CUSTOMER_MONTHS], converts, "customer_id")
             delta.append(scale_measures(moved, -1).withColumn("channel_key", F.lit(IN_STORE)))
             delta.append(moved.withColumn("channel_key", F.lit(ONLINE)))
 
         sold = measured(batch.where("NOT is_login")).groupBy("customer_id", "year", "month")
         arrived = draft.append(_CUSTOMER_MONTHS, sold.agg(*sums(COUNTED_MEASURES)))
-        flagged = arrived.join(draft[_ONLINE_CUSTOMERS].withColumn("has_login", F.lit(True)), "customer_id", "left")
+        online = matching(draft[_ONLINE_CUSTOMERS], arrived, "customer_id").withColumn("has_login", F.lit(True))
+        flagged = arrived.join(online, "customer_id", "left")
         delta.append(flagged.withColumn("channel_key", sales_channel(F.col("has_login"))))
         add_totals(draft, CHANNEL_TOTALS, stack(delta).select("channel_key", "year", "month", *COUNTED_MEASURES))
 
-    both = stack([sales.withColumn("is_login", F.lit(False)), logins.select("customer_id", F.lit(True).alias("is_login"))])
+    both = stack([sales.selectExpr("*", "false AS is_login"), logins.selectExpr("customer_id", "true AS is_login")])
     return with_names(round_measures(run_batches(both, target, apply, every)[CHANNEL_TOTALS]))

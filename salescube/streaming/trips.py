@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salescube.changes.upkeep import PERIOD, periods_of
 from salescube.functions.dates import year_month
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_measures
-from salescube.operators.sessions import merge_sessions
+from salescube.operators.timelines import merge_sessions
 from salescube.runtime.actions import stack
 from salescube.sources.snapshots import Draft
 from salescube.streaming.batches import run_batches

@@ -75,7 +75,7 @@ def test_only_changed_months_are_rewritten_even_after_a_stop(spark, four_months,
     before = open_snapshot(spark, target)
     assert before.partitions(SALES) == [202501, 202502, 202503, 202504]
 
-    result = restate_changed_months(spark, four_months, target).select("month", "rows_before", "rows_after", "rewritten")
+    result = restate_changed_months(spark, four_months, target).drop("year", "amount_before", "amount_after")
     assert rows(result) == [(1, 1, 1, False), (2, 1, 1, False), (3, 1, 0, True), (4, 1, 0, True), (5, 0, 1, True)]
     after = open_snapshot(spark, target)
     assert after.partitions(SALES) == [202501, 202502, 202505]

@@ -11,8 +11,9 @@ import pytest
 
 from salescube.analytics.baskets import approx_basket_percentiles
 from salescube.analytics.previews import heavy_hitter_members, sampled_report_preview
+from salescube.cubes.anomalies import unusual_cube_cells
 from salescube.cubes.distinct import approx_customer_reach
-from salescube.cubes.exploration import explain_sales_change, unusual_cube_cells
+from salescube.cubes.explanations import explain_sales_change
 from salescube.cubes.planning import choose_cuboids, estimate_cuboid_sizes
 from salescube.cubes.sql import NATURAL_KEYS
 from salescube.plans.sql import STAR, cube_of
@@ -55,7 +56,8 @@ def test_customer_reach_is_within_three_percent(spark, data):
 
 
 def test_basket_percentiles_are_real_baskets_near_their_rank(spark, data):
-    baskets = "SELECT channel_name, year, customer_id, employee_id, sold_at, sum(amount) AS worth FROM sales GROUP BY ALL"
+    baskets = """SELECT channel_name, year, customer_id, employee_id, sold_at, sum(amount) AS worth
+                 FROM sales GROUP BY ALL"""
     listed = sql_rows(data, f"{STAR} SELECT channel_name, year, list_sort(list(worth)) FROM ({baskets}) GROUP BY ALL")
     groups = {(channel, year, len(values)): values for channel, year, values in listed}
     result = rows(approx_basket_percentiles(spark, data))

@@ -41,7 +41,7 @@ def test_find_roots(spark):
     ids=["tangled", "one loop", "no loop"],
 )
 def test_subtree_totals(spark, parents):
-    nodes = small_frame(spark, [(n, parent, n * n + 1) for n, parent in parents.items()], "node long, parent long, own long")
+    nodes = small_frame(spark, parents.items(), "node long, parent long").selectExpr("*", "node * node + 1 AS own")
     expected = [(n, sum(m * m + 1 for m in parents if n in path_from(m, parents))) for n in parents]
     assert rows(subtree_totals(nodes, ["own"])) == ordered(expected)
 
@@ -60,7 +60,8 @@ def test_frequent_pairs(spark, giants):
     draw = random.Random(giants)
     baskets = [draw.sample(range(40), draw.randint(1, 9)) for _ in range(60)]
     baskets += [draw.sample(range(600), draw.choice([150, 300])) for _ in range(giants)]
-    contents = small_frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket long, item long")
+    listed = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = small_frame(spark, listed, "basket long, item long")
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     assert rows(frequent_pairs(contents, 3)) == ordered((*pair, n) for pair, n in counts.items() if n >= 3)
 

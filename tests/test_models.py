@@ -121,7 +121,8 @@ def test_recommendations_are_the_best_of_all_products_not_yet_bought(spark, requ
     for customer, products in owned.items():
         taste = Counter(category_of[product] for product in products)
         liking = {c: (taste[c] + 15 * n / buyers.total()) / (len(products) + 15) for c, n in category_buyers.items()}
-        scores = {p: liking[category_of[p]] * buyers[p] / category_buyers[category_of[p]] for p in set(buyers) - products}
+        new = {product: category_of[product] for product in set(buyers) - products}
+        scores = {product: liking[c] * buyers[product] / category_buyers[c] for product, c in new.items()}
         best = sorted(scores.values(), reverse=True)[:10]
         assert [place for place, _, _ in offered[customer]] == list(range(1, len(best) + 1))
         assert [scores[product] for _, product, _ in offered[customer]] == pytest.approx(best)

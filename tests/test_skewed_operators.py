@@ -13,7 +13,7 @@ from salescube.operators.joins import as_of_join, lookup
 from salescube.operators.keys import key_map, lookup_keys, surrogate_keys
 from salescube.operators.running import counts_below, max_before, min_after, running_totals, sum_before, with_running
 from salescube.operators.sampling import stratified_sample
-from salescube.operators.sessions import merge_sessions
+from salescube.operators.timelines import merge_sessions
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
 
@@ -116,7 +116,8 @@ def test_as_of_join(either):
     draw = random.Random(4)
 
     def timed(number: int) -> tuple:
-        return draw.choice([1, 1, number % 9]), START + timedelta(microseconds=draw.choice([5, draw.randrange(60)])), number
+        moment = START + timedelta(microseconds=draw.choice([5, draw.randrange(60)]))
+        return draw.choice([1, 1, number % 9]), moment, number
 
     events, states = [timed(n) for n in range(500)], [(*timed(n), f"state {n}") for n in range(25)]
     result = as_of_join(

@@ -137,7 +137,8 @@ def test_normalised_source_gives_the_same_answers_and_can_be_checked(spark, corn
         write_rows(tmp_path / f"{table.name}.parquet", table, normalised.get(table.name, []))
     for job in (sales_by_type_category, sales_by_employee_store, dim_employee):
         assert rows(job(spark, open_normalised(spark, tmp_path))) == rows(job(spark, corner))
-    assert rows(violation_counts([NORMALISED_TABLES["addresses"]], open_source(spark, tmp_path, NORMALISED_TABLES))) == [
+    stored = open_source(spark, tmp_path, NORMALISED_TABLES)
+    assert rows(violation_counts([NORMALISED_TABLES["addresses"]], stored)) == [
         ("addresses", "foreign key", "city_id, state_code", 2),
         ("addresses", "primary key", "address_id", 2),
         ("addresses", "required", "street", 1),

@@ -124,7 +124,8 @@ def test_late_sale_bridges_trips_that_began_months_apart(large, tmp_path):
 
     def run() -> list[tuple]:
         arrivals = read_arrivals(large, SALE_RECORDS, str(tmp_path / "in"))
-        return rows(maintain_trips(arrivals, str(tmp_path / "trips"), timedelta(days=2)).select("started_at", "sale_count"))
+        trips = maintain_trips(arrivals, str(tmp_path / "trips"), gap=timedelta(days=2))
+        return rows(trips.select("started_at", "sale_count"))
 
     (tmp_path / "in").mkdir()
     assert run() == []

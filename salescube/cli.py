@@ -182,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(extract, "target")
     sub.add_argument("--names", type=Path, help='JSON file with the database\'s own name of "table" or "table.column"')
     sub.add_argument("--statement", help="SQL for the database to evaluate")
-    sub.add_argument("--split-by", help="integer column by which the statement's result is read in parallel")
+    sub.add_argument("--split-by", metavar="[TABLE.]COLUMN", help="integer column that splits the statement's result")
 
     sub = add(refresh, "source", "target")
     sub.add_argument("--reports", action="store_true", help="load the reports' groupings and the grand total")

@@ -36,7 +36,7 @@ def distinct_customer_cube(spark: SparkSession, source: SourceLike) -> DataFrame
     baskets = by_category.select(*cell, "customer_id", "employee_id", "sold_at").distinct()
     by_store = _roll_up(baskets, ["store_id"]).groupBy(*cell, "customer_id").agg(F.count("*").alias("baskets"))
     # The calendar bounds a customer's cells per category and store, so time is rolled up where they lie.
-    histories = by_store.repartition(task_count(sales, growth=16), "customer_id", "category_id", "store_id")
+    histories = by_store.repartition(task_count(sales, growth=100), "customer_id", "category_id", "store_id")
     customers = _roll_up(histories, ["month", "year"]).groupBy(*cell, "customer_id").agg(*sums(["baskets"]))
     per_channel = customers.groupBy(*cell).agg(F.count("*").alias("customer_count"), *sums(["baskets"]))
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescube.functions.labels import with_names
 from salescube.functions.measures import COUNTED_MEASURES, MEASURES, round_measures
-from salescube.operators import cube as cubing
+from salescube.operators import compact_cubes
 from salescube.plans.sales import NATURAL_LATTICE, sales_summary
 from salescube.plans.star import REPORT_GROUPINGS, Grouping, gids_of, keyed_sales, sales_cube
+from salescube.runtime.scratch import materialize
 from salescube.sources.source import SourceLike, open_source
 
 
@@ -29,11 +30,11 @@ def partial_cube(
 def iceberg_cube(spark: SparkSession, source: SourceLike, minimum_sales: int = 50) -> DataFrame:
     """The cells of all 256 groupings that enough sales stand behind, under natural keys."""
     finest = sales_summary(open_source(spark, source), NATURAL_LATTICE.dimensions)
-    cells = cubing.iceberg_cube(finest, NATURAL_LATTICE, COUNTED_MEASURES, "sale_count", minimum_sales)
+    cells = compact_cubes.iceberg_cube(finest, NATURAL_LATTICE, COUNTED_MEASURES, "sale_count", minimum_sales)
     return with_names(round_measures(cells))
 
 
 def closed_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The full cube compressed without loss: of the cells that hold the same sales, only the finest."""
-    finest = sales_summary(open_source(spark, source), NATURAL_LATTICE.dimensions)
-    return with_names(round_measures(cubing.closed_cube(finest, NATURAL_LATTICE, MEASURES)))
+    finest = materialize(sales_summary(open_source(spark, source), NATURAL_LATTICE.dimensions))
+    return with_names(round_measures(compact_cubes.closed_cube(finest, NATURAL_LATTICE, MEASURES)))

@@ -87,7 +87,7 @@ def _wanted(owned: DataFrame, places: int) -> DataFrame:
     tastes = materialize(tastes.withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id"))))
     depth = F.col("owned") + places
     pages = tastes.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
-    dealt = pages.repartition(task_count(owned, growth=places), "customer_id", "ranking", "first")
+    dealt = pages.repartition(task_count(owned, growth=10 * places), "customer_id", "ranking", "first")
     return dealt.withColumn("position", F.explode(F.sequence("first", F.least(F.col("first") + _PAGE - 1, depth))))
 
 

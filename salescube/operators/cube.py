@@ -26,6 +26,8 @@ from salescube.runtime.sizing import task_count
 Groupings = Iterable[Iterable[str]]
 
 _MONEY_SCALE = 4
+# Bytes of hash table, roughly, per grouping, column and byte of Parquet input.
+_MEMORY_PER_VALUE = 0.75
 
 
 def grand_total(fact: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -52,7 +54,7 @@ def cube(
     ``clustered`` is for a large cube that will be stored. At the price of a sampling pass, each task
     gets a range of members, so it writes fewer and larger files, which a search for a member can skip.
     """
-    return _aggregate_cells(fact, lattice, lattice.gids(groupings), measures, clustered=clustered)
+    return aggregate_cells(fact, lattice, lattice.gids(groupings), measures, clustered=clustered)
 
 
 def full_cube(
@@ -71,50 +73,14 @@ def zero_total(spark: SparkSession, measures: Sequence[str]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*(F.lit(0).alias(name) for name in measures))
 
 
-def iceberg_cube(fact: DataFrame, lattice: Lattice, measures: Sequence[str], count: str, minimum: int) -> DataFrame:
-    """The cells in which the measure ``count``, which is never negative, reaches ``minimum``.
-
-    A combination of large dimensions that stays below it is dropped before its cells are made.
-    """
-    cells = _aggregate_cells(
-        fact, lattice, lattice.gids(), measures, keep=lambda block: F.sum(count).over(block) >= minimum
-    )
-    return cells.where(F.col(count) >= minimum)
-
-
-def closed_cube(fact: DataFrame, lattice: Lattice, measures: Sequence[str]) -> DataFrame:
-    """One cell per distinct set of fact rows: those in which every ungrouped dimension varies.
-
-    Dimensions must be integers. Each cell tracks their least and greatest values, with a null
-    counting as both extremes, because no finer cell can hold it.
-    """
-    extremes, aggregates = {}, []
-    for name in lattice.dimensions:
-        extremes[f"_min_{name}"] = F.coalesce(name, F.lit(-(2**63)))
-        extremes[f"_max_{name}"] = F.coalesce(name, F.lit(2**63 - 1))
-        aggregates += [F.min(f"_min_{name}").alias(f"_min_{name}"), F.max(f"_max_{name}").alias(f"_max_{name}")]
-
-    def may_hold_closed_cells(block: WindowSpec) -> Column:
-        return _all(
-            is_grouped(lattice, name) | (F.min(f"_min_{name}").over(block) < F.max(f"_max_{name}").over(block))
-            for name in lattice.large
-        )
-
-    tracked = fact.withColumns(extremes)
-    cells = _aggregate_cells(tracked, lattice, lattice.gids(), measures, aggregates, may_hold_closed_cells)
-    closed = _all(
-        is_grouped(lattice, name) | (F.col(f"_min_{name}") < F.col(f"_max_{name}")) for name in lattice.dimensions
-    )
-    return cells.where(closed).drop(*extremes)
-
-
-def _aggregate_cells(
+def aggregate_cells(
     fact: DataFrame,
     lattice: Lattice,
     gids: Sequence[int],
     measures: Sequence[str],
-    extras: Sequence[Column] = (),
-    keep: Callable[[WindowSpec], Column] | None = None,
+    *,
+    extras: Mapping[str, Callable[[str], Column]] | None = None,
+    keep_block: Callable[[WindowSpec], Column] | None = None,
     clustered: bool = False,
 ) -> DataFrame:
     """Aggregate many groupings while shuffling only a few of them.
@@ -125,8 +91,8 @@ def _aggregate_cells(
     holds all that its coarser cells need, so these are aggregated where they lie. Groupings that
     differ only in a determined dimension are copies of one another and are not aggregated at all.
 
-    ``extras`` are further aggregates that accept their own output. ``keep`` may prune blocks:
-    it is given a window over a block and returns whether any of its cells is wanted.
+    ``extras`` names further columns, each with an aggregate that accepts its own output. ``keep_block``
+    is given a window over a block and may rule out all its cells before they are made.
     """
     if not gids:
         raise ValueError("a cube needs at least one grouping")
@@ -134,25 +100,26 @@ def _aggregate_cells(
     families = _grouped_by(copies, lambda gid: gid & lattice.bits(lattice.large)).values()
     members = {reduce(operator.and_, family): family for family in families}
 
-    fact, terms, restored = _as_machine_numbers(fact, measures)
-    aggregates = [*sums(terms), *extras]
+    fact, terms, restored = _as_machine_numbers(fact.withColumn(GID, F.lit(0)), measures)
+    aggregates = [*sums(terms), *(aggregate(name).alias(name) for name, aggregate in (extras or {}).items())]
 
-    def aggregated(rows: DataFrame, targets: Mapping[int, Sequence[int]]) -> DataFrame:
+    def roll_up(rows: DataFrame, targets: Mapping[int, Sequence[int]]) -> DataFrame:
         copied, keys = fan_out(rows, lattice, targets), [*lattice.dimensions, GID]
         return copied.groupBy(*keys).agg(*aggregates) if aggregates else copied.select(*keys).distinct()
 
-    fact = fact.withColumn(GID, F.lit(0))
     if len(copies) <= 2 * len(members):
-        # So few groupings are shuffled once more cheaply than their families twice.
-        cells = aggregated(fact, {0: list(copies)})
+        # Shuffling so few groupings once is cheaper than shuffling their families twice.
+        cells = roll_up(fact, {0: list(copies)})
     else:
-        finest = aggregated(fact, {0: list(members)})
+        finest = roll_up(fact, {0: list(members)})
+        tasks = task_count(fact, growth=_MEMORY_PER_VALUE * len(copies) * len(finest.columns))
         block = lattice.large or lattice.dimensions
-        partition = finest.repartitionByRange if clustered else finest.repartition
-        blocks = partition(task_count(fact, growth=2 * len(copies)), *block).sortWithinPartitions(GID, *block)
-        if keep and lattice.large:
-            blocks = blocks.withColumn("_keep", keep(Window.partitionBy(GID, *block))).where("_keep").drop("_keep")
-        cells = aggregated(blocks, members)
+        blocks = finest.repartitionByRange(tasks, *block) if clustered else finest.repartition(tasks, *block)
+        blocks = blocks.sortWithinPartitions(GID, *block)
+        if keep_block and lattice.large:
+            blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(GID, *block))).where("_keep")
+        cells = roll_up(blocks, members)
+
     cells = cells.withColumns(restored).drop(*(term for term in terms if term not in measures))
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))
 
@@ -185,12 +152,7 @@ def fan_out(cells: DataFrame, lattice: Lattice, targets: Mapping[int, Sequence[i
     table = json.dumps([list(targets.get(source, ())) for source in range(max(targets) + 1)])
     copied = cells.withColumn(GID, F.explode(F.get(F.from_json(F.lit(table), "array<array<int>>"), F.col(GID))))
     affected = lattice.grouped(lattice.total - blanked)
-    return copied.withColumns({name: F.when(is_grouped(lattice, name), F.col(name)) for name in affected})
-
-
-def is_grouped(lattice: Lattice, dimension: str) -> Column:
-    """Whether a row's ``gid`` groups by the dimension."""
-    return F.expr(f"{GID} & {lattice.bits([dimension])} = 0")
+    return copied.withColumns({d: F.expr(f"if({GID} & {lattice.bits([d])} = 0, `{d}`, NULL)") for d in affected})
 
 
 def null_bits(lattice: Lattice) -> Column:

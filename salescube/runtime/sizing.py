@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark reports sizes of this order for inputs it cannot measure, such as database tables.
 _UNKNOWN_BYTES = 1 << 62
 _MAX_TASKS = 1 << 19
+# Hash tables larger than this only get slower.
+_MAX_TASK_MEMORY = 512 << 20
 
 
 def _settings(spark: SparkSession):
@@ -44,19 +46,26 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(rows: DataFrame, growth: float) -> int:
-    """How many tasks should share a step that makes ``growth`` times the input of ``rows``.
+    """How many tasks should share a step that holds ``growth`` times the input of ``rows`` in memory.
 
     Adaptive execution sizes tasks by what they read, which is far too coarse ahead of a fan-out.
     The count makes whole waves, so that no core idles in the last.
     """
     spark = rows.sparkSession
     size = input_bytes(rows)
-    if size >= _UNKNOWN_BYTES:
-        wanted = shuffle_width(spark)
-    else:
-        wanted = math.ceil(size * growth / _settings(spark).filesMaxPartitionBytes())
+    wanted = shuffle_width(spark) if size >= _UNKNOWN_BYTES else size * growth / _task_memory(spark)
     cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, min(wanted, _MAX_TASKS) // cores)
+    return cores * max(1, round(min(wanted, _MAX_TASKS) / cores))
+
+
+def _task_memory(spark: SparkSession) -> int:
+    """The bytes that a task may fill without spilling: a third of the heap per core."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    else:
+        heap = (context._jsc.sc().executorMemory() << 20) // int(context.getConf().get("spark.executor.cores", "1"))
+    return min(heap // 3, _MAX_TASK_MEMORY)
 
 
 def spread_out(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,4 +74,5 @@ def spread_out(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if input_bytes(rows) >= cores * _settings(spark).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, *columns)
+    # Spark would drop a repartition by the very keys of a preceding aggregation.
+    return rows.repartition(cores, F.xxhash64(*columns))

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salescube.operators.cube import closed_cube, cube, cuboid, full_cube, iceberg_cube, slice_cuboid, union_cuboids
+from salescube.operators.compact_cubes import closed_cube, iceberg_cube
+from salescube.operators.cube import cube, cuboid, full_cube, slice_cuboid, union_cuboids
 from salescube.operators.cube_sizes import count_cells
 from salescube.operators.lattice import Lattice
 from salescube.runtime.actions import small_frame

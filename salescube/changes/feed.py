@@ -16,11 +16,18 @@ from salescube.sources.source import SourceLike, open_source
 ACCEPTED = "accepted_lines"
 QUARANTINE = "quarantine"
 
+ACTIONS = ("INSERT", "UPDATE", "DELETE")
 SALE_VALUES = [name for name in SALE_RECORDS.columns if name != "sale_id"]
 
 
+def action() -> Column:
+    """A line's ``dml``, trimmed and in upper case; empty unless it is ASCII, since "ı" also becomes "I"."""
+    dml = F.trim("dml")
+    return F.when(F.octet_length(dml) == F.length(dml), F.upper(dml)).otherwise("")
+
+
 def is_cancellation() -> Column:
-    return F.coalesce(matches(F.trim("dml"), "(?i)DELETE"), F.lit(False))
+    return action() == "DELETE"
 
 
 def judge_lines(feed: DataFrame) -> DataFrame:
@@ -38,7 +45,7 @@ def judge_lines(feed: DataFrame) -> DataFrame:
         F.when(matches(price, PLAIN_NUMBER), price.try_cast("decimal(12,4)")).alias("unit_price"),
     )
     reason = (
-        F.when(F.col("dml").isNull() | ~matches(F.trim("dml"), "(?i)INSERT|UPDATE|DELETE"), "dml")
+        F.when(~action().isin(*ACTIONS), "dml")
         .when(F.col("sale_id").isNull(), "sale_id")
         .when(is_cancellation(), None)
         .when(F.expr("customer_id IS NULL OR product_id IS NULL OR employee_id IS NULL"), "ids")
@@ -53,7 +60,7 @@ def judge_lines(feed: DataFrame) -> DataFrame:
 def accepted_lines(judged: DataFrame) -> DataFrame:
     """The valid lines, typed. A cancellation has no values beyond its ``sale_id``."""
     valid = judged.where(F.col("reject_reason").isNull())
-    return valid.select("log_id", F.upper(F.trim("dml")).alias("dml"), "logged_at", "sale_id", "sale.*")
+    return valid.select("log_id", action().alias("dml"), "logged_at", "sale_id", "sale.*")
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The cube rules on another star: wholesale order lines with text dimensions and floating-point measures."""
+"""The cube rules on facts other than the sales: purchases, and the order lines of another star."""
 
 from __future__ import annotations
 
@@ -7,13 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescube.functions.measures import MEASURES
+from salescube.functions.dates import sale_period
+from salescube.functions.measures import MEASURES, line_amount, round_measures
 from salescube.operators.cube import full_cube
 from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
+from salescube.plans.sales import product_category
 from salescube.sources.source import Source, SourceLike, open_source
 
 
+def purchases_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Deliveries, units and cost in all groupings of category, supplier, month and year.
+
+    An undated purchase, or one of an unknown product, counts only in the groupings that do not need
+    what it lacks. A missing quantity or cost counts as zero.
+    """
+    tables = open_source(spark, source)
+    lattice = Lattice(("category_id", "supplier_id", "month", "year"), large=("supplier_id",))
+    purchases = lookup(tables["purchases"], product_category(tables), "product_id", "left").select(
+        "category_id",
+        "supplier_id",
+        *sale_period("bought_at"),
+        F.lit(1).alias("deliveries"),
+        F.coalesce("quantity", F.lit(0)).alias("quantity"),
+        F.coalesce(line_amount(price="unit_cost"), F.lit(0)).alias("amount"),
+    )
+    return round_measures(full_cube(purchases, lattice, ["deliveries", *MEASURES]))
+
+
 def order_lines(source: Source) -> DataFrame:
     """Every line of ``lineitem`` with the attributes of its order and customer, null where these are missing."""
     segments = source["customer"].selectExpr("c_custkey AS customer_key", "c_mktsegment AS segment")
@@ -39,6 +60,6 @@ def cube_other_star(
     dimensions: Sequence[str] = ("return_flag", "line_status", "priority", "segment", "order_year"),
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Cube the order lines by chosen columns. A null or NaN measure counts as zero."""
+    """Cube order lines with text dimensions and floating-point measures. A null or NaN measure counts as zero."""
     lines = order_lines(open_source(spark, source)).fillna(0, list(measures)).withColumn("line_count", F.lit(1))
     return full_cube(lines, Lattice(tuple(dimensions)), ["line_count", *measures])

@@ -50,6 +50,15 @@ count(DISTINCT customer_id) AS customer_count, count(DISTINCT (customer_id, empl
 """
 DISTINCT_CUSTOMER_CUBE = STAR + cube_of("counted", "category_id, store_id, channel_name, month, year", _DISTINCT_COUNTS)
 
+PURCHASES_CUBE = f"""{STAR},
+bought AS (
+    SELECT category_id, supplier_id, month(bought_at)::INT AS month, year(bought_at)::INT AS year, quantity,
+           quantity::DECIMAL(19, 0) * unit_cost AS amount
+    FROM purchases LEFT JOIN products USING (product_id)
+)
+{cube_of("bought", "category_id, supplier_id, month, year", f"count(*) AS deliveries, {TOTALS}")}
+"""
+
 _LINE_TOTALS = """
 count(*) AS line_count,
 coalesce(sum(l_quantity) FILTER (NOT isnan(l_quantity)), 0) AS quantity,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salescube.functions.text import matches
 
-_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
+_DATE = r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FRACTION = r"(\.[0-9]{1,6})?"
 
@@ -19,11 +19,8 @@ def parse_mdy(text: Column, fractions: bool = False) -> Column:
 
     Anything else, impossible dates included, gives null. ``fractions`` also admits microseconds.
     """
-    parts = F.split(text, "[/ :]")
-    month, day, year, hour, minute = (F.coalesce(F.get(parts, i).cast("int"), F.lit(0)) for i in range(5))
-    second = F.coalesce(F.get(parts, 5), F.lit("0")).cast("decimal(8,6)")
     layout = f"{_DATE}( {_TIME}{_FRACTION if fractions else ''})?"
-    return F.when(matches(text, layout), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    return F.when(matches(text, layout), F.regexp_replace(text, f"^{_DATE}", "$3-$1-$2").try_cast("timestamp_ntz"))
 
 
 def format_mdy(moment: Column) -> Column:

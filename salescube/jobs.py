@@ -2,7 +2,7 @@
 
 from salescube.analytics import baskets, customers, previews, products, stores
 from salescube.changes import aggregates, feed, ledger
-from salescube.cubes import anomalies, distinct, explanations, on_demand, order_lines, planning, sales_cubes, stored
+from salescube.cubes import anomalies, distinct, explanations, on_demand, other_facts, planning, sales_cubes, stored
 from salescube.models import demand, product_types, recommendations, retention, segments
 from salescube.plans import sales, star
 from salescube.quality import constraints, reconciliation, suspects
@@ -53,16 +53,20 @@ _JOBS = (
     planning.choose_cuboids,
     anomalies.unusual_cube_cells,
     explanations.explain_sales_change,
-    order_lines.cube_other_star,
+    other_facts.purchases_cube,
+    other_facts.cube_other_star,
     constraints.check_primary_keys,
     constraints.check_foreign_keys,
     constraints.check_not_null,
     constraints.check_bounds,
     reconciliation.reconcile_cube,
     reconciliation.extract_loss_audit,
+    reconciliation.late_entry_audit,
     reconciliation.unused_dimension_members,
     suspects.double_rung_sales,
     suspects.sales_outside_employment,
+    suspects.misplaced_price_sales,
+    suspects.match_returns,
     suspects.duplicate_customers,
     feed.load_sale_feed,
     ledger.merge_sale_feed,

@@ -8,15 +8,18 @@ materialize it first if it is costly.
 from __future__ import annotations
 
 import decimal
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from salescube.operators.skew import pieces_per_key, range_number
+from salescube.runtime.scratch import materialize
 from salescube.runtime.sizing import is_small
 
 _RANGE = "_range"
@@ -25,21 +28,43 @@ _RANGE = "_range"
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
     """Add, under each given name, the sum of a value over the table up to and including the row.
 
-    ``order`` is ascending and must be unique; the values must not be null.
+    ``order`` is ascending and must be unique; the values must be numbers and not null.
     """
+    return _run_through(rows, order, values, _Fold(F.sum, operator.add, _add))
+
+
+def running_maxima(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Like :func:`running_totals`, with the greatest value so far."""
+    return _run_through(rows, order, values, _Fold(F.max, max, F.greatest))
+
+
+class _Fold(NamedTuple):
+    """One operation in three forms: over rows, on two numbers, and on two columns that may be null."""
+
+    rows: Callable[[Column], Column]
+    numbers: Callable
+    columns: Callable[[Column, Column], Column]
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
+
+
+def _run_through(rows: DataFrame, order: Sequence[Column | str], values: dict[str, Column], fold: _Fold) -> DataFrame:
     ranged = rows.withColumn(_RANGE, range_number(rows, order))
-    per_range = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    totals = {row[_RANGE]: row for row in per_range.collect()}
+    per_range = ranged.groupBy(_RANGE).agg(*(fold.rows(value).alias(name) for name, value in values.items()))
+    ranges = sorted(per_range.collect())
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    def total(name: str, value: Column) -> Column:
-        earlier = [totals[number][name] if number in totals else 0 for number in range(max(totals, default=0))]
+    def carried_in(name: str) -> Column:
         with decimal.localcontext(prec=38):
-            offsets = ",".join(str(offset) for offset in accumulate(earlier, initial=0))
-        starts = F.from_json(F.lit(f"[{offsets}]"), ArrayType(per_range.schema[name].dataType))
-        return F.get(starts, F.col(_RANGE)) + F.sum(value).over(so_far)
+            reached = accumulate((row[name] for row in ranges), fold.numbers)
+            starts = {row[_RANGE]: str(start) for row, start in zip(ranges[1:], reached)}
+        listed = ",".join(starts.get(number, "null") for number in range(max(starts, default=0) + 1))
+        return F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(per_range.schema[name].dataType)), F.col(_RANGE))
 
-    return ranged.withColumns({name: total(name, value) for name, value in values.items()}).drop(_RANGE)
+    results = {name: fold.columns(carried_in(name), fold.rows(value).over(so_far)) for name, value in values.items()}
+    return ranged.withColumns(results).drop(_RANGE)
 
 
 @dataclass(frozen=True)
@@ -60,7 +85,12 @@ class Running:
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows; zero for the first."""
-    return Running(F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), value)
+    return Running(F.sum, _add, value)
+
+
+def sum_after(value: Column) -> Running:
+    """The sum over later rows; zero for the last."""
+    return Running(F.sum, _add, value, later=True)
 
 
 def max_before(value: Column) -> Running:
@@ -108,8 +138,20 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
 def counts_below(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key and distinct ``value``, the number of the key's rows with a lesser one, as ``below``."""
+    return with_running(_tallies(rows, keys, value), keys, [value], below=sum_before(F.col("tally"))).drop("tally")
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's exact ``median``; of two middle values, the lower."""
+    tally = F.col("tally")
+    placed = with_running(_tallies(rows, keys, value), keys, [value], below=sum_before(tally), above=sum_after(tally))
+    lower_half = placed.where(F.col("below") < tally + F.col("above"))
+    return lower_half.groupBy(*keys).agg(F.max(value).alias("median"))
+
+
+def _tallies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("tally"))
-    return with_running(tallies, keys, [value], below=sum_before(F.col("tally"))).drop("tally")
+    return tallies if is_small(rows) else materialize(tallies)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

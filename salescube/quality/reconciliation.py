@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import EXACT_TOTAL, MEASURES, exact_total, sums
 from salescube.operators.cube import null_bits, zero_total
 from salescube.operators.lattice import GID
+from salescube.operators.running import running_maxima
 from salescube.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, STORE
 from salescube.plans.sales import (
     distinct_keys,
@@ -94,6 +95,29 @@ def extract_loss_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     return tallies.groupBy("year", "month").agg(*figures)
 
 
+def late_entry_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per month, the sales entered late, and what a load at the month's end would have missed.
+
+    Ids follow the order of entry, so a sale was entered no sooner than the latest date among those
+    with a lower id. The result shows how long a month must stay open for restatement.
+    """
+    day = F.col("sold_at").cast("date")
+    sales = running_maxima(open_source(spark, source)["sale_records"], ["sale_id"], entered=F.unix_date(day))
+    days_late = F.col("entered") - F.unix_date(day)
+    missed = F.col("entered") > F.unix_date(F.last_day(day))
+    return (
+        measured(sales)
+        .groupBy("year", "month")
+        .agg(
+            *sums(["sale_count"]),
+            F.count_if(days_late > 0).alias("late_sales"),
+            F.max(days_late).alias("most_days_late"),
+            F.count_if(missed).alias("missed_sales"),
+            exact_total(F.when(missed, F.col("amount"))).alias("missed_amount"),
+        )
+    )
+
+
 def unused_dimension_members(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List the categories, employees, customers and stores that no report shows, for lack of sales."""
     tables = open_source(spark, source)

@@ -76,6 +76,16 @@ FROM sales LEFT JOIN (SELECT sale_id, count(*)::INT AS times FROM counted GROUP
 GROUP BY year, month
 """
 
+LATE_ENTRY_AUDIT = f"""{STAR},
+entries AS (
+    SELECT *, max(sold_at::DATE) OVER (ORDER BY sale_id) AS entered, entered > last_day(sold_at) AS missed FROM sales
+)
+SELECT year, month, count(*) AS sale_count, count(*) FILTER (entered > sold_at::DATE) AS late_sales,
+       max(entered - sold_at::DATE)::INT AS most_days_late, count(*) FILTER (missed) AS missed_sales,
+       sum(if(missed, amount, 0))::DECIMAL(33, 4) AS missed_amount
+FROM entries GROUP BY year, month
+"""
+
 UNUSED_DIMENSION_MEMBERS = f"""{STAR}
 SELECT 'category' AS dimension_name, category_id AS member_id, category_name AS member_name
 FROM categories ANTI JOIN counted USING (category_id)
@@ -99,6 +109,24 @@ SELECT employee_id,
 FROM sales JOIN employees USING (employee_id) WHERE problem IS NOT NULL GROUP BY ALL
 """
 
+MISPLACED_PRICE_SALES = """
+SELECT sale_id, product_id, unit_price,
+       quantile_disc(unit_price, 0.5) FILTER (unit_price > 0) OVER (PARTITION BY product_id) AS median_price,
+       (quantity::DECIMAL(19, 0) * (unit_price - median_price))::DECIMAL(23, 4) AS excess_amount
+FROM sale_records QUALIFY unit_price >= median_price * 5 OR unit_price * 5 <= median_price
+"""
+
+MATCH_RETURNS = f"""{STAR}
+SELECT back.sale_id, bought.sale_id AS original_sale_id, (back.sold_at::DATE - bought.sold_at::DATE)::INT AS days_kept,
+       -back.amount AS refund,
+       (-back.quantity::DECIMAL(19, 0) * (back.unit_price - bought.unit_price))::DECIMAL(23, 4) AS excess_refund
+FROM sales back LEFT JOIN sale_records bought
+ON (bought.customer_id, bought.product_id) = (back.customer_id, back.product_id)
+   AND bought.quantity > 0 AND bought.sold_at <= back.sold_at
+WHERE back.quantity < 0
+QUALIFY row_number() OVER (PARTITION BY back.sale_id ORDER BY bought.sold_at DESC, bought.sale_id DESC) = 1
+"""
+
 # A common table expression: each customer's usable phone numbers.
 PHONE_BOOK = """
 phone_book AS (

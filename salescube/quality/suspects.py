@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from salescube.functions.measures import MEASURES, line_amount, round_measures, sums
 from salescube.functions.text import normalise_name, phone_numbers
-from salescube.operators.joins import lookup
+from salescube.operators.joins import as_of_join, lookup
+from salescube.operators.running import medians
 from salescube.operators.similarity import similar_pairs
-from salescube.plans.sales import join_to_sales, measured
+from salescube.plans.sales import SALE_ORDER, distinct_keys, join_to_sales, measured
 from salescube.runtime.scratch import materialize
 from salescube.sources.source import SourceLike, open_source
 
@@ -45,6 +46,43 @@ def sales_outside_employment(spark: SparkSession, source: SourceLike) -> DataFra
     return round_measures(totals)
 
 
+def misplaced_price_sales(spark: SparkSession, source: SourceLike, factor: int = 5) -> DataFrame:
+    """List the sales priced at ``factor`` times their product's median or more, or as far below it.
+
+    That catches zero prices and slipped decimal points. ``excess_amount`` is what each adds to the
+    reports beyond the median price.
+    """
+    tables = open_source(spark, source)
+    sales, price, usual = tables["sale_records"], F.col("unit_price"), F.col("median")
+    priced = join_to_sales(sales, tables, medians(sales.where(price > 0), ["product_id"], "unit_price"), "product_id")
+    return priced.where((price >= usual * factor) | (price * factor <= usual)).select(
+        "sale_id",
+        "product_id",
+        "unit_price",
+        usual.alias("median_price"),
+        line_amount(price=price - usual).alias("excess_amount"),
+    )
+
+
+def match_returns(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Trace each return to its customer's latest purchase of the product, and compare refund and price paid.
+
+    The purchase's columns are null for a return that follows none.
+    """
+    sales = open_source(spark, source)["sale_records"].withColumn("pair", F.struct("customer_id", "product_id"))
+    returns = materialize(sales.where(F.col("quantity") < 0))
+    # Returns are rare, so most purchases can be set aside before anything is sorted.
+    relevant = lookup(sales.where(F.col("quantity") > 0), distinct_keys(returns, "pair"), "pair", "left_semi")
+    purchases = relevant.selectExpr("pair", "sold_at AS bought_at", "sale_id AS original_sale_id", "unit_price AS paid")
+    return as_of_join(returns, materialize(purchases), "pair", SALE_ORDER, ("bought_at", "original_sale_id")).select(
+        "sale_id",
+        "original_sale_id",
+        F.datediff("sold_at", "bought_at").alias("days_kept"),
+        (-line_amount()).alias("refund"),
+        line_amount(price=F.col("paid") - F.col("unit_price")).alias("excess_refund"),
+    )
+
+
 def duplicate_customers(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List pairs of customers who share a phone number and whose plain names are at most two edits apart."""
     customers = open_source(spark, source)["customers"].select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.feed import ACCEPTED, QUARANTINE, accepted_lines, judge_lines, rejected_lines
+from salescube.changes.feed import ACCEPTED, ACTIONS, QUARANTINE, accepted_lines, judge_lines, rejected_lines
 from salescube.changes.ledger import SALES, merge_changes, store_sales
 from salescube.changes.upkeep import add_totals, append_new
 from salescube.functions.measures import COUNTED_MEASURES, round_measures
@@ -29,7 +29,7 @@ def load_feed(feed: DataFrame, target: str, every: str | None = None) -> DataFra
     stored = run_batches(feed, target, apply, every)
     lines = stack([stored[ACCEPTED].select("logged_at", "dml"), stored[QUARANTINE].select("logged_at")])
     return lines.groupBy(F.col("logged_at").cast("date").alias("log_date")).agg(
-        *(F.count_if(F.col("dml") == dml).alias(f"{dml.lower()}s") for dml in ("INSERT", "UPDATE", "DELETE")),
+        *(F.count_if(F.col("dml") == dml).alias(f"{dml.lower()}s") for dml in ACTIONS),
         F.count_if(F.col("dml").isNull()).alias("rejected"),
     )
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from salescube.changes.feed import accepted_lines, apply_changes, judge_lines, latest_changes
 from salescube.changes.ledger import APPLIED, changed_sales, log_changes, net_effect
-from salescube.changes.upkeep import PERIOD, add_totals
-from salescube.functions.dates import sale_period
+from salescube.changes.upkeep import PERIOD, add_totals, periods_of
+from salescube.functions.dates import year_month
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, to_cents
 from salescube.operators.cube import cube
-from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
 from salescube.plans.sales import sales_summary, with_sales
 from salescube.runtime.scratch import materialize, output_folder
@@ -56,11 +55,10 @@ def diff_warehouse_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     changes = materialize(latest_changes(accepted_lines(judge_lines(tables["sale_feed"]))))
     effect = materialize(net_effect(changed_sales(tables["sale_records"], changes), changes))
     delta = sales_summary(with_sales(tables, effect), cell).select(*cell, F.struct(*COUNTED_MEASURES).alias("delta"))
-    # Only the sales in the cells that the feed touches are summed.
-    dated = tables["sale_records"].select("*", *sale_period())
-    touched = lookup(dated, effect.select("employee_id", *sale_period()).distinct(), cell, "left_semi")
-    before = sales_summary(with_sales(tables, materialize(touched.drop("year", "month"))), cell)
-    cells = delta.join(before, cell, "left")
+    # Only the months that the feed touches are summed.
+    month = year_month("sold_at")
+    touched = tables["sale_records"].where(month.isin(periods_of(effect.withColumn(PERIOD, month))))
+    cells = delta.join(sales_summary(with_sales(tables, touched), cell), cell, "left")
 
     count, quantity, amount = (F.col("delta")[m] + F.coalesce(m, F.lit(0)) for m in COUNTED_MEASURES)
     change = F.when(F.col("sale_count").isNull(), "added").when(count == 0, "removed").otherwise("changed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescube.functions.dates import parse_mdy
 from salescube.functions.text import PLAIN_NUMBER, matches
-from salescube.runtime.actions import side_by_side, stack
+from salescube.runtime.actions import stack, together
 from salescube.runtime.scratch import materialize, output_folder
 from salescube.sources.schemas import SALE_FEED, SALE_RECORDS
 from salescube.sources.snapshots import open_snapshot
@@ -88,7 +88,10 @@ def load_sale_feed(spark: SparkSession, source: SourceLike, target: str | None =
     """Replace the typed table and the quarantine with the feed's lines, and list each line's fate."""
     judged = materialize(judge_lines(open_source(spark, source)["sale_feed"]))
     draft = open_snapshot(spark, output_folder(spark, target, "feed")).draft()
-    parts = {ACCEPTED: accepted_lines(judged), QUARANTINE: rejected_lines(judged)}
-    side_by_side(spark, lambda name: draft.overwrite(name, parts[name]), parts)
+    together(
+        spark,
+        lambda: draft.overwrite(ACCEPTED, accepted_lines(judged)),
+        lambda: draft.overwrite(QUARANTINE, rejected_lines(judged)),
+    )
     stored = draft.publish()
     return stack([stored[ACCEPTED].drop("logged_at"), stored[QUARANTINE].select("log_id", "reject_reason")])

@@ -21,7 +21,7 @@ from salescube.changes.upkeep import PERIOD, append_new, matching, periods_of
 from salescube.functions.dates import year_month
 from salescube.functions.measures import exact_total, sums
 from salescube.plans.sales import measured
-from salescube.runtime.actions import stack
+from salescube.runtime.actions import stack, together
 from salescube.runtime.scratch import materialize, output_folder
 from salescube.sources.schemas import SALE_RECORDS
 from salescube.sources.snapshots import Draft, Snapshot, open_snapshot
@@ -41,13 +41,17 @@ def store_sales(draft: Draft, sales: DataFrame) -> None:
 def log_changes(draft: Draft, feed: DataFrame) -> DataFrame:
     """Quarantine invalid lines, and log and return each sale's latest change unless it is outdated."""
     judged = materialize(judge_lines(feed))
-    append_new(draft, QUARANTINE, rejected_lines(judged), "log_id")
     changes = latest_changes(accepted_lines(judged))
     if APPLIED in draft:
         logged = matching(draft[APPLIED], judged, "sale_id")
         newest = logged.groupBy("sale_id").agg(F.max("log_id").alias("newest"))
         changes = changes.join(newest, "sale_id", "left").where("newest IS NULL OR log_id > newest").drop("newest")
-    return draft.append(APPLIED, changes)
+    fresh, _ = together(
+        draft.spark,
+        lambda: draft.append(APPLIED, changes),
+        lambda: append_new(draft, QUARANTINE, rejected_lines(judged), "log_id"),
+    )
+    return fresh
 
 
 def changed_sales(sales: DataFrame, changes: DataFrame) -> DataFrame:

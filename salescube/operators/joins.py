@@ -45,7 +45,7 @@ def lookup(
 def star_join(cells: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add each dimension's columns to aggregated cells, given as ``{key column: dimension}``.
 
-    Cells without a member are left out.
+    Cells without a member are left out. Aggregation has already flattened hot members, so no salt is used.
     """
     for key, members in dimensions.items():
         cells = cells.join(F.broadcast(members) if is_small(members) else members, key)

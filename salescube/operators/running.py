@@ -1,7 +1,7 @@
 """Running totals and ranks that never sort a whole table, or a whole hot key, in one task.
 
 The order is cut into ranges. Each range runs its own window and starts from the totals of the
-ranges before it, of which there are a few thousand at most. The input is read more than once, so
+ranges before it, of which there are some thousands at most. The input is read more than once, so
 materialize it first if it is costly.
 """
 

@@ -17,7 +17,7 @@ from salescube.runtime.sizing import is_small, shuffle_width
 
 # Pieces are hashed to tasks, so it takes several per task to even the tasks out.
 _PIECES_PER_TASK = 4
-_MAX_PIECES = 4096
+_MAX_PIECES = 16_384
 _SAMPLE_PER_PIECE = 32
 _SEED = 20
 
@@ -25,7 +25,7 @@ _SEED = 20
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for the number of pieces into which a key's rows should be cut; None if no key is hot.
 
-    A key is hot if it alone would fill half a task, so there are a few thousand such keys at most.
+    A key is hot if it alone would fill half a task, so there are some thousands of such keys at most.
     Each gets pieces in proportion to its rows, and every other key gets one.
     """
     pieces = _piece_count(rows)

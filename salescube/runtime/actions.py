@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import call
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,6 +30,11 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`side_by_side` for actions that differ."""
+    return side_by_side(spark, call, actions)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few literal rows as a frame of known size that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,7 +10,7 @@ from salescube.changes.ledger import SALES, merge_changes, store_sales
 from salescube.changes.upkeep import add_totals, append_new
 from salescube.functions.measures import COUNTED_MEASURES, round_measures
 from salescube.plans.sales import measured
-from salescube.runtime.actions import side_by_side, stack
+from salescube.runtime.actions import stack, together
 from salescube.runtime.scratch import materialize
 from salescube.sources.snapshots import Draft, open_snapshot
 from salescube.streaming.batches import run_batches
@@ -23,8 +23,11 @@ def load_feed(feed: DataFrame, target: str, every: str | None = None) -> DataFra
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         judged = materialize(judge_lines(batch))
-        parts = {ACCEPTED: accepted_lines(judged), QUARANTINE: rejected_lines(judged)}
-        side_by_side(draft.spark, lambda name: append_new(draft, name, parts[name], "log_id"), parts)
+        together(
+            draft.spark,
+            lambda: append_new(draft, ACCEPTED, accepted_lines(judged), "log_id"),
+            lambda: append_new(draft, QUARANTINE, rejected_lines(judged), "log_id"),
+        )
 
     stored = run_batches(feed, target, apply, every)
     lines = stack([stored[ACCEPTED].select("logged_at", "dml"), stored[QUARANTINE].select("logged_at")])

@@ -8,6 +8,8 @@ from tests.shops import awkward_shop, corner_shop, write_shop
 
 pytest.register_assert_rewrite("tests.comparison")
 
+JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{JVM_FOR_SHORT_JOBS} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -11,7 +11,7 @@ from salescube.changes.feed import QUARANTINE, load_sale_feed
 from salescube.changes.ledger import SALES, merge_sale_feed, restate_changed_months
 from salescube.sources.snapshots import Draft, open_snapshot
 from salescube.sources.source import open_source
-from tests.comparison import assert_matches_sql, ordered, rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_table, ordered, rows, sql_rows
 from tests.shops import corner_shop, line, sale, write_shop
 
 
@@ -53,6 +53,17 @@ def test_part_of_the_feed_and_then_all_of_it_twice_equals_it_once(spark, awkward
     assert rows(open_snapshot(spark, str(tmp_path))[QUARANTINE].select("log_id")) == ordered(invalid)
 
 
+def test_a_few_changes_to_large_tables_give_the_same_cube(spark, medium_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    results = []
+    for each in (spark, session):
+        source = open_source(each, medium_data)
+        few = source.replace(sale_feed=source["sale_feed"].where("log_id % 50 = 0"))
+        results.append(incremental_cube_update(each, few).toArrow())
+    assert_same_table(*results)
+
+
 @pytest.fixture
 def four_months(tmp_path) -> str:
     """January is untouched, February corrected to itself, March's sale moves to May, April's is cancelled."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salescube.operators.constraints import violation_counts
 from salescube.reports.standard import sales_by_employee_store, sales_by_type_category
 from salescube.runtime.actions import small_frame
-from salescube.runtime.scratch import materialize, shared_folder
+from salescube.runtime.scratch import materialize, shared_folder, write_table
 from salescube.sources import jdbc
 from salescube.sources.delimited import read_delimited, write_delimited
 from salescube.sources.jdbc import Database, database_source, embedded_database, export_jdbc, read_table
@@ -31,7 +31,7 @@ IDS = Table("ids", (optional(integer("id")),))
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as private:
-        yield private
+        yield replace(private, connections=8)
 
 
 def test_provisioned_tables_equal_the_originals_however_often_loaded(large, awkward, tmp_path):
@@ -72,8 +72,9 @@ def test_landed_tables_equal_the_originals(large, awkward, database, tmp_path):
     assert_matches_sql(sales_with_customer_names(landed), awkward, named)
     assert large.read.parquet(f"{tmp_path}/customers.parquet").columns == ["customer_id", "customer_name"]
     assert rows(database_source(large, database)["logins"]) == rows(source["logins"])
-    hours = 'SELECT "sale_id" AS "id", CAST(HOUR("sold_at") AS INTEGER) AS "hour" FROM sale_records'
-    assert_matches_sql(extract_query(large, hours, database, split_by="id"), awkward, hours)
+    hours = 'SELECT "sale_id", CAST(HOUR("sold_at") AS INTEGER) AS "hour" FROM sale_records'
+    for split_by in (None, "sale_id", "sale_records.sale_id"):
+        assert_matches_sql(extract_query(large, hours, database, split_by), awkward, hours)
 
 
 def test_sparse_ids_are_read_once_and_in_even_shares(spark, database):
@@ -179,6 +180,22 @@ def test_replacing_partitions_leaves_the_others_and_older_versions(spark, tmp_pa
     assert [folder.rpartition("/")[2] for folder in newest.unused_folders()] == ["part=1", "part=2"]
 
 
+def test_compaction_bounds_the_folders_and_keeps_the_rows(spark, tmp_path):
+    draft = open_snapshot(spark, str(tmp_path)).draft()
+    for number in range(7):
+        draft.append("numbers", spark.range(number, number + 1))
+        draft.compact(most_folders=4)
+        assert len(draft.tables["numbers"].folders) <= 4
+    assert rows(draft.publish()["numbers"]) == [(number,) for number in range(7)]
+
+
+def test_a_table_is_replaced_but_a_folder_of_other_things_is_not(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path / "numbers"))
+    assert write_table(spark.range(2), str(tmp_path / "numbers")).count() == 2
+    with pytest.raises(FileExistsError, match="it holds numbers"):
+        write_table(spark.range(2), str(tmp_path))
+
+
 def test_newest_version_is_found(spark, tmp_path):
     for version in range(11):
         current = open_snapshot(spark, str(tmp_path))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,8 @@ SALE_VALUES = [name for name in SALE_RECORDS.columns if name != "sale_id"]
 
 
 def action() -> Column:
-    """A line's ``dml``, trimmed and in upper case; empty unless it is ASCII, since "ı" also becomes "I"."""
-    dml = F.trim("dml")
-    return F.when(F.octet_length(dml) == F.length(dml), F.upper(dml)).otherwise("")
+    """A line's ``dml``, trimmed and in upper case. Only ASCII is folded, or "ınsert" would pass."""
+    return F.translate(F.trim(F.coalesce("dml", F.lit(""))), ascii_lowercase, ascii_uppercase)
 
 
 def is_cancellation() -> Column:

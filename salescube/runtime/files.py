@@ -13,11 +13,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _locate(self, name: str = ""):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
@@ -65,9 +65,15 @@ class Folder:
         if not created:
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self) -> str:
-        """Make a subfolder with a fresh name, which is removed when the application ends."""
-        name = f"temporary-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._locate(name))
-        self._fs.deleteOnExit(self._locate(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new subfolder with a fresh name. It is removed by :meth:`discard`, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._locate())
+        self._fs.deleteOnExit(self._locate())
+
+    def discard(self) -> None:
+        self._fs.delete(self._locate(), True)
+        self._fs.cancelDeleteOnExit(self._locate())

@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from salescube.runtime.files import Folder
+from salescube.runtime.files import Folder, TemporaryFolder
 
 _SPARK_FILES = ("part-", "_SUCCESS", "_temporary")
 
-_temporary_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,14 +53,29 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application.
+    """Compute ``rows`` once into a table that lasts as long as the application or a :func:`temporary_scope`.
 
     The table cuts lineage and outlives any executor. Unlike a checkpoint it can be read column by
     column and has a true size, which later joins check before they broadcast it.
     """
-    spark = rows.sparkSession
+    folder = _scope.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes inside the block when it ends, as a long-running job must."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/salescube")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
-    if application not in _temporary_folders:
-        parent = Folder(spark, f"{shared_folder(spark)}/salescube")
-        _temporary_folders[application] = parent.temporary_subfolder()
-    return write_table(rows, f"{_temporary_folders[application]}/{uuid.uuid4().hex}")
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, f"{shared_folder(spark)}/salescube")
+    return _application_folders[application]

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salescube.runtime.actions import small_frame
+from salescube.runtime.scratch import temporary_scope
 from salescube.sources.snapshots import Draft, Snapshot, open_snapshot
 from salescube.tables import Table
 
@@ -43,7 +44,8 @@ def run_batches(
             # Spark saves an aggregation's state only as the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        apply(draft, batch)
+        with temporary_scope(spark):
+            apply(draft, batch)
         draft.compact()
         draft.notes["batch"] = number
         draft.publish()

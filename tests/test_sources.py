@@ -2,7 +2,9 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from salescube.operators.constraints import violation_counts
 from salescube.reports.standard import sales_by_employee_store, sales_by_type_category
 from salescube.runtime.actions import small_frame
-from salescube.runtime.scratch import materialize, shared_folder, write_table
+from salescube.runtime.scratch import materialize, shared_folder, temporary_scope, write_table
 from salescube.sources import jdbc
 from salescube.sources.delimited import read_delimited, write_delimited
 from salescube.sources.jdbc import Database, database_source, embedded_database, export_jdbc, read_table
@@ -207,6 +209,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_scope_removes_its_own_intermediate_tables_only(spark):
+    lasting = materialize(spark.range(1))
+    with temporary_scope(spark):
+        brief = Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+        assert brief.exists()
+    assert not brief.exists() and lasting.count() == 1
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

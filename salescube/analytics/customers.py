@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescube.functions.labels import CHANNEL_NAMES, label, sales_channel
-from salescube.functions.measures import (
-    COUNTED_MEASURES,
-    MEASURES,
-    exact_total,
-    line_amount,
-    ratio,
-    round_measures,
-    sums,
-)
+from salescube.functions.measures import MEASURES, exact_total, line_amount, ratio, round_measures, sale_totals
 from salescube.functions.text import phone_numbers
 from salescube.operators.graphs import connected_components
 from salescube.operators.joins import lookup
@@ -92,7 +84,7 @@ def channel_at_sale_time(spark: SparkSession, source: SourceLike) -> DataFrame:
         "channel_then": sales_channel(F.col("undated") | (F.col("first_login") <= F.col("sold_at"))),
     }
     sales = measured(join_to_sales(tables["sale_records"], tables, accounts, "customer_id", "left"))
-    totals = sales.withColumns(channels).groupBy("year", "month", *channels).agg(*sums(COUNTED_MEASURES))
+    totals = sales.withColumns(channels).groupBy("year", "month", *channels).agg(*sale_totals())
     return round_measures(totals).withColumns({name: label(F.col(name), CHANNEL_NAMES) for name in channels})
 
 

@@ -37,6 +37,17 @@ def sums(columns: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def sale_totals() -> list[Column]:
+    """The sums of :func:`sale_measures` over sales that still have their ``unit_price``.
+
+    Wide decimals would double the cost of a row. Whole units and ten-thousandths are summed apart
+    instead, as integers, which is exact far beyond any amount that can be stored in cents.
+    """
+    ten_thousandths = "CAST(unit_price * 10000 AS bigint)"
+    amount = f"sum(quantity * ({ten_thousandths} div 10000)) + sum(quantity * ({ten_thousandths} % 10000)) * 0.0001"
+    return [*sums(["sale_count", "quantity"]), F.expr(amount).cast(EXACT_TOTAL).alias("amount")]
+
+
 def exact_total(amount: Column | str) -> Column:
     """The unrounded sum of an amount, zero if there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(EXACT_TOTAL)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salescube.functions.dates import sale_period
 from salescube.functions.labels import VARIANT_KINDS, sales_channel, type_of_kind, with_names
-from salescube.functions.measures import COUNTED_MEASURES, sale_measures, scale_measures, sums
+from salescube.functions.measures import COUNTED_MEASURES, sale_measures, sale_totals, scale_measures
 from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
 from salescube.runtime.sizing import is_small
@@ -143,7 +143,7 @@ def sales_summary(source: Source, dimensions: Sequence[str]) -> DataFrame:
     for key, join in joins.items():
         if key not in dimensions:
             rows = join(rows, source)
-    rows = rows.groupBy(*(name for name in dimensions if name in rows.columns)).agg(*sums(COUNTED_MEASURES))
+    rows = rows.groupBy(*(name for name in dimensions if name in rows.columns)).agg(*sale_totals())
     for key, join in joins.items():
         if key in dimensions:
             rows = join(rows, source)

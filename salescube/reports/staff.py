@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescube.functions.measures import MEASURES, round_measures, sums, to_cents
+from salescube.functions.measures import round_measures, sale_totals, sums, to_cents
 from salescube.operators.joins import as_of_join, lookup
 from salescube.plans.dimensions import join_store_location
 from salescube.plans.sales import SALE_ORDER, measured
@@ -37,7 +37,7 @@ def monthly_commission(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     roles = tables["employee_roles"].select("employee_id", "promoted_at", "role_id", "commission")
     credited = as_of_join(tables["sale_records"], roles, "employee_id", SALE_ORDER, ("promoted_at", "role_id"))
-    months = measured(credited).groupBy("employee_id", "year", "month", "role_id", "commission").agg(*sums(MEASURES))
+    months = measured(credited).groupBy("employee_id", "year", "month", "role_id", "commission").agg(*sale_totals())
     due = to_cents(F.coalesce(F.col("amount") * F.col("commission"), F.lit(0)))
     known = months.join(tables["employees"], "employee_id", "left_semi")
-    return round_measures(known.withColumn("commission_due", due)).drop("commission")
+    return round_measures(known.withColumn("commission_due", due)).drop("commission", "sale_count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescube.changes.upkeep import PERIOD, add_totals, append_new, matching, periods_of
 from salescube.functions.labels import IN_STORE, ONLINE, sales_channel, with_names
-from salescube.functions.measures import COUNTED_MEASURES, round_measures, scale_measures, sums
+from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_totals, scale_measures
 from salescube.operators.cube import cube
 from salescube.operators.lattice import Lattice
 from salescube.plans.sales import distinct_keys, join_product, measured, sales_summary, with_sales
@@ -49,7 +49,7 @@ def maintain_category_windows(
     windows = (
         measured(join_product(sales, source))
         .groupBy("category_id", F.window("sold_at", f"{days} days", "1 day"))
-        .agg(*sums(COUNTED_MEASURES))
+        .agg(*sale_totals())
         .select("category_id", F.col("window.start").cast("date").alias("window_start"), *COUNTED_MEASURES)
         .withColumn(PERIOD, F.year("window_start"))
     )
@@ -82,7 +82,7 @@ def maintain_channel_totals(sales: DataFrame, logins: DataFrame, target: str, ev
             delta.append(moved.withColumn("channel_key", F.lit(ONLINE)))
 
         sold = measured(batch.where("NOT is_login")).groupBy("customer_id", "year", "month")
-        arrived = draft.append(_CUSTOMER_MONTHS, sold.agg(*sums(COUNTED_MEASURES)))
+        arrived = draft.append(_CUSTOMER_MONTHS, sold.agg(*sale_totals()))
         online = matching(draft[_ONLINE_CUSTOMERS], arrived, "customer_id").withColumn("has_login", F.lit(True))
         flagged = arrived.join(online, "customer_id", "left")
         delta.append(flagged.withColumn("channel_key", sales_channel(F.col("has_login"))))

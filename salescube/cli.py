@@ -70,8 +70,9 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load, check and publish the warehouse; by default with all 256 groupings."""
-    groupings = [*(REPORT_GROUPINGS if options.reports else ()), *options.grouping]
-    return refresh_warehouse(spark, _source(spark, options), options.target, groupings or None, options.resume)
+    groupings = [*(REPORT_GROUPINGS if options.reports else ()), *options.grouping] or None
+    source = _source(spark, options)
+    return refresh_warehouse(spark, source, options.target, groupings, options.resume, options.instalments)
 
 
 def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -150,7 +151,7 @@ def _setting(text: str, default: object) -> object:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    return (open_normalised if options.normalised else open_source)(spark, options.source)
+    return (open_normalised if options.normalised else open_source)(spark, options.source, verify=True)
 
 
 def _layout(options: argparse.Namespace) -> Sequence[Table]:
@@ -188,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--reports", action="store_true", help="load the reports' groupings and the grand total")
     sub.add_argument("--grouping", action="append", nargs="*", default=[], metavar="DIMENSION", help="load a grouping")
     sub.add_argument("--resume", action="store_true", help="carry on from a stopped load")
+    sub.add_argument("--instalments", action="store_true", help="write the cube in parts that a resumed load keeps")
 
     sub = add(report, "target")
     sub.add_argument("folder", help="gets one subfolder per report")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import operator
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
@@ -96,9 +95,8 @@ def aggregate_cells(
     """
     if not gids:
         raise ValueError("a cube needs at least one grouping")
-    copies = _grouped_by(gids, lattice.with_implied)
-    families = _grouped_by(copies, lambda gid: gid & lattice.bits(lattice.large)).values()
-    members = {reduce(operator.and_, family): family for family in families}
+    copies = lattice.copies(gids)
+    members = {reduce(operator.and_, family): family for family in lattice.families(copies)}
 
     fact, terms, restored = _as_machine_numbers(fact.withColumn(GID, F.lit(0)), measures)
     aggregates = [*sums(terms), *(aggregate(name).alias(name) for name, aggregate in (extras or {}).items())]
@@ -186,12 +184,5 @@ def union_cuboids(cuboids: Iterable[DataFrame], lattice: Lattice) -> DataFrame:
     return stack(pad_cuboid(cells, lattice) for cells in cuboids)
 
 
-def _grouped_by(gids: Iterable[int], key: Callable[[int], int]) -> dict[int, list[int]]:
-    groups = defaultdict(list)
-    for gid in gids:
-        groups[key(gid)].append(gid)
-    return dict(groups)
-
-
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))

@@ -15,7 +15,7 @@ _SKETCH_BITS = 14
 
 def count_cells(fact: DataFrame, lattice: Lattice) -> dict[int, int]:
     """The exact cells per gid. Determined dimensions must not be null; their groupings are not counted twice."""
-    distinct = {lattice.with_implied(gid) for gid in lattice.gids()}
+    distinct = lattice.copies(lattice.gids())
     counts = dict(cube(fact, lattice, (), map(lattice.grouped, distinct)).groupBy(GID).count().collect())
     return {gid: counts.get(lattice.with_implied(gid), 0) for gid in lattice.gids()}
 
@@ -25,9 +25,7 @@ def estimate_cells(fact: DataFrame, lattice: Lattice) -> DataFrame:
 
     Determined dimensions must not be null; groupings that differ only in them share a sketch.
     """
-    sharing: dict[int, list[int]] = {}
-    for gid in lattice.gids()[:-1]:
-        sharing.setdefault(lattice.with_implied(gid), []).append(gid)
+    sharing = lattice.copies(gid for gid in lattice.gids() if gid != lattice.total)
 
     # Each dimension is hashed once. A cell's hash is the XOR of its members', and null if one is null.
     hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(name), name)).alias(name) for name in lattice.dimensions]

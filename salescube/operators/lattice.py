@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 GID = "gid"
@@ -61,3 +62,18 @@ class Lattice:
         grouped = self.grouped(gid)
         finer = gid & ~self.bits(name for name, owner in self.determined_by.items() if owner in grouped)
         return gid if finer == gid else self.with_implied(finer)
+
+    def copies(self, gids: Iterable[int]) -> dict[int, list[int]]:
+        """The groupings that have the same cells, under the one that shows the most dimensions."""
+        return _classes(gids, self.with_implied)
+
+    def families(self, gids: Iterable[int]) -> list[list[int]]:
+        """The groupings that show or determine the same large dimensions."""
+        return list(_classes(gids, lambda gid: self.with_implied(gid) & self.bits(self.large)).values())
+
+
+def _classes(gids: Iterable[int], key: Callable[[int], int]) -> dict[int, list[int]]:
+    classes = defaultdict(list)
+    for gid in gids:
+        classes[key(gid)].append(gid)
+    return dict(classes)

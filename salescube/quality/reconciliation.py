@@ -26,7 +26,7 @@ from salescube.sources.snapshots import Snapshot
 from salescube.sources.source import Source, SourceLike, open_source
 from salescube.warehouse.audit import IntegrityError
 from salescube.warehouse.load import WarehouseLoad
-from salescube.warehouse.reading import grouping_sizes
+from salescube.warehouse.reading import grouping_sizes, stored_gids
 
 
 def reconcile_warehouse(warehouse: Snapshot, source: Source) -> DataFrame:
@@ -36,7 +36,7 @@ def reconcile_warehouse(warehouse: Snapshot, source: Source) -> DataFrame:
     """
     # Sales that lack the same members are omitted from the same groupings: 256 patterns at most.
     patterns = base_fact(source, warehouse).groupBy(null_bits(KEY_LATTICE).alias("lacking")).agg(*sums(MEASURES))
-    gids = F.lit(warehouse.notes["gids_written"]).cast("array<int>")
+    gids = F.lit(stored_gids(warehouse)).cast("array<int>")
     omitted = F.expr(f"lacking & ~{GID} != 0")
     expected = (
         stack([patterns, zero_total(source.spark, MEASURES)])

@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on shared storage. Names passed to its methods are relative to it."""
+    """A folder on shared storage, with its full ``path``. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(given).toString()
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -83,9 +83,9 @@ _PARTS = {
 }
 
 
-def open_normalised(spark: SparkSession, source: SourceLike) -> Source:
+def open_normalised(spark: SparkSession, source: SourceLike, verify: bool = False) -> Source:
     """Present a normalised source, or a folder of its tables, as a source that every job accepts."""
-    tables = open_source(spark, source, NORMALISED_TABLES)
+    tables = open_source(spark, source, NORMALISED_TABLES, verify)
 
     def read(name: str) -> DataFrame:
         if name == "addresses":

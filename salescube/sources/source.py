@@ -50,17 +50,29 @@ class Source:
 SourceLike = Source | str | os.PathLike
 
 
-def open_source(spark: SparkSession, source: SourceLike, declared: Mapping[str, Table] = SOURCE_TABLES) -> Source:
-    """A source as it is, or a folder with one ``<table>.parquet`` per table, read with its declared schema."""
+def open_source(
+    spark: SparkSession, source: SourceLike, declared: Mapping[str, Table] = SOURCE_TABLES, verify: bool = False
+) -> Source:
+    """A source as it is, or a folder with one ``<table>.parquet`` per table, read with its declared schema.
+
+    Parquet reads a column that the files lack as null. With ``verify``, opening such a table raises instead.
+    """
     if isinstance(source, Source):
         return source
     folder = os.fspath(source).rstrip("/")
 
     def read(name: str) -> DataFrame:
-        reader = spark.read.schema(declared[name].schema) if name in declared else spark.read
-        return reader.parquet(f"{folder}/{name}.parquet")
+        path = f"{folder}/{name}.parquet"
+        if name not in declared:
+            return spark.read.parquet(path)
+        if verify and (lacking := set(declared[name].columns) - set(map(str.lower, spark.read.parquet(path).columns))):
+            raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}")
+        return spark.read.schema(declared[name].schema).parquet(path)
+
+    def stamp(name: str) -> str:
+        return f"{folder}: " + Folder(spark, folder).stamp(f"{name}.parquet")
 
-    return Source(spark, read, lambda name: f"{folder}: {Folder(spark, folder).stamp(f'{name}.parquet')}")
+    return Source(spark, read, stamp)
 
 
 def catalog_source(spark: SparkSession, database: str) -> Source:

@@ -17,8 +17,8 @@ from salescube.tables import Table
 
 
 def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    """The Parquet files that arrive in or below a folder, as a stream with the table's declared schema."""
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from salescube.operators.skew import pieces_per_key, range_number
+from salescube.operators.skew import pieces_per_key, with_range
 from salescube.runtime.scratch import materialize
 from salescube.runtime.sizing import is_small
 
@@ -51,7 +51,7 @@ def _add(one: Column, other: Column) -> Column:
 
 
 def _run_through(rows: DataFrame, order: Sequence[Column | str], values: dict[str, Column], fold: _Fold) -> DataFrame:
-    ranged = rows.withColumn(_RANGE, range_number(rows, order))
+    ranged = with_range(rows, order, _RANGE)
     per_range = ranged.groupBy(_RANGE).agg(*(fold.rows(value).alias(name) for name, value in values.items()))
     ranges = sorted(per_range.collect())
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -113,7 +113,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
         return rows.withColumns({name: c.combine(c.over(keys, order), F.lit(None)) for name, c in columns.items()})
 
     is_hot = pieces > 1
-    ranged = rows.withColumn(_RANGE, F.when(is_hot, range_number(rows.where(is_hot), [*keys, *order])))
+    ranged = with_range(rows, [*keys, *order], _RANGE, among=is_hot)
     across = [c.over(keys, [_RANGE], F.col(name)).alias(name) for name, c in columns.items()]
     carried = (
         ranged.where(is_hot)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from salescube.runtime.sizing import is_small, shuffle_width
 
@@ -20,6 +21,7 @@ _PIECES_PER_TASK = 4
 _MAX_PIECES = 16_384
 _SAMPLE_PER_PIECE = 32
 _SEED = 20
+_POSITION = "_position"
 
 
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -43,31 +45,38 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*(F.when(digest.isin(found), n) for n, found in hot.items()), F.lit(1)) if hot else None
 
 
-def range_number(rows: DataFrame, order: Sequence[Column | str]) -> Column:
-    """An expression that numbers consecutive, about equally full ranges of ``order`` from 0.
+def with_range(rows: DataFrame, order: Sequence[Column | str], name: str, among: Column | None = None) -> DataFrame:
+    """Add a column that numbers consecutive, about equally full ranges of ``order`` from 0.
 
-    Rows that are equal in ``order`` share a range, so end ``order`` with a column that is unique.
+    With ``among``, only the rows that meet it are numbered, and the others get null. Rows that are
+    equal in ``order`` share a range, so end ``order`` with a column that is unique.
     """
-    pieces = _piece_count(rows)
+    among = F.lit(True) if among is None else among
     columns = [F.col(column) if isinstance(column, str) else column for column in order]
-    position = F.struct(*(column.alias(f"column_{i}") for i, column in enumerate(columns)))
-    cuts = _cut_points(rows.select(position.alias("position")), pieces)
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    steps = [1 << power for power in reversed(range(pieces.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
-
-
-def _cut_points(positions: DataFrame, pieces: int) -> Column:
-    """A literal array of at most ``pieces`` evenly spaced positions. JSON carries them, whatever their type."""
+    placed = rows.withColumn(_POSITION, F.struct(*(column.alias(f"column_{i}") for i, column in enumerate(columns))))
+    cuts = _cut_points(placed.where(among).select(_POSITION))
+    layout = ArrayType(placed.schema[_POSITION].dataType)
+
+    # A binary search with one projection per level, which Spark compiles; a lambda would be interpreted.
+    number = F.col(name)
+    placed = placed.withColumn(name, F.when(among, 0))
+    for stride in (1 << level for level in reversed(range(len(cuts).bit_length()))):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), layout)
+        beyond = F.when(F.get(pivots, number) < F.col(_POSITION), 1).otherwise(0)
+        placed = placed.withColumn(name, number * 2 + beyond)
+    return placed.drop(_POSITION)
+
+
+def _cut_points(positions: DataFrame) -> list[str]:
+    """Evenly spaced positions in ascending order, one per piece at most, each as JSON."""
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    pieces = min(cores, _MAX_PIECES) if is_small(positions) else _piece_count(positions)
     size = pieces * _SAMPLE_PER_PIECE
-    drawn = _sample(positions, size).orderBy(F.xxhash64("position")).limit(size)
-    ordered = drawn.agg(F.sort_array(F.collect_list("position")).alias("drawn"))
-    chosen = ordered.selectExpr(f"filter(drawn, (_, i) -> (i + 1) % ceil(size(drawn) / {pieces}) = 0) AS cuts")
-    [(text,)] = chosen.select(F.to_json("cuts")).collect()
-    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
+    drawn = _sample(positions, size).orderBy(F.xxhash64(_POSITION)).limit(size)
+    ordered = drawn.agg(F.sort_array(F.collect_list(_POSITION)).alias("drawn"))
+    chosen = f"filter(drawn, (_, i) -> (i + 1) % ceil(size(drawn) / {pieces}) = 0)"
+    [(cuts,)] = ordered.selectExpr(f"transform({chosen}, cut -> to_json(cut))").collect()
+    return cuts
 
 
 def _piece_count(rows: DataFrame) -> int:

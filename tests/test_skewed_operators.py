@@ -5,15 +5,25 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
 
 from salescube.operators.joins import as_of_join, lookup
 from salescube.operators.keys import key_map, lookup_keys, surrogate_keys
-from salescube.operators.running import counts_below, max_before, min_after, running_totals, sum_before, with_running
+from salescube.operators.running import (
+    counts_below,
+    max_before,
+    medians,
+    min_after,
+    running_maxima,
+    running_totals,
+    sum_before,
+    with_running,
+)
 from salescube.operators.sampling import stratified_sample
-from salescube.operators.timelines import merge_sessions
+from salescube.operators.timelines import fill_periods, merge_sessions
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
 
@@ -88,6 +98,14 @@ def test_running_totals_keep_every_digit(spark):
     assert rows(totals) == list(enumerate(accumulate(values)))
 
 
+def test_running_maximum_carries_across_ranges(either):
+    values = random.Random(11).sample(range(-900, 0), 500)
+    frame = small_frame(either, enumerate(values), "id long, value int")
+    assert rows(running_maxima(frame, ["id"], top=F.col("value")).select("id", "top")) == [
+        *enumerate(accumulate(values, max))
+    ]
+
+
 def test_running_aggregates_carry_across_ranges(either):
     draw = random.Random(2)
     data = [(draw.choice([1, 1, None, n % 40]), n, draw.choice([None] * 20 + [n % 97])) for n in range(900)]
@@ -112,6 +130,19 @@ def test_ties_share_their_count_of_lesser_rows(large):
     assert rows(counts_below(frame, ["key"], "value")) == [("a", 1, 0), ("a", 5, 1), ("a", 7, 3), ("b", 9, 0)]
 
 
+def test_medians_are_exact(either):
+    draw = random.Random(12)
+    groups = {0: draw.choices(range(90), k=400), 1: [5], 2: [1, 2], 3: [1, 2, 2], 4: [1, 1, 2, 2], 5: [3, 1, 2]}
+    frame = small_frame(either, [(key, value) for key in groups for value in groups[key]], "key long, value long")
+    assert rows(medians(frame, ["key"], "value")) == [(key, median_low(values)) for key, values in groups.items()]
+
+
+def test_periods_are_filled_from_a_keys_first_to_the_last_of_any(spark):
+    totals = small_frame(spark, [("a", 1, 5), ("a", 3, 6), ("b", 4, 7)], "key string, period int, n long")
+    filled = [("a", 1, 5), ("a", 2, 0), ("a", 3, 6), ("a", 4, 0), ("b", 4, 7)]
+    assert rows(fill_periods(totals, ["key"], "period", ["n"])) == filled
+
+
 def test_as_of_join(either):
     draw = random.Random(4)
 

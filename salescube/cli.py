@@ -60,12 +60,11 @@ def provision(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the tables, or a statement's result, of the database at SALESCUBE_SOURCE_URL."""
-    database = Database.from_environment("source")
+    database = _database("source", options)
     if options.statement:
         extract_query(spark, options.statement, database, options.split_by, options.target)
     else:
-        names = json.loads(options.names.read_text()) if options.names else {}
-        extract_tables(spark, replace(database, names=names), _layout(options), options.target)
+        extract_tables(spark, database, _layout(options), options.target)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,6 +89,12 @@ def cuboid(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return labelled_cuboid(open_warehouse(spark, options.target), options.dimensions)
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run Spark SQL over the published tables of a target."""
+    open_snapshot(spark, options.target).register_views()
+    return spark.sql(options.statement)
+
+
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Reconcile the published warehouse with the source's sales."""
     return reconcile_warehouse(open_warehouse(spark, options.target), _source(spark, options))
@@ -97,7 +102,7 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Deliver the published warehouse to the database at SALESCUBE_WAREHOUSE_URL."""
-    return deliver_warehouse(open_warehouse(spark, options.target))
+    return deliver_warehouse(open_warehouse(spark, options.target), _database("warehouse", options))
 
 
 def unused(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,6 +159,11 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     return (open_normalised if options.normalised else open_source)(spark, options.source, verify=True)
 
 
+def _database(role: str, options: argparse.Namespace) -> Database:
+    names = json.loads(options.names.read_text()) if options.names else {}
+    return replace(Database.from_environment(role), names=names)
+
+
 def _layout(options: argparse.Namespace) -> Sequence[Table]:
     return list(NORMALISED_TABLES.values()) if options.normalised else DATABASE_TABLES
 
@@ -171,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", default=default, required=not default, help=f"folder; or set {variable}")
         if command in (provision, extract) or "source" in folders:
             sub.add_argument("--normalised", action="store_true", help="the source has the nineteen-table layout")
+        if command in (extract, export):
+            sub.add_argument("--names", type=Path, help="JSON file with the database's own table and column names")
         sub.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         sub.add_argument("--output", help="write the result to this Parquet folder instead of showing it")
         sub.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows of the result to show")
@@ -181,7 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--database", default="retail", help="catalog database that gets the tables")
 
     sub = add(extract, "target")
-    sub.add_argument("--names", type=Path, help='JSON file with the database\'s own name of "table" or "table.column"')
     sub.add_argument("--statement", help="SQL for the database to evaluate")
     sub.add_argument("--split-by", metavar="[TABLE.]COLUMN", help="integer column that splits the statement's result")
 
@@ -196,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--name", action="append", choices=REPORTS, help="write only this report")
 
     add(cuboid, "target").add_argument("dimensions", nargs="*", help=f"any of: {', '.join(DIMENSIONS)}")
+    add(sql, "target").add_argument("statement")
     add(reconcile, "source", "target")
     for command in (export, reset, unused):
         add(command, "target")

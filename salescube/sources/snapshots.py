@@ -61,6 +61,11 @@ class Snapshot:
             raise LookupError(f"{self.root.path} has no table {name} at version {self.version}")
         return self._read_folders(name, self.tables[name].folders_of(partitions))
 
+    def register_views(self) -> None:
+        """Make every table a temporary view of its name, for Spark SQL."""
+        for name in self.tables:
+            self[name].createOrReplaceTempView(name)
+
     def partitions(self, name: str) -> list[int]:
         """The values of a partitioned table's partition column."""
         return sorted({int(folder.rpartition("=")[2]) for folder in self.tables[name].folders})

@@ -27,8 +27,8 @@ def test_extract_refresh_report_export_and_reset(spark, corner, tmp_path, monkey
         main(["report", f"{tmp_path}/reports", "--name", "sales_by_employee"], spark)
         main(["cuboid", "store", "year", "--output", f"{tmp_path}/stores"], spark)
         capsys.readouterr()
-        for command in ("reconcile", "export"):
-            main([command], spark)
+        for command in (["reconcile"], ["export"], ["sql", "SELECT amount FROM sales_cube WHERE gid = 255"]):
+            main(command, spark)
             assert "312.01" in capsys.readouterr().out
 
     assert rows(spark.read.parquet(f"{tmp_path}/reports/sales_by_employee"))[0] == ("Bia", 4, Decimal("12.01"))

@@ -23,6 +23,7 @@ from salescube.functions.measures import exact_total, sums
 from salescube.plans.sales import measured
 from salescube.runtime.actions import stack, together
 from salescube.runtime.scratch import materialize, output_folder
+from salescube.runtime.sizing import is_small
 from salescube.sources.schemas import SALE_RECORDS
 from salescube.sources.snapshots import Draft, Snapshot, open_snapshot
 from salescube.sources.source import Source, SourceLike, open_source
@@ -76,8 +77,13 @@ def merge_changes(draft: Draft, feed: DataFrame) -> DataFrame:
     effect = net_effect(changed_sales(draft[SALES], changes), changes)
     effect = materialize(effect.withColumn(PERIOD, year_month("sold_at")))
     if months := periods_of(effect):
-        kept = draft.read(SALES, months).join(effect, "sale_id", "left_anti")
-        draft.overwrite(SALES, _in_file_order(stack([kept, effect.where(F.col("sign") > 0).drop("sign")])), months)
+        stored, added = draft.read(SALES, months), effect.where(F.col("sign") > 0).drop("sign")
+        if is_small(effect):
+            # The kept rows are in file order already and pass through without a shuffle.
+            merged = stack([stored.join(F.broadcast(effect), "sale_id", "left_anti"), _in_file_order(added)])
+        else:
+            merged = _in_file_order(stack([stored.join(effect, "sale_id", "left_anti"), added]))
+        draft.overwrite(SALES, merged, months)
     return effect
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,21 @@ def matching(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.join(F.broadcast(keys) if is_small(keys) else keys.distinct(), key, "left_semi")
 
 
+def reworked(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], rework: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rework(stored)``, for a step that leaves a row as it is unless it shares its keys with an incoming one.
+
+    When a few rows come in to a large table, all others are copied through without a shuffle.
+    """
+    if is_small(stored) or not is_small(incoming):
+        return rework(stored)
+    # Structs compare equal where both hold a null, as the cells of a cube do.
+    touched = F.broadcast(incoming.select(F.struct(*keys).alias("_touched")))
+    shared = F.struct(*keys) == F.col("_touched")
+    return stack([stored.join(touched, shared, "left_anti"), rework(stored.join(touched, shared, "left_semi"))])
+
+
 def append_new(draft: Draft, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Append the rows whose unique key the table does not hold yet, and return those."""
     if name in draft:
@@ -58,4 +75,5 @@ def add_totals(draft: Draft, name: str, delta: DataFrame) -> None:
     else:
         delta = materialize(delta)
         if periods := periods_of(delta):
-            draft.overwrite(name, summed(draft.read(name, periods), delta), periods)
+            totals = reworked(draft.read(name, periods), delta, keys, lambda stored: summed(stored, delta))
+            draft.overwrite(name, totals, periods)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.upkeep import PERIOD, periods_of
+from salescube.changes.upkeep import PERIOD, periods_of, reworked
 from salescube.functions.dates import year_month
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_measures
 from salescube.operators.timelines import merge_sessions
@@ -39,9 +39,12 @@ def maintain_trips(
         spans = batch.select("customer_id", sold_at.alias("started_at"), sold_at.alias("ended_at"), *sale_measures())
         if TRIPS not in draft:
             draft.create(TRIPS, trips_of(spans).schema, PERIOD)
+
+        def extended(stored: DataFrame) -> DataFrame:
+            return trips_of(stack([stored.drop(PERIOD), spans])).hint("rebalance", PERIOD)
+
         if months := _months_within_reach(draft, batch, gap):
-            merged = trips_of(stack([draft.read(TRIPS, months).drop(PERIOD), spans]))
-            draft.overwrite(TRIPS, merged.hint("rebalance", PERIOD), months)
+            draft.overwrite(TRIPS, reworked(draft.read(TRIPS, months), batch, ["customer_id"], extended), months)
 
     return round_measures(run_batches(sales, target, apply, every)[TRIPS]).drop(PERIOD)
 

@@ -37,9 +37,17 @@ def large(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def frugal(spark):
+    """A session in which a handful of changes counts as small and the tables they change do not."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    return session
+
+
 @pytest.fixture(params=["spark", "large"])
 def either(request):
-    """Each of the two sessions in turn."""
+    """The plain and the large session in turn."""
     return request.getfixturevalue(request.param)
 
 

@@ -9,6 +9,7 @@ from salescube.changes import sql
 from salescube.changes.aggregates import diff_warehouse_loads, incremental_cube_update
 from salescube.changes.feed import QUARANTINE, load_sale_feed
 from salescube.changes.ledger import SALES, merge_sale_feed, restate_changed_months
+from salescube.changes.upkeep import reworked
 from salescube.sources.snapshots import Draft, open_snapshot
 from salescube.sources.source import open_source
 from tests.comparison import assert_matches_sql, assert_same_table, ordered, rows, sql_rows
@@ -53,13 +54,18 @@ def test_part_of_the_feed_and_then_all_of_it_twice_equals_it_once(spark, awkward
     assert rows(open_snapshot(spark, str(tmp_path))[QUARANTINE].select("log_id")) == ordered(invalid)
 
 
-def test_a_few_changes_to_large_tables_give_the_same_cube(spark, medium_data):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+def test_only_touched_rows_of_a_large_table_are_reworked(spark):
+    stored = spark.range(5_000_000).selectExpr("nullif(id, 0) AS key", "1 AS value")
+    incoming = spark.range(3).selectExpr("nullif(id, 0) AS key")
+    result = reworked(stored, incoming, ["key"], lambda touched: touched.selectExpr("key", "2 AS value"))
+    assert rows(result.groupBy("value").count()) == [(1, 4_999_997), (2, 3)]
+
+
+def test_a_few_changes_to_large_tables_give_the_same_cube(spark, frugal, medium_data):
     results = []
-    for each in (spark, session):
+    for each in (spark, frugal):
         source = open_source(each, medium_data)
-        few = source.replace(sale_feed=source["sale_feed"].where("log_id % 50 = 0"))
+        few = source.replace(sale_feed=source["sale_feed"].where("log_id % 1000 = 0"))
         results.append(incremental_cube_update(each, few).toArrow())
     assert_same_table(*results)
 

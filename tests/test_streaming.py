@@ -18,7 +18,7 @@ from salescube.streaming.batches import read_arrivals
 from salescube.streaming.feed import apply_corrections, load_feed
 from salescube.streaming.totals import maintain_category_windows, maintain_channel_totals, maintain_cube
 from salescube.streaming.trips import maintain_trips
-from tests.comparison import assert_matches_sql, ordered, rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_table, ordered, rows, sql_rows
 from tests.shops import awkward_shop, sale, write_rows
 
 SHOP = awkward_shop()
@@ -133,3 +133,15 @@ def test_late_sale_bridges_trips_that_began_months_apart(large, tmp_path):
     assert run() == [(datetime(2025, 1, 1), 51), (datetime(2025, 4, 15), 1)]
     write_rows(tmp_path / "in" / "late.parquet", SALE_RECORDS, on_days(102))
     assert run() == [(datetime(2025, 1, 1), 53)]
+
+
+def test_small_batch_extends_a_large_table_of_trips(spark, frugal, medium_data, tmp_path):
+    def run(session, target: str):
+        arrivals = read_arrivals(session, SALE_RECORDS, str(tmp_path / "in"))
+        return maintain_trips(arrivals, str(tmp_path / target)).toArrow()
+
+    sales = sql_rows(medium_data, "FROM sale_records ORDER BY hash(sale_id)")
+    write_rows(tmp_path / "in" / "most.parquet", SALE_RECORDS, sales[40:])
+    run(frugal, "stepwise")
+    write_rows(tmp_path / "in" / "late.parquet", SALE_RECORDS, sales[:40])
+    assert_same_table(run(frugal, "stepwise"), run(spark, "at once"))

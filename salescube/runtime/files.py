@@ -50,12 +50,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, content: str) -> None:
+        self.create(name, content.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; raise if the name is taken."""
         pending = self._locate(f"_pending/{uuid.uuid4().hex}")
         destination = self._locate(name)
         stream = self._fs.create(pending, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._fs.mkdirs(destination.getParent())

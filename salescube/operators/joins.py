@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescube.operators.running import max_before, with_running
-from salescube.operators.skew import pieces_per_key
+from salescube.operators.skew import HotKeys, pieces_per_key
 from salescube.runtime.sizing import is_small
 
 _SALT = "_salt"
@@ -20,7 +20,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    like: DataFrame | None = None,
+    like: DataFrame | HotKeys | None = None,
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key (inner, left, semi or anti).
@@ -28,12 +28,12 @@ def lookup(
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are spread
     over many tasks by a hash of ``spread_by`` (all columns by default), and only those keys' table
     rows are copied to meet them. Hot keys are looked for in ``like``: pass a plain table with the
-    same keys when ``rows`` is a stream or costly to compute.
+    same keys, or its known hot keys, when ``rows`` is a stream or costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = pieces_per_key(rows if like is None else like, keys)
+    salts = like.pieces(keys) if isinstance(like, HotKeys) else pieces_per_key(rows if like is None else like, keys)
     if salts is None:
         return rows.join(table, keys, how)
 

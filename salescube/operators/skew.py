@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +31,42 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is hot if it alone would fill half a task, so there are some thousands of such keys at most.
     Each gets pieces in proportion to its rows, and every other key gets one.
     """
+    return _pieces_for_each(rows, [keys])[0]
+
+
+class HotKeys:
+    """:func:`pieces_per_key` for each of several columns of one table, from one sample drawn when first needed."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._rows, self._keys = rows, [[column] for column in columns]
+
+    @cached_property
+    def _found(self) -> list[Column | None]:
+        return _pieces_for_each(self._rows, self._keys)
+
+    def pieces(self, keys: list[str]) -> Column | None:
+        return self._found[self._keys.index(keys)] if keys in self._keys else pieces_per_key(self._rows, keys)
+
+
+def _pieces_for_each(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Column | None]:
     pieces = _piece_count(rows)
-    # The casts make the expression mean the same on a table that holds the keys in narrower types.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = _sample(rows.select(digest.alias("digest")), pieces * _SAMPLE_PER_PIECE).rollup("digest").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "digest").limit(pieces // 2 + 1).collect())
-    sampled = frequent.pop(None, 0)
-
-    hot = defaultdict(list)
-    for key, count in frequent.items():
+    # The casts make an expression mean the same on a table that holds the keys in narrower types.
+    digests = [F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)) for keys in key_lists]
+    drawn = _sample(rows.select(F.array(*digests).alias("digests")), pieces * _SAMPLE_PER_PIECE)
+    keyed = drawn.select(F.posexplode("digests")).select(F.struct("pos", "col").alias("key"))
+    counts = keyed.rollup("key").count().orderBy(F.desc("count"), "key")
+    frequent = dict(counts.limit(len(digests) * (pieces // 2) + 1).collect())
+    sampled = frequent.pop(None, 0) / len(digests)
+
+    hot = [defaultdict(list) for _ in digests]
+    for (number, key), count in frequent.items():
         filled = pieces * count / sampled
         if count > 1 and filled > _PIECES_PER_TASK / 2:
-            hot[4 ** math.ceil(math.log(filled, 4) + 1)].append(key)
-    return F.coalesce(*(F.when(digest.isin(found), n) for n, found in hot.items()), F.lit(1)) if hot else None
+            hot[number][4 ** math.ceil(math.log(filled, 4) + 1)].append(key)
+    return [
+        F.coalesce(*(F.when(digest.isin(keys), n) for n, keys in found.items()), F.lit(1)) if found else None
+        for digest, found in zip(digests, hot)
+    ]
 
 
 def with_range(rows: DataFrame, order: Sequence[Column | str], name: str, among: Column | None = None) -> DataFrame:

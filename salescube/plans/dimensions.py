@@ -12,9 +12,10 @@ from pyspark.sql.types import BooleanType
 from salescube.functions.labels import CHANNEL_NAMES, MONTH_NAMES, TYPE_NAMES
 from salescube.operators.joins import lookup
 from salescube.operators.keys import surrogate_keys
+from salescube.operators.running import min_after, sum_before, with_running
 from salescube.plans.sales import distinct_keys
 from salescube.runtime.actions import small_frame, stack
-from salescube.sources.source import Source
+from salescube.sources.source import Source, scan_table
 from salescube.tables import Field, Table, integer, optional, text
 
 
@@ -45,15 +46,15 @@ class Dimension:
 
 
 def category_members(source: Source) -> DataFrame:
-    return source["categories"].select("category_id", "category_name")
+    return scan_table(source, "categories", ["category_id", "category_name"])
 
 
 def customer_members(source: Source) -> DataFrame:
-    return source["customers"].select("customer_id", "customer_name")
+    return scan_table(source, "customers", ["customer_id", "customer_name"])
 
 
 def employee_members(source: Source) -> DataFrame:
-    return source["employees"].select("employee_id", "employee_name")
+    return scan_table(source, "employees", ["employee_id", "employee_name"])
 
 
 def join_store_location(source: Source) -> DataFrame:
@@ -73,6 +74,22 @@ def join_employee_roles(source: Source, latest_by: Sequence[str] = ("role_id",))
     return members.select("employee_id", "role_id", "employee_name", "role_name", is_latest.alias("is_latest"))
 
 
+def role_periods(source: Source) -> DataFrame:
+    """Each known employee's roles with gapless validity periods. Of roles that begin together the highest id stays."""
+    roles = lookup(source["employee_roles"], source["employees"].select("employee_id"), "employee_id", "left_semi")
+    terms = F.max(F.struct("role_id", "role_name", "salary", "commission")).alias("role")
+    promotions = roles.groupBy("employee_id", F.col("promoted_at").alias("valid_from")).agg(terms)
+    periods = with_running(
+        promotions,
+        keys=["employee_id"],
+        order=["valid_from"],
+        earlier=sum_before(F.lit(1)),
+        valid_to=min_after(F.col("valid_from")),
+    )
+    version = (F.col("earlier") + 1).cast("int").alias("version_no")
+    return periods.select("employee_id", version, "role.*", "valid_from", "valid_to")
+
+
 def _categories(source: Source) -> DataFrame:
     return surrogate_keys(category_members(source), ["category_id"], "category_key")
 

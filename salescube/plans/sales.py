@@ -21,7 +21,7 @@ from salescube.functions.measures import COUNTED_MEASURES, sale_measures, sale_t
 from salescube.operators.joins import lookup
 from salescube.operators.lattice import Lattice
 from salescube.runtime.sizing import is_small
-from salescube.sources.source import Source, SourceLike, open_source
+from salescube.sources.source import Source, SourceLike, open_source, scan_table
 
 NATURAL_LATTICE = Lattice(
     ("type_key", "category_id", "employee_id", "customer_id", "store_id", "channel_key", "month", "year"),
@@ -40,6 +40,13 @@ _KEY_IN_SALES = {
 }
 
 
+def natural_lattice(dimensions: Sequence[str]) -> Lattice:
+    """The groupings of some natural keys and further small dimensions."""
+    chosen = set(dimensions)
+    implied = {name: owner for name, owner in NATURAL_LATTICE.determined_by.items() if {name, owner} <= chosen}
+    return Lattice(tuple(dimensions), tuple(name for name in NATURAL_LATTICE.large if name in chosen), implied)
+
+
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """Each combination of the columns once, so that joining it multiplies nothing."""
     return rows.select(*columns).distinct()
@@ -56,8 +63,14 @@ def join_product_type(products: DataFrame, source: Source) -> DataFrame:
     return products.join(distinct_keys(typed_variants(source), "product_id", "type_key"), "product_id", "left")
 
 
+def multiplied_products(source: Source) -> DataFrame:
+    """The existing products that have several types, and whose sales therefore count more than once."""
+    several = typed_variants(source).groupBy("product_id").agg(F.expr("min(type_key) < max(type_key) AS several"))
+    return several.where("several").join(source["products"], "product_id", "left_semi").select("product_id")
+
+
 def product_category(source: Source) -> DataFrame:
-    return source["products"].select("product_id", "category_id")
+    return scan_table(source, "products", ["product_id", "category_id"])
 
 
 def employee_store(source: Source) -> DataFrame:
@@ -91,7 +104,7 @@ def with_sales(source: Source, sales: DataFrame) -> Source:
 def join_to_sales(sales: DataFrame, source: Source, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Look sales or their totals up in a table, spreading the members that dominate the source's sales."""
     spread_by = ["sale_id"] if "sale_id" in sales.columns else None
-    return lookup(sales, table, key, how, like=source["sale_records"], spread_by=spread_by)
+    return lookup(sales, table, key, how, like=source.hot_members, spread_by=spread_by)
 
 
 def join_product(sales: DataFrame, source: Source) -> DataFrame:
@@ -152,8 +165,7 @@ def sales_summary(source: Source, dimensions: Sequence[str]) -> DataFrame:
 
 def atomic_sales(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Flatten every counted sale with its eight natural keys and two measures."""
-    tables = open_source(spark, source)
-    flat = join_channel(counted_sales(tables), tables).select(
+    flat = counted_sales(open_source(spark, source)).select(
         "customer_id",
         "employee_id",
         "category_id",

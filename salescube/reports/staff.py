@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescube.functions.measures import round_measures, sale_totals, sums, to_cents
-from salescube.operators.joins import as_of_join, lookup
-from salescube.plans.dimensions import join_store_location
-from salescube.plans.sales import SALE_ORDER, measured
+from salescube.operators.joins import lookup
+from salescube.plans.dimensions import join_store_location, role_periods
+from salescube.plans.sales import distinct_keys, join_to_sales, measured
+from salescube.runtime.actions import stack
+from salescube.runtime.scratch import materialize
 from salescube.sources.source import SourceLike, open_source
 
 
@@ -35,9 +37,13 @@ def customers_served(spark: SparkSession, source: SourceLike) -> DataFrame:
 def monthly_commission(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Commission per employee, month and role, crediting each sale to the role held at that moment."""
     tables = open_source(spark, source)
-    roles = tables["employee_roles"].select("employee_id", "promoted_at", "role_id", "commission")
-    credited = as_of_join(tables["sale_records"], roles, "employee_id", SALE_ORDER, ("promoted_at", "role_id"))
+    # Every employee also has a period without a role, which lasts until the first promotion.
+    promoted = tables["employee_roles"].groupBy("employee_id").agg(F.min("promoted_at").alias("valid_to"))
+    waiting = distinct_keys(tables["employees"], "employee_id").join(promoted, "employee_id", "left")
+    periods = stack([role_periods(tables), waiting]).drop("version_no", "role_name", "salary")
+    credited = join_to_sales(tables["sale_records"], tables, materialize(periods), "employee_id").where(
+        "coalesce(sold_at >= valid_from, true) AND coalesce(sold_at < valid_to, true)"
+    )
     months = measured(credited).groupBy("employee_id", "year", "month", "role_id", "commission").agg(*sale_totals())
     due = to_cents(F.coalesce(F.col("amount") * F.col("commission"), F.lit(0)))
-    known = months.join(tables["employees"], "employee_id", "left_semi")
-    return round_measures(known.withColumn("commission_due", due)).drop("commission", "sale_count")
+    return round_measures(months.withColumn("commission_due", due)).drop("commission", "sale_count")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescube.operators.skew import HotKeys
 from salescube.runtime.files import Folder
 from salescube.sources.schemas import SOURCE_TABLES
 from salescube.tables import Table
@@ -35,6 +37,11 @@ class Source:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    @cached_property
+    def hot_members(self) -> HotKeys:
+        """The customers, products and employees that dominate the sales, found once for all joins."""
+        return HotKeys(self["sale_records"], ["customer_id", "product_id", "employee_id"])
+
     def replace(self, **tables: DataFrame) -> Source:
         """The same source with some tables swapped for the given frames."""
         return Source(

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from salescube.jobs import JOBS
+from salescube.operators import skew
 from salescube.plans.star import REPORTS
 
+CUBES = ["full_cube", "closed_cube", "distinct_customer_cube"]
+
 
 @pytest.fixture
 def plan_of(large, small_data, capsys):
@@ -17,7 +20,7 @@ def plan_of(large, small_data, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", [*REPORTS, "full_cube", "closed_cube", "distinct_customer_cube", "customers_served"])
+@pytest.mark.parametrize("name", [*REPORTS, *CUBES, "customers_served", "atomic_sales", "monthly_commission"])
 def test_large_plans_stay_in_the_jvm_and_gather_nothing(plan_of, name):
     assert not re.findall("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan_of(name))
 
@@ -28,6 +31,19 @@ def test_reports_read_only_the_columns_they_need(plan_of):
     assert not re.findall("customer_id|sold_at|tax_id|detail|product_name", read)
 
 
+def test_sales_meet_each_table_once(plan_of):
+    assert len(re.findall("Location: .*logins", plan_of("atomic_sales"))) == 1
+    commission = plan_of("monthly_commission")
+    assert len(re.findall("Location: .*sale_records", commission)) == 1 and "Window" not in commission
+
+
+def test_hot_members_are_sampled_once_for_all_joins(large, small_data, monkeypatch):
+    sampled, sample = [], skew._sample
+    monkeypatch.setattr(skew, "_sample", lambda rows, size: sampled.append(size) or sample(rows, size))
+    JOBS["atomic_sales"](large, small_data)
+    assert len(sampled) == 1
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "GreaterThan(quantity,0)" in plan_of("cohort_retention")
 

@@ -2,78 +2,132 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salescube.functions.dates import month_number, year_and_month
 from salescube.functions.labels import with_names
 from salescube.functions.measures import ratio, sums, to_cents
 from salescube.operators.cube import cube
-from salescube.operators.lattice import GID, Lattice
+from salescube.operators.joins import lookup
+from salescube.operators.lattice import GID
 from salescube.operators.timelines import fill_periods
-from salescube.plans.sales import counted_sales
+from salescube.plans.sales import counted_sales, natural_lattice
 from salescube.runtime.scratch import materialize
-from salescube.sources.source import Source, SourceLike, open_source
+from salescube.sources.source import SourceLike, open_source
 
 _DIMENSIONS = ("type_key", "category_id", "store_id", "channel_key")
-_LATTICE = Lattice((*_DIMENSIONS, "period"), large=("store_id",))
 _MEASURES = ("sale_count", "amount", "squares")
 
-_HISTORY_MONTHS = 12
-_SHORTEST_HISTORY = 6
-# With fewer sales than this to expect in a month, a cell's amount is too erratic to judge.
-_FEWEST_EXPECTED_SALES = 5
+# Every cell borrows this many of the chain's average sales, which widens the limits of thin cells.
+_BORROWED_SALES = 2
 
 
-def unusual_cube_cells(spark: SparkSession, source: SourceLike, threshold: float = 3.5) -> DataFrame:
-    """Flag the months in which a cell of one or two dimensions sold much more or less than expected.
+def unusual_cube_cells(
+    spark: SparkSession,
+    source: SourceLike,
+    threshold: float = 3.5,
+    dimensions: Sequence[str] = _DIMENSIONS,
+    history_months: int = 12,
+) -> DataFrame:
+    """Flag the months in which a cell sold much more or less than its parents and its own past predict.
 
-    A cell is expected to keep the share of the whole chain's revenue that it had in the twelve months
-    before, so growth and seasons common to all cells surprise nobody. ``score`` is the departure in
-    standard deviations, which allow for the chance of single sales and for how much the share has
-    swung before. A month in which a cell sold nothing is judged like any other.
+    Every cell of every grouping of ``dimensions`` is judged in every month from its first sale on,
+    also when it sold nothing; only the chain's first month has no past to go by. A cell's usual amount
+    is its mean over the ``history_months`` before. It may grow from there like the chain, like any
+    direct parent, or like the median of its siblings under that parent, which one sibling's spike
+    cannot move. ``expected_amount`` is the nearest amount in the range of those predictions, and
+    ``score`` the departure from it in standard deviations.
     """
-    cells = materialize(_monthly_cells(open_source(spark, source)))
-    is_chain = F.col(GID) == _LATTICE.gid(["period"])
-    chain = cells.where(is_chain & (F.col("amount") > 0)).selectExpr("period", "double(amount) AS chain_amount")
-    series = fill_periods(cells.where(~is_chain), _DIMENSIONS, "period", _MEASURES)
-    # The chain has one row per calendar month.
-    scored = _score(series.join(F.broadcast(chain), "period"))
-    flagged = scored.where(F.abs("score") >= threshold).select(
-        *_DIMENSIONS,
+    months = materialize(_with_history(spark, source, list(dimensions), history_months))
+
+    # More predictions can only shrink a departure, so just the cells that depart from the chain need them.
+    suspects = materialize(months.where(F.abs(_score(F.col("usual") * F.col("chain_growth"))) >= threshold))
+    parents = F.explode(_parents(dimensions)).alias("parent")
+    families = materialize(suspects.select(parents).distinct())
+    siblings = months.select("*", parents)
+    growths = materialize(_growth_by_parent(lookup(siblings, families, "parent", "left_semi")))
+    ranges = (
+        lookup(suspects.select(F.struct("*").alias("cell"), parents), growths, "parent")
+        .groupBy("cell")
+        .agg(F.min("least").alias("least"), F.max("most").alias("most"))
+        .selectExpr("cell.*", "least(least, cell.chain_growth) AS least", "greatest(most, cell.chain_growth) AS most")
+    )
+    expected = F.expr("least(greatest(double(amount), usual * least), usual * most)")
+    flagged = ranges.where(F.abs(_score(expected)) >= threshold).select(
+        *dimensions,
         *year_and_month(F.col("period")),
         "sale_count",
         to_cents("amount").alias("amount"),
-        to_cents("expected").alias("expected_amount"),
-        F.round("score", 3).alias("score"),
+        to_cents(expected).alias("expected_amount"),
+        F.round(_score(expected), 3).alias("score"),
     )
     return with_names(flagged)
 
 
-def _monthly_cells(source: Source) -> DataFrame:
-    """Per month, the cells of up to two dimensions, with the sum of their sales' squared amounts."""
-    sales = counted_sales(source).withColumn("squares", F.col("amount").cast("double") ** 2)
-    finest = sales.groupBy(*_DIMENSIONS, month_number().alias("period")).agg(*sums(_MEASURES))
-    groupings = [(*chosen, "period") for size in range(3) for chosen in combinations(_DIMENSIONS, size)]
-    return cube(finest, _LATTICE, _MEASURES, groupings)
-
-
-def _score(series: DataFrame) -> DataFrame:
-    """Add ``expected`` and ``score`` to the months that have enough history."""
-    earlier = Window.partitionBy(*_DIMENSIONS).orderBy("period").rangeBetween(-_HISTORY_MONTHS, -1)
-    amount, chain = F.col("amount").cast("double"), F.col("chain_amount")
-    scale = chain / F.sum(chain).over(earlier)
-    judged = series.withColumns(
-        {
-            "history": F.count("*").over(earlier),
-            "expected_sales": F.sum("sale_count").over(earlier) * scale,
-            "expected": F.sum(amount).over(earlier) * scale,
-            # The month's own sales enter this estimate, so that a single large one raises no alarm.
-            "chance": F.sqrt((F.sum("squares").over(earlier) * scale + F.col("squares")) / 2),
-            "swing": F.stddev(amount / chain).over(earlier) * chain,
-        }
+def _with_history(spark: SparkSession, source: SourceLike, dimensions: list[str], history_months: int) -> DataFrame:
+    """Each cell and month with the cell's ``usual`` amount and spread, and the chain's growth and average sale."""
+    lattice = natural_lattice([*dimensions, "period"])
+    sales = counted_sales(open_source(spark, source)).withColumn("squares", F.col("amount").cast("double") ** 2)
+    finest = sales.groupBy(*dimensions, month_number().alias("period")).agg(*sums(_MEASURES))
+    monthly = [grouping for grouping in map(lattice.grouped, lattice.gids()) if "period" in grouping]
+    cells = materialize(cube(finest, lattice, _MEASURES, monthly))
+
+    def earlier(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy("period").rowsBetween(-history_months, -1)
+
+    amount, is_chain = F.col("amount").cast("double"), F.col(GID) == lattice.gid(["period"])
+    past = earlier(GID)
+    chain = fill_periods(cells.where(is_chain), [GID], "period", _MEASURES).select(
+        "period",
+        F.count("*").over(past).alias("history"),
+        _growth(amount, F.avg(amount).over(past)).alias("chain_growth"),
+        F.coalesce(ratio(F.sum("squares").over(past), F.sum("sale_count").over(past)), F.lit(0.0)).alias("sale_square"),
     )
-    enough = (F.col("history") >= _SHORTEST_HISTORY) & (F.col("expected_sales") >= _FEWEST_EXPECTED_SALES)
-    return judged.where(enough).withColumn("score", ratio(amount - F.col("expected"), F.greatest("chance", "swing")))
+    # The chain has one row per calendar month.
+    series = fill_periods(cells.where(~is_chain), dimensions, "period", _MEASURES).join(F.broadcast(chain), "period")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value).over(earlier(*dimensions)), "history")
+
+    usual = {"usual": F.greatest(mean(amount), F.lit(0.0)), "usual_squares": mean(F.col("squares"))}
+    miss = F.when(F.col("history") > 0, F.abs(amount - F.col("usual") * F.col("chain_growth")))
+    return series.withColumns(usual).withColumn("swing", mean(miss)).where("history > 0").drop(GID, "history")
+
+
+def _parents(dimensions: Sequence[str]) -> Column:
+    """A cell's direct parents in its month, each with the dimension along which the cell has its siblings."""
+
+    def parent(along: str) -> Column:
+        members = [F.when(F.lit(name != along), F.col(name)).alias(name) for name in dimensions]
+        return F.when(F.col(along).isNotNull(), F.struct(F.lit(along).alias("along"), "period", *members))
+
+    return F.array_compact(F.array(*map(parent, dimensions)))
+
+
+def _growth_by_parent(siblings: DataFrame) -> DataFrame:
+    """The ``least`` and the ``most`` of each parent's own growth and its children's median growth.
+
+    A thin child votes for little change. Of two middle votes, the one nearer to no change is the median.
+    """
+    amount, borrowed = F.col("amount").cast("double"), _BORROWED_SALES * F.sqrt("sale_square")
+    vote = _growth(amount + borrowed, F.col("usual") + borrowed)
+    median = F.least(F.greatest(F.lit(1.0), F.percentile_approx(vote, 0.5)), -F.percentile_approx(-vote, 0.5))
+    growths = median, _growth(F.sum(amount), F.sum("usual"))
+    return siblings.groupBy("parent").agg(F.least(*growths).alias("least"), F.greatest(*growths).alias("most"))
+
+
+def _growth(amount: Column, usual: Column) -> Column:
+    return F.when(usual > 0, amount / usual).otherwise(1.0)
+
+
+def _score(expected: Column) -> Column:
+    """The departure over the chance of single sales or, if that is more, over the cell's past departures.
+
+    The month's own sales enter the chance, so that a single large one raises no alarm.
+    """
+    expected_squares = F.col("usual_squares") * F.abs(_growth(expected, F.col("usual")))
+    chance = F.sqrt((expected_squares + F.col("squares")) / 2 + _BORROWED_SALES * F.col("sale_square"))
+    return ratio(F.col("amount") - expected, F.greatest(chance, "swing"))

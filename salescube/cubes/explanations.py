@@ -5,53 +5,56 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salescube.functions.labels import with_names
 from salescube.functions.measures import exact_total, ratio, sums, to_cents
-from salescube.operators.cube import grand_total, null_bits
+from salescube.operators.cube import cube, grand_total
 from salescube.operators.lattice import GID, Lattice
-from salescube.plans.sales import sales_summary
+from salescube.plans.sales import natural_lattice, sales_summary
 from salescube.runtime.actions import small_frame
 from salescube.runtime.scratch import materialize
 from salescube.runtime.sizing import spread_out
 from salescube.sources.source import SourceLike, open_source
 
-_DIMENSIONS = ("type_key", "category_id", "store_id", "channel_key", "month")
-_GROUPINGS = [list(chosen) for size in (1, 2, 3) for chosen in combinations(_DIMENSIONS, size)]
+_DIMENSIONS = ("type_key", "category_id", "employee_id", "store_id", "channel_key", "month")
 _SIDES = ("old", "new")
 # A cell that gains less than this share of the revenue explains nothing.
 _NEGLIGIBLE = 1e-6
 
 
 def explain_sales_change(
-    spark: SparkSession, source: SourceLike, years: Sequence[int] | None = None, cells: int = 8
+    spark: SparkSession,
+    source: SourceLike,
+    years: Sequence[int] | None = None,
+    cells: int = 8,
+    dimensions: Sequence[str] = _DIMENSIONS,
 ) -> DataFrame:
     """Explain the change in revenue between two years, by default the last two, with a few cube cells.
 
-    Each step picks the cell, of up to three dimensions, whose growth best sets it apart from the sales
-    still unexplained, in the spirit of Sarawagi (1999). A sale belongs to the first step that covers it,
-    and the last row, with no dimension set, holds all others, so ``change`` adds up to the whole change.
+    Each step searches all groupings of ``dimensions``, to which ``customer_id`` may be added, for the
+    cell whose growth best sets it apart from the sales still unexplained, in the spirit of Sarawagi
+    (1999). A sale belongs to the first step that covers it, and the last row, with no dimension set,
+    holds all others, so ``change`` adds up to the whole change.
     """
     tables = open_source(spark, source)
     if years is None:
         latest = tables["sale_records"].agg(F.max(F.year("sold_at"))).first()[0] or 0
         years = (latest - 1, latest)
-    summary = sales_summary(tables, [*_DIMENSIONS, "year"]).where(F.col("year").isin(*years))
+    summary = sales_summary(tables, [*dimensions, "year"]).where(F.col("year").isin(*years))
     amounts = [exact_total(F.when(F.col("year") == y, F.col("amount"))).alias(side) for side, y in zip(_SIDES, years)]
-    finest = materialize(spread_out(summary.groupBy(*_DIMENSIONS).agg(*amounts), _DIMENSIONS))
+    finest = materialize(spread_out(summary.groupBy(*dimensions).agg(*amounts), dimensions))
 
-    steps = list(enumerate(_pick_cells(finest, cells), start=1))
+    steps = list(enumerate(_pick_cells(finest, natural_lattice(dimensions), cells), start=1))
     step = F.coalesce(*(F.when(_covers(cell), number) for number, cell in steps), F.lit(len(steps) + 1)).alias("step")
-    picked = small_frame(spark, [(number, *cell) for number, cell in steps], finest.select(step, *_DIMENSIONS).schema)
+    picked = small_frame(spark, [(number, *cell) for number, cell in steps], finest.select(step, *dimensions).schema)
     totals = finest.groupBy(step).agg(*sums(_SIDES)).join(picked, "step", "left")
     change = F.col("new") - F.col("old")
     explained = totals.select(
         "step",
-        *_DIMENSIONS,
+        *dimensions,
         *(F.lit(year).alias(f"{side}_year") for side, year in zip(_SIDES, years)),
         *(to_cents(side).alias(f"{side}_amount") for side in _SIDES),
         to_cents(change).alias("change"),
@@ -60,13 +63,15 @@ def explain_sales_change(
     return with_names(explained).orderBy("step")
 
 
-def _pick_cells(finest: DataFrame, limit: int) -> list[Row]:
+def _pick_cells(finest: DataFrame, lattice: Lattice, limit: int) -> list[Row]:
     """Greedily choose the cells that most raise the likelihood of how revenue splits between the years."""
-    old, new = map(float, grand_total(finest, _SIDES).first())
+    # Whole cents sum quickly, and to the same figure in any order.
+    finest = finest.withColumns({side: (F.col(side) * 100).cast("long") for side in _SIDES})
+    old, new = grand_total(finest, _SIDES).first()
     negligible = _NEGLIGIBLE * (abs(old) + abs(new))
     picks: list[Row] = []
     while len(picks) < limit:
-        best = _best_cell(finest, old, new)
+        best = _best_cell(finest, lattice, old, new)
         if best is None or best.gain <= negligible:
             break
         picks.append(best.cell)
@@ -75,18 +80,17 @@ def _pick_cells(finest: DataFrame, limit: int) -> list[Row]:
     return picks
 
 
-def _best_cell(unexplained: DataFrame, all_old: float, all_new: float) -> Row | None:
+def _best_cell(unexplained: DataFrame, lattice: Lattice, all_old: int, all_new: int) -> Row | None:
     """The cell with the greatest gain; of cells that hold the same sales, the coarsest."""
-    # Whole cents sum quickly, and to the same figure in any order.
-    amounts = [(F.sum((F.col(side) * 100).cast("long")) / 100).alias(side) for side in _SIDES]
-    cells = unexplained.groupingSets(_GROUPINGS, *_DIMENSIONS).agg(F.grouping_id().alias(GID), *amounts)
     old, new = F.col("old"), F.col("new")
     apart = _likelihood(old, new) + _likelihood(all_old - old, all_new - new)
     gain = apart - _likelihood(F.lit(all_old), F.lit(all_new))
+    # A dimension that determines another is the finer of the two.
+    coarseness = F.bit_count(GID) + F.bit_count(F.col(GID).bitwiseAND(lattice.bits(lattice.determined_by.values())))
     return (
-        cells.where(null_bits(Lattice(_DIMENSIONS)) == F.col(GID))
-        .select(F.struct(*_DIMENSIONS).alias("cell"), *_SIDES, gain.alias("gain"), GID)
-        .orderBy(F.desc("gain"), F.desc(F.bit_count(GID)), "cell")
+        cube(unexplained, lattice, _SIDES)
+        .select(F.struct(*lattice.dimensions).alias("cell"), *_SIDES, gain.alias("gain"), GID)
+        .orderBy(F.desc("gain"), F.desc(coarseness), "cell")
         .first()
     )
 

@@ -112,13 +112,37 @@ def steady_chain(folder, sales_of) -> str:
     )
 
 
+def flagged_cells(spark, source: str) -> dict[tuple, float]:
+    """Each flagged (store, category, channel, year, month) with its score."""
+    flagged = unusual_cube_cells(spark, source).collect()
+    assert all(row.type_name is None for row in flagged)
+    return {(r.store_id, r.category_id, r.channel_name, r.year, r.month): r.score for r in flagged}
+
+
 def test_planted_spike_and_outage_are_flagged_but_a_common_season_is_not(spark, tmp_path):
-    planted = {(0, 1, 2025, 3): 110, (2, 2, 2025, 8): 0}
-    source = steady_chain(tmp_path, lambda *cell: planted.get(cell, 90 if cell[3] == 12 else 30))
-    flagged = {(r.store_id, r.category_id, r.year, r.month): r for r in unusual_cube_cells(spark, source).collect()}
-    assert flagged[0, 1, 2025, 3].score > 0 > flagged[2, 2, 2025, 8].score
-    assert flagged[2, 2, 2025, 8].amount == 0
-    assert {cell[2:] for cell in flagged} == {(2025, 3), (2025, 8)}
+    planted = {(0, 1, 2025, 3): 150, (2, 2, 2025, 8): 0}
+    flagged = flagged_cells(spark, steady_chain(tmp_path, lambda *cell: planted.get(cell, 90 if cell[3] == 12 else 30)))
+    spike = {(0, 1, None, 2025, 3), (0, None, None, 2025, 3), (None, 1, None, 2025, 3)}
+    assert {cell for cell, score in flagged.items() if score > 0} == spike
+    assert {cell for cell, score in flagged.items() if score < 0} == {(2, 2, None, 2025, 8)}
+
+
+@pytest.mark.parametrize("when", [(2025, 6), (2024, 2)], ids=["long history", "one month of history"])
+def test_thin_store_that_jumps_is_flagged_and_unchanged_stores_are_not(spark, tmp_path, when):
+    source = steady_chain(tmp_path, lambda store, _, *month: 30 if store else 100 if month == when else 1)
+    assert set(flagged_cells(spark, source)) == {(0, None, None, *when)}
+
+
+def test_change_is_traced_to_one_employee_and_to_a_cell_of_four_dimensions(spark, tmp_path):
+    sales = []
+    for employee, product, customer, month, year in np.ndindex(4, 2, 2, 2, 2):
+        factor = 3 if employee == 0 else 40 if (employee // 2, product, customer, month) == (1, 1, 1, 1) else 1
+        sold_at = datetime(2024 + year, month + 1, 1)
+        sales.append(sale(len(sales), sold_at, customer, product, employee, 10 * factor if year else 10))
+    staff, products = [(n, n // 2) for n in range(4)], [(0, 0), (1, 1)]
+    source = write_shop(tmp_path, sale_records=sales, products=products, employees=staff, logins=[("made up", 1)])
+    steps = explain_sales_change(spark, source)["employee_id", "store_id", "category_id", "channel_name", "month"]
+    assert steps.collect() == [(None, 1, 1, "Loja Virtual", 2), (0, None, None, None, None), (None,) * 5]
 
 
 def test_change_is_explained_by_the_planted_cells_and_adds_up(spark, tmp_path):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from statistics import linear_regression
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from salescube.runtime.scratch import materialize, output_folder, write_table
 from salescube.sources.source import SourceLike, open_source
 
 _MONTHS = 12
-_TREND_YEARS = 3
+# In the trend, each year weighs this much of the year after it.
+_YEARLY_DECAY = 0.6
 # With this many sales, a category's own season weighs as much as the chain's.
 _SEASON_PRIOR_SALES = 300
 # With this many, its share of last year weighs as much as its share of all years.
@@ -80,12 +81,13 @@ def _over_months(column: str) -> Column:
 
 
 def _trend(chain_units: Mapping[int, int], year: int) -> float:
-    """The chain's units in ``year``, on a straight line through its last few years."""
-    years = sorted(chain_units)[-_TREND_YEARS:]
-    if len(years) < 2:
+    """The chain's units in ``year``, on the straight line that best fits all its years, recent ones most."""
+    if len(chain_units) < 2:
         return float(sum(chain_units.values()))
-    line = linear_regression([known - year for known in years], [chain_units[known] for known in years])
-    return max(line.intercept, 0.0)
+    years, units = np.array(sorted(chain_units.items()), float).T
+    weights = np.maximum(_YEARLY_DECAY ** (years[-1] - years), 1e-12)
+    _, level = np.polyfit(years - year, units, 1, w=np.sqrt(weights))
+    return max(float(level), 0.0)
 
 
 def _share(chain_units: Mapping[int, int], year: int) -> Column:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from salescube.plans.sales import join_product
+from salescube.operators.joins import lookup
+from salescube.operators.keys import surrogate_keys
+from salescube.plans.sales import distinct_keys, join_product
 from salescube.runtime.scratch import materialize, output_folder, write_table
 from salescube.sources.source import Source, SourceLike, open_source
 
-_MOST_CATEGORIES = 10_000
-
 
 def segment_customers(
     spark: SparkSession,
@@ -25,41 +25,46 @@ def segment_customers(
 ) -> DataFrame:
     """Cluster customers with k-means on their categories' shares, and give each one's distance from the mean.
 
-    ``target`` gets each segment's size and mean profile, as a map from category id to share.
+    ``target`` gets each segment's size and mean profile, as a map from category id to share. Profiles
+    are sparse, so the work follows what customers bought and not the number of categories.
     """
-    tables = open_source(spark, source)
-    categories = _categories(tables)
-    profiles = materialize(_profiles(tables, categories).where(F.col("sale_count") >= minimum_sales))
-    assigned = _cluster(profiles.withColumn("features", array_to_vector("profile")), segments, seed)
-
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    summary = assigned.groupBy("segment").agg(
-        F.count("*").alias("customers"), F.map_from_arrays(F.lit(categories).cast("array<long>"), mean).alias("shares")
-    )
-    centres = write_table(summary, output_folder(spark, target, "segments"))
+    profiles = _profiles(open_source(spark, source), minimum_sales)
+    assigned = materialize(_cluster(profiles, segments, seed).drop("features"))
+    shares = assigned.select("customer_id", "sale_count", "segment", F.inline("profile"))
+    # There is one size per segment.
+    sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("customers")))
+    totals = shares.groupBy("segment", "category_id").agg(F.sum("share").alias("total")).join(sizes, "segment")
+    means = materialize(totals.selectExpr("segment", "customers", "category_id", "total / customers AS mean"))
+    listed = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category_id", "mean")))).alias("shares")
+    write_table(means.groupBy("segment", "customers").agg(listed), output_folder(spark, target, "segments"))
 
-    squares = F.zip_with("profile", F.map_values("shares"), lambda own, usual: (own - usual) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one centre per segment.
-    placed = assigned.join(F.broadcast(centres), "segment")
-    return placed.select("customer_id", "sale_count", "segment", distance.alias("distance"))
+    # Each category that a customer did not buy adds its squared mean to the squared distance.
+    norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"), F.count("*").alias("categories"))
+    compared = lookup(shares, means, ["segment", "category_id"]).groupBy("customer_id", "sale_count", "segment")
+    parts = compared.agg(*map(F.expr, ["sum(pow(share - mean, 2)) AS own", "sum(mean * mean) AS met", "count(*) AS n"]))
+    distance = F.expr("sqrt(own + if(n = categories, 0, greatest(norm - met, 0))) AS distance")
+    return parts.join(F.broadcast(norms), "segment").select("customer_id", "sale_count", "segment", distance)
 
 
-def _categories(source: Source) -> list[int]:
-    """The axes of a profile. Categories are few and do not grow with the sales."""
-    found = source["products"].select("category_id").distinct().take(_MOST_CATEGORIES + 1)
-    if len(found) > _MOST_CATEGORIES:
-        raise ValueError(f"profiles over more than {_MOST_CATEGORIES} categories are too sparse to segment")
-    return sorted(row.category_id for row in found)
+def _profiles(source: Source, minimum_sales: int) -> DataFrame:
+    """Each regular buyer's shares of sales per category, in a fixed order so that a seed repeats its result."""
+    axes = materialize(surrogate_keys(distinct_keys(source["products"], "category_id"), ["category_id"], "axis", -1))
+    bought = join_product(source["sale_records"].where(F.col("quantity") > 0), source)
+    counts = lookup(bought.groupBy("customer_id", "category_id").count(), axes, "category_id")
+    buyers = counts.groupBy("customer_id").agg(
+        F.sum("count").alias("sale_count"), F.expr("sort_array(collect_list(struct(axis, category_id, count))) AS held")
+    )
+    profile = F.expr("transform(held, h -> struct(h.category_id AS category_id, h.count / sale_count AS share))")
+    regulars = buyers.where(F.col("sale_count") >= minimum_sales).withColumn("profile", profile)
+    features = _sparse_vector(axes.count(), F.col("held.axis"), F.col("profile.share"))
+    return materialize(regulars.withColumn("features", features).drop("held").sortWithinPartitions("customer_id"))
 
 
-def _profiles(source: Source, categories: list[int]) -> DataFrame:
-    """Each buyer's share of sales per category, in a fixed order so that a seed repeats its result."""
-    bought = join_product(source["sale_records"].where(F.col("quantity") > 0), source)
-    shares = [F.count_if(F.col("category_id") == category) / F.count("*") for category in categories]
-    profile = F.array(*shares).cast("array<double>").alias("profile")
-    profiles = bought.groupBy("customer_id").agg(F.count("*").alias("sale_count"), profile)
-    return profiles.sortWithinPartitions("customer_id")
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector, read from its JSON form because Spark has no function that builds one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:

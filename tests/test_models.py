@@ -64,6 +64,22 @@ def test_forecast_beats_the_flat_baseline_and_ignores_the_year_it_predicts(spark
     assert rows(blind.drop("actual_quantity")) == rows(result.drop("actual_quantity"))
 
 
+def test_forecast_is_far_better_than_the_baseline_on_many_sales(spark, big_data, tmp_path):
+    forecast_category_demand(spark, big_data, str(tmp_path))
+    errors = spark.read.parquet(f"{tmp_path}/errors").first()
+    assert errors.forecast_error < 0.5 * errors.baseline_error
+
+
+def test_every_year_shapes_the_trend_and_recent_ones_most(spark, tmp_path):
+    def forecast(raised_year: int | None) -> float:
+        sales = [sale(y, f"{y}-01-01", quantity=100 * (y - 2000) + 50 * (y == raised_year)) for y in range(2017, 2025)]
+        source = write_shop(tmp_path / str(raised_year), sale_records=sales, products=[(1, 1)])
+        return forecast_category_demand(spark, source).groupBy().sum("forecast_quantity").first()[0]
+
+    assert forecast(None) == pytest.approx(2500)
+    assert 1 < abs(forecast(2017) - 2500) < abs(forecast(2024) - 2500) / 5
+
+
 def test_returning_customers_are_ranked_and_calibrated_without_the_future(spark, medium_data, tmp_path):
     result = predict_customer_return(spark, medium_data, str(tmp_path))
     outcomes = """SELECT customer_id, bool_or(year(sold_at) = 2025) AS came_back FROM sale_records
@@ -96,6 +112,13 @@ def test_segments_are_compact_and_distances_true(spark, medium_data, tmp_path):
     assert dict(rows(sizes)) == result.segment.value_counts().to_dict()
 
 
+def test_any_number_of_categories_can_be_segmented(spark, tmp_path):
+    sales = [sale(n, customer=n % 4, product=11_999 * (n % 2)) for n in range(40)]
+    source = write_shop(tmp_path, sale_records=sales, products=[(n, n) for n in range(12_000)])
+    result = rows(segment_customers(spark, source, segments=2))
+    assert [row[2] for row in result] in ([0, 1, 0, 1], [1, 0, 1, 0]) and {row[3] for row in result} == {0}
+
+
 def test_equal_profiles_share_a_segment(spark, tmp_path):
     sales = [sale(n, customer=n % 3) for n in range(30)]
     result = segment_customers(spark, write_shop(tmp_path, sale_records=sales, products=[(1, 1)]))

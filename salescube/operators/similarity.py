@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 import json
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescube.operators.joins import lookup
+from salescube.runtime.actions import stack
 from salescube.runtime.scratch import materialize
+from salescube.runtime.sizing import spread_out
 
 MAX_EDITS = 2
 
 _SEGMENTS = 6
 # Up to this many texts, comparing them directly is cheaper than making their signatures.
-_SMALL_BLOCK = 32
+_SMALL_BUCKET = 32
+_TILE = 128
 
 
 def similar_pairs(rows: DataFrame, key: str, block: str, text: str) -> DataFrame:
     """Pairs of keys that share a block and whose texts are at most two edits apart: ``a < b`` and ``distance``.
 
-    Cut a text into six segments: two edits leave four of them whole. The shorter text of a pair is
-    signed with what remains after taking out any two segments. The longer tries every way in which
-    those two could have grown or shrunk. Only texts with a signature in common are compared, and
-    equal texts only once, so the work follows the matches and not the size of a block.
+    Only the texts that :func:`candidate_tiles` brings together are compared, and equal texts only
+    once, so the work follows the matches and not the size of a block.
     """
     entries = rows.select(F.col(key).alias("key"), F.col(block).alias("block"), F.col(text).alias("text"))
     shared = entries.groupBy("block").count().where(F.col("count") > 1)
-    blocks = shared.select("block", (F.col("count") > _SMALL_BLOCK).alias("crowded"))
-    texts = materialize(lookup(entries, blocks, "block").drop("key").distinct())
+    texts = materialize(lookup(entries, shared, "block", "left_semi").drop("key").distinct())
     matches = materialize(_similar_texts(texts))
 
     halves = lookup(entries.toDF("one", "block", "shorter"), matches, ["block", "shorter"])
@@ -39,38 +39,78 @@ def similar_pairs(rows: DataFrame, key: str, block: str, text: str) -> DataFrame
 
 def _similar_texts(texts: DataFrame) -> DataFrame:
     """The ``shorter`` and ``longer`` text of each close pair in a block; every text is close to itself."""
-    growths = [g for g in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if _is_possible(g)]
-    shorter = _signed(texts, [(0, 0)]).withColumnRenamed("text", "shorter")
-    longer = _signed(texts, growths).withColumnRenamed("text", "longer")
+    tiles = candidate_tiles(texts)
+    shorter = tiles.where("NOT is_longer").selectExpr("block", "tile", "text AS shorter")
+    longer = tiles.where("is_longer").selectExpr("block", "tile", "text AS longer")
     # Spark does not see how much an explode adds, and must not broadcast either side.
-    met = shorter.hint("merge").join(longer, ["block", "signature"]).drop("signature")
-    distance = F.when(F.col("shorter") == F.col("longer"), 0).otherwise(F.levenshtein("shorter", "longer", MAX_EDITS))
-    return met.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    met = shorter.hint("merge").join(longer, ["block", "tile"]).where("shorter != longer").drop("tile")
+    close = met.withColumn("distance", F.levenshtein("shorter", "longer", MAX_EDITS)).where(F.col("distance") >= 0)
+    return stack([close.distinct(), texts.selectExpr("block", "text AS shorter", "text AS longer", "0 AS distance")])
+
+
+def candidate_tiles(texts: DataFrame) -> DataFrame:
+    """Deal distinct (block, text) rows to tiles of bounded size, as (block, tile, text, is_longer).
+
+    Two close texts of a block share a tile, in which the longer one is marked. Cut a text into six
+    segments: two edits leave four of them whole. The shorter text of a pair is signed with what
+    remains after taking out any two segments, and the longer tries every way in which those two could
+    have grown or shrunk. Texts that crowd one signature differ only in the segments taken out, so
+    that third of them is signed in turn, until no bucket is crowded or nothing is left to tell apart.
+    """
+    sides = F.explode(F.lit([False, True])).alias("is_longer")
+    placed, settled = texts.select("*", sides, F.col("text").alias("rest"), F.xxhash64("block").alias("bucket")), []
+    while True:
+        placed = materialize(lookup(placed, _useful_buckets(placed), "bucket"))
+        settled.append(placed.where("NOT crowded"))
+        if placed.where("crowded").isEmpty():
+            break
+        placed = materialize(_signed(placed.where("crowded")))
+
+    own = F.pmod(F.xxhash64("text"), F.expr("if(is_longer, longer_tiles, shorter_tiles)"))
+    opposite = F.expr("explode(sequence(0L, if(is_longer, shorter_tiles, longer_tiles) - 1)) AS opposite")
+    corner = F.when(F.col("is_longer"), F.array("opposite", own)).otherwise(F.array(own, "opposite"))
+    tile = F.xxhash64("bucket", corner).alias("tile")
+    return stack(settled).select("*", opposite).select("block", tile, "text", "is_longer")
+
+
+def _useful_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets in which different texts face each other, with the tiles for each side or a mark to split them."""
+    longer, shorter = F.count_if("is_longer"), F.count_if(~F.col("is_longer"))
+    divisible = F.max(F.when(~F.col("is_longer"), F.length("rest"))) > MAX_EDITS
+    buckets = placed.groupBy("bucket").agg(
+        F.ceil(shorter / _TILE).alias("shorter_tiles"),
+        F.ceil(longer / _TILE).alias("longer_tiles"),
+        ((F.least(shorter, longer) > _SMALL_BUCKET) & divisible).alias("crowded"),
+        F.expr("min(xxhash64(text)) < max(xxhash64(text)) AS varied"),
+    )
+    return buckets.where("varied AND shorter_tiles > 0 AND longer_tiles > 0").drop("varied")
 
 
 def _is_possible(growth: tuple[int, int]) -> bool:
     return sum(growth) >= 0 and sum(map(abs, growth)) <= MAX_EDITS
 
 
-def _signed(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Each text of a crowded block with a signature per choice of two segments and their growth."""
+def _ways(growths: list[tuple[int, int]]) -> Column:
     ways = [[*segments, *growth] for segments in combinations(range(_SEGMENTS), 2) for growth in growths]
-    listed = F.when(F.col("crowded"), F.from_json(F.lit(json.dumps(ways)), "array<array<int>>"))
+    return F.from_json(F.lit(json.dumps(ways)), "array<array<int>>")
+
+
+def _signed(placed: DataFrame) -> DataFrame:
+    """Each text in a narrower bucket per choice of two segments of its ``rest``, which become its new rest."""
+    growths = [g for g in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if _is_possible(g)]
+    ways = F.when(F.col("is_longer"), _ways(growths)).otherwise(_ways([(0, 0)]))
     first, second, first_growth, second_growth = (F.col("way")[i] for i in range(4))
-    length = F.length("text") - first_growth - second_growth
-
-    def whole(start: Column, end: Column, shift: Column) -> Column:
-        """The segments from ``start`` to before ``end`` of the shorter text, where they lie in this one."""
-        begin, finish = (F.floor(segment * length / _SEGMENTS).cast("int") for segment in (start, end))
-        return F.substring("text", begin + shift + 1, finish - begin)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        whole(F.lit(0), first, F.lit(0)),
-        whole(first + 1, second, first_growth),
-        whole(second + 1, F.lit(_SEGMENTS), first_growth + second_growth),
-    )
-    signed = F.when(F.col("crowded"), signature).otherwise(0).alias("signature")
-    return texts.withColumn("way", F.explode_outer(listed)).select("block", "text", signed)
+    length = F.length("rest") - first_growth - second_growth
+
+    def edge(segment: Column, shift: Column | int) -> Column:
+        """Where a segment of the shorter text begins in this one."""
+        return F.floor(segment * length / _SEGMENTS).cast("int") + shift
+
+    both = first_growth + second_growth
+    edges = [edge(first, 0), edge(first + 1, first_growth), edge(second, first_growth), edge(second + 1, both)]
+    bounds = pairwise([F.lit(0), *edges, F.length("rest")])
+    parts = [F.substring("rest", start + 1, end - start) for start, end in bounds]
+    bucket = F.xxhash64("bucket", length, edge(first, 0), edge(second, 0), *parts[0::2]).alias("bucket")
+    fits = (length >= 0) & (edges[0] <= edges[1]) & (edges[2] <= edges[3])
+    cut = spread_out(placed, ["text"]).withColumn("way", F.explode(ways)).where(fits)
+    return cut.select("block", "text", "is_longer", F.concat(*parts[1::2]).alias("rest"), bucket).distinct()

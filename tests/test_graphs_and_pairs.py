@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescube.operators.cooccurrence import frequent_pairs
 from salescube.operators.graphs import connected_components, find_roots, subtree_totals
-from salescube.operators.similarity import similar_pairs
+from salescube.operators.similarity import candidate_tiles, similar_pairs
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
 
@@ -101,3 +102,25 @@ def test_similar_pairs_in_crowded_and_small_blocks(spark):
     }
     frame = small_frame(spark, entries, "id long, phone long, name string")
     assert rows(similar_pairs(frame, "id", "phone", "name")) == ordered(expected)
+
+
+def namesakes(count: int, letters: str, lengths: range) -> list[str]:
+    """Made-up names that share a long beginning."""
+    draw = random.Random(7)
+    return ["maria aparecida " + "".join(draw.choices(letters, k=draw.choice(lengths))) for _ in range(count)]
+
+
+def test_names_that_crowd_one_signature_are_all_matched(spark):
+    names = namesakes(900, "abcdé", range(4, 9)) + ["".join(pair) for pair in combinations("abcdefghijklmnopqrst", 2)]
+    frame = small_frame(spark, [(n, 0, name) for n, name in enumerate(names)], "id long, phone long, name string")
+    everyone = frame.toDF("a", "phone", "one").join(frame.toDF("b", "phone", "other"), "phone")
+    expected = everyone.selectExpr("a", "b", "levenshtein(one, other) AS distance").where("a < b AND distance <= 2")
+    assert rows(similar_pairs(frame, "id", "phone", "name")) == rows(expected)
+
+
+def test_candidates_stay_in_proportion_to_names_with_one_beginning(spark):
+    names = set(namesakes(5_000, "abcdefghijklmnopqrstuvwxyz", range(8, 9)))
+    tiles = candidate_tiles(small_frame(spark, [(0, name) for name in names], "block long, text string"))
+    pairs = tiles.groupBy("tile").agg(F.expr("count_if(is_longer) * count_if(NOT is_longer) AS pairs"))
+    most, total = pairs.agg(F.max("pairs"), F.sum("pairs")).first()
+    assert most <= 100 and total <= 5 * len(names)

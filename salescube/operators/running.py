@@ -8,11 +8,9 @@ materialize it first if it is costly.
 from __future__ import annotations
 
 import decimal
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from salescube.runtime.scratch import materialize
 from salescube.runtime.sizing import is_small
 
 _RANGE = "_range"
+_STRETCH_PER_WINDOW = 32
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
@@ -30,43 +29,41 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Col
 
     ``order`` is ascending and must be unique; the values must be numbers and not null.
     """
-    return _run_through(rows, order, values, _Fold(F.sum, operator.add, _add))
-
-
-def running_maxima(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
-    """Like :func:`running_totals`, with the greatest value so far."""
-    return _run_through(rows, order, values, _Fold(F.max, max, F.greatest))
-
-
-class _Fold(NamedTuple):
-    """One operation in three forms: over rows, on two numbers, and on two columns that may be null."""
-
-    rows: Callable[[Column], Column]
-    numbers: Callable
-    columns: Callable[[Column, Column], Column]
-
-
-def _add(one: Column, other: Column) -> Column:
-    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
-
-
-def _run_through(rows: DataFrame, order: Sequence[Column | str], values: dict[str, Column], fold: _Fold) -> DataFrame:
     ranged = with_range(rows, order, _RANGE)
-    per_range = ranged.groupBy(_RANGE).agg(*(fold.rows(value).alias(name) for name, value in values.items()))
+    per_range = ranged.groupBy(_RANGE).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     ranges = sorted(per_range.collect())
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     def carried_in(name: str) -> Column:
         with decimal.localcontext(prec=38):
-            reached = accumulate((row[name] for row in ranges), fold.numbers)
+            reached = accumulate(row[name] for row in ranges)
             starts = {row[_RANGE]: str(start) for row, start in zip(ranges[1:], reached)}
         listed = ",".join(starts.get(number, "null") for number in range(max(starts, default=0) + 1))
         return F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(per_range.schema[name].dataType)), F.col(_RANGE))
 
-    results = {name: fold.columns(carried_in(name), fold.rows(value).over(so_far)) for name, value in values.items()}
+    results = {name: _add(carried_in(name), F.sum(value).over(so_far)) for name, value in values.items()}
     return ranged.withColumns(results).drop(_RANGE)
 
 
+def trailing_medians(rows: DataFrame, order: Sequence[Column | str], value: str, preceding: int) -> DataFrame:
+    """Add the ``median`` of ``value`` over each row and those ``preceding`` it; of two middle values, the lower.
+
+    The rows are numbered and cut into stretches, and each stretch borrows the end of the one before.
+    """
+    stretch = _STRETCH_PER_WINDOW * (preceding + 1)
+    home, ahead = (F.floor((F.col("_number") + shift) / stretch) for shift in (0, preceding))
+    numbered = running_totals(rows, order, _number=F.lit(1))
+    dealt = numbered.withColumn(_RANGE, F.explode(F.array_distinct(F.array(home, ahead))))
+    window = Window.partitionBy(_RANGE).orderBy("_number").rowsBetween(-preceding, 0)
+    listed = dealt.withColumn("_values", F.sort_array(F.collect_list(value).over(window)))
+    median = F.expr("get(_values, int((size(_values) - 1) div 2)) AS median")
+    return listed.where(F.col(_RANGE) == home).select(*rows.columns, median)
+
+
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the rows on one side of the current row, which it leaves out."""

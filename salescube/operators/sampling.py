@@ -21,11 +21,15 @@ def stratified_sample(
 
     A row's lot is a hash of the seed and its unique ``key``, so retries and reruns draw the same. The
     lowest lots win. Only those under a generous threshold are ranked (Meng, 2013); the chance that
-    too few pass is below 1e-20 a stratum.
+    too few pass is below 1e-20 a stratum, and would raise an error.
     """
     populations = rows.groupBy(*strata).agg(F.count("*").alias("population"))
     sizes = materialize(populations.withColumn("sample_size", size_for(F.col("population"))))
     lots = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_DRAW_RANGE)) / _DRAW_RANGE)
     shortlist = lookup(lots, sizes, strata).where("lot < (sample_size + 10 * sqrt(sample_size) + 100) / population")
-    ranked = with_position(materialize(shortlist), strata, ["lot", key], "position")
+    shortlist = materialize(shortlist)
+    passed = sizes.dropna(subset=strata).join(shortlist.groupBy(*strata).count(), strata, "left")
+    if not passed.where("coalesce(count, 0) < least(sample_size, population)").isEmpty():
+        raise RuntimeError("a stratum has fewer rows on its shortlist than its sample needs; try another seed")
+    ranked = with_position(shortlist, strata, ["lot", key], "position")
     return ranked.where("position <= sample_size").drop("lot", "position")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import EXACT_TOTAL, MEASURES, exact_total, sums
 from salescube.operators.cube import null_bits, zero_total
 from salescube.operators.lattice import GID
-from salescube.operators.running import running_maxima
+from salescube.operators.running import trailing_medians
 from salescube.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, STORE
 from salescube.plans.sales import (
     distinct_keys,
@@ -95,14 +95,16 @@ def extract_loss_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     return tallies.groupBy("year", "month").agg(*figures)
 
 
-def late_entry_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
+def late_entry_audit(spark: SparkSession, source: SourceLike, neighbours: int = 50) -> DataFrame:
     """Per month, the sales entered late, and what a load at the month's end would have missed.
 
-    Ids follow the order of entry, so a sale was entered no sooner than the latest date among those
-    with a lower id. The result shows how long a month must stay open for restatement.
+    Ids follow the order of entry, so the median date of a sale and the ``neighbours`` entered before it
+    tells when it was entered at the earliest. A few mistyped dates cannot move that clock. The result
+    shows how long a month must stay open for restatement.
     """
     day = F.col("sold_at").cast("date")
-    sales = running_maxima(open_source(spark, source)["sale_records"], ["sale_id"], entered=F.unix_date(day))
+    sales = open_source(spark, source)["sale_records"].withColumn("day", F.unix_date(day))
+    sales = trailing_medians(sales, ["sale_id"], "day", neighbours).withColumn("entered", F.greatest("day", "median"))
     days_late = F.col("entered") - F.unix_date(day)
     missed = F.col("entered") > F.unix_date(F.last_day(day))
     return (

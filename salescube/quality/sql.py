@@ -78,7 +78,9 @@ GROUP BY year, month
 
 LATE_ENTRY_AUDIT = f"""{STAR},
 entries AS (
-    SELECT *, max(sold_at::DATE) OVER (ORDER BY sale_id) AS entered, entered > last_day(sold_at) AS missed FROM sales
+    SELECT *, greatest(sold_at::DATE, quantile_disc(sold_at::DATE, 0.5) OVER latest) AS entered,
+           entered > last_day(sold_at) AS missed
+    FROM sales WINDOW latest AS (ORDER BY sale_id ROWS 50 PRECEDING)
 )
 SELECT year, month, count(*) AS sale_count, count(*) FILTER (entered > sold_at::DATE) AS late_sales,
        max(entered - sold_at::DATE)::INT AS most_days_late, count(*) FILTER (missed) AS missed_sales,
@@ -113,7 +115,7 @@ MISPLACED_PRICE_SALES = """
 SELECT sale_id, product_id, unit_price,
        quantile_disc(unit_price, 0.5) FILTER (unit_price > 0) OVER (PARTITION BY product_id) AS median_price,
        (quantity::DECIMAL(19, 0) * (unit_price - median_price))::DECIMAL(23, 4) AS excess_amount
-FROM sale_records QUALIFY unit_price >= median_price * 5 OR unit_price * 5 <= median_price
+FROM sale_records QUALIFY unit_price <= 0 OR unit_price >= median_price * 5 OR unit_price * 5 <= median_price
 """
 
 MATCH_RETURNS = f"""{STAR}

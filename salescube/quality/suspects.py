@@ -49,13 +49,15 @@ def sales_outside_employment(spark: SparkSession, source: SourceLike) -> DataFra
 def misplaced_price_sales(spark: SparkSession, source: SourceLike, factor: int = 5) -> DataFrame:
     """List the sales priced at ``factor`` times their product's median or more, or as far below it.
 
-    That catches zero prices and slipped decimal points. ``excess_amount`` is what each adds to the
-    reports beyond the median price.
+    That catches slipped decimal points. A price of zero or less is always listed, even if its product
+    has no positive price to take a median of. ``excess_amount`` is what each adds to the reports
+    beyond the median price.
     """
     tables = open_source(spark, source)
     sales, price, usual = tables["sale_records"], F.col("unit_price"), F.col("median")
-    priced = join_to_sales(sales, tables, medians(sales.where(price > 0), ["product_id"], "unit_price"), "product_id")
-    return priced.where((price >= usual * factor) | (price * factor <= usual)).select(
+    usual_prices = medians(sales.where(price > 0), ["product_id"], "unit_price")
+    priced = join_to_sales(sales, tables, usual_prices, "product_id", "left")
+    return priced.where((price <= 0) | (price >= usual * factor) | (price * factor <= usual)).select(
         "sale_id",
         "product_id",
         "unit_price",

@@ -17,9 +17,9 @@ from salescube.operators.running import (
     max_before,
     medians,
     min_after,
-    running_maxima,
     running_totals,
     sum_before,
+    trailing_medians,
     with_running,
 )
 from salescube.operators.sampling import stratified_sample
@@ -98,12 +98,11 @@ def test_running_totals_keep_every_digit(spark):
     assert rows(totals) == list(enumerate(accumulate(values)))
 
 
-def test_running_maximum_carries_across_ranges(either):
+def test_trailing_medians_reach_across_stretches(either):
     values = random.Random(11).sample(range(-900, 0), 500)
     frame = small_frame(either, enumerate(values), "id long, value int")
-    assert rows(running_maxima(frame, ["id"], top=F.col("value")).select("id", "top")) == [
-        *enumerate(accumulate(values, max))
-    ]
+    expected = [(n, value, median_low(values[max(n - 3, 0) : n + 1])) for n, value in enumerate(values)]
+    assert rows(trailing_medians(frame, ["id"], "value", 3)) == expected
 
 
 def test_running_aggregates_carry_across_ranges(either):

@@ -27,6 +27,9 @@ Groupings = Iterable[Iterable[str]]
 _MONEY_SCALE = 4
 # Bytes of hash table, roughly, per grouping, column and byte of Parquet input.
 _MEMORY_PER_VALUE = 0.75
+# Bytes that a grouping takes when stored, roughly, per byte of Parquet input.
+_STORED_PER_GROUPING = 0.1
+_FILE_BYTES = 16 << 20
 
 
 def grand_total(fact: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -51,7 +54,8 @@ def cube(
     """The cells that occur in the given groupings, or in all: dimensions, ``gid`` and summed measures.
 
     ``clustered`` is for a large cube that will be stored. At the price of a sampling pass, each task
-    gets a range of members, so it writes fewer and larger files, which a search for a member can skip.
+    gets a range of members, which a search for a member can skip. Neighbouring ranges are aggregated
+    one after the other by the same task, so the number of files follows the bytes that are written.
     """
     return aggregate_cells(fact, lattice, lattice.gids(groupings), measures, clustered=clustered)
 
@@ -117,6 +121,9 @@ def aggregate_cells(
         if keep_block and lattice.large:
             blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(GID, *block))).where("_keep")
         cells = roll_up(blocks, members)
+        if clustered:
+            # A task writes one file for each grouping of its family.
+            cells = cells.coalesce(task_count(fact, _STORED_PER_GROUPING * len(members), _FILE_BYTES))
 
     cells = cells.withColumns(restored).drop(*(term for term in terms if term not in measures))
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))
@@ -171,18 +178,5 @@ def slice_cuboid(cells: DataFrame, lattice: Lattice, dimensions: Sequence[str])
     return cells.where(_all(tests)).drop(*others)
 
 
-def pad_cuboid(cells: DataFrame, lattice: Lattice) -> DataFrame:
-    """Put one grouping into the cube's layout: the dimensions it lacks as null keys, and its ``gid``."""
-    grouped = [name for name in lattice.dimensions if name in cells.columns]
-    keys = [F.col(name) if name in grouped else F.lit(None).cast("long").alias(name) for name in lattice.dimensions]
-    measures = [name for name in cells.columns if name not in grouped]
-    return cells.select(*keys, F.lit(lattice.gid(grouped)).alias(GID), *measures)
-
-
-def union_cuboids(cuboids: Iterable[DataFrame], lattice: Lattice) -> DataFrame:
-    """Stack a few separately computed groupings into one cube."""
-    return stack(pad_cuboid(cells, lattice) for cells in cuboids)
-
-
 def _all(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))

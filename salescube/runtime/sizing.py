@@ -45,15 +45,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return _settings(spark).numShufflePartitions()
 
 
-def task_count(rows: DataFrame, growth: float) -> int:
-    """How many tasks should share a step that holds ``growth`` times the input of ``rows`` in memory.
+def task_count(rows: DataFrame, growth: float, task_bytes: int | None = None) -> int:
+    """How many tasks should share ``growth`` times the input of ``rows``; by default each takes what fits its memory.
 
     Adaptive execution sizes tasks by what they read, which is far too coarse ahead of a fan-out.
     The count makes whole waves, so that no core idles in the last.
     """
     spark = rows.sparkSession
     size = input_bytes(rows)
-    wanted = shuffle_width(spark) if size >= _UNKNOWN_BYTES else size * growth / _task_memory(spark)
+    wanted = shuffle_width(spark) if size >= _UNKNOWN_BYTES else size * growth / (task_bytes or _task_memory(spark))
     cores = spark.sparkContext.defaultParallelism
     return cores * max(1, round(min(wanted, _MAX_TASKS) / cores))
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salescube.operators.compact_cubes import closed_cube, iceberg_cube
-from salescube.operators.cube import cube, cuboid, full_cube, slice_cuboid, union_cuboids
+from salescube.operators.cube import cube, cuboid, full_cube, slice_cuboid
 from salescube.operators.cube_sizes import count_cells
 from salescube.operators.lattice import Lattice
 from salescube.runtime.actions import small_frame
@@ -89,8 +89,8 @@ def test_closed_cube_keeps_the_finest_cell_of_each_set_of_rows(spark, lattice):
 def test_slices_by_gid_and_by_nulls_equal_the_cuboid(spark):
     fact = small_frame(spark, made_up_fact(), SCHEMA)
     groupings = [["kind", "shop"], ["clerk"], []]
-    cells = union_cuboids([cuboid(fact, grouped, MEASURES) for grouped in groupings], PLAIN)
-    assert rows(cells) == rows(cube(fact, PLAIN, MEASURES, groupings))
+    cells = cube(fact, PLAIN, MEASURES, groupings)
+    assert cells.count() == sum(cuboid(fact, grouped, MEASURES).count() for grouped in groupings)
     for grouped in groupings:
         expected = rows(cuboid(fact, grouped, MEASURES))
         assert rows(slice_cuboid(cells, PLAIN, grouped)) == expected

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from salescube.runtime.files import Folder, TemporaryFolder
+from salescube.runtime.sizing import input_bytes
 
 _SPARK_FILES = ("part-", "_SUCCESS", "_temporary")
+_MANY_FILES, _TINY_FILE_BYTES = 64, 4096
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scope", default=None)
@@ -38,12 +41,13 @@ def output_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
     return f"{shared_folder(spark)}/salescube/{purpose}-{uuid.uuid4().hex}"
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``. Raises if anything but Spark's part files lies there."""
-    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_SPARK_FILES)]
+def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces the whole table at ``path``. Raises if anything but Spark's output lies there."""
+    own = (*_SPARK_FILES, *(f"{column}=" for column in partition_by[:1]))
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not a table that may be replaced: it holds {foreign[0]}")
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,10 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the application or a :func:`temporary_scope`.
 
     The table cuts lineage and outlives any executor. Unlike a checkpoint it can be read column by
-    column and has a true size, which later joins check before they broadcast it.
+    column and has a true size, which later joins check before they broadcast it. A few rows that a
+    wide shuffle has scattered over many files are gathered, or those files would make up that size.
     """
     folder = _scope.get() or _application_folder(rows.sparkSession)
-    return write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    table = write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    files = len(table._jdf.inputFiles())
+    if files > _MANY_FILES and (size := input_bytes(table)) < files * _TINY_FILE_BYTES:
+        gathered = table.coalesce(math.ceil(size / (_MANY_FILES * _TINY_FILE_BYTES)))
+        return write_table(gathered, f"{folder.path}/{uuid.uuid4().hex}")
+    return table
 
 
 @contextmanager

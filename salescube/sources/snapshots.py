@@ -5,6 +5,10 @@ Version ``n`` becomes visible when the small file ``_versions/<n>.json``, which
 folders, is renamed into place. A failed writer therefore harms nothing, a reader keeps the version
 that it opened, and an update pays only for the partitions that it replaces. Nothing is deleted:
 :meth:`Snapshot.unused_folders` tells a retention job what may go.
+
+A table that is always replaced whole can instead alternate between ``<table>/slot-0`` and ``slot-1``.
+Its new rows overwrite the slot that readers are not using, with whatever a failed attempt left
+there, so it never takes more than twice its size, and a reader's version lasts one more replacement.
 """
 
 from __future__ import annotations
@@ -22,15 +26,20 @@ from pyspark.sql.types import StructType
 
 from salescube.runtime.actions import small_frame
 from salescube.runtime.files import Folder
+from salescube.runtime.scratch import replacing
+
+SLOTS = ("slot-0", "slot-1")
+WRITE = "write"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, its integer partition column if any, and the folders that hold its rows."""
+    """A table's schema, its integer partition column if any, the folders that hold its rows, and their slot."""
 
     schema: dict
     partition_by: str | None
     folders: list[str]
+    slot: str | None = None
 
     def folders_of(self, partitions: Collection[int] | None) -> list[str]:
         if partitions is None:
@@ -72,7 +81,7 @@ class Snapshot:
 
     def draft(self) -> Draft:
         """Start the next version from this one."""
-        return Draft(self.spark, self.root, self.version + 1, dict(self.tables), copy.deepcopy(self.notes))
+        return Draft(self.spark, self.root, self.version + 1, dict(self.tables), copy.deepcopy(self.notes), base=self)
 
     def unfinished_draft(self) -> Draft | None:
         """The next version as a stopped writer last saved it."""
@@ -80,13 +89,14 @@ class Snapshot:
         saves = self.root.names(folder)
         if not saves:
             return None
-        return Draft(self.spark, self.root, self.version + 1, *_parse(self.root.read_text(f"{folder}/{saves[-1]}")))
+        saved = _parse(self.root.read_text(f"{folder}/{saves[-1]}"))
+        return Draft(self.spark, self.root, self.version + 1, *saved, base=self)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that this version does not read: superseded, failed or still being written."""
+        """The data folders that this version does not read and no later one will overwrite."""
         unused = []
         for name, table in self.tables.items():
-            found = self.root.names(name)
+            found = [entry for entry in self.root.names(name) if entry not in SLOTS]
             if table.partition_by:
                 found = [f"{write}/{part}" for write in found for part in self._partition_folders(name, write)]
             unused += [f"{self.root.path}/{name}/{folder}" for folder in sorted(set(found) - set(table.folders))]
@@ -108,23 +118,35 @@ class Snapshot:
 class Draft(Snapshot):
     """A version in the making, which only its writer sees. Threads may write different tables."""
 
-    def __init__(self, *state):
+    def __init__(self, *state, base: Snapshot):
         super().__init__(*state)
+        self.base = base
         self._saving = threading.Lock()
 
-    def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Declare an empty table, in place of any of that name."""
-        self.tables[name] = StoredTable(schema.toNullable().jsonValue(), partition_by, [])
+    def create(self, name: str, schema: StructType, partition_by: str | None = None, slotted: bool = False) -> None:
+        """Declare an empty table, in place of any of that name. A ``slotted`` one takes the slot that is free."""
+        taken = self.base.tables[name].slot if name in self.base else None
+        slot = next(slot for slot in SLOTS if slot != taken) if slotted else None
+        self.tables[name] = StoredTable(schema.toNullable().jsonValue(), partition_by, [], slot)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, cast to the declared types, and return them as stored. Creates a missing table."""
         if name not in self:
             self.create(name, rows.schema)
-        table = self.tables[name]
-        write = f"write=v{self.version}-{uuid.uuid4().hex[:12]}"
+        table, path = self.tables[name], f"{self.root.path}/{name}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromJson(table.schema)])
-        typed.write.parquet(f"{self.root.path}/{name}/{write}", partitionBy=table.partition_by)
-        added = [f"{write}/{part}" for part in self._partition_folders(name, write)] if table.partition_by else [write]
+        partitions = [table.partition_by] if table.partition_by else []
+        if table.slot is None:
+            write = f"{WRITE}=v{self.version}-{uuid.uuid4().hex[:12]}"
+            typed.write.parquet(f"{path}/{write}", partitionBy=partitions)
+        elif earlier := len({folder.split("/")[1] for folder in table.folders}):
+            write = f"{table.slot}/{WRITE}={earlier}"
+            replacing(typed, f"{path}/{write}", partitions).parquet(f"{path}/{write}")
+        else:
+            write, slot = f"{table.slot}/{WRITE}=0", f"{path}/{table.slot}"
+            replacing(typed.withColumn(WRITE, F.lit(0)), slot, [WRITE, *partitions]).parquet(slot)
+        added = [f"{write}/{part}" for part in self._partition_folders(name, write)] if partitions else [write]
+        added = added if self.root.exists(f"{name}/{write}") else []
         self.tables[name] = replace(table, folders=table.folders + added)
         return self._read_folders(name, added)
 
@@ -132,6 +154,8 @@ class Draft(Snapshot):
         """Replace a table's rows, or those of some partitions; one left without rows disappears."""
         if name in self:
             table = self.tables[name]
+            if table.slot:
+                raise ValueError(f"{name} lies in a slot; create it anew to replace it")
             superseded = set(table.folders_of(partitions))
             self.tables[name] = replace(table, folders=[f for f in table.folders if f not in superseded])
         self.append(name, rows)

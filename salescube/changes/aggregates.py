@@ -56,8 +56,7 @@ def diff_warehouse_loads(spark: SparkSession, source: SourceLike) -> DataFrame:
     effect = materialize(net_effect(changed_sales(tables["sale_records"], changes), changes))
     delta = sales_summary(with_sales(tables, effect), cell).select(*cell, F.struct(*COUNTED_MEASURES).alias("delta"))
     # Only the months that the feed touches are summed.
-    month = year_month("sold_at")
-    touched = tables["sale_records"].where(month.isin(periods_of(effect.withColumn(PERIOD, month))))
+    touched = tables["sale_records"].where(year_month("sold_at").isin(periods_of(effect)))
     cells = delta.join(sales_summary(with_sales(tables, touched), cell), cell, "left")
 
     count, quantity, amount = (F.col("delta")[m] + F.coalesce(m, F.lit(0)) for m in COUNTED_MEASURES)

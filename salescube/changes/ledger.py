@@ -1,4 +1,4 @@
-"""A stored sales table, one folder per month, that takes corrections in any order.
+"""A stored sales table, partitioned by month, that takes corrections in any order.
 
 Beside it lies the log of the changes applied so far. A line only counts if the log has none as new
 for its sale, so redeliveries and stragglers change nothing, even after a cancellation.
@@ -17,26 +17,21 @@ from salescube.changes.feed import (
     rejected_lines,
     surviving_sales,
 )
-from salescube.changes.upkeep import PERIOD, append_new, matching, periods_of
+from salescube.changes.upkeep import PERIOD, JournalledTable, append_new, difference, matching
 from salescube.functions.dates import year_month
-from salescube.functions.measures import exact_total, sums
-from salescube.plans.sales import measured
-from salescube.runtime.actions import stack, together
+from salescube.runtime.actions import together
 from salescube.runtime.scratch import materialize, output_folder
-from salescube.runtime.sizing import is_small
 from salescube.sources.schemas import SALE_RECORDS
-from salescube.sources.snapshots import Draft, Snapshot, open_snapshot
-from salescube.sources.source import Source, SourceLike, open_source
+from salescube.sources.snapshots import Draft, open_snapshot
+from salescube.sources.source import SourceLike, open_source
 
-SALES = "sales"
+SALES = JournalledTable("sales", ("sale_id",))
 APPLIED = "applied_changes"
 
 
-def store_sales(draft: Draft, sales: DataFrame) -> None:
-    """Start the sales table from a full copy."""
-    dated = sales.select(*SALE_RECORDS.columns, year_month("sold_at").alias(PERIOD))
-    draft.create(SALES, dated.schema, PERIOD)
-    draft.append(SALES, _in_file_order(dated))
+def by_month(sales: DataFrame) -> DataFrame:
+    """Sales in their stored layout."""
+    return sales.select(*SALE_RECORDS.columns, year_month("sold_at").alias(PERIOD))
 
 
 def log_changes(draft: Draft, feed: DataFrame) -> DataFrame:
@@ -65,67 +60,28 @@ def net_effect(before: DataFrame, changes: DataFrame) -> DataFrame:
 
     A correction that alters no value has no effect.
     """
-    going = before.select(SALE_RECORDS.columns).withColumn("sign", F.lit(-1))
-    coming = surviving_sales(changes).withColumn("sign", F.lit(1))
-    netted = stack([going, coming]).groupBy(SALE_RECORDS.columns).agg(F.sum("sign").cast("int").alias("sign"))
-    return netted.where(F.col("sign") != 0)
+    return difference(by_month(before), by_month(surviving_sales(changes)))
 
 
 def merge_changes(draft: Draft, feed: DataFrame) -> DataFrame:
-    """Apply feed lines to the sales table, rewriting only the months that differ; return the net effect."""
+    """Apply feed lines to the sales table, and return their net effect."""
     changes = log_changes(draft, feed)
-    effect = net_effect(changed_sales(draft[SALES], changes), changes)
-    effect = materialize(effect.withColumn(PERIOD, year_month("sold_at")))
-    if months := periods_of(effect):
-        stored, added = draft.read(SALES, months), effect.where(F.col("sign") > 0).drop("sign")
-        if is_small(effect):
-            # The kept rows are in file order already and pass through without a shuffle.
-            merged = stack([stored.join(F.broadcast(effect), "sale_id", "left_anti"), _in_file_order(added)])
-        else:
-            merged = _in_file_order(stack([stored.join(effect, "sale_id", "left_anti"), added]))
-        draft.overwrite(SALES, merged, months)
-    return effect
+    before = SALES.read(draft, narrow=lambda sales: changed_sales(sales, changes))
+    return SALES.record(draft, net_effect(before, changes))
 
 
 def merge_sale_feed(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Merge the feed's new, corrected and cancelled sales into the stored table, and return the table."""
-    _, after, _ = _merge_feed(open_source(spark, source), output_folder(spark, target, "sales"))
-    return after[SALES].drop(PERIOD)
-
-
-def restate_changed_months(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Merge the feed and show, per month, the rows and amount before and after and whether it was rewritten."""
-    before, after, effect = _merge_feed(open_source(spark, source), output_folder(spark, target, "sales"))
-    months = periods_of(effect)
-    rewritten = F.col(PERIOD).isin(months)
-    # An untouched month is the same files in both versions, so it is read once and counted for both.
-    old = before[SALES].withColumns({"before": F.lit(True), "after": ~rewritten})
-    new = after.read(SALES, months).withColumns({"before": F.lit(False), "after": F.lit(True)})
-    versions = measured(stack([old, new])).groupBy(PERIOD, "year", "month", "before", "after")
-    stages = ("before", "after")
-    return (
-        versions.agg(*sums(["sale_count", "amount"]))
-        .groupBy("year", "month")
-        .agg(
-            *(F.sum(F.when(F.col(s), F.col("sale_count")).otherwise(0)).alias(f"rows_{s}") for s in stages),
-            *(exact_total(F.when(F.col(s), F.col("amount"))).alias(f"amount_{s}") for s in stages),
-            F.max(rewritten).alias("rewritten"),
-        )
-    )
-
-
-def _merge_feed(source: Source, target: str) -> tuple[Snapshot, Snapshot, DataFrame]:
-    """The versions before and after the source's feed, and its effect. An empty target is filled first."""
-    before = open_snapshot(source.spark, target)
-    if SALES not in before:
-        first = before.draft()
-        store_sales(first, source["sale_records"])
-        before = first.publish()
-    draft = before.draft()
-    effect = merge_changes(draft, source["sale_feed"])
-    return before, draft.publish(), effect
+    """Merge the feed's new, corrected and cancelled sales into the stored table, and return the table.
 
-
-def _in_file_order(sales: DataFrame) -> DataFrame:
-    """Few files per month, a large month in several, each sorted so that lookups by id skip most of it."""
-    return sales.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "sale_id")
+    An empty target is filled first. Readers see all of the merge or none of it.
+    """
+    tables = open_source(spark, source)
+    current = open_snapshot(spark, output_folder(spark, target, "sales"))
+    if SALES.name not in current:
+        first = current.draft()
+        SALES.create(first, by_month(tables["sale_records"]))
+        current = first.publish()
+    draft = current.draft()
+    merge_changes(draft, tables["sale_feed"])
+    SALES.fold(draft)
+    return SALES.read(draft.publish()).drop(PERIOD)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,108 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import COUNTED_MEASURES, sums
 from salescube.runtime.actions import stack
 from salescube.runtime.scratch import materialize
-from salescube.runtime.sizing import is_small
-from salescube.sources.snapshots import Draft
+from salescube.runtime.sizing import input_bytes, is_small
+from salescube.sources.snapshots import Draft, Snapshot
 
-# The integer column by which maintained tables are partitioned: a month as yyyymm, or a year.
+# The integer column by which maintained tables are partitioned: a month as yyyymm, a year, or a bucket of keys.
 PERIOD = "period"
 
+# A journal is folded in once it has this share of its table's bytes.
+_JOURNAL_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class JournalledTable:
+    """A table, partitioned by ``period`` and unique in ``key``, whose changes are appended to a journal.
+
+    The journal holds the rows that went (``sign`` -1) and came (1), and reading applies it. It is
+    folded into the partitions when it has grown to a fixed share of them, so the rows ever written
+    stay within a fixed multiple of the rows changed, however small the batches are.
+    """
+
+    name: str
+    key: tuple[str, ...]
+
+    @property
+    def journal(self) -> str:
+        return f"{self.name}_journal"
+
+    def create(self, draft: Draft, rows: DataFrame) -> None:
+        """Start the table with these rows."""
+        draft.create(self.name, rows.schema, PERIOD)
+        draft.append(self.name, in_file_order(rows, self.key))
+        self._start_journal(draft)
+
+    def read(
+        self,
+        tables: Snapshot,
+        periods: Collection[int] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions that ``narrow`` picks by their keys."""
+        stored = narrow(tables.read(self.name, periods))
+        if not self._has_changes(tables):
+            return stored
+        journal = tables[self.journal]
+        changes = netted(narrow(journal if periods is None else journal.where(F.col(PERIOD).isin(*periods))))
+        return stack([without_changed(stored, changes, self.key), added_by(changes)])
+
+    def record(self, draft: Draft, effect: DataFrame) -> DataFrame:
+        """Take in signed rows, and return them as stored."""
+        written = draft.append(self.journal, effect)
+        if input_bytes(draft[self.journal]) > _JOURNAL_SHARE * input_bytes(draft[self.name]):
+            self.fold(draft)
+        return written
+
+    def fold(self, draft: Draft) -> None:
+        """Rewrite the partitions that the journal changes, and empty it."""
+        if not self._has_changes(draft):
+            return
+        changes = materialize(netted(draft[self.journal]))
+        if periods := periods_of(changes):
+            draft.overwrite(self.name, restated(draft.read(self.name, periods), changes, self.key), periods)
+        self._start_journal(draft)
+
+    def _has_changes(self, tables: Snapshot) -> bool:
+        return self.journal in tables and bool(tables.tables[self.journal].folders)
+
+    def _start_journal(self, draft: Draft) -> None:
+        draft.create(self.journal, draft.read(self.name, []).withColumn("sign", F.lit(1)).schema)
+
+
+def netted(signed: DataFrame) -> DataFrame:
+    """Signed rows less those that cancel each other out."""
+    sums_of_signs = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return sums_of_signs.where(F.col("sign") != 0)
+
+
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that go (``sign`` -1) and come (1) when ``new`` replaces ``old``."""
+    return netted(stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))]))
+
+
+def added_by(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("sign") > 0).drop("sign")
+
+
+def without_changed(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    keys = changes.select(PERIOD, *key)
+    return stored.join(F.broadcast(keys) if is_small(keys) else keys, keys.columns, "left_anti").select(stored.columns)
+
+
+def restated(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored partitions after netted changes, ready to be written."""
+    kept = without_changed(stored, changes, key)
+    if is_small(changes):
+        # The kept rows are in file order already and pass through without a shuffle.
+        return stack([kept, in_file_order(added_by(changes), key)])
+    return in_file_order(stack([kept, added_by(changes)]), key)
+
+
+def in_file_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Few files per partition, a large one in several, each sorted so that lookups by key skip most of it."""
+    return rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, *key)
+
 
 def periods_of(rows: DataFrame) -> list[int]:
     """The partitions that some rows belong to; the calendar bounds their number."""

@@ -14,6 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescube.changes.ledger import SALES
 from salescube.jobs import JOBS
 from salescube.plans.dimensions import DIMENSIONS
 from salescube.plans.star import REPORT_GROUPINGS, REPORTS
@@ -31,6 +32,7 @@ from salescube.sources.source import Source, open_source
 from salescube.streaming import feed, totals, trips
 from salescube.streaming.batches import read_arrivals
 from salescube.tables import Table
+from salescube.warehouse.catalog import register_star
 from salescube.warehouse.export import deliver_warehouse
 from salescube.warehouse.load import empty_warehouse, refresh_warehouse
 from salescube.warehouse.reading import labelled_cuboid, open_warehouse, table_sizes
@@ -70,12 +72,12 @@ def extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load, check and publish the warehouse; by default with all 256 groupings."""
     groupings = [*(REPORT_GROUPINGS if options.reports else ()), *options.grouping] or None
-    source = _source(spark, options)
-    return refresh_warehouse(spark, source, options.target, groupings, options.resume, options.instalments)
+    settings = {name: getattr(options, name) for name in ("resume", "instalments", "keep_keys", "database")}
+    return refresh_warehouse(spark, _source(spark, options), options.target, groupings, **settings)
 
 
 def reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Publish the warehouse's nine tables without rows."""
+    """Replace the warehouse's nine tables with empty ones."""
     return table_sizes(empty_warehouse(spark, options.target))
 
 
@@ -91,10 +93,19 @@ def cuboid(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the published tables of a target."""
-    open_snapshot(spark, options.target).register_views()
+    tables = open_snapshot(spark, options.target)
+    tables.register_views()
+    for table in (SALES, trips.TRIPS, totals.OFFLINE_MONTHS):
+        if table.name in tables:
+            table.read(tables).createOrReplaceTempView(table.name)
     return spark.sql(options.statement)
 
 
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the published warehouse in a database of this session's catalog."""
+    register_star(open_warehouse(spark, options.target), options.database)
+
+
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Reconcile the published warehouse with the source's sales."""
     return reconcile_warehouse(open_warehouse(spark, options.target), _source(spark, options))
@@ -201,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--grouping", action="append", nargs="*", default=[], metavar="DIMENSION", help="load a grouping")
     sub.add_argument("--resume", action="store_true", help="carry on from a stopped load")
     sub.add_argument("--instalments", action="store_true", help="write the cube in parts that a resumed load keeps")
+    sub.add_argument("--keep-keys", action="store_true", help="let members keep the keys that they were published with")
+    sub.add_argument("--database", help="catalog database that shows this load and all later ones")
 
     sub = add(report, "target")
     sub.add_argument("folder", help="gets one subfolder per report")
@@ -208,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(cuboid, "target").add_argument("dimensions", nargs="*", help=f"any of: {', '.join(DIMENSIONS)}")
     add(sql, "target").add_argument("statement")
+    add(register, "target").add_argument("database")
     add(reconcile, "source", "target")
     for command in (export, reset, unused):
         add(command, "target")

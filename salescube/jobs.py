@@ -1,12 +1,12 @@
 """The jobs that ``salescube run`` offers. Each is called as ``job(spark, source, ...)`` and returns a DataFrame."""
 
 from salescube.analytics import baskets, customers, previews, products, stores
-from salescube.changes import aggregates, feed, ledger
+from salescube.changes import aggregates, feed, ledger, months
 from salescube.cubes import anomalies, distinct, explanations, on_demand, other_facts, planning, sales_cubes, stored
 from salescube.models import demand, product_types, recommendations, retention, segments
 from salescube.plans import sales, star
 from salescube.quality import constraints, reconciliation, suspects
-from salescube.reports import hierarchies, periods, staff, standard
+from salescube.reports import ad_hoc, hierarchies, periods, staff, standard
 from salescube.warehouse import dimensions, drills, load, members
 
 _JOBS = (
@@ -37,6 +37,7 @@ _JOBS = (
     hierarchies.product_drilldown,
     periods.month_crosstab,
     periods.store_time_comparison,
+    ad_hoc.query_source_files,
     staff.customers_served,
     staff.monthly_commission,
     sales_cubes.full_cube,
@@ -70,7 +71,7 @@ _JOBS = (
     suspects.duplicate_customers,
     feed.load_sale_feed,
     ledger.merge_sale_feed,
-    ledger.restate_changed_months,
+    months.restate_changed_months,
     aggregates.incremental_cube_update,
     aggregates.diff_warehouse_loads,
     customers.top_customers_per_store,

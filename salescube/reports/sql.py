@@ -108,3 +108,8 @@ credited AS (
 SELECT employee_id, year, month, role_id, {TOTALS}, sum(credited.amount * rate)::DECIMAL(18, 2) AS commission_due
 FROM credited GROUP BY ALL
 """
+
+QUERY_SOURCE_FILES = f"""{STAR}
+SELECT (isodow(sold_at) - 1)::INT AS weekday, hour(sold_at)::INT AS hour, count(*) AS sale_count, {TOTALS}
+FROM sales GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescube.changes.feed import ACCEPTED, ACTIONS, QUARANTINE, accepted_lines, judge_lines, rejected_lines
-from salescube.changes.ledger import SALES, merge_changes, store_sales
+from salescube.changes.ledger import SALES, by_month, merge_changes
 from salescube.changes.upkeep import add_totals, append_new
 from salescube.functions.measures import COUNTED_MEASURES, round_measures
 from salescube.plans.sales import measured
@@ -40,12 +40,12 @@ def load_feed(feed: DataFrame, target: str, every: str | None = None) -> DataFra
 def apply_corrections(feed: DataFrame, opening_sales: DataFrame, target: str, every: str | None = None) -> DataFrame:
     """Keep the sales table and its daily totals in step with the feed, and return the totals.
 
-    An empty target starts from ``opening_sales``.
+    An empty target starts from ``opening_sales``. A batch appends what it changes to the table's journal.
     """
     current = open_snapshot(feed.sparkSession, target)
-    if SALES not in current:
+    if SALES.name not in current:
         first = current.draft()
-        store_sales(first, opening_sales)
+        SALES.create(first, by_month(opening_sales))
         add_totals(first, DAILY_TOTALS, _daily(opening_sales))
         first.publish()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.upkeep import PERIOD, add_totals, append_new, matching, periods_of
+from salescube.changes.upkeep import PERIOD, JournalledTable, add_totals, append_new, matching, periods_of
 from salescube.functions.labels import IN_STORE, ONLINE, sales_channel, with_names
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_totals, scale_measures
 from salescube.operators.cube import cube
@@ -20,9 +20,9 @@ from salescube.streaming.batches import run_batches
 CUBE = "type_category_cube"
 WINDOWS = "category_windows"
 CHANNEL_TOTALS = "channel_totals"
+OFFLINE_MONTHS = JournalledTable("offline_months", ("customer_id", "year", "month", "batch"))
 
 _ONLINE_CUSTOMERS = "online_customers"
-_CUSTOMER_MONTHS = "customer_months"
 _LATTICE = Lattice(("type_key", "category_id", "channel_key", "month", "year"))
 
 
@@ -65,27 +65,35 @@ def maintain_category_windows(
     return round_measures(run_batches(windows, target, apply, every)[WINDOWS]).drop(PERIOD)
 
 
-def maintain_channel_totals(sales: DataFrame, logins: DataFrame, target: str, every: str | None = None) -> DataFrame:
+def maintain_channel_totals(
+    sales: DataFrame, logins: DataFrame, target: str, every: str | None = None, buckets: int = 32
+) -> DataFrame:
     """Keep monthly totals per channel current while sales and logins both arrive, and return them.
 
-    Each batch's sales are also kept summed per customer and month. A customer's first login moves
-    those sums online, so no sale is read twice.
+    The sales of customers without a login are also kept summed per month, in ``buckets`` by customer;
+    the first batch fixes that number. A first login reads its customer's bucket, moves those sums
+    online and retires them, so no sale is read twice.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        bucket = F.pmod(F.hash("customer_id"), F.lit(draft.notes.setdefault("buckets", buckets)))
         registered = distinct_keys(batch.where("is_login"), "customer_id")
         converts = append_new(draft, _ONLINE_CUSTOMERS, registered, "customer_id")
-        delta = []
-        if _CUSTOMER_MONTHS in draft:
-            moved = matching(draft[_CUSTOMER_MONTHS], converts, "customer_id")
+
+        sold = measured(batch.where("NOT is_login")).withColumn("batch", F.lit(draft.version))
+        sold = materialize(sold.groupBy(*OFFLINE_MONTHS.key).agg(*sale_totals()))
+        online = matching(draft[_ONLINE_CUSTOMERS], sold, "customer_id").withColumn("has_login", F.lit(True))
+        arrived = sold.join(online, "customer_id", "left")
+        offline = arrived.where("has_login IS NULL").drop("has_login").withColumn(PERIOD, bucket)
+        delta = [arrived.withColumn("channel_key", sales_channel(F.col("has_login")))]
+        if OFFLINE_MONTHS.name not in draft:
+            OFFLINE_MONTHS.create(draft, offline)
+        else:
+            touched = periods_of(converts.withColumn(PERIOD, bucket))
+            known = OFFLINE_MONTHS.read(draft, touched, lambda months: matching(months, converts, "customer_id"))
+            moved = OFFLINE_MONTHS.record(draft, difference(known, offline)).where("sign < 0")
             delta.append(scale_measures(moved, -1).withColumn("channel_key", F.lit(IN_STORE)))
             delta.append(moved.withColumn("channel_key", F.lit(ONLINE)))
-
-        sold = measured(batch.where("NOT is_login")).groupBy("customer_id", "year", "month")
-        arrived = draft.append(_CUSTOMER_MONTHS, sold.agg(*sale_totals()))
-        online = matching(draft[_ONLINE_CUSTOMERS], arrived, "customer_id").withColumn("has_login", F.lit(True))
-        flagged = arrived.join(online, "customer_id", "left")
-        delta.append(flagged.withColumn("channel_key", sales_channel(F.col("has_login"))))
         add_totals(draft, CHANNEL_TOTALS, stack(delta).select("channel_key", "year", "month", *COUNTED_MEASURES))
 
     both = stack([sales.selectExpr("*", "false AS is_login"), logins.selectExpr("customer_id", "true AS is_login")])

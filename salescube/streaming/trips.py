@@ -7,15 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.upkeep import PERIOD, periods_of, reworked
+from salescube.changes.upkeep import PERIOD, JournalledTable, difference, matching, periods_of
 from salescube.functions.dates import year_month
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_measures
 from salescube.operators.timelines import merge_sessions
 from salescube.runtime.actions import stack
+from salescube.runtime.scratch import materialize
 from salescube.sources.snapshots import Draft
 from salescube.streaming.batches import run_batches
 
-TRIPS = "trips"
+TRIPS = JournalledTable("trips", ("customer_id", "started_at"))
 
 _LONGEST_GAP = timedelta(days=28)
 
@@ -25,8 +26,8 @@ def maintain_trips(
 ) -> DataFrame:
     """Group each customer's sales into trips with pauses of at most ``gap``, and return the stored trips.
 
-    Trips are filed by the month in which they start. A batch rewrites only the months that it can
-    reach, where a late sale may extend a trip or bridge two.
+    Trips are filed by the month in which they start. A batch reads its customers' trips in the months
+    that it can reach, where a late sale may extend a trip or bridge two, and journals those that change.
     """
     if gap > _LONGEST_GAP:
         raise ValueError("a pause within a trip cannot be longer than the shortest month")
@@ -37,26 +38,24 @@ def maintain_trips(
     def apply(draft: Draft, batch: DataFrame) -> None:
         sold_at = F.col("sold_at")
         spans = batch.select("customer_id", sold_at.alias("started_at"), sold_at.alias("ended_at"), *sale_measures())
-        if TRIPS not in draft:
-            draft.create(TRIPS, trips_of(spans).schema, PERIOD)
+        if TRIPS.name not in draft:
+            TRIPS.create(draft, trips_of(spans))
+        elif months := _months_within_reach(draft, batch, gap):
+            known = materialize(TRIPS.read(draft, months, lambda trips: matching(trips, batch, "customer_id")))
+            TRIPS.record(draft, difference(known, trips_of(stack([known.drop(PERIOD), spans]))))
 
-        def extended(stored: DataFrame) -> DataFrame:
-            return trips_of(stack([stored.drop(PERIOD), spans])).hint("rebalance", PERIOD)
-
-        if months := _months_within_reach(draft, batch, gap):
-            draft.overwrite(TRIPS, reworked(draft.read(TRIPS, months), batch, ["customer_id"], extended), months)
-
-    return round_measures(run_batches(sales, target, apply, every)[TRIPS]).drop(PERIOD)
+    return round_measures(TRIPS.read(run_batches(sales, target, apply, every))).drop(PERIOD)
 
 
 def _months_within_reach(draft: Draft, sales: DataFrame, gap: timedelta) -> list[int]:
     """The months within ``gap`` of a sale, and those whose stored trips last into one of them."""
     moments = F.array(*(year_month(F.col("sold_at") + F.lit(side * gap)) for side in (-1, 0, 1)))
     near = periods_of(sales.select(F.explode(moments).alias(PERIOD)))
-    earlier = [month for month in draft.partitions(TRIPS) if near and month < near[-1] and month not in near]
-    if not earlier:
+    if not near:
         return near
+    earlier = [month for month in draft.partitions(TRIPS.name) if month < near[-1] and month not in near]
+    trips = stack([draft.read(TRIPS.name, earlier), draft[TRIPS.journal]])
     # The plain comparison lets Parquet statistics skip the months that ended long ago.
     opening = F.make_date(F.lit(near[0] // 100), F.lit(near[0] % 100), F.lit(1)).cast("timestamp_ntz")
     lasts_into = F.exists(F.lit(near), lambda month: month.between(F.col(PERIOD), year_month("ended_at")))
-    return near + periods_of(draft.read(TRIPS, earlier).where(F.col("ended_at") >= opening).where(lasts_into))
+    return sorted({*near, *periods_of(trips.where(F.col("ended_at") >= opening).where(lasts_into))})

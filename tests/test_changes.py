@@ -8,7 +8,8 @@ import pytest
 from salescube.changes import sql
 from salescube.changes.aggregates import diff_warehouse_loads, incremental_cube_update
 from salescube.changes.feed import QUARANTINE, load_sale_feed
-from salescube.changes.ledger import SALES, merge_sale_feed, restate_changed_months
+from salescube.changes.ledger import merge_sale_feed
+from salescube.changes.months import MonthFolders, restate_changed_months
 from salescube.changes.upkeep import reworked
 from salescube.sources.snapshots import Draft, open_snapshot
 from salescube.sources.source import open_source
@@ -78,26 +79,32 @@ def four_months(tmp_path) -> str:
     return write_shop(tmp_path / "source", **corner_shop() | {"sale_records": sales, "sale_feed": feed})
 
 
-def test_only_changed_months_are_rewritten_even_after_a_stop(spark, four_months, tmp_path, monkeypatch):
-    target, publish = str(tmp_path / "sales"), Draft.publish
+@pytest.mark.parametrize(
+    "step",
+    [(MonthFolders, "replace"), (MonthFolders, "_nothing"), (Draft, "publish")],
+    ids=["before any month", "between months", "after the last month"],
+)
+def test_only_changed_months_are_rewritten_even_after_a_stop(spark, four_months, tmp_path, monkeypatch, step):
+    target, table = str(tmp_path / "sales"), tmp_path / "sales" / "monthly_sales"
+
+    def stop(*_):
+        raise InterruptedError
 
-    def stop_before_the_merge_shows(draft: Draft):
-        if draft.version > 1:
-            raise InterruptedError
-        return publish(draft)
+    def untouched_files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in table.glob("period=20250[12]/*.parquet")}
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Draft, "publish", stop_before_the_merge_shows)
+        patched.setattr(*step, stop)
         restate_changed_months(spark, four_months, target)
-    before = open_snapshot(spark, target)
-    assert before.partitions(SALES) == [202501, 202502, 202503, 202504]
+    before = untouched_files()
 
     result = restate_changed_months(spark, four_months, target).drop("year", "amount_before", "amount_after")
-    assert rows(result) == [(1, 1, 1, False), (2, 1, 1, False), (3, 1, 0, True), (4, 1, 0, True), (5, 0, 1, True)]
-    after = open_snapshot(spark, target)
-    assert after.partitions(SALES) == [202501, 202502, 202505]
-    untouched = [202501, 202502]
-    assert set(after.read(SALES, untouched).inputFiles()) == set(before.read(SALES, untouched).inputFiles())
+    if step == (MonthFolders, "replace"):
+        assert rows(result) == [(1, 1, 1, False), (2, 1, 1, False), (3, 1, 0, True), (4, 1, 0, True), (5, 0, 1, True)]
+    assert rows(spark.read.parquet(str(table)).select("sale_id", "period")) == [(1, 202501), (2, 202502), (3, 202505)]
+    assert sorted(path.name for path in table.iterdir() if path.is_dir()) == [f"period=20250{n}" for n in range(1, 6)]
+    assert len(before) == 2 and untouched_files() == before
+    assert not list((tmp_path / "sales" / "restated_months").rglob("*.parquet"))
 
 
 def test_difference_between_loads_names_added_and_removed_cells(spark, four_months):

@@ -33,9 +33,10 @@ def test_extract_refresh_report_export_and_reset(spark, corner, tmp_path, monkey
 
     assert rows(spark.read.parquet(f"{tmp_path}/reports/sales_by_employee"))[0] == ("Bia", 4, Decimal("12.01"))
     assert rows(spark.read.parquet(f"{tmp_path}/stores"))[0] == ("Maringá", "PR", 2024, 1, Decimal("1.01"))
+    main(["register", "commanded"], spark)
+    assert spark.table("commanded.dim_store").first().city_name == "Maringá"
     main(["reset"], spark)
-    main(["unused"], spark)
-    assert "gid=255" in capsys.readouterr().out
+    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
 
 
 def test_job_takes_settings(spark, corner, tmp_path):
@@ -50,3 +51,11 @@ def test_stream_catches_up_with_arrivals(spark, corner, tmp_path, capsys):
     write_rows(tmp_path / "sale_records" / "first.parquet", SALE_RECORDS, corner_shop()["sale_records"])
     main(["stream", "cube", str(tmp_path), "--source", corner, "--target", f"{tmp_path}/cube", "--show", "200"], spark)
     assert "312.01" in capsys.readouterr().out
+
+
+def test_superseded_folders_are_listed(spark, corner, tmp_path, capsys):
+    for _ in range(2):
+        main(["run", "load_sale_feed", "--source", corner, "--set", f"target={tmp_path}"], spark)
+    capsys.readouterr()
+    main(["unused", "--target", str(tmp_path)], spark)
+    assert ["write=v1-" in folder for folder in capsys.readouterr().out.split()] == [True, True]

@@ -4,19 +4,21 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salescube.changes.ledger import SALES
+from salescube.changes.ledger import SALES, merge_sale_feed
 from salescube.changes.sql import FEED, MERGE_SALE_FEED
 from salescube.plans.sql import STAR, cube_of
 from salescube.sources.schemas import LOGINS, SALE_FEED, SALE_RECORDS
-from salescube.sources.snapshots import Draft, open_snapshot
+from salescube.sources.snapshots import Draft, Snapshot, open_snapshot
 from salescube.sources.source import open_source
 from salescube.streaming.batches import read_arrivals
 from salescube.streaming.feed import apply_corrections, load_feed
-from salescube.streaming.totals import maintain_category_windows, maintain_channel_totals, maintain_cube
+from salescube.streaming.totals import OFFLINE_MONTHS, maintain_category_windows, maintain_channel_totals, maintain_cube
 from salescube.streaming.trips import maintain_trips
 from tests.comparison import assert_matches_sql, assert_same_table, ordered, rows, sql_rows
 from tests.shops import awkward_shop, sale, write_rows
@@ -76,7 +78,7 @@ def test_corrections_keep_table_and_totals_in_step(with_crashes, spark, awkward,
     opening = open_source(spark, awkward)["sale_records"]
     daily = with_crashes(lambda feed, target: apply_corrections(feed, opening, target), SALE_FEED)
     assert rows(daily) == totals(sql_rows(awkward, MERGE_SALE_FEED), lambda s: [(s["sold_at"].date(),)])
-    stored = open_snapshot(spark, str(tmp_path / "target"))[SALES]
+    stored = SALES.read(open_snapshot(spark, str(tmp_path / "target")))
     assert_matches_sql(stored.select(SALE_RECORDS.columns), awkward, MERGE_SALE_FEED)
 
 
@@ -135,6 +137,10 @@ def test_late_sale_bridges_trips_that_began_months_apart(large, tmp_path):
     assert run() == [(datetime(2025, 1, 1), 53)]
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
 def test_small_batch_extends_a_large_table_of_trips(spark, frugal, medium_data, tmp_path):
     def run(session, target: str):
         arrivals = read_arrivals(session, SALE_RECORDS, str(tmp_path / "in"))
@@ -143,5 +149,48 @@ def test_small_batch_extends_a_large_table_of_trips(spark, frugal, medium_data,
     sales = sql_rows(medium_data, "FROM sale_records ORDER BY hash(sale_id)")
     write_rows(tmp_path / "in" / "most.parquet", SALE_RECORDS, sales[40:])
     run(frugal, "stepwise")
-    write_rows(tmp_path / "in" / "late.parquet", SALE_RECORDS, sales[:40])
-    assert_same_table(run(frugal, "stepwise"), run(spark, "at once"))
+    stored = rows_on_disk(tmp_path / "stepwise")
+    for number, late in enumerate([sales[:30], sales[30:40]]):
+        write_rows(tmp_path / "in" / f"late-{number}.parquet", SALE_RECORDS, late)
+        result = run(frugal, "stepwise")
+    assert_same_table(result, run(spark, "at once"))
+    assert rows_on_disk(tmp_path / "stepwise") <= stored + 2 * 40
+
+
+def test_small_batches_of_corrections_write_little(frugal, medium_data, tmp_path):
+    lines = sql_rows(medium_data, "FROM sale_feed WHERE sale_id % 40 = 0 ORDER BY log_id")
+    for part in range(2):
+        write_rows(tmp_path / "in" / f"{part}.parquet", SALE_FEED, lines[part::2])
+    source, target = open_source(frugal, medium_data), tmp_path / "target"
+    apply_corrections(read_arrivals(frugal, SALE_FEED, str(tmp_path / "in"), 1), source["sale_records"], str(target))
+
+    assert rows_on_disk(target / SALES.name) == source["sale_records"].count()
+    assert 0 < rows_on_disk(target / SALES.journal) <= 2 * len(lines)
+    at_once = merge_sale_feed(frugal, source.replace(sale_feed=source["sale_feed"].where("sale_id % 40 = 0")))
+    assert_same_table(SALES.read(open_snapshot(frugal, str(target))).drop("period").toArrow(), at_once.toArrow())
+
+
+def test_first_login_reads_a_small_share_of_the_offline_months(frugal, medium_data, tmp_path, monkeypatch):
+    def run() -> list[tuple]:
+        streams = (read_arrivals(frugal, table, str(tmp_path / table.name)) for table in (SALE_RECORDS, LOGINS))
+        channels = maintain_channel_totals(*streams, str(tmp_path / "target")).groupBy("channel_name")
+        return rows(channels.sum("sale_count"))
+
+    def counting_read(tables: Snapshot, name: str, partitions=None):
+        found = read(tables, name, partitions)
+        sizes.extend([found.count()] if name == OFFLINE_MONTHS.name and partitions else [])
+        return found
+
+    sales, sizes, read = sql_rows(medium_data, "FROM sale_records"), [], Snapshot.read
+    (early, early_sales), (late, late_sales) = Counter(row[1] for row in sales).most_common(2)
+    write_rows(tmp_path / "sale_records" / "all.parquet", SALE_RECORDS, sales)
+    write_rows(tmp_path / "logins" / "early.parquet", LOGINS, [("made up", early)])
+    run()
+    stored = rows_on_disk(tmp_path / "target")
+
+    write_rows(tmp_path / "logins" / "late.parquet", LOGINS, [("made up too", late)])
+    monkeypatch.setattr(Snapshot, "read", counting_read)
+    assert run() == [("Loja Física", len(sales) - early_sales - late_sales), ("Loja Virtual", early_sales + late_sales)]
+    assert 0 < sum(sizes) < stored / 10 and rows_on_disk(tmp_path / "target") < 1.05 * stored
+    offline = OFFLINE_MONTHS.read(open_snapshot(frugal, str(tmp_path / "target")))
+    assert offline.where(f"customer_id IN ({early}, {late})").isEmpty()

@@ -1,7 +1,7 @@
 """Modified Kneser-Ney models of byte n-grams, one per language, counted over a whole corpus by Spark.
 
-Bytes need no word splitting and leave no word unknown, so no count is ever pruned. An n-gram is an
-integer with its last byte lowest. See Chen and Goodman (1998) for the smoothing.
+Bytes need no word splitting and leave no word unknown, so no vocabulary has to be cut. An n-gram is
+an integer with its last byte lowest. See Chen and Goodman (1998) for the smoothing.
 """
 
 from __future__ import annotations
@@ -43,10 +43,12 @@ class NgramModel:
     entries: DataFrame
 
 
-def train_ngram_model(docs: DataFrame, order: int = 4) -> NgramModel:
+def train_ngram_model(docs: DataFrame, order: int = 4, min_count: int = 1) -> NgramModel:
     """Count all n-grams of all texts per ``lang`` (null is a language of its own) and smooth them.
 
-    All digits count as one symbol, and every text is framed by begin and end marks.
+    All digits count as one symbol, and every text is framed by begin and end marks. An n-gram counted
+    fewer than ``min_count`` times hands all its probability to the shorter ones. Use 2 to score the
+    very corpus that was counted, or a text's unique noise would vouch for itself.
     """
     if not 1 <= order < _CONTEXT:
         raise ValueError(f"order must be between 1 and {_CONTEXT - 1}")
@@ -58,21 +60,22 @@ def train_ngram_model(docs: DataFrame, order: int = 4) -> NgramModel:
     for length in reversed(range(1, order)):
         shorter = levels[-1].groupBy("language", _last(F.col("gram"), length).alias("gram")).count()
         levels.append(shorter.withColumn("order", F.lit(length)))
-    discounted = stored(_discounted(stack(levels)))
+    discounted = stored(_discounted(stack(levels), min_count))
 
     entries, below = [], None
     for length in range(1, order + 1):
         level = discounted.where(F.col("order") == length).withColumn("suffix", _last(F.col("gram"), length - 1))
         level = level.join(below, ["language", "suffix"]) if below else level.withColumn("lower", F.lit(_UNIFORM))
         level = level.withColumn("value", F.expr("own + backoff * lower"))
-        entries.append(level.select("language", _slots(F.col("gram"), length)[0].alias("slot"), "value"))
+        slot, _ = _slots(F.col("gram"), length)
+        entries.append(level.where("own > 0").select("language", slot.alias("slot"), "value"))
         below = level.selectExpr("language", "gram AS suffix", "value AS lower")
     context = F.shiftleft((F.col("order") + _CONTEXT).cast("long"), _TAG_SHIFT) + F.shiftright("gram", 8)
     weights = discounted.groupBy("language", context.alias("slot")).agg(F.max("backoff").alias("value"))
     return NgramModel(order, stored(stack([*entries, weights])))
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
+def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
     """Each n-gram's ``own`` discounted share of its context, and the ``backoff`` share that the context gave up."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     rarity = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -84,7 +87,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     discounts = counts.groupBy("language", "order").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
     # A context has at most 256 continuations.
     context = Window.partitionBy("language", "order", F.shiftright("gram", 8))
-    given_up, total = F.expr("discounts[least(count, 3) - 1]"), F.sum("count").over(context)
+    given_up = F.when(F.col("count") < min_count, F.col("count")).otherwise(F.expr("discounts[least(count, 3) - 1]"))
+    total = F.sum("count").over(context)
     return lookup(counts, stored(discounts), ["language", "order"]).select(
         "language",
         "order",

@@ -62,7 +62,7 @@ def apply_quality_rules(
     language of its own. Texts without words shape no band, and fail unless ``min_words`` is 0.
     """
     docs = docs.select("doc_id", "lang", "text")
-    scores = score_texts(measure_texts(docs), model or train_ngram_model(docs))
+    scores = score_texts(measure_texts(docs), model or train_ngram_model(docs, min_count=2))
     scores = stored(scores.drop("text").withColumn("language", F.xxhash64("lang")))
     bands = perplexity_bands(scores.where("n_words > 0"), band_width)
     bands = stored(bands.select(F.xxhash64("lang").alias("language"), "lower", "upper"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.changes.upkeep import PERIOD, JournalledTable, add_totals, append_new, matching, periods_of
+from salescube.changes.upkeep import PERIOD, JournalledTable, add_totals, append_new, difference, matching, periods_of
 from salescube.functions.labels import IN_STORE, ONLINE, sales_channel, with_names
 from salescube.functions.measures import COUNTED_MEASURES, round_measures, sale_totals, scale_measures
 from salescube.operators.cube import cube

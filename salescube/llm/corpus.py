@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,15 @@ from pyspark.sql import functions as F
 from salescube.operators.joins import lookup
 from salescube.runtime.scratch import materialize
 
+KEY = "struct<doc_id: long, digest: long>"
 NO_ID = (1 << 63) - 1
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, the setting as each of the running writes found it; the first is the user's own.
+_found_settings: dict[SparkSession, list[str]] = {}
+_switching = threading.Lock()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels`` and ``benchmark`` from a folder of Parquet tables."""
@@ -24,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_key() -> Column:
     """What identifies a document even if its id is null or repeated. Keys sort by id, null ids last."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("digest"))
+    return F.struct(doc_id, F.xxhash64("text")).cast(KEY)
 
 
 def unused_name() -> str:
@@ -55,13 +62,20 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Nothing reads those files again, and they can be larger than the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    with _switching:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        with _switching:
+            spark.conf.set(_SHUFFLE_CLEANUP, _found_settings[spark].pop())
 
 
 def with_outsiders(members: DataFrame, components: DataFrame) -> DataFrame:

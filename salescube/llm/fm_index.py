@@ -53,7 +53,7 @@ class FMIndex:
 
     def __init__(self, text: np.ndarray, doubled: np.ndarray):
         suffixes, common = _sort_suffixes(text)
-        self._size = len(text)
+        self._size, self._largest = len(text), text.max()
         self._transform = WaveletTree(text[suffixes - 1])
         self._doubled = BitVector(doubled[suffixes])
         self._common = common.astype(np.min_scalar_type(common.max()))
@@ -74,7 +74,7 @@ class FMIndex:
             at, interval, matched = at[unfinished], interval.compress(unfinished, axis=1), matched[unfinished]
             extended = self._transform.sorted_position(text[at], interval)
             low, high = extended + self._doubled.rank(extended)
-            found = high - low >= occurrences
+            found = (high - low >= occurrences) & (text[at] <= self._largest)
             step = found | (matched == 0)
             # A match that cannot grow to the left gives up its right end, until more suffixes share it.
             edge = np.where(self._common[interval[0]] >= self._common[interval[1]], *interval)

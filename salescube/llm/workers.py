@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -25,6 +26,7 @@ Kernel = Callable[..., Sequence]
 _PIECE_BYTES = 1 << 20
 
 _supplied_applications: set[str] = set()
+_supplying = threading.Lock()
 
 
 def text_function(kernel: Kernel, schema: str, piece_bytes: int = _PIECE_BYTES) -> Callable[..., Column]:
@@ -124,13 +126,17 @@ def _struct(columns: Sequence, layout: pa.StructType) -> pa.StructArray:
 def _supply_package(spark: SparkSession) -> None:
     """Send the executors this package once, unless it was itself submitted to them as an archive."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
+    with _supplying:
+        if context.applicationId not in _supplied_applications and package.is_dir():
+            folder, name = TemporaryFolder(spark, f"{shared_folder(spark)}/salescube"), f"{package.name}-modules.zip"
+            folder.create(name, _zipped(package))
+            context.addPyFile(f"{folder.path}/{name}")
+            _supplied_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder, name = TemporaryFolder(spark, f"{shared_folder(spark)}/salescube"), f"{package.name}-modules.zip"
-    folder.create(name, content.getvalue())
-    context.addPyFile(f"{folder.path}/{name}")
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()

@@ -111,7 +111,8 @@ def _components(members: DataFrame, texts: DataFrame, confirm, block_weight: int
 
     sized = lookup(members, members.groupBy("group").agg(blocks(F.lit(True)).alias("blocks")), "group")
     sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    members = stored(sized.join(texts.drop("doc_id").dropDuplicates(["id"]), "id"))
+    # Hashing the few members spares the corpus a sort. Repeated rows are removed only from what is left.
+    members = stored(texts.drop("doc_id").join(sized.hint("shuffle_hash"), "id").dropDuplicates(["group", "id"]))
     components = connected_components(links(members, F.col("block") == 0))
     large = members.where("blocks > 1")
     if large.isEmpty():

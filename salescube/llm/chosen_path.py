@@ -29,6 +29,9 @@ SKETCH_SIZE = 128
 # The levels that the trees grow between two counts of their nodes.
 _STRIDES = (2, 3, 3)
 _SKETCH_MISS = 1e-7
+_NODE_SAMPLE = 64
+# In a crowd, every document's mean similarity to the others reaches this share of the threshold.
+_CROWD_SIMILARITY = 0.8
 _MULTIPLIERS = scramble(np.arange(1, SKETCH_SIZE + 1, dtype=np.uint64)).astype(np.uint32) | 1
 _SHINGLES_AT_ONCE = 2048
 
@@ -54,29 +57,47 @@ def trees_for(threshold: float, recall: float) -> int:
 def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_size: int) -> DataFrame:
     """From stored (id, sketch) rows, rows of (group, id) in which similar documents share a group.
 
-    A node of at most ``leaf_size`` documents is a leaf, and all its sketches are compared. A node that
-    is still larger at the last level is a crowd of lookalikes, which branching would only multiply.
-    The same documents meet in many trees, so what overlaps is merged into one group.
+    A node of at most ``leaf_size`` documents is a leaf, and all its sketches are compared. A larger one
+    branches, unless it is a crowd of lookalikes, which branching would only multiply, or has reached
+    the last level; it is then passed on whole. The same documents meet in many trees, so what overlaps
+    is merged into one group.
     """
     roots = F.sequence(F.lit(1).cast("long"), F.lit(trees_for(threshold, recall)))
     leader = F.min(F.xxhash64("id")).alias("leader")
-    frontier, leaves = sketches.withColumn("nodes", roots), []
-    for levels in _STRIDES:
+    frontier, leaves, crowds = sketches.withColumn("nodes", roots), [], []
+    for stride, levels in enumerate(_STRIDES, start=1):
         paths = map_pieces(frontier, partial(_descend, threshold, levels), f"node long, id {KEY}", sized_by="sketch")
         sizes = stored(paths.groupBy("node").agg(F.count("*").alias("size"), leader).where("size > 1"))
         members = stored(lookup(paths, sizes, "node"))
         leaves.append(members.where(F.col("size") <= leaf_size))
-        crowds = members.where(F.col("size") > leaf_size)
-        if crowds.isEmpty():
+        large = members.where(F.col("size") > leaf_size)
+        if stride == len(_STRIDES) or large.isEmpty() or (mixed := _mixed_nodes(large, sketches, threshold)).isEmpty():
+            crowds.append(large)
             break
-        frontier = crowds.groupBy("id").agg(F.collect_list("node").alias("nodes")).join(sketches, "id")
+        large = stored(lookup(large, mixed, "node", "left"))
+        crowds.append(large.where("mixed IS NULL"))
+        frontier = large.where("mixed").groupBy("id").agg(F.collect_list("node").alias("nodes")).join(sketches, "id")
 
     rosters = stack(leaves).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     seats = rosters.select("ids").distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
     seated = seats.join(sketches, "id").withColumn("rank", F.xxhash64("id"))
     compare = partial(_compare_sketches, _least_agreement(threshold))
     alike = map_groups(seated, "leaf", compare, f"node long, leader long, id {KEY}")
-    return _merge_overlapping(stored(alike.unionByName(crowds.drop("size"))))
+    return _merge_overlapping(stored(alike.union(stack(crowds).select(alike.columns))))
+
+
+def _mixed_nodes(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The nodes in which a sample holds a document unlike the others. The sample only steers the work."""
+    sample = members.where(F.pmod(F.xxhash64("node", "id"), "size") < _NODE_SAMPLE).join(sketches, "id")
+    judge = partial(_judge_samples, _CROWD_SIMILARITY * threshold)
+    return stored(map_groups(sample.select("node", "sketch"), "node", judge, "node long, mixed boolean").where("mixed"))
+
+
+def _judge_samples(least_similarity: float, samples: pa.RecordBatch) -> tuple:
+    bounds = run_bounds(samples["node"].to_numpy())
+    nodes = np.split(_tokens(samples), bounds[1:-1])
+    least = np.array([(tokens[:, None] == tokens).mean(axis=(1, 2)).min() for tokens in nodes])
+    return samples["node"].take(bounds[:-1]), least < least_similarity
 
 
 def _merge_overlapping(members: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from salescube.operators.graphs import connected_components
 from salescube.operators.joins import lookup
 
 # A document weighs at least this many shingles, so that a block is bounded in documents as well.
-_LEAST_WEIGHT = 500
+_LEAST_WEIGHT = 2000
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -81,7 +81,7 @@ def _label(docs: DataFrame, threshold: float, shingle_words: int, recall: float,
     members = neighbourhoods(sets.select("id", "sketch"), threshold, recall, leaf_size)
     weights = sets.select("id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
     confirm = partial(_confirm, Fraction(threshold).limit_denominator(10_000), shingle_words)
-    components = _components(stored(members.join(weights, "id")), texts, confirm, 2 * leaf_size * _LEAST_WEIGHT)
+    components = _components(stored(members.join(weights, "id")), texts, confirm, leaf_size * _LEAST_WEIGHT // 2)
 
     labels = sets.join(components.toDF("id", "component"), "id", "left")
     labels = labels.select("content", F.coalesce("component", "id").alias("component"))

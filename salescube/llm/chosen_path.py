@@ -17,17 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescube.llm.corpus import stored
+from salescube.llm.corpus import KEY, stored
 from salescube.llm.words import ranges, scramble
 from salescube.llm.workers import map_groups, map_pieces, run_bounds
 from salescube.operators.joins import lookup
 from salescube.runtime.actions import stack
 
-KEY = "struct<doc_id: long, digest: long>"
 SKETCH_SIZE = 128
 
-# The levels that the trees grow between two counts of their nodes.
-_STRIDES = (2, 3, 3)
+# A document finds its own way down, so nodes are counted only at these two levels.
+_FIRST_LEVELS, _LEVELS = 3, 8
 _SKETCH_MISS = 1e-7
 _NODE_SAMPLE = 64
 # In a crowd, every document's mean similarity to the others reaches this share of the threshold.
@@ -48,7 +47,7 @@ def trees_for(threshold: float, recall: float) -> int:
     """How many trees keep a pair of the threshold's similarity together down to the last level with that chance."""
     certain, chance = divmod(1 / threshold, 1)
     parted = 0.0
-    for _ in range(sum(_STRIDES)):
+    for _ in range(_LEVELS):
         per_position = 1 - threshold * (1 - parted)
         parted = per_position**certain * (1 - chance + chance * per_position)
     return max(1, math.ceil(math.log(1 - recall, parted))) if parted else 1
@@ -63,27 +62,29 @@ def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_si
     is merged into one group.
     """
     roots = F.sequence(F.lit(1).cast("long"), F.lit(trees_for(threshold, recall)))
-    leader = F.min(F.xxhash64("id")).alias("leader")
-    frontier, leaves, crowds = sketches.withColumn("nodes", roots), [], []
-    for stride, levels in enumerate(_STRIDES, start=1):
-        paths = map_pieces(frontier, partial(_descend, threshold, levels), f"node long, id {KEY}", sized_by="sketch")
-        sizes = stored(paths.groupBy("node").agg(F.count("*").alias("size"), leader).where("size > 1"))
-        members = stored(lookup(paths, sizes, "node"))
-        leaves.append(members.where(F.col("size") <= leaf_size))
-        large = members.where(F.col("size") > leaf_size)
-        if stride == len(_STRIDES) or large.isEmpty() or (mixed := _mixed_nodes(large, sketches, threshold)).isEmpty():
-            crowds.append(large)
-            break
-        large = stored(lookup(large, mixed, "node", "left"))
-        crowds.append(large.where("mixed IS NULL"))
-        frontier = large.where("mixed").groupBy("id").agg(F.collect_list("node").alias("nodes")).join(sketches, "id")
-
-    rosters = stack(leaves).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    members = _branch(sketches.withColumn("nodes", roots), threshold, _FIRST_LEVELS)
+    is_leaf = F.col("size") <= leaf_size
+    mixed = _mixed_nodes(members.where(~is_leaf), sketches, threshold)
+    if not mixed.isEmpty():
+        members = stored(lookup(members, mixed, "node", "left"))
+        frontier = members.where("mixed").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        deeper = _branch(frontier.join(sketches, "id"), threshold, _LEVELS - _FIRST_LEVELS)
+        members = stack([members.where("mixed IS NULL"), deeper])
+
+    rosters = members.where(is_leaf).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     seats = rosters.select("ids").distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
     seated = seats.join(sketches, "id").withColumn("rank", F.xxhash64("id"))
     compare = partial(_compare_sketches, _least_agreement(threshold))
     alike = map_groups(seated, "leaf", compare, f"node long, leader long, id {KEY}")
-    return _merge_overlapping(stored(alike.union(stack(crowds).select(alike.columns))))
+    return _merge_overlapping(stored(alike.union(members.where(~is_leaf).select(alike.columns))))
+
+
+def _branch(frontier: DataFrame, threshold: float, levels: int) -> DataFrame:
+    """The nodes that several documents reach some levels further down, as (node, id, size, leader)."""
+    descend = partial(_descend, threshold, levels)
+    paths = stored(map_pieces(frontier.select("id", "sketch", "nodes"), descend, f"node long, id {KEY}", "sketch"))
+    nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min(F.xxhash64("id")).alias("leader"))
+    return stored(lookup(paths, nodes.where("size > 1"), "node"))
 
 
 def _mixed_nodes(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescube.llm.chosen_path import KEY, components_of, minhash, neighbourhoods
-from salescube.llm.corpus import NO_ID, document_key, stored, unused_name, with_outsiders
+from salescube.llm.chosen_path import components_of, minhash, neighbourhoods
+from salescube.llm.corpus import KEY, NO_ID, document_key, stored, unused_name, with_outsiders
 from salescube.llm.words import Words, ranges
 from salescube.llm.workers import as_bytes, map_groups, run_bounds, text_function
 from salescube.operators.graphs import connected_components

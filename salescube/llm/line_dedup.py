@@ -8,9 +8,7 @@ not matter. Two lines are linked if their SimHashes differ in a few bits (Manku,
 from __future__ import annotations
 
 import math
-from functools import reduce
 from itertools import combinations, count
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,25 +99,25 @@ def hash_lines(texts: DataFrame) -> DataFrame:
     """From (id, text), each line that has words as (id, number, line, simhash).
 
     ``line`` is a 64-bit fingerprint of its words. A bit of ``simhash`` is set if it is set in the
-    hashes of most of its distinct words.
+    hashes of most of its distinct words. Beyond two million of those the counts overflow, and the
+    line may match only its exact copies.
     """
     lines = texts.select("id.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    hashes = F.transform(normalised_words(F.col("content")), lambda word: F.xxhash64(word))
     # Exploding a single value keeps Spark from normalising each line again for every use.
-    lines = lines.withColumn("words", F.explode(F.array(normalised_words(F.col("content")))))
-    lines = lines.withColumn("line", F.xxhash64("words"))
-    votes = lines.withColumn("word", F.explode(F.array_distinct("words"))).withColumn("hash", F.xxhash64("word"))
-    tallies = votes.groupBy("doc_id", "digest", "number").agg(
-        F.max("line").alias("line"),
-        F.count("*").alias("n"),
-        *(F.try_sum(F.shiftright("hash", k).bitwiseAND(_LANE_ONES)).alias(f"votes{k}") for k in range(_LANE_BITS)),
+    lines = lines.withColumn("hashes", F.explode(F.array(hashes))).withColumn("line", F.xxhash64("hashes"))
+    words = lines.withColumn("hash", F.explode(F.array_distinct("hashes")))
+    sums = [F.try_sum(F.shiftright("hash", bit).bitwiseAND(_LANE_ONES)) for bit in reversed(range(_LANE_BITS))]
+    # With this added to a lane, its top bit is set just if the lane holds more than half of the votes.
+    head_start = F.greatest((1 << _LANE_BITS - 1) - 1 - F.shiftright(F.count("*"), 1), F.lit(0)) * _LANE_ONES
+    tallies = words.groupBy("doc_id", "digest", "number").agg(
+        F.max("line").alias("line"), head_start.alias("head_start"), F.array(*sums).alias("votes")
     )
 
-    def majority(bit: int) -> Column:
-        lane, within = divmod(bit, _LANE_BITS)
-        ones = F.shiftright(f"votes{within}", lane * _LANE_BITS).bitwiseAND((1 << _LANE_BITS) - 1)
-        return F.when(2 * ones > F.col("n"), F.lit(1 << bit).cast("long")).otherwise(0)
+    def with_majorities(bits: Column, votes: Column) -> Column:
+        return bits * 2 + F.shiftright(F.try_add(votes, "head_start"), _LANE_BITS - 1).bitwiseAND(_LANE_ONES)
 
-    simhash = reduce(add, map(majority, range(SIMHASH_BITS)))
+    simhash = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
     return tallies.select(F.struct("doc_id", "digest").alias("id"), "number", "line", simhash.alias("simhash"))
 
 

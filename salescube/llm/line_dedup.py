@@ -22,6 +22,7 @@ _LANES, _LANE_BITS = 3, 21
 _LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 SIMHASH_BITS = _LANES * _LANE_BITS
 
+_SPARE_KEY_BITS = 8
 _CROWD_PIECE = 512
 _NEIGHBOURS = 2
 
@@ -61,8 +62,8 @@ def drop_duplicate_lines(
 
 def _removals(docs: DataFrame, max_distance: int, min_similarity: float, max_bucket: int) -> DataFrame:
     """The ``numbers`` of the lines that go, for each document ``id`` that loses any."""
-    if not 0 <= max_distance <= 8 or not 0 <= min_similarity <= 1:
-        raise ValueError("max_distance must be between 0 and 8, and min_similarity between 0 and 1")
+    if not 0 <= max_distance <= 5 or not 0 <= min_similarity <= 1:
+        raise ValueError("max_distance must be between 0 and 5, and min_similarity between 0 and 1")
     texts = docs.select(document_key().alias("id"), F.col("text").cast("string"))
     occurrences = stored(hash_lines(texts))
     place = F.struct("id", "number")
@@ -124,15 +125,19 @@ def hash_lines(texts: DataFrame) -> DataFrame:
 def block_masks(lines: int, max_distance: int) -> list[int]:
     """Bit masks such that SimHashes within ``max_distance`` agree under at least one of them.
 
-    The bits are cut into blocks. The differing bits spoil at most ``max_distance`` of those, so each
-    mask leaves out one choice of that many. There are enough blocks to give the keys more values than
-    there are lines, which keeps chance meetings in proportion to the corpus.
+    The bits are cut into blocks. The differing bits spoil at most ``max_distance`` of those, and for
+    any such blocks there is a mask that leaves them out. The masks are as few as will give the keys
+    256 times more values than there are lines, so that lines seldom meet by chance.
     """
-    wanted = min(math.log2(max(lines, 1)) + 2, SIMHASH_BITS * 2 / 3)
-    size = next(n for n in count(max_distance + 1) if SIMHASH_BITS * (n - max_distance) / n >= wanted)
-    edges = [1 << SIMHASH_BITS * number // size for number in range(size + 1)]
-    blocks = [high - low for low, high in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, size - max_distance)]
+    share = min((math.log2(max(lines, 1)) + _SPARE_KEY_BITS) / SIMHASH_BITS, 3 / 4)
+    size = next(n for n in count(max_distance + 1) if (n - max_distance) / n >= share)
+    choices = list(combinations(range(size), size - max_distance))
+    if share <= 1 / 2 and (parities := 2 ** (max_distance + 1) - 1) < len(choices):
+        # Any k numbers of k + 1 bits have an even overlap with some other such number (Pagh, 2016).
+        size, numbers = parities, range(1, parities + 1)
+        choices = [[block - 1 for block in numbers if (block & mask).bit_count() % 2] for mask in numbers]
+    edges = [1 << SIMHASH_BITS * block // size for block in range(size + 1)]
+    return [sum(edges[block + 1] - edges[block] for block in chosen) for chosen in choices]
 
 
 def _groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float, max_bucket: int) -> DataFrame:

@@ -53,8 +53,8 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add a struct column with the row of ``findings`` whose ``id`` is the document's key, or null."""
-    packed = findings.select(F.struct(*findings.columns).alias(name))
-    return docs.join(packed, document_key() == F.col(name)["id"], "left")
+    packed, key = findings.select(F.struct(*findings.columns).alias(name)), unused_name()
+    return docs.withColumn(key, document_key()).join(packed, F.col(key) == F.col(name)["id"], "left").drop(key)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from salescube.llm.corpus import attach, document_key, let, stored, unused_name, with_fields, with_outsiders
 from salescube.operators.graphs import connected_components
 from salescube.operators.joins import lookup
+from salescube.runtime.actions import stack
 
-# One 64-bit sum counts the votes for three bits of the SimHash, in lanes of 21 bits.
-_LANES, _LANE_BITS = 3, 21
-_LANE_ONES = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
-SIMHASH_BITS = _LANES * _LANE_BITS
+SIMHASH_BITS = 63
 
-_SPARE_KEY_BITS = 8
+_LANE_BITS = 9
+_LANE_ONES = sum(1 << bit for bit in range(0, SIMHASH_BITS, _LANE_BITS))
+_SPARE_KEY_BITS = 2
+_SAMPLED_IN_CROWD = 3
 _CROWD_PIECE = 512
 _NEIGHBOURS = 2
 
@@ -36,8 +37,8 @@ def remove_duplicate_lines(
     last) and then the least line number. A link needs SimHashes at most ``max_distance`` bits apart and
     an edit similarity, one minus the word edits over the longer line's words, of ``min_similarity``.
     Lines without a letter always stay. A null text stays null and has no lines. Rows equal in id and
-    text are one document, so each keeps the same lines. Buckets of more than ``max_bucket`` lines are
-    not expanded into pairs, which never changes the result.
+    text are one document, so each keeps the same lines. Buckets of about ``max_bucket`` lines or more
+    are not expanded into pairs, which never changes the result.
     """
     found = unused_name()
     marked = attach(docs, _removals(docs, max_distance, min_similarity, max_bucket), found)
@@ -65,20 +66,25 @@ def _removals(docs: DataFrame, max_distance: int, min_similarity: float, max_buc
     if not 0 <= max_distance <= 5 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must be between 0 and 5, and min_similarity between 0 and 1")
     texts = docs.select(document_key().alias("id"), F.col("text").cast("string"))
-    occurrences = stored(hash_lines(texts))
-    place = F.struct("id", "number")
-    lines = occurrences.groupBy("line").agg(
-        F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("copies")
-    )
-    lines = stored(lines)
-
-    linked = _groups(texts, lines, max_distance, min_similarity, max_bucket).toDF("line", "group")
-    linked = linked.union(linked.select("group", "group").distinct())
-    repeated = lines.join(linked, "line", "left").where("copies > 1 OR group IS NOT NULL")
-    repeated = stored(repeated.select("line", F.coalesce("group", "line").alias("group"), "first"))
-    survivors = lookup(repeated.drop("first"), repeated.groupBy("group").agg(F.min("first").alias("first")), "group")
-    removed = lookup(occurrences, survivors, "line").where(place != F.col("first"))
-    return stored(removed.groupBy("id").agg(F.collect_list("number").alias("numbers")))
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["id"])
+    occurrences = stored(_hash_lines(texts))
+    lines = stored(occurrences.groupBy("line", "simhash").count())
+    pairs, crowds = _candidates(lines, max_distance, max_bucket)
+
+    # Most lines have neither a copy nor a candidate, and need no further attention.
+    paired = pairs.select(F.explode(F.array("id", "other")).alias("line")).union(crowds.select("id"))
+    involved = stack([paired.withColumn("paired", F.lit(True)), lines.where("count > 1").select("line")])
+    involved = involved.groupBy("line").agg(F.max("paired").alias("paired"))
+    places = stored(lookup(occurrences.drop("simhash"), involved, "line"))
+    firsts = stored(places.groupBy("line", "paired").agg(F.min(F.struct("id", "number")).alias("first")))
+    spellings = stored(_spell(texts, firsts.where("paired")))
+
+    groups = _groups(pairs, crowds, spellings, max_distance, min_similarity).toDF("line", "group")
+    grouped = firsts.join(groups, "line", "left").groupBy(F.coalesce("group", "line"))
+    survivors = grouped.agg(F.min("first").alias("first")).selectExpr("first.id", "first.number AS survivor")
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("survivor")).alias("numbers")
+    return stored(stack([places, survivors]).groupBy("id").agg(numbers).where("size(numbers) > 0"))
 
 
 def _without(numbers: Column) -> Column:
@@ -96,30 +102,39 @@ def normalised_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"\p{IsAlphabetic}+"), 0)
 
 
-def hash_lines(texts: DataFrame) -> DataFrame:
-    """From (id, text), each line that has words as (id, number, line, simhash).
+def _hash_lines(texts: DataFrame) -> DataFrame:
+    """From distinct (id, text) rows, each line with words as (id, number, line, simhash).
 
-    ``line`` is a 64-bit fingerprint of its words. A bit of ``simhash`` is set if it is set in the
-    hashes of most of its distinct words. Beyond two million of those the counts overflow, and the
-    line may match only its exact copies.
+    ``line`` is a 64-bit fingerprint of its words. A bit of ``simhash`` is set if it is set in the hashes
+    of most of its distinct words. A compiled aggregation counts those votes, seven bits to a sum in
+    lanes of nine. The rare line with more words than a lane can count is polled bit by bit first, and
+    casts the outcome as its only vote.
     """
     lines = texts.select("id.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    hashes = F.transform(normalised_words(F.col("content")), lambda word: F.xxhash64(word))
-    # Exploding a single value keeps Spark from normalising each line again for every use.
-    lines = lines.withColumn("hashes", F.explode(F.array(hashes))).withColumn("line", F.xxhash64("hashes"))
-    words = lines.withColumn("hash", F.explode(F.array_distinct("hashes")))
-    sums = [F.try_sum(F.shiftright("hash", bit).bitwiseAND(_LANE_ONES)) for bit in reversed(range(_LANE_BITS))]
-    # With this added to a lane, its top bit is set just if the lane holds more than half of the votes.
-    head_start = F.greatest((1 << _LANE_BITS - 1) - 1 - F.shiftright(F.count("*"), 1), F.lit(0)) * _LANE_ONES
-    tallies = words.groupBy("doc_id", "digest", "number").agg(
-        F.max("line").alias("line"), head_start.alias("head_start"), F.array(*sums).alias("votes")
-    )
+    words = F.transform(normalised_words(F.col("content")), lambda word: F.xxhash64(word))
+
+    def described(hashes: Column) -> Column:
+        voters = let(F.array_distinct(hashes), lambda v: F.when(F.size(v) < 1 << _LANE_BITS, v).otherwise(_polled(v)))
+        return F.array(F.struct(F.xxhash64(hashes).alias("line"), voters.alias("voters")))
 
-    def with_majorities(bits: Column, votes: Column) -> Column:
-        return bits * 2 + F.shiftright(F.try_add(votes, "head_start"), _LANE_BITS - 1).bitwiseAND(_LANE_ONES)
+    def majorities(offset: int) -> Column:
+        # From this start, a lane's top bit is set just if it gets more than half of the votes.
+        start = ((1 << _LANE_BITS - 1) - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
+        votes = start + F.sum(F.shiftright("vote", offset).bitwiseAND(_LANE_ONES))
+        return F.shiftleft(F.shiftright(votes, _LANE_BITS - 1).bitwiseAND(_LANE_ONES), offset)
 
-    simhash = F.aggregate("votes", F.lit(0).cast("long"), with_majorities)
-    return tallies.select(F.struct("doc_id", "digest").alias("id"), "number", "line", simhash.alias("simhash"))
+    cast = lines.select("*", F.inline(let(words, described))).withColumn("vote", F.explode("voters"))
+    simhash = sum(map(majorities, range(_LANE_BITS))).alias("simhash")
+    hashed = cast.groupBy("doc_id", "digest", "number").agg(F.max("line").alias("line"), simhash)
+    return hashed.select(F.struct("doc_id", "digest").alias("id"), "number", "line", "simhash")
+
+
+def _polled(voters: Column) -> Column:
+    def with_next(bits: Column, bit: Column) -> Column:
+        ayes = F.size(F.filter(voters, lambda vote: F.bit_get(vote, bit) == 1))
+        return bits * 2 + (ayes > F.size(voters) / 2).cast("long")
+
+    return F.array(F.aggregate(F.sequence(F.lit(SIMHASH_BITS - 1), F.lit(0)), F.lit(0).cast("long"), with_next))
 
 
 def block_masks(lines: int, max_distance: int) -> list[int]:
@@ -127,7 +142,7 @@ def block_masks(lines: int, max_distance: int) -> list[int]:
 
     The bits are cut into blocks. The differing bits spoil at most ``max_distance`` of those, and for
     any such blocks there is a mask that leaves them out. The masks are as few as will give the keys
-    256 times more values than there are lines, so that lines seldom meet by chance.
+    four times more values than there are lines, which keeps chance meetings in proportion to the lines.
     """
     share = min((math.log2(max(lines, 1)) + _SPARE_KEY_BITS) / SIMHASH_BITS, 3 / 4)
     size = next(n for n in count(max_distance + 1) if (n - max_distance) / n >= share)
@@ -140,27 +155,34 @@ def block_masks(lines: int, max_distance: int) -> list[int]:
     return [sum(edges[block + 1] - edges[block] for block in chosen) for chosen in choices]
 
 
-def _groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float, max_bucket: int) -> DataFrame:
-    """The connected components of the links between different lines, as (node, component)."""
+def _candidates(lines: DataFrame, max_distance: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """Close pairs of lines as (id, other), and the members of the crowded buckets, whose pairs are not all listed."""
     keys = [
         F.xxhash64(F.lit(table), F.col("simhash").bitwiseAND(mask))
         for table, mask in enumerate(block_masks(lines.count(), max_distance))
     ]
     slots = lines.select(F.explode(F.array(*keys)).alias("group"), F.col("line").alias("id"), "simhash")
-    sizes = stored(slots.groupBy("group").count().where("count > 1"))
-    members = stored(lookup(slots, sizes.hint("shuffle_hash"), "group"))
-    close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= max_distance
-
-    few = members.where(F.col("count") <= max_bucket)
-    others = few.selectExpr("group", "id AS other", "simhash AS other_simhash")
-    pairs = few.join(others, "group").where(close & (F.col("id") < F.col("other"))).select("id", "other")
+    # A sample tells which buckets are crowded and into how many pieces to cut them.
+    step = max(1, max_bucket // _SAMPLED_IN_CROWD)
+    sizes = slots.where(F.pmod("id", F.lit(step)) == 0).groupBy("group").agg((F.count("*") * step).alias("size"))
+    crowded = sizes.where(F.col("size") >= max_bucket).withColumn("pieces", F.ceil(F.col("size") / _CROWD_PIECE))
+    members = lookup(slots, stored(crowded.drop("size")), "group", "left")
+    close = _distance() <= max_distance
+
+    few = members.where("pieces IS NULL").drop("pieces")
+    met = few.alias("one").join(few.hint("shuffle_hash").alias("two"), "group")
+    pairs = met.selectExpr("one.id", "one.simhash", "two.id AS other", "two.simhash AS other_simhash")
+    pairs = pairs.where(close & (F.col("id") < F.col("other"))).select("id", "other")
 
     # In a crowded bucket, links between sorted neighbours connect nearly everything.
-    crowds = members.where(F.col("count") > max_bucket).withColumn("pieces", F.ceil(F.col("count") / _CROWD_PIECE))
-    crowds = crowds.withColumn("piece", F.pmod(F.xxhash64("group", "id"), "pieces"))
-    pairs = stored(_distinct_pairs(pairs.union(_sorted_neighbours(crowds).where(close).select("id", "other"))))
-    wanted = pairs.select(F.explode(F.array("id", "other")).alias("line")).union(crowds.select("id")).distinct()
-    spellings = stored(_spell(texts, lines.join(wanted, "line")))
+    crowds = stored(members.where("pieces > 0").withColumn("piece", F.pmod(F.xxhash64("group", "id"), "pieces")))
+    return stored(_distinct_pairs(pairs.union(_sorted_neighbours(crowds).where(close).select("id", "other")))), crowds
+
+
+def _groups(
+    pairs: DataFrame, crowds: DataFrame, spellings: DataFrame, max_distance: int, min_similarity: float
+) -> DataFrame:
+    """The connected components of the links between different lines, as (node, component)."""
     components = connected_components(_verified(pairs, spellings, min_similarity))
     if crowds.isEmpty():
         return components
@@ -174,11 +196,16 @@ def _groups(texts: DataFrame, lines: DataFrame, max_distance: int, min_similarit
         "simhash AS other_simhash",
         "component AS other_component",
     )
-    apart = crowds.join(outsiders, ["group", "piece"]).where(close & F.expr("component != other_component"))
-    links = stored(_verified(stored(_distinct_pairs(apart)), spellings, min_similarity))
+    apart = crowds.join(outsiders, ["group", "piece"]).where("component != other_component")
+    pairs = stored(_distinct_pairs(apart.where(_distance() <= max_distance)))
+    links = stored(_verified(pairs, spellings, min_similarity))
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
+def _distance() -> Column:
+    return F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash")))
+
+
 def _sorted_neighbours(crowds: DataFrame) -> DataFrame:
     """Each line with the lines just before it in its piece. Buckets sort by different rotations of the SimHash."""
     rotated = F.expr("shiftleft(simhash, int(group & 63)) | shiftrightunsigned(simhash, 64 - int(group & 63))")
@@ -198,7 +225,7 @@ def _spell(texts: DataFrame, lines: DataFrame) -> DataFrame:
     A word's character is one of nearly a million supplementary code points, picked by its hash.
     """
     wanted = lines.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    split = texts.join(wanted, "id").select("wanted", F.split("text", "\n").alias("contents"))
+    split = texts.join(wanted.hint("shuffle_hash"), "id").select("wanted", F.split("text", "\n").alias("contents"))
     words = normalised_words(F.col("contents")[F.col("number")])
     codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000))
     spelling = F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")

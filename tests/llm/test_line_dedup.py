@@ -16,7 +16,7 @@ def simhash(words: list[str]) -> int:
     return sum(1 << bit for bit in range(SIMHASH_BITS) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize(("lines", "tables"), [(10, 4), (10**4, 10), (2 * 10**6, 15), (10**8, 35), (10**12, 220)])
+@pytest.mark.parametrize(("lines", "tables"), [(10, 4), (2 * 10**6, 10), (10**8, 15), (10**10, 35), (10**12, 84)])
 def test_close_hashes_agree_under_some_mask(lines, tables):
     masks = block_masks(lines, 3)
     assert len(masks) == tables

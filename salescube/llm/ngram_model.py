@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescube.llm.corpus import attach, document_key, stored, unused_name, with_fields
+from salescube.llm.corpus import document_key, stored, unused_name, with_fields
 from salescube.llm.words import scramble
-from salescube.llm.workers import as_bytes, in_pieces, map_batches, map_pieces, text_function
+from salescube.llm.workers import as_bytes, in_pieces, map_batches, nested, text_function
 from salescube.operators.joins import lookup
 from salescube.runtime.actions import stack
 
@@ -31,13 +32,17 @@ _UNIFORM = 1 / 256
 _TAG_SHIFT = 56
 _CONTEXT = 8
 
+_SUMS = "n double, total double, squares double, rare array<struct<gram: long>>"
 _PIECE_BYTES = 2 << 20
 _PENDING_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``entries`` holds (language, slot, value): each n-gram's probability and each context's back-off weight."""
+    """``entries`` holds (language, slot, value, uses): n-grams' probabilities and contexts' back-off weights.
+
+    ``uses`` is how often an n-gram of the full order was counted, and null for all other entries.
+    """
 
     order: int
     entries: DataFrame
@@ -52,7 +57,8 @@ def train_ngram_model(docs: DataFrame, order: int = 4, min_count: int = 1) -> Ng
     """
     if not 1 <= order < _CONTEXT:
         raise ValueError(f"order must be between 1 and {_CONTEXT - 1}")
-    partial_counts = map_batches(_texts(docs), partial(_count, order), "language long, gram long, count long")
+    texts = docs.select(_language().alias("language"), F.col("text").cast("string"))
+    partial_counts = map_batches(texts, partial(_count, order), "language long, gram long, count long")
     longest = stored(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
 
     # A shorter n-gram counts once for each different byte that precedes it.
@@ -62,13 +68,13 @@ def train_ngram_model(docs: DataFrame, order: int = 4, min_count: int = 1) -> Ng
         levels.append(shorter.withColumn("order", F.lit(length)))
     discounted = stored(_discounted(stack(levels), min_count))
 
-    entries, below = [], None
+    entries, below, uses = [], None, F.when(F.col("order") == order, F.col("count")).alias("uses")
     for length in range(1, order + 1):
         level = discounted.where(F.col("order") == length).withColumn("suffix", _last(F.col("gram"), length - 1))
         level = level.join(below, ["language", "suffix"]) if below else level.withColumn("lower", F.lit(_UNIFORM))
         level = level.withColumn("value", F.expr("own + backoff * lower"))
         slot, _ = _slots(F.col("gram"), length)
-        entries.append(level.where("own > 0").select("language", slot.alias("slot"), "value"))
+        entries.append(level.where("own > 0").select("language", slot.alias("slot"), "value", uses))
         below = level.selectExpr("language", "gram AS suffix", "value AS lower")
     context = F.shiftleft((F.col("order") + _CONTEXT).cast("long"), _TAG_SHIFT) + F.shiftright("gram", 8)
     weights = discounted.groupBy("language", context.alias("slot")).agg(F.max("backoff").alias("value"))
@@ -93,6 +99,7 @@ def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
         "language",
         "order",
         "gram",
+        "count",
         ((F.col("count") - given_up) / total).alias("own"),
         (F.sum(given_up).over(context) / total).alias("backoff"),
     )
@@ -101,15 +108,35 @@ def _discounted(counts: DataFrame, min_count: int) -> DataFrame:
 def score_texts(docs: DataFrame, model: NgramModel, max_broadcast_entries: int = 8_000_000) -> DataFrame:
     """Add ``log_perplexity``, the mean surprise in nats of a text's bytes and end mark, and its ``standard_error``.
 
-    A model of up to ``max_broadcast_entries`` is sent to the executors as sorted arrays, 12 bytes an
-    entry. A larger one is joined with the documents' n-grams instead, which is slower and gives the
-    same scores. In a language that the model lacks, every byte is equally likely.
+    Up to ``max_broadcast_entries`` are sent to the executors as sorted arrays, 12 bytes each. Of a larger
+    model those are its commonest n-grams, and just the rare rest of each text is joined with the whole
+    model, so the scores are the same. In a language that the model lacks, every byte is equally likely.
     """
-    if model.entries.count() > max_broadcast_entries:
-        return _score_by_join(docs, model)
-    arrays = docs.sparkSession.sparkContext.broadcast(SortedHashArrays(model.entries.toArrow()))
-    score = text_function(partial(_score, arrays, model.order), "n double, total double, squares double", _PIECE_BYTES)
-    return with_fields(docs, _mean_and_error(score("text", _language())))
+    whole = model.entries.count() <= max_broadcast_entries
+    entries = model.entries if whole else _commonest(model.entries, max_broadcast_entries)
+    arrays = docs.sparkSession.sparkContext.broadcast(SortedHashArrays(entries.drop("uses").toArrow()))
+    sums = text_function(partial(_score, arrays, model.order, whole), _SUMS, _PIECE_BYTES)("text", _language())
+    if whole:
+        return with_fields(docs, _mean_and_error(sums))
+
+    key, name, identity = unused_name(), unused_name(), F.struct(document_key(), _language().alias("language"))
+    begun = stored(docs.select(identity.alias("id"), sums.alias("sums")).select("id", "sums.*").dropDuplicates(["id"]))
+    uses = begun.select("id", "id.language", F.inline("rare"))
+    surprises = stored(_surprises(uses.select("language", "gram").distinct(), model))
+    rest = lookup(uses, surprises, ["language", "gram"]).selectExpr("id", "value AS total", "value * value AS squares")
+    totals = F.struct(*(F.sum(part).alias(part) for part in ("n", "total", "squares")))
+    finished = stack([begun, rest]).groupBy("id").agg(totals).toDF(key, name)
+    joined = docs.withColumn(key, identity).join(finished, key)
+    return with_fields(joined, _mean_and_error(F.col(name))).drop(key, name)
+
+
+def _commonest(entries: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` entries: the n-grams used at least some power of two times."""
+    longest = entries.where("uses IS NOT NULL")
+    magnitude = F.floor(F.log2("uses"))
+    histogram = dict(longest.groupBy(magnitude).count().collect())
+    least = next(m for m in count() if sum(size for power, size in histogram.items() if power >= m) <= limit)
+    return longest.where(magnitude >= least)
 
 
 class SortedHashArrays:
@@ -127,34 +154,42 @@ class SortedHashArrays:
         if order == 0:
             return np.full(len(grams), _UNIFORM)
         grams = grams & (1 << 8 * order) - 1
-        result = self._find(language, grams | order << _TAG_SHIFT, np.nan)
+        result = self.listed(language, grams, order)
         if (unseen := np.isnan(result)).any():
             backoff = self._find(language, grams[unseen] >> 8 | _CONTEXT + order << _TAG_SHIFT, 1.0)
             result[unseen] = backoff * self.probabilities(language, grams[unseen], order - 1)
         return result
 
+    def listed(self, language: np.uint64, grams: np.ndarray, order: int) -> np.ndarray:
+        """The probabilities of the n-grams that have an entry of their own; NaN for the others."""
+        return self._find(language, grams | order << _TAG_SHIFT, np.nan)
+
     def _find(self, language: np.uint64, slots: np.ndarray, default: float) -> np.ndarray:
         hashes = scramble(slots) ^ language
         at = np.searchsorted(self._hashes, hashes)
         return np.where(self._hashes[at] == hashes, self._values[at].astype(np.float64), default)
 
 
-def _score(arrays: Broadcast, order: int, texts: list[bytes], languages: pa.Array) -> np.ndarray:
-    sums = np.empty((3, len(texts)))
+def _score(arrays: Broadcast, order: int, whole: bool, texts: list[bytes], languages: pa.Array) -> tuple:
+    """Each text's number of n-grams, the sum and the squares of their surprises, and those that the arrays lack."""
+    find = arrays.value.probabilities if whole else arrays.value.listed
+    sums, rare, owners = np.empty((3, len(texts))), [], []
     for language, rows in _by_language(languages):
         grams, counts = _grams([texts[row] for row in rows], order)
         encoded = pa.array(grams).dictionary_encode()
-        surprises = -np.log(arrays.value.probabilities(language.view(np.uint64), encoded.dictionary.to_numpy(), order))
+        surprises = -np.log(find(language.view(np.uint64), encoded.dictionary.to_numpy(), order))
         surprises, starts = surprises[encoded.indices.to_numpy()], np.cumsum(counts) - counts
+        lacking = np.flatnonzero(np.isnan(surprises))
+        surprises[lacking] = 0
         sums[:, rows] = counts, np.add.reduceat(surprises, starts), np.add.reduceat(surprises**2, starts)
-    return sums
+        rare.append(grams[lacking].view(np.int64))
+        owners.append(rows[np.searchsorted(starts, lacking, "right") - 1])
+    rare, owners = np.concatenate(rare), np.concatenate(owners)
+    return *sums, nested(np.bincount(owners, minlength=len(texts)), gram=rare[np.argsort(owners)])
 
 
-def _score_by_join(docs: DataFrame, model: NgramModel) -> DataFrame:
-    texts = _texts(docs, document_key().alias("id")).distinct()
-    layout = f"id {texts.schema['id'].dataType.simpleString()}, language long, gram long, count long"
-    uses = stored(map_pieces(texts, partial(_count_per_text, model.order), layout))
-    grams = uses.select("language", "gram").distinct()
+def _surprises(grams: DataFrame, model: NgramModel) -> DataFrame:
+    """The surprise of each (language, gram) as ``value``, from a join with every entry that could bear on it."""
     slots = [slot for length in range(1, model.order + 1) for slot in _slots(F.col("gram"), length)]
     found = lookup(grams.withColumn("slot", F.explode(F.array(*slots))), model.entries, ["language", "slot"], "left")
 
@@ -164,12 +199,7 @@ def _score_by_join(docs: DataFrame, model: NgramModel) -> DataFrame:
     probability = F.lit(_UNIFORM)
     for length in range(1, model.order + 1):
         probability = F.coalesce(value(length), F.coalesce(value(_CONTEXT + length), F.lit(1.0)) * probability)
-    surprises = stored(found.groupBy("language", "gram").agg((-F.log(probability)).alias("surprise")))
-    moments = "struct(sum(count) AS n, sum(count * surprise) AS total, sum(count * surprise * surprise) AS squares)"
-    sums = lookup(uses, surprises, ["language", "gram"]).groupBy("id", "language").agg(F.expr(moments).alias("sums"))
-    by_language = sums.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("language", "sums"))).alias("sums"))
-    name = unused_name()
-    return with_fields(attach(docs, by_language, name), _mean_and_error(F.col(name)["sums"][_language()])).drop(name)
+    return found.groupBy("language", "gram").agg((-F.log(probability)).alias("value"))
 
 
 def _mean_and_error(sums: Column) -> Column:
@@ -182,10 +212,6 @@ def _language() -> Column:
     return F.xxhash64("lang")
 
 
-def _texts(docs: DataFrame, *others: Column) -> DataFrame:
-    return docs.select(*others, _language().alias("language"), F.col("text").cast("string"))
-
-
 def _last(gram: Column, length: int) -> Column:
     return gram.bitwiseAND((1 << 8 * length) - 1)
 
@@ -230,11 +256,3 @@ def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Ar
                 yield from (batch.columns for batch in pending.pop().to_batches())
     if pending:
         yield from (batch.columns for batch in summed(pending).to_batches())
-
-
-def _count_per_text(order: int, batch: pa.RecordBatch) -> tuple:
-    grams, counts = _grams(as_bytes(batch["text"]), order)
-    uses = pa.table({"row": np.repeat(np.arange(len(batch)), counts), "gram": grams.view(np.int64)})
-    uses = uses.group_by(["row", "gram"], use_threads=False).aggregate([([], "count_all")])
-    rows, grams, counts = (column.combine_chunks() for column in uses.columns)
-    return *batch.select(["id", "language"]).take(rows).columns, grams, counts

@@ -54,7 +54,7 @@ def model(spark, training):
     return train_ngram_model(small_frame(spark, training, LAYOUT), ORDER)
 
 
-@pytest.mark.parametrize("max_broadcast_entries", [10**6, 0], ids=["arrays", "join"])
+@pytest.mark.parametrize("max_broadcast_entries", [10**6, 200, 0], ids=["arrays", "arrays and join", "join"])
 def test_scores_equal_the_textbook_formula(spark, training, model, max_broadcast_entries):
     scored = [*training[:3], training[0], (30, "aa", "new 99 wörds"), (30, "cc", "new 99 wörds"), (None, "bb", "")]
     result = score_texts(small_frame(spark, scored, LAYOUT), model, max_broadcast_entries).collect()

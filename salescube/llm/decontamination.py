@@ -11,12 +11,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescube.llm.corpus import stored, unused_name, with_fields
+from salescube.llm.corpus import attach, document_key, stored, unused_name, with_fields
 from salescube.llm.words import ALPHANUMERIC, Words, merged
 from salescube.llm.workers import as_bytes, nested, text_function
+from salescube.runtime.actions import stack
 
 _SPAN = "struct<first_word: long, end_word: long, start: long, end: long>"
 _RESULT = f"struct<n_words: long, n_hit: long, item_ids: array<string>, hit_spans: array<{_SPAN}>>"
@@ -69,14 +70,22 @@ def _scanned(
     [(size,)] = items.agg(F.sum(F.octet_length("text"))).collect()
     parts = math.ceil((size or 1) / limit)
 
-    docs = docs.withColumn(name, F.lit(None).cast(_RESULT))
-    for part in range(parts):
+    def scan(part: int, earlier: Column) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         patterns = docs.sparkSession.sparkContext.broadcast(_Patterns(chosen, window))
-        earlier = F.col(name)
-        scan = text_function(partial(_scan, patterns), _RESULT)("text", earlier["item_ids"], earlier["hit_spans"])
-        docs = (stored(docs) if part else docs).withColumn(name, scan)
-    return docs
+        return text_function(partial(_scan, patterns), _RESULT)("text", earlier["item_ids"], earlier["hit_spans"])
+
+    def hits(part: int) -> DataFrame:
+        scanned = docs.select(document_key().alias("id"), F.inline(F.array(scan(part, nothing))))
+        return stored(scanned.where("n_hit > 0"))
+
+    nothing = F.lit(None).cast(_RESULT)
+    if parts == 1:
+        return docs.withColumn(name, scan(0, nothing))
+    # Only the hits of the other parts are kept, and the last scan merges them with its own.
+    gathered = [F.flatten(F.collect_set(field)).alias(field) for field in ("item_ids", "hit_spans")]
+    earlier = stack(map(hits, range(1, parts))).groupBy("id").agg(*gathered)
+    return attach(docs, earlier, name).withColumn(name, scan(0, F.col(name)))
 
 
 class _Patterns:

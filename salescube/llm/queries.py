@@ -123,3 +123,18 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+_JOBS = (
+    substring_dedup,
+    secret_scan,
+    quality_rules,
+    line_dedup,
+    token_counts,
+    quality_classifier,
+    license_scan,
+    near_dedup,
+    sequence_packing,
+    decontamination,
+)
+JOBS = {job.__name__: job for job in _JOBS}

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescube.llm.corpus import read_table, stored
+from salescube.llm.corpus import read_table
 from salescube.llm.decontamination import drop_contaminated
 from salescube.llm.line_dedup import drop_duplicate_lines
 from salescube.llm.near_dedup import drop_near_duplicates
 from salescube.llm.quality_classifier import drop_low_quality
 from salescube.llm.queries import packing_plan, quality_model
+from salescube.runtime.scratch import output_folder, temporary_scope, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last one's result.
+
+    Each result is written to ``target/<stage>``, by default in the shared folder, and read by the next
+    stage. A stage's intermediate tables are removed as soon as it is done.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, target, "corpus")
+    for name, stage in STAGES:
+        with temporary_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

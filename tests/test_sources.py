@@ -209,6 +209,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_few_rows_in_many_files_are_gathered(spark):
+    table = materialize(spark.range(0, 100, numPartitions=100))
+    assert (len(table.inputFiles()), table.count()) == (1, 100)
+
+
 def test_scope_removes_its_own_intermediate_tables_only(spark):
     lasting = materialize(spark.range(1))
     with temporary_scope(spark):

@@ -25,8 +25,10 @@ from salescube.runtime.actions import stack
 
 SKETCH_SIZE = 128
 
-# A document finds its own way down, so nodes are counted only at these two levels.
-_FIRST_LEVELS, _LEVELS = 3, 8
+# A document finds its own way down, so nodes need to be counted only every few levels.
+_FIRST_LEVELS, _FURTHER_LEVELS = 3, 5
+# Trees may grow deep enough to part a whole corpus of documents with this similarity.
+_BACKGROUND_SIMILARITY = 0.4
 _SKETCH_MISS = 1e-7
 _NODE_SAMPLE = 64
 # In a crowd, every document's mean similarity to the others reaches this share of the threshold.
@@ -43,11 +45,11 @@ def minhash(shingles: np.ndarray) -> bytes:
     return (least ^ least >> 16).astype("<u2").tobytes()
 
 
-def trees_for(threshold: float, recall: float) -> int:
-    """How many trees keep a pair of the threshold's similarity together down to the last level with that chance."""
+def trees_for(threshold: float, recall: float, depth: int) -> int:
+    """How many trees keep a pair of the threshold's similarity together down to ``depth`` with that chance."""
     certain, chance = divmod(1 / threshold, 1)
     parted = 0.0
-    for _ in range(_LEVELS):
+    for _ in range(depth):
         per_position = 1 - threshold * (1 - parted)
         parted = per_position**certain * (1 - chance + chance * per_position)
     return max(1, math.ceil(math.log(1 - recall, parted))) if parted else 1
@@ -58,19 +60,24 @@ def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_si
 
     A node of at most ``leaf_size`` documents is a leaf, and all its sketches are compared. A larger one
     branches, unless it is a crowd of lookalikes, which branching would only multiply, or has reached
-    the last level; it is then passed on whole. The same documents meet in many trees, so what overlaps
-    is merged into one group.
+    a depth that grows with the logarithm of the corpus; it is then passed on whole. The same documents
+    meet in many trees, so what overlaps is merged into one group.
     """
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(trees_for(threshold, recall)))
-    members = _branch(sketches.withColumn("nodes", roots), threshold, _FIRST_LEVELS)
-    is_leaf = F.col("size") <= leaf_size
-    mixed = _mixed_nodes(members.where(~is_leaf), sketches, threshold)
-    if not mixed.isEmpty():
-        members = stored(lookup(members, mixed, "node", "left"))
-        frontier = members.where("mixed").groupBy("id").agg(F.collect_list("node").alias("nodes"))
-        deeper = _branch(frontier.join(sketches, "id"), threshold, _LEVELS - _FIRST_LEVELS)
-        members = stack([members.where("mixed IS NULL"), deeper])
-
+    needed = math.log(max(sketches.count() / leaf_size, 1), 1 / _BACKGROUND_SIMILARITY)
+    rounds = max(1, math.ceil((needed - _FIRST_LEVELS) / _FURTHER_LEVELS))
+    trees = trees_for(threshold, recall, _FIRST_LEVELS + rounds * _FURTHER_LEVELS)
+    roots = sketches.withColumn("nodes", F.sequence(F.lit(1).cast("long"), F.lit(trees)))
+    newest, finished, is_leaf = _branch(roots, threshold, _FIRST_LEVELS), [], F.col("size") <= leaf_size
+    for _ in range(rounds):
+        mixed = _mixed_nodes(newest.where(~is_leaf), sketches, threshold)
+        if mixed.isEmpty():
+            break
+        judged = stored(lookup(newest, mixed, "node", "left"))
+        finished.append(judged.where("mixed IS NULL"))
+        frontier = judged.where("mixed").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+        newest = _branch(frontier.join(sketches, "id"), threshold, _FURTHER_LEVELS)
+
+    members = stack([*finished, newest])
     rosters = members.where(is_leaf).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     seats = rosters.select("ids").distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
     seated = seats.join(sketches, "id").withColumn("rank", F.xxhash64("id"))

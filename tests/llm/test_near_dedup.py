@@ -10,8 +10,10 @@ from tests.llm import brute_force
 from tests.llm.corpora import corpus_of, edited, prose
 
 
-def test_more_recall_and_lower_thresholds_take_more_trees():
-    assert 1 == trees_for(1.0, 0.9) < trees_for(0.75, 0.9) < trees_for(0.75, 0.9999) < trees_for(0.5, 0.9999)
+def test_more_recall_more_depth_and_lower_thresholds_take_more_trees():
+    demands = [(1.0, 0.9, 8), (0.75, 0.9, 8), (0.75, 0.9999, 8), (0.75, 0.9999, 13), (0.5, 0.9999, 13)]
+    trees = [trees_for(*demand) for demand in demands]
+    assert trees[0] == 1 and trees == sorted(set(trees))
 
 
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):

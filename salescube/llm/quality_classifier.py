@@ -32,13 +32,14 @@ _COLUMNS = len(_BYTE_CLASSES) + 10
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_lines: int = 200_000
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_lines: int = 200_000, longest: int = 2_000
 ) -> ChainModel:
     """Fit the model to ``labels``, rows of ``doc_id`` and ``quality`` (1 good, 0 bad).
 
     It is fitted in memory on a fixed pseudo-random sample of whole documents, with at most
-    ``max_documents`` ids and ``max_lines`` lines. Null labels and labels without a document are
-    ignored, and several labels of one id are averaged. Without any label, every line scores 0.5.
+    ``max_documents`` ids, ``longest`` lines in each, and ``max_lines`` lines in all. Null labels and labels
+    without a document are ignored, and several labels of one id are averaged. Without any label, every
+    line scores 0.5.
     """
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
@@ -47,7 +48,7 @@ def train_quality_model(
     sample = stored(sample.select(F.xxhash64("doc_id", "text").alias("draw"), "quality", "n_lines", "table"))
 
     so_far = F.sum("n_lines").over(Window.orderBy("draw"))
-    fitting = sample.where(F.col("n_lines").between(1, max_lines)).withColumn("so_far", so_far)
+    fitting = sample.where(F.col("n_lines").between(1, longest)).withColumn("so_far", so_far)
     rows = fitting.where(F.col("so_far") <= max_lines).toArrow().sort_by("draw")
     table = np.frombuffer(b"".join(rows["table"].to_pylist()), np.float32).reshape(-1, _COLUMNS)
     return fit(_chains(table, rows["n_lines"].to_numpy()), rows["quality"].to_numpy())

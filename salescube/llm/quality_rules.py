@@ -61,7 +61,7 @@ def apply_quality_rules(
     errors outside the band. Without a ``model``, one is counted from ``docs``. A null ``lang`` is a
     language of its own. Texts without words shape no band, and fail unless ``min_words`` is 0.
     """
-    docs = docs.select("doc_id", "lang", "text")
+    docs = docs.select("doc_id", F.col("lang").cast("string"), "text")
     scores = score_texts(measure_texts(docs), model or train_ngram_model(docs, min_count=2))
     scores = stored(scores.drop("text").withColumn("language", F.xxhash64("lang")))
     bands = perplexity_bands(scores.where("n_words > 0"), band_width)

@@ -26,6 +26,7 @@ _SPARE_KEY_BITS = 2
 _SAMPLED_IN_CROWD = 3
 _CROWD_PIECE = 512
 _NEIGHBOURS = 2
+_STRETCH_WORDS = 512
 
 
 def remove_duplicate_lines(
@@ -68,7 +69,7 @@ def _removals(docs: DataFrame, max_distance: int, min_similarity: float, max_buc
     texts = docs.select(document_key().alias("id"), F.col("text").cast("string"))
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = texts.dropDuplicates(["id"])
-    occurrences = stored(_hash_lines(texts))
+    occurrences = stored(hash_lines(texts))
     lines = stored(occurrences.groupBy("line", "simhash").count())
     pairs, crowds = _candidates(lines, max_distance, max_bucket)
 
@@ -97,12 +98,12 @@ def _without(numbers: Column) -> Column:
     return F.when(numbers.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
 
 
-def normalised_words(line: Column) -> Column:
+def _normalised_words(line: Column) -> Column:
     """A line's runs of letters in lower case."""
     return F.regexp_extract_all(F.lower(line), F.lit(r"\p{IsAlphabetic}+"), 0)
 
 
-def _hash_lines(texts: DataFrame) -> DataFrame:
+def hash_lines(texts: DataFrame) -> DataFrame:
     """From distinct (id, text) rows, each line with words as (id, number, line, simhash).
 
     ``line`` is a 64-bit fingerprint of its words. A bit of ``simhash`` is set if it is set in the hashes
@@ -111,7 +112,7 @@ def _hash_lines(texts: DataFrame) -> DataFrame:
     casts the outcome as its only vote.
     """
     lines = texts.select("id.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    words = F.transform(normalised_words(F.col("content")), lambda word: F.xxhash64(word))
+    words = F.transform(_normalised_words(F.col("content")), lambda word: F.xxhash64(word))
 
     def described(hashes: Column) -> Column:
         voters = let(F.array_distinct(hashes), lambda v: F.when(F.size(v) < 1 << _LANE_BITS, v).otherwise(_polled(v)))
@@ -224,12 +225,17 @@ def _spell(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
     A word's character is one of nearly a million supplementary code points, picked by its hash.
     """
+
+    def spelled(line: Column, contents: Column) -> Column:
+        words = _normalised_words(contents[line.number])
+        codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000))
+        spelling = F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
+        return F.struct(line.line.alias("line"), spelling.alias("spelling"))
+
     wanted = lines.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    split = texts.join(wanted.hint("shuffle_hash"), "id").select("wanted", F.split("text", "\n").alias("contents"))
-    words = normalised_words(F.col("contents")[F.col("number")])
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000))
-    spelling = F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
-    return split.select("contents", F.inline("wanted")).select("line", spelling.alias("spelling"))
+    # The lines are picked before they become rows, or each row would carry its whole document.
+    spellings = let(F.split("text", "\n"), lambda contents: F.transform("wanted", lambda line: spelled(line, contents)))
+    return texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(spellings))
 
 
 def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
@@ -237,4 +243,15 @@ def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) ->
     spelled = lookup(spelled, spellings.toDF("other", "two"), "other", like=pairs, spread_by=["id"])
     longer = F.greatest(F.length("one"), F.length("two"))
     allowed = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
-    return spelled.where(F.call_function("levenshtein", "one", "two", allowed) >= 0).select("id", "other")
+    exactly = F.call_function("levenshtein", "one", "two", allowed) >= 0
+    # The exact distance is quadratic, so long lines get the chance to pass on an upper bound first.
+    surely = F.when(longer > _STRETCH_WORDS, _edits_by_stretch(F.col("one"), F.col("two")) <= allowed)
+    return spelled.where(F.when(surely, True).otherwise(exactly)).select("id", "other")
+
+
+def _edits_by_stretch(one: Column, two: Column) -> Column:
+    def edits(left: Column, right: Column) -> Column:
+        return F.when(left == right, 0).otherwise(F.levenshtein(F.nvl(left, F.lit("")), F.nvl(right, F.lit(""))))
+
+    stretches = (F.regexp_extract_all(line, F.lit(f".{{1,{_STRETCH_WORDS}}}"), 0) for line in (one, two))
+    return F.aggregate(F.zip_with(*stretches, edits), F.lit(0), lambda total, more: total + more)

@@ -14,10 +14,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescube.llm.corpus import attach, document_key, stored, unused_name, with_fields
+from salescube.llm.corpus import attach, document_key, let, stored, unused_name, with_fields
 from salescube.llm.fm_index import END, FMIndex
 from salescube.llm.words import Words, covered, merged, ranges
 from salescube.llm.workers import as_bytes, map_groups, map_pieces, nested, text_function
@@ -80,15 +80,16 @@ def _distinct_passages(texts: DataFrame, places: DataFrame, max_variants: int) -
         "anchor", "digest", "copies", "first.start", "first.length", F.col("count").isNotNull().alias("crowded")
     )
     orders = lookup(variants, crowds, "anchor", "left", like=places).groupBy("first.id").agg(F.collect_list(order))
-    split = texts.join(orders.toDF("id", "orders"), "id").select(
-        "orders", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0).alias("words")
-    )
-    return split.select("words", F.inline("orders")).select(
-        F.struct("anchor", "digest").alias("id"),
-        F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("text"),
-        "copies",
-        "crowded",
-    )
+
+    def cut(wanted: Column, words: Column) -> Column:
+        key = F.struct(wanted.anchor.alias("anchor"), wanted.digest.alias("digest"))
+        text = F.array_join(F.slice(words, wanted.start + 1, wanted.length), " ")
+        return F.struct(key, text, wanted.copies, wanted.crowded)
+
+    split = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    passages = let(split, lambda words: F.transform("orders", lambda wanted: cut(wanted, words)))
+    cutting = texts.join(orders.toDF("id", "orders"), "id")
+    return cutting.select(F.inline(passages).alias("id", "text", "copies", "crowded"))
 
 
 def _locate(window: int, anchor_words: int, batch: pa.RecordBatch) -> tuple:

@@ -4,7 +4,8 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from salescube.llm.line_dedup import SIMHASH_BITS, block_masks, drop_duplicate_lines, remove_duplicate_lines
+from salescube.llm.corpus import document_key
+from salescube.llm.line_dedup import SIMHASH_BITS, block_masks, drop_duplicate_lines, hash_lines, remove_duplicate_lines
 from salescube.runtime.actions import small_frame
 from tests.comparison import rows
 from tests.llm.brute_force import components, edit_distance
@@ -16,6 +17,13 @@ def simhash(words: list[str]) -> int:
     return sum(1 << bit for bit in range(SIMHASH_BITS) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_simhash_on_both_sides_of_what_a_lane_can_count(spark):
+    vocabulary = sorted(set(prose(random.Random(13), 9000).split()))
+    lines = [vocabulary[:size] * 2 for size in (1, 2, 3, 510, 511, 512, 3000)]
+    texts = corpus_of(spark, ["\n".join(map(" ".join, lines))]).withColumn("id", document_key())
+    assert rows(hash_lines(texts).select("number", "simhash")) == [*enumerate(map(simhash, lines))]
+
+
 @pytest.mark.parametrize(("lines", "tables"), [(10, 4), (2 * 10**6, 10), (10**8, 15), (10**10, 35), (10**12, 84)])
 def test_close_hashes_agree_under_some_mask(lines, tables):
     masks = block_masks(lines, 3)
@@ -54,3 +62,19 @@ def test_normalisation_order_and_odd_rows(spark):
     counts = [(2, 1), (4, 1), (4, 1), (4, 2), (0, 0)]
     assert rows(remove_duplicate_lines(docs)) == [*map(tuple.__add__, kept, counts), (4, " ", 2, 1)]
     assert rows(drop_duplicate_lines(docs)) == kept
+
+
+def test_very_long_lines_are_matched_whether_or_not_they_stay_aligned(spark):
+    words = prose(random.Random(15), 60_000).split()
+    # The first two differ in one word. The last two are shifted against each other by a tenth of their length.
+    lines = [words, [words[1], *words[1:]], words[:3000], words[1000:1300] + words[:3000]]
+    result = remove_duplicate_lines(corpus_of(spark, map(" ".join, lines)))
+    assert rows(result.select("doc_id", "n_removed")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
+def test_very_long_document_with_candidates_on_every_line(spark):
+    draw = random.Random(14)
+    lines = [prose(draw, 8) for _ in range(30_000)]
+    echoes = [f"{line} {line.split()[0]}" for line in lines]
+    [row] = remove_duplicate_lines(corpus_of(spark, ["\n".join(lines + echoes)])).collect()
+    assert row.text == "\n".join(lines)

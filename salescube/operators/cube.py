@@ -29,7 +29,7 @@ _MONEY_SCALE = 4
 _MEMORY_PER_VALUE = 0.75
 # Bytes that a grouping takes when stored, roughly, per byte of Parquet input.
 _STORED_PER_GROUPING = 0.1
-_FILE_BYTES = 16 << 20
+_WRITTEN_PER_TASK = 1 << 30
 
 
 def grand_total(fact: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -122,8 +122,8 @@ def aggregate_cells(
             blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(GID, *block))).where("_keep")
         cells = roll_up(blocks, members)
         if clustered:
-            # A task writes one file for each grouping of its family.
-            cells = cells.coalesce(task_count(fact, _STORED_PER_GROUPING * len(members), _FILE_BYTES))
+            # A task writes one file for each grouping that it has cells of.
+            cells = cells.coalesce(task_count(fact, _STORED_PER_GROUPING * len(gids), _WRITTEN_PER_TASK))
 
     cells = cells.withColumns(restored).drop(*(term for term in terms if term not in measures))
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))

@@ -1,13 +1,14 @@
-"""Reject documents that are too short, too repetitive, or outside their language's band of perplexity.
+"""Reject documents that are too short, too repetitive, or outside their language's bands of perplexity.
 
 Text that is far harder to predict than its language's usual is noise or another language. Text that
-is far easier to predict is a template or a loop.
+is far easier to predict is a template or a loop. Perplexity is judged per byte and per word, since
+words padded with predictable signs look ordinary by the byte.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescube.llm.corpus import stored, with_fields
@@ -33,16 +34,16 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return with_fields(docs, text_function(_measure, ", ".join(f"{name} long" for name in MEASURES))("text"))
 
 
-def perplexity_bands(scores: DataFrame, width: float) -> DataFrame:
-    """Per ``lang``, the band from ``lower`` to ``upper`` in which ``log_perplexity`` is usual.
+def usual_band(log_perplexity: Column, width: float) -> Column:
+    """An aggregate for the ``lower`` and ``upper`` end of what is usual in a group of documents.
 
-    It reaches ``width`` interquartile ranges beyond the quartiles of all the language's documents.
-    Rounding to a thousandth makes the quartiles a histogram of bounded size that tasks can merge.
+    The band reaches ``width`` interquartile ranges beyond the quartiles. Rounding to a thousandth of
+    each value makes those a histogram of bounded size that tasks can merge.
     """
-    quartiles = scores.groupBy("lang").agg(F.percentile(F.round("log_perplexity", 3), [0.25, 0.75]).alias("quartiles"))
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    margin = width * (high - low) + 0.001
-    return quartiles.select("lang", (low - margin).alias("lower"), (high + margin).alias("upper"))
+    quartiles = F.percentile(F.exp(F.round(F.log(F.greatest(log_perplexity, F.lit(1e-9))), 3)), [0.25, 0.75])
+    low, high = quartiles[0], quartiles[1]
+    margin = width * (high - low) + 0.001 * high
+    return F.struct((low - margin).alias("lower"), (high + margin).alias("upper"))
 
 
 def apply_quality_rules(
@@ -51,35 +52,36 @@ def apply_quality_rules(
     min_words: int = 20,
     max_repeated_percent: int = 30,
     band_width: float = 1.5,
-    tolerance: float = 2.0,
+    tolerance: float = 3.0,
 ) -> DataFrame:
     """One verdict per input row; of the input's columns only ``doc_id`` and ``lang`` are kept.
 
-    Returns the counts of :func:`measure_texts`, ``perplexity``, the language's ``min_perplexity`` and
-    ``max_perplexity``, ``base_failed`` (too few words, or too many repeated ones) and ``kept``. A short
-    text's perplexity is uncertain, so a document is rejected only if it lies ``tolerance`` standard
-    errors outside the band. Without a ``model``, one is counted from ``docs``. A null ``lang`` is a
-    language of its own. Texts without words shape no band, and fail unless ``min_words`` is 0.
+    Returns the counts of :func:`measure_texts`, ``base_failed`` (too few words, or too many repeated
+    ones), ``kept``, and the log-perplexities ``nats_per_byte`` and ``nats_per_word``, each with the
+    ``min_`` and ``max_`` of its language's band. A short text's perplexity is uncertain, so a document
+    is rejected only if it lies ``tolerance`` standard errors outside a band. Without a ``model``, one is
+    counted from ``docs``. A null ``lang`` is a language of its own. Texts without words shape no band,
+    and fail unless ``min_words`` is 0.
     """
-    docs = docs.select("doc_id", F.col("lang").cast("string"), "text")
+    docs = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
+    words, size = F.col("n_words"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     scores = score_texts(measure_texts(docs), model or train_ngram_model(docs, min_count=2))
-    scores = stored(scores.drop("text").withColumn("language", F.xxhash64("lang")))
-    bands = perplexity_bands(scores.where("n_words > 0"), band_width)
-    bands = stored(bands.select(F.xxhash64("lang").alias("language"), "lower", "upper"))
+    scores = stored(scores.withColumns({"language": F.xxhash64("lang"), "size": size}).drop("text"))
+
+    scales = {"byte": F.lit(1), "word": F.col("size") / F.greatest(words, F.lit(1))}
+    ends = (usual_band(F.col("log_perplexity") * scale, band_width).alias(unit) for unit, scale in scales.items())
+    bands = stored(scores.where(words > 0).groupBy("language").agg(*ends))
+
+    usual, figures = F.lit(True), []
+    for unit, scale in scales.items():
+        value, slack, band = F.col("log_perplexity") * scale, tolerance * F.col("standard_error") * scale, F.col(unit)
+        usual &= value.between(band["lower"] - slack, band["upper"] + slack)
+        name = f"nats_per_{unit}"
+        figures += [value.alias(name), band["lower"].alias(f"min_{name}"), band["upper"].alias(f"max_{name}")]
 
-    words, slack = F.col("n_words"), tolerance * F.col("standard_error")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * words)
-    usual = F.col("log_perplexity").between(F.col("lower") - slack, F.col("upper") + slack)
-    return lookup(scores, bands, "language", "left").select(
-        "doc_id",
-        *MEASURES,
-        base_failed.alias("base_failed"),
-        (~base_failed & ((words == 0) | usual)).alias("kept"),
-        "lang",
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp("lower").alias("min_perplexity"),
-        F.exp("upper").alias("max_perplexity"),
-    )
+    verdicts = base_failed.alias("base_failed"), (~base_failed & ((words == 0) | usual)).alias("kept")
+    return lookup(scores, bands, "language", "left").select("doc_id", *MEASURES, *verdicts, "lang", *figures)
 
 
 def _measure(texts: list[bytes]) -> tuple:

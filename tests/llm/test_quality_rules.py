@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from salescube.llm.corpus import read_table
 from salescube.llm.ngram_model import SortedHashArrays, score_texts, train_ngram_model
 from salescube.llm.quality_rules import apply_quality_rules
 from salescube.runtime.actions import small_frame
@@ -78,10 +79,18 @@ def test_probabilities_add_up_to_one(spark, training, min_count):
 def test_each_language_has_its_own_upper_and_lower_band(spark):
     draw = random.Random(5)
     clean = [("aa", prose(draw, 150)) for _ in range(80)] + [("bb", prose(draw, 150)[::-1]) for _ in range(80)]
-    # Made up to be rejected: noise, text filed under the wrong language, and a template.
+    # Made up to be rejected: noise, text filed under the wrong language, a template, and words run together.
     noise = " ".join("".join(draw.choices(string.ascii_letters, k=6)) for _ in range(50))
     odd = [("aa", noise), ("bb", prose(draw, 150)), ("aa", " ".join(f"ka{n:06d}" for n in range(300)))]
+    odd.append(("aa", prose(draw, 150, 3).replace(" ", "").replace("\n", " ")))
     docs = small_frame(spark, [(n, *row) for n, row in enumerate(clean + odd)], LAYOUT)
     rejected = apply_quality_rules(docs).where("NOT kept").orderBy("doc_id").collect()
-    verdicts = [(row.doc_id, row.base_failed, row.perplexity > row.max_perplexity) for row in rejected]
-    assert verdicts == [(160, False, True), (161, False, True), (162, False, False)]
+    verdicts = [(row.doc_id, row.base_failed, row.nats_per_word > row.max_nats_per_word) for row in rejected]
+    assert verdicts == [(160, False, True), (161, False, True), (162, False, False), (163, False, True)]
+
+
+def test_bands_keep_good_documents_and_reject_many_bad_ones(spark, medium_data):
+    judged = apply_quality_rules(read_table(spark, medium_data, "documents")).where("NOT base_failed")
+    labelled = judged.join(read_table(spark, medium_data, "labels"), "doc_id")
+    kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.97 and kept[0] < 0.7

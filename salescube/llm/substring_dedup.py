@@ -88,7 +88,7 @@ def _distinct_passages(texts: DataFrame, places: DataFrame, max_variants: int) -
 
     split = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
     passages = let(split, lambda words: F.transform("orders", lambda wanted: cut(wanted, words)))
-    cutting = texts.join(orders.toDF("id", "orders"), "id")
+    cutting = texts.join(orders.toDF("id", "orders"), "id").dropDuplicates(["id"])
     return cutting.select(F.inline(passages).alias("id", "text", "copies", "crowded"))
 
 

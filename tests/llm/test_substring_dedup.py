@@ -43,6 +43,11 @@ def test_all_occurrences_go_and_spans_point_into_the_original(spark):
     assert removed == [["a b\nc"], ["a b c", "a b c"], [], []]
 
 
+def test_row_that_is_repeated_many_times_is_removed_whole_in_linear_work(spark):
+    docs = spark.range(20_000).select(F.lit(7).alias("doc_id"), F.lit(prose(random.Random(1), 60)).alias("text"))
+    assert rows(remove_repeated_passages(docs).groupBy("n_removed").count()) == [(60, 20_000)]
+
+
 @pytest.mark.parametrize("min_words", [12, 35])
 def test_crowded_anchors_and_loops_lose_nothing(large, min_words):
     draw = random.Random(min_words)

@@ -1,7 +1,7 @@
 """An FM-index over sequences of integer symbols, searched for many sequences in lockstep.
 
-See Ferragina and Manzini (2000) for backward search, Claude and Navarro (2012) for the level-wise
-wavelet tree, and Ohlebusch, Gog and Kügel (2010) for matching statistics.
+See Ferragina and Manzini (2000) for backward search, Claude, Navarro and Ordóñez (2015) for the
+level-wise, Huffman-shaped wavelet tree, and Ohlebusch, Gog and Kügel (2010) for matching statistics.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import numpy as np
 END = 0
 
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(64)], np.uint64)
+_BLOCK = 16
 
 
 class BitVector:
@@ -18,7 +19,7 @@ class BitVector:
 
     def __init__(self, bits: np.ndarray):
         self._words = np.packbits(np.pad(bits, (0, 64 - len(bits) % 64)), bitorder="little").view("<u8")
-        self._before = np.append(0, np.cumsum(np.bitwise_count(self._words), dtype=np.int64))
+        self._before = np.append(0, np.bitwise_count(self._words)).cumsum(dtype=np.int32)
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         word = positions >> 6
@@ -26,39 +27,103 @@ class BitVector:
 
 
 class WaveletTree:
-    """A sequence in one bit vector per bit of its alphabet; the nodes of a level share that vector."""
+    """A sequence in about as many bits as its entropy: a symbol's path from the root is its Huffman code.
+
+    The nodes of a level share one bit vector.
+    """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            ones = (symbols >> level & 1).astype(bool)
+        # The last entry stands for all symbols beyond the largest.
+        counts = np.append(np.bincount(symbols), 0)
+        self._codes, self._levels = huffman_codes(counts), []
+        codes = self._codes[symbols]
+        while len(codes := codes[codes > 1]):
+            ones = (codes & 1).astype(bool)
             self._levels.append((BitVector(ones), len(ones) - np.count_nonzero(ones)))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
+            codes = np.concatenate([codes[~ones], codes[ones]]) >> 1
+        leaves = self._descend(self._codes, np.zeros(len(counts), np.int64))
+        self._shifts = (np.cumsum(counts) - counts - leaves).astype(np.int32)
 
     def sorted_position(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How many entries are smaller than each symbol, plus how many before each position equal it."""
+        symbols = np.minimum(symbols, len(self._codes) - 1)
+        return self._shifts[symbols] + self._descend(self._codes[symbols], positions)
+
+    def _descend(self, codes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Where positions arrive in the leaves. Sorted by code, those still under way are always the last."""
+        order = np.argsort(codes)
+        codes, moving = codes[order], positions.take(order, axis=-1)
         for level, (bits, zeros) in enumerate(self._levels):
-            ones = bits.rank(positions)
-            positions = np.where(symbols >> level & 1, zeros + ones, positions - ones)
-        return positions
+            first = np.searchsorted(codes, codes.dtype.type(2 << level))
+            ones = bits.rank(at := moving[..., first:])
+            at[:] = np.where(codes[first:] >> level & 1, zeros + ones, at - ones)
+        arrived = np.empty_like(moving)
+        arrived[..., order] = moving * (codes > 0)
+        return arrived
+
+
+def huffman_codes(counts: np.ndarray) -> np.ndarray:
+    """Each symbol's code, read from the lowest bit up to a leading 1 that ends it; 0 for an absent symbol.
+
+    The leaves of a level are its last nodes, so that finished entries drop off the end of its bit vector.
+    """
+    present = np.flatnonzero(counts)
+    weights, trees, lengths = counts[present], np.arange(len(present)), np.zeros(len(present), np.int64)
+    while len(weights) > 1:
+        order = np.argsort(weights)
+        weights, trees = weights[order], np.argsort(order)[trees]
+        # Trees no heavier than the lightest pair are all merged before any of their sums is.
+        paired = np.searchsorted(weights, weights[0] + weights[1], "right") // 2 * 2
+        lengths += trees < paired
+        trees = np.where(trees < paired, trees // 2, trees - paired // 2)
+        weights = np.append(weights[0:paired:2] + weights[1:paired:2], weights[paired:])
+
+    codes, nodes = np.zeros(len(counts), np.int64), np.zeros(1, np.int64)
+    for level in range(lengths.max() + 1):
+        ending = present[lengths == level]
+        nodes, leaves = np.split(nodes, [len(nodes) - len(ending)])
+        codes[ending] = leaves | 1 << level
+        nodes = np.append(nodes, nodes | 1 << level)
+    return codes.astype(np.min_scalar_type(codes.max()))
+
+
+class MinimumTree:
+    """Small numbers with a 0 at both ends, under levels of block minima that lead to the nearest smaller one."""
+
+    def __init__(self, values: np.ndarray):
+        self._levels, values = [], values.astype(np.min_scalar_type(values.max()))
+        while len(values) > 1:
+            self._levels.append(np.pad(values, (0, -len(values) % _BLOCK)).reshape(-1, _BLOCK))
+            values = self._levels[-1].min(axis=1)
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        return self._levels[0].take(positions)
+
+    def nearest_below(self, positions: np.ndarray, limits: np.ndarray, step: int, level: int = 0) -> np.ndarray:
+        """The first place after (``step`` 1) or before (-1) each position with a value below its positive limit."""
+        blocks, (block, place) = self._levels[level], np.divmod(positions, _BLOCK)
+        beyond = (np.greater if step > 0 else np.less)(np.arange(_BLOCK), place[:, None])
+        below = (blocks[block] < limits[:, None]) & beyond
+        if len(far := np.flatnonzero(~below.any(axis=1))):
+            block[far] = self.nearest_below(block[far], limits[far], step, level + 1)
+            below[far] = blocks[block[far]] < limits[far, None]
+        return block * _BLOCK + np.arange(_BLOCK)[::step][below[:, ::step].argmax(axis=1)]
 
 
 class FMIndex:
     """Indexes ``text``: sequences of positive symbols, each closed by ``END``. No match crosses an ``END``.
 
     Positions marked in ``doubled`` count twice, so a sequence with copies is stored once. Neither the
-    text nor its suffix array is kept: only the Burrows-Wheeler transform as a wavelet tree, and the
-    common prefix lengths that tell how far a failed match must be shortened.
+    text nor its suffix array is kept: only the Burrows-Wheeler transform as a compressed wavelet tree,
+    and the common prefix lengths, mostly a byte each, that tell how far a failed match must be shortened.
     """
 
     def __init__(self, text: np.ndarray, doubled: np.ndarray):
         suffixes, common = _sort_suffixes(text)
-        self._size, self._largest = len(text), text.max()
+        self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1])
         self._doubled = BitVector(doubled[suffixes])
-        self._common = common.astype(np.min_scalar_type(common.max()))
-        nearest = [_previous_smaller(common), self._size - _previous_smaller(common[::-1])[::-1]]
-        self._enclosing = np.stack(nearest).astype(np.int32)
+        self._common = MinimumTree(common)
 
     def matching_statistics(self, text: np.ndarray, occurrences: int = 1) -> np.ndarray:
         """For each position of ``text``, the length of the longest run from there that is indexed so often.
@@ -74,15 +139,22 @@ class FMIndex:
             at, interval, matched = at[unfinished], interval.compress(unfinished, axis=1), matched[unfinished]
             extended = self._transform.sorted_position(text[at], interval)
             low, high = extended + self._doubled.rank(extended)
-            found = (high - low >= occurrences) & (text[at] <= self._largest)
-            step = found | (matched == 0)
-            # A match that cannot grow to the left gives up its right end, until more suffixes share it.
-            edge = np.where(self._common[interval[0]] >= self._common[interval[1]], *interval)
-            interval = np.where(found, extended, self._enclosing[:, edge])
-            lengths[at] = matched = np.where(found, matched + 1, self._common[edge])
+            found = high - low >= occurrences
+            step, stuck = found | (matched == 0), np.flatnonzero(~found)
+            matched += found
+            extended[:, stuck], matched[stuck] = self._widened(interval[:, stuck])
+            interval, lengths[at] = extended, matched
             at = at - step
         return lengths
 
+    def _widened(self, interval: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The intervals and lengths of matches that give up their right ends until more suffixes share them."""
+        lengths = self._common[interval].max(axis=0)
+        wider, rest = np.tile([[0], [self._size]], len(lengths)), np.flatnonzero(lengths)
+        for side, step in enumerate((-1, 1)):
+            wider[side, rest] = self._common.nearest_below(interval[side, rest] - step, lengths[rest], step)
+        return wider, lengths
+
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by prefix doubling, and the common prefix lengths of neighbours with 0 at both ends."""
@@ -101,12 +173,3 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for level, rank in reversed(list(enumerate(ranks))):
         common += (rank[suffixes[:-1] + common] == rank[suffixes[1:] + common]) << level
     return suffixes, np.pad(common, 1)
-
-
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest earlier position with a smaller value, by pointer jumping; 0 where the value is 0."""
-    nearest = np.where(values > 0, np.arange(len(values)) - 1, 0)
-    searching = np.flatnonzero(values)
-    while len(searching := searching[values[nearest[searching]] >= values[searching]]):
-        nearest[searching] = nearest[nearest[searching]]
-    return nearest

@@ -1,3 +1,5 @@
+import heapq
+import pickle
 import random
 
 import numpy as np
@@ -6,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salescube.llm.fm_index import END, FMIndex
+from salescube.llm.fm_index import END, FMIndex, MinimumTree, huffman_codes
 from salescube.llm.substring_dedup import remove_repeated_passages
 from tests.comparison import ordered, rows
 from tests.llm import brute_force
@@ -35,6 +37,30 @@ def test_matching_statistics(indexed, streamed, occurrences):
     assert index.matching_statistics(laid_out(streamed), occurrences).tolist() == expected
 
 
+@given(st.lists(st.integers(0, 1000), min_size=1).filter(any))
+def test_codes_are_as_short_as_merging_the_two_lightest_trees_makes_them(counts):
+    trees, fewest_bits = sorted(filter(None, counts)), 0
+    while len(trees) > 1:
+        heapq.heappush(trees, merged := heapq.heappop(trees) + heapq.heappop(trees))
+        fewest_bits += merged
+    codes = huffman_codes(np.array(counts)).tolist()
+    assert sum(count * (code.bit_length() - 1) for count, code in zip(counts, codes)) == fewest_bits
+
+
+@pytest.mark.parametrize("step", [-1, 1])
+def test_nearest_smaller_value_is_found_at_any_distance(step):
+    values = np.pad(np.random.default_rng(2).integers(1, 3000, 5000), 1)
+    positions = np.flatnonzero(values)
+    expected = [at + step * np.argmax(values[at::step] < values[at]) for at in positions]
+    assert MinimumTree(values).nearest_below(positions, values[positions], step).tolist() == expected
+
+
+def test_index_is_smaller_than_its_text_in_32_bit_symbols():
+    text = np.random.default_rng(3).zipf(1.2, 200_000) % 10_000 + 1
+    text[49::50] = END
+    assert len(pickle.dumps(FMIndex(text, np.zeros(len(text), bool)))) < 4 * len(text)
+
+
 def test_all_occurrences_go_and_spans_point_into_the_original(spark):
     texts = ["é  a b\nc d, keep", "😀 a b c x a b c", "a b", None]
     result = remove_repeated_passages(corpus_of(spark, texts), min_words=3).orderBy("doc_id").collect()

@@ -83,7 +83,8 @@ def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_si
     seated = seats.join(sketches, "id").withColumn("rank", F.xxhash64("id"))
     compare = partial(_compare_sketches, _least_agreement(threshold))
     alike = map_groups(seated, "leaf", compare, f"node long, leader long, id {KEY}")
-    return _merge_overlapping(stored(alike.union(members.where(~is_leaf).select(alike.columns))))
+    grouped = with_merged_groups(stored(alike.union(members.where(~is_leaf).select(alike.columns))))
+    return grouped.select("group", "id").distinct()
 
 
 def _branch(frontier: DataFrame, threshold: float, levels: int) -> DataFrame:
@@ -108,11 +109,11 @@ def _judge_samples(least_similarity: float, samples: pa.RecordBatch) -> tuple:
     return samples["node"].take(bounds[:-1]), least < least_similarity
 
 
-def _merge_overlapping(members: DataFrame) -> DataFrame:
-    """Name each node after the least leader that any of its members follows anywhere."""
+def with_merged_groups(members: DataFrame) -> DataFrame:
+    """Add to (node, leader, id) rows their node's ``group``: the least leader that any of its members follows."""
     followed = members.groupBy("id").agg(F.min("leader").alias("followed"))
     names = members.join(followed, "id").groupBy("node").agg(F.min("followed").alias("group"))
-    return lookup(members, names, "node").select("group", "id").distinct()
+    return lookup(members, names, "node")
 
 
 def _descend(threshold: float, levels: int, batch: pa.RecordBatch) -> tuple:

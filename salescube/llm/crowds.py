@@ -1,0 +1,42 @@
+"""Break up a crowd of lookalikes that are not near copies, such as pages filled into one template.
+
+Order a group's shingles from the rarest to the commonest, and take the first that two documents share.
+Whatever comes before it in either is missing from the other, which bounds their similarity (Xiao, Wang,
+Lin and Yu, 2008). Pages that share only their template fail this bound, without ever being paired.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salescube.llm.chosen_path import with_merged_groups
+from salescube.llm.corpus import stored
+from salescube.operators.joins import lookup
+
+
+def regroup_crowds(tokens: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Narrower groups, as (group, id, central), that still hold every link between different components.
+
+    ``members`` has a unique ``member`` number with its ``id`` and ``component``. ``tokens`` is a stored
+    table of (member, size, token), a row for each shingle, whose ``token`` differs from group to group.
+    A ``central`` document has the least of its own among some that it may be linked with.
+    """
+    holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest_first = Window.partitionBy("member").orderBy(F.desc("holders"), "token")
+    ranked = lookup(tokens, stored(holders), "token").withColumn("rest", F.row_number().over(commonest_first))
+
+    def within_reach(rows: DataFrame, union: str) -> DataFrame:
+        return rows.where(f"bigint(rest) * {threshold.denominator} >= ({union}) * {threshold.numerator}")
+
+    early = stored(within_reach(ranked, "size").drop("holders"))
+    best = early.groupBy("token").agg(F.expr("min(struct(size - rest AS own, member)) AS best"))
+    seats = within_reach(lookup(early, best, "token"), "size + best.own").join(members, "member")
+    seats = stored(seats.selectExpr("token AS node", "id", "component", "member = best.member AS central"))
+
+    undecided = F.min("component") != F.max("component")
+    nodes = seats.groupBy("node").agg(F.when(undecided, F.min(F.xxhash64("id"))).alias("leader")).dropna()
+    grouped = with_merged_groups(stored(lookup(seats, nodes, "node")))
+    return stored(grouped.groupBy("group", "id").agg(F.max("central").alias("central")))

@@ -7,6 +7,7 @@ task, so a group of copies costs rows in proportion to its size and never to its
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -19,13 +20,17 @@ from pyspark.sql import functions as F
 
 from salescube.llm.chosen_path import components_of, minhash, neighbourhoods
 from salescube.llm.corpus import KEY, NO_ID, document_key, stored, unused_name, with_outsiders
-from salescube.llm.words import Words, ranges
-from salescube.llm.workers import as_bytes, map_groups, run_bounds, text_function
+from salescube.llm.crowds import regroup_crowds
+from salescube.llm.words import Words
+from salescube.llm.workers import as_bytes, map_groups, map_pieces, run_bounds, text_function
 from salescube.operators.graphs import connected_components
 from salescube.operators.joins import lookup
+from salescube.runtime.actions import stack
 
 # A document weighs at least this many shingles, so that a block is bounded in documents as well.
 _LEAST_WEIGHT = 2000
+# Regrouping a crowd costs about as much as comparing it with this many blocks.
+_FEW_BLOCKS = 8
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -80,8 +85,8 @@ def _label(docs: DataFrame, threshold: float, shingle_words: int, recall: float,
 
     members = neighbourhoods(sets.select("id", "sketch"), threshold, recall, leaf_size)
     weights = sets.select("id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    confirm = partial(_confirm, Fraction(threshold).limit_denominator(10_000), shingle_words)
-    components = _components(stored(members.join(weights, "id")), texts, confirm, leaf_size * _LEAST_WEIGHT // 2)
+    comparison = _Comparison(Fraction(threshold).limit_denominator(10_000), shingle_words, leaf_size)
+    components = comparison.components(stored(members.join(weights, "id")), texts)
 
     labels = sets.join(components.toDF("id", "component"), "id", "left")
     labels = labels.select("content", F.coalesce("component", "id").alias("component"))
@@ -89,36 +94,69 @@ def _label(docs: DataFrame, threshold: float, shingle_words: int, recall: float,
     return labelled.withColumn("component", F.coalesce("component", "id"))
 
 
-def _components(members: DataFrame, texts: DataFrame, confirm, block_weight: int) -> DataFrame:
-    """The components of all true links within groups, given as (group, id, weight).
-
-    A group is cut into blocks that fit a task. First every block meets the group's first block, which
-    settles a small group and connects most of a large one. Then only what remains outside a group's
-    largest component meets every block.
-    """
-
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_weight)
-
-    def links(members: DataFrame, probing: Column) -> DataFrame:
-        counts = members.groupBy("group").agg(blocks(probing).alias("probe_blocks")).where("probe_blocks > 0")
+@dataclass(frozen=True)
+class _Comparison:
+    """Finds the true links within groups of any size, by cutting them into blocks of half a leaf."""
+
+    threshold: Fraction
+    shingle_words: int
+    leaf_size: int
+
+    def components(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The components of all links within groups, given as (group, id, weight).
+
+        First every block meets the group's first block, which settles a small group and connects most of
+        a large one. A group in which much remains outside the largest component is narrowed by an exact
+        bound and tried again. Then only what still remains outside meets every block.
+        """
+        members, in_first = self._in_blocks(members, texts), F.col("block") == 0
+        components = connected_components(self._links(members, in_first))
+        large = members.where("blocks > 1")
+        if large.isEmpty():
+            return components
+        large, outside = stored(with_outsiders(large, components)), F.col("outside")
+        loose = large.groupBy("group").agg((self._blocks(outside) > _FEW_BLOCKS).alias("loose")).where("loose")
+        if not loose.isEmpty():
+            loose = stored(loose)
+            crowds, others = (lookup(large, loose, "group", how, spread_by=["id"]) for how in ("semi", "anti"))
+            narrowed = self._narrowed(crowds)
+            components = _extended(components, self._links(narrowed, in_first | F.col("central")))
+            large = stored(stack([others, with_outsiders(narrowed.where("blocks > 1"), components)]))
+        return _extended(components, self._links(large, outside))
+
+    def _narrowed(self, crowds: DataFrame) -> DataFrame:
+        crowds = stored(crowds.withColumn("member", F.xxhash64("group", "id")))
+        split, layout = partial(_tokens, self.shingle_words), "member long, size long, token long"
+        tokens = stored(map_pieces(crowds.select("member", "group", "text"), split, layout))
+        members = regroup_crowds(tokens, crowds.select("member", "id", "component"), self.threshold)
+        # Hashed once more, the name of a new group is not that of an old one with the same leader.
+        members = members.withColumn("group", F.xxhash64("group"))
+        return self._in_blocks(stored(members.join(crowds.select("id", "weight").distinct(), "id")), crowds)
+
+    def _in_blocks(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add each member's ``text``, its ``block``, and the number of ``blocks`` in its group."""
+        sized = lookup(members, members.groupBy("group").agg(self._blocks(F.lit(True)).alias("blocks")), "group")
+        sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        # Hashing the few members spares the corpus a sort. Repeated rows are removed only from what is left.
+        return stored(texts.select("id", "text").join(sized.hint("shuffle_hash"), "id").dropDuplicates(["group", "id"]))
+
+    def _links(self, members: DataFrame, probing: Column) -> DataFrame:
+        """Spanning links from comparing the ``probing`` members with all of their group."""
+        counts = members.groupBy("group").agg(self._blocks(probing).alias("probe_blocks")).where("probe_blocks > 0")
         probe_block = F.pmod(F.xxhash64("id"), "probe_blocks")
         visited = F.transform(_up_to("probe_blocks"), lambda probe: F.xxhash64("group", probe, "block"))
         visiting = F.transform(_up_to("blocks"), lambda block: F.xxhash64("group", probe_block, block))
         tiles = F.explode(F.when(probing, F.array_union(visited, visiting)).otherwise(visited))
         seated = lookup(members, counts, "group", spread_by=["id"]).select(tiles.alias("tile"), "id", "text")
+        confirm = partial(_confirm, self.threshold, self.shingle_words)
         return stored(map_groups(seated, "tile", confirm, f"id {KEY}, other {KEY}"))
 
-    sized = lookup(members, members.groupBy("group").agg(blocks(F.lit(True)).alias("blocks")), "group")
-    sized = sized.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    # Hashing the few members spares the corpus a sort. Repeated rows are removed only from what is left.
-    members = stored(texts.drop("doc_id").join(sized.hint("shuffle_hash"), "id").dropDuplicates(["group", "id"]))
-    components = connected_components(links(members, F.col("block") == 0))
-    large = members.where("blocks > 1")
-    if large.isEmpty():
-        return components
-    more = links(stored(with_outsiders(large, components)), F.col("outside"))
-    return components if more.isEmpty() else connected_components(components.union(more))
+    def _blocks(self, chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / (self.leaf_size * _LEAST_WEIGHT // 2))
+
+
+def _extended(components: DataFrame, links: DataFrame) -> DataFrame:
+    return components if links.isEmpty() else connected_components(components.union(links))
 
 
 def _up_to(count: str) -> Column:
@@ -127,11 +165,7 @@ def _up_to(count: str) -> Column:
 
 def _shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as ascending 64-bit fingerprints."""
-    words = Words([text.lower() for text in texts])
-    widths = np.minimum(words.counts, size)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    starts = ranges(words.first[:-1], counts)
-    shingles = words.fingerprints(starts, starts + np.repeat(widths, counts))
+    shingles, counts = Words([text.lower() for text in texts]).shingles(size)
     ordered = map(np.sort, np.split(shingles, np.cumsum(counts)[:-1]))
     return [np.append(found[:1], found[1:][found[1:] != found[:-1]]) for found in ordered]
 
@@ -142,6 +176,13 @@ def _sign(size: int, texts: list[bytes]) -> tuple:
     return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), sketches
 
 
+def _tokens(size: int, members: pa.RecordBatch) -> tuple:
+    sets = _shingle_sets(as_bytes(members["text"]), size)
+    sizes = np.array(list(map(len, sets)))
+    member, group = (np.repeat(members[name].to_numpy(), sizes) for name in ("member", "group"))
+    return member, np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64) ^ group
+
+
 def _confirm(threshold: Fraction, size: int, tiles: pa.RecordBatch) -> tuple:
     """Compare all sets of each tile, and link every document to the least one that it is connected with there."""
     doc_id, digest = (field.to_numpy() for field in tiles["id"].flatten())

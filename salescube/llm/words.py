@@ -87,6 +87,13 @@ class Words:
         """The words at which ``size`` consecutive words of one text start."""
         return np.flatnonzero(np.arange(size, len(self) + size) <= np.repeat(self.first[1:], self.counts))
 
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints of all windows, and how many each text has. A shorter text with any word is one window."""
+        widths = np.minimum(self.counts, size)
+        counts = np.where(widths > 0, self.counts - widths + 1, 0)
+        starts = ranges(self.first[:-1], counts)
+        return self.fingerprints(starts, starts + np.repeat(widths, counts)), counts
+
     def in_repeated_window(self, size: int) -> np.ndarray:
         """Whether each word lies in a window of ``size`` words that its own text holds more than once."""
         starts = self.windows(size)

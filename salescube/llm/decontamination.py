@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescube.llm.corpus import attach, document_key, stored, unused_name, with_fields
+from salescube.llm.window_filter import WindowFilter
 from salescube.llm.words import ALPHANUMERIC, Words, merged
 from salescube.llm.workers import as_bytes, nested, text_function
 from salescube.runtime.actions import stack
 
 _SPAN = "struct<first_word: long, end_word: long, start: long, end: long>"
 _RESULT = f"struct<n_words: long, n_hit: long, item_ids: array<string>, hit_spans: array<{_SPAN}>>"
+_MAX_FILTER_BYTES = 128 << 20
 
 
 def find_contamination(
@@ -40,7 +42,8 @@ def find_contamination(
     an item with a null id hits words but is not listed.
 
     An automaton takes some hundred times the memory of its text. A benchmark beyond
-    ``max_benchmark_bytes`` is therefore split, and the corpus is scanned once per part.
+    ``max_benchmark_bytes`` is therefore split into parts. A Bloom filter of at most 128 MB then rules
+    out most documents, and only the rest are scanned once per part. The result is the same.
     """
     found = unused_name()
     scanned = _scanned(docs, found, benchmark, window, fields, max_benchmark_bytes)
@@ -70,18 +73,26 @@ def _scanned(
     [(size,)] = items.agg(F.sum(F.octet_length("text"))).collect()
     parts = math.ceil((size or 1) / limit)
 
+    def items_of(part: int) -> pa.Table:
+        return items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+
     def scan(part: int, earlier: Column) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        patterns = docs.sparkSession.sparkContext.broadcast(_Patterns(chosen, window))
+        patterns = broadcast(_Patterns(items_of(part), window))
         return text_function(partial(_scan, patterns), _RESULT)("text", earlier["item_ids"], earlier["hit_spans"])
 
-    def hits(part: int) -> DataFrame:
-        scanned = docs.select(document_key().alias("id"), F.inline(F.array(scan(part, nothing))))
-        return stored(scanned.where("n_hit > 0"))
-
-    nothing = F.lit(None).cast(_RESULT)
+    broadcast, nothing = docs.sparkSession.sparkContext.broadcast, F.lit(None).cast(_RESULT)
     if parts == 1:
         return docs.withColumn(name, scan(0, nothing))
+
+    items, windows = stored(items), WindowFilter(window, min(size, _MAX_FILTER_BYTES))
+    for part in range(1, parts):
+        windows.add(_words(as_bytes(items_of(part)["text"])))
+    suspected = text_function(partial(_screen, broadcast(windows)), "suspected boolean")("text")["suspected"]
+    suspects = stored(docs.where(suspected).select(document_key().alias("id"), F.col("text").cast("string")))
+
+    def hits(part: int) -> DataFrame:
+        return stored(suspects.select("id", F.inline(F.array(scan(part, nothing)))).where("n_hit > 0"))
+
     # Only the hits of the other parts are kept, and the last scan merges them with its own.
     gathered = [F.flatten(F.collect_set(field)).alias(field) for field in ("item_ids", "hit_spans")]
     earlier = stack(map(hits, range(1, parts))).groupBy("id").agg(*gathered)
@@ -113,6 +124,10 @@ def _words(texts: list[bytes]) -> Words:
     return Words([text.lower() for text in texts], ALPHANUMERIC)
 
 
+def _screen(windows: Broadcast, texts: list[bytes]) -> list:
+    return [windows.value.suspects(_words(texts))]
+
+
 def _scan(patterns: Broadcast, texts: list[bytes], earlier_items: pa.Array, earlier_spans: pa.Array) -> tuple:
     automaton, words = patterns.value.automaton, _words(texts)
     normalised, offsets = words.normalised()

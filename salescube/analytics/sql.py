@@ -114,6 +114,35 @@ SELECT product_id, min(day) AS start_date, recovered_date, min(stock)::BIGINT AS
 FROM recoveries WHERE stock < 0 GROUP BY product_id, recovered_date
 """
 
+MONTH_END_STOCK_VALUE = """
+WITH bought AS (FROM purchases WHERE bought_at IS NOT NULL AND quantity IS NOT NULL),
+movements AS (
+    SELECT product_id, date_trunc('month', bought_at) AS moved_in, quantity FROM bought
+    UNION ALL SELECT product_id, date_trunc('month', sold_at), -quantity FROM sale_records
+),
+calendar AS (
+    SELECT product_id,
+           unnest(generate_series(min(moved_in), (SELECT max(moved_in) FROM movements), INTERVAL 1 MONTH)) AS opening
+    FROM movements GROUP BY product_id
+),
+levels AS (
+    SELECT product_id, opening, sum(quantity) AS on_hand
+    FROM calendar JOIN movements USING (product_id) WHERE moved_in <= opening GROUP BY ALL
+),
+layers AS (
+    SELECT product_id, opening, bought_at, unit_cost,
+           least(quantity, on_hand + quantity - sum(quantity) OVER newest_first) AS units
+    FROM levels JOIN bought USING (product_id) WHERE quantity > 0 AND date_trunc('month', bought_at) <= opening
+    WINDOW newest_first AS (PARTITION BY product_id, opening ORDER BY bought_at DESC, purchase_id DESC)
+    QUALIFY units > 0
+)
+SELECT product_id, year(opening)::INT AS year, month(opening)::INT AS month, on_hand::BIGINT AS on_hand,
+       coalesce(sum(units::DECIMAL(20, 0) * unit_cost), 0)::DECIMAL(33, 2) AS stock_value,
+       (greatest(on_hand, 0) - coalesce(sum(units) FILTER (unit_cost IS NOT NULL), 0))::BIGINT AS unvalued_units,
+       min(bought_at) AS oldest_bought_at
+FROM levels LEFT JOIN layers USING (product_id, opening) GROUP BY product_id, opening, on_hand
+"""
+
 BASKET_PRODUCT_PAIRS = """
 WITH contents AS (SELECT DISTINCT customer_id, employee_id, sold_at, product_id FROM sale_records WHERE quantity > 0),
 tallied AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets FROM contents)

@@ -6,7 +6,7 @@ from salescube.cubes import anomalies, distinct, explanations, on_demand, other_
 from salescube.models import demand, product_types, recommendations, retention, segments
 from salescube.plans import sales, star
 from salescube.quality import constraints, reconciliation, suspects
-from salescube.reports import ad_hoc, hierarchies, periods, staff, standard
+from salescube.reports import ad_hoc, by_name, hierarchies, periods, staff, standard
 from salescube.warehouse import dimensions, drills, load, members
 
 _JOBS = (
@@ -14,8 +14,11 @@ _JOBS = (
     sales.product_types,
     star.keyed_sales,
     load.refresh_warehouse,
+    load.refresh_keeping_keys,
+    load.refresh_overlap_warnings,
     drills.resume_refresh,
     drills.reset_warehouse,
+    drills.reclaim_old_loads,
     drills.export_to_database,
     dimensions.dim_category,
     dimensions.dim_employee,
@@ -32,6 +35,7 @@ _JOBS = (
     standard.sales_by_customer_month,
     standard.sales_by_customer_channel_month,
     standard.report_pack,
+    by_name.publish_sql_tables,
     hierarchies.employee_time_rollup,
     hierarchies.geography_rollup,
     hierarchies.product_drilldown,
@@ -83,6 +87,7 @@ _JOBS = (
     products.sales_vs_purchases,
     products.margin_at_last_cost,
     products.stock_shortfall_periods,
+    products.month_end_stock_value,
     baskets.basket_product_pairs,
     baskets.frequent_category_sets,
     baskets.approx_basket_percentiles,

@@ -63,12 +63,6 @@ def join_product_type(products: DataFrame, source: Source) -> DataFrame:
     return products.join(distinct_keys(typed_variants(source), "product_id", "type_key"), "product_id", "left")
 
 
-def multiplied_products(source: Source) -> DataFrame:
-    """The existing products that have several types, and whose sales therefore count more than once."""
-    several = typed_variants(source).groupBy("product_id").agg(F.expr("min(type_key) < max(type_key) AS several"))
-    return several.where("several").join(source["products"], "product_id", "left_semi").select("product_id")
-
-
 def product_category(source: Source) -> DataFrame:
     return scan_table(source, "products", ["product_id", "category_id"])
 

@@ -56,6 +56,11 @@ def cube_of(table: str, dimensions: str, measures: str = TOTALS) -> str:
     """
 
 
+def sold_before(day: str, statement: str) -> str:
+    """A statement that starts from ``STAR``, over just the sales before a day."""
+    return statement.replace("FROM sale_records", f"FROM sale_records WHERE sold_at < '{day}'")
+
+
 ATOMIC_SALES = f"""{STAR}
 SELECT customer_id, employee_id, category_id, store_id, month, year, quantity, amount, type_name, channel_name
 FROM counted

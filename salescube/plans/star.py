@@ -89,10 +89,8 @@ def base_fact(source: Source, dimensions: Tables) -> DataFrame:
         return dimensions[dimension.table.name].select(dimension.natural, dimension.key)
 
     products = join_product_type(lookup_keys(product_category(source), {"category_id": keys(CATEGORY)}), source)
-    employees = lookup_keys(
-        employee_store(source),
-        {"employee_id": key_map(keys(EMPLOYEE), "employee_id", "employee_key"), "store_id": keys(STORE)},
-    )
+    mapped = key_map(dimensions[EMPLOYEE.table.name].where("is_mapped"), EMPLOYEE.natural, EMPLOYEE.key)
+    employees = lookup_keys(employee_store(source), {"employee_id": mapped, "store_id": keys(STORE)})
     customers = keys(CUSTOMER).join(login_holders(source), "customer_id", "full")
 
     sales = join_to_sales(source["sale_records"], source, products, "product_id")

@@ -1,6 +1,6 @@
 """The reports in plain DuckDB SQL. The tests compare the Spark jobs with these statements."""
 
-from salescube.plans.sql import STAR, TOTALS
+from salescube.plans.sql import STAR, TOTALS, sold_before
 
 SALES_BY_TYPE_CATEGORY = f"""{STAR}
 SELECT type_name, category_name, {TOTALS} FROM counted JOIN categories USING (category_id)
@@ -31,18 +31,31 @@ FROM counted JOIN customers USING (customer_id) JOIN months USING (month)
 GROUP BY customer_id, customer_name, channel_name, month_name, year
 """
 
+_REPORTS = {
+    "sales_by_type_category": SALES_BY_TYPE_CATEGORY,
+    "sales_by_employee_month": SALES_BY_EMPLOYEE_MONTH,
+    "sales_by_employee": SALES_BY_EMPLOYEE,
+    "sales_by_employee_store": SALES_BY_EMPLOYEE_STORE,
+    "sales_by_customer_month": SALES_BY_CUSTOMER_MONTH,
+    "sales_by_customer_channel_month": SALES_BY_CUSTOMER_CHANNEL_MONTH,
+}
+
 REPORT_PACK = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, count(*) AS row_count, {TOTALS} FROM ({statement})"
-    for name, statement in {
-        "sales_by_type_category": SALES_BY_TYPE_CATEGORY,
-        "sales_by_employee_month": SALES_BY_EMPLOYEE_MONTH,
-        "sales_by_employee": SALES_BY_EMPLOYEE,
-        "sales_by_employee_store": SALES_BY_EMPLOYEE_STORE,
-        "sales_by_customer_month": SALES_BY_CUSTOMER_MONTH,
-        "sales_by_customer_channel_month": SALES_BY_CUSTOMER_CHANNEL_MONTH,
-    }.items()
+    for name, statement in _REPORTS.items()
+)
+
+_ANSWERS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS report_name, * FROM ({statement})"
+    for name, statement in (_REPORTS | {"grand_total": f"{STAR} SELECT {TOTALS} FROM counted"}).items()
 )
 
+PUBLISH_SQL_TABLES = f"""
+SELECT load_no, report_name, type_name, category_name, employee_name, customer_name, city_name, state_code,
+       channel_name, month_name, year, quantity, amount
+FROM (SELECT 1 AS load_no, * FROM ({sold_before("2025-01-01", _ANSWERS)}) UNION ALL SELECT 2, * FROM ({_ANSWERS}))
+"""
+
 EMPLOYEE_TIME_ROLLUP = f"""{STAR}
 SELECT (3 - bit_count(grouping(employee_id, year, month)))::INT AS depth,
        employee_id, employee_name, year, month, {TOTALS}

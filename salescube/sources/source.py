@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salescube.functions.dates import midnight
 from salescube.operators.skew import HotKeys
 from salescube.runtime.files import Folder
 from salescube.sources.schemas import SOURCE_TABLES
 from salescube.tables import Table
 
+_DATED_BY = {"sale_records": "sold_at", "employees": "hired_at", "employee_roles": "promoted_at"}
+
 
 class Source:
     """Tables by name: ``source["products"]``.
@@ -50,6 +55,10 @@ class Source:
             lambda name: None if name in tables else self._stamp(name),
         )
 
+    def before(self, day: date, *names: str) -> Source:
+        """The same source without the named tables' sales, hires or promotions from ``day`` on."""
+        return self.replace(**{name: self[name].where(F.col(_DATED_BY[name]) < midnight(day)) for name in names})
+
     def stamps(self, names: Iterable[str]) -> dict[str, str | None]:
         return {name: self._stamp(name) for name in names}
 

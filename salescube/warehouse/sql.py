@@ -1,7 +1,7 @@
 """What the loads must store, in plain DuckDB SQL. The tests compare the Spark jobs with these statements."""
 
 from salescube.cubes.sql import KEYS, REPORT_CELLS
-from salescube.plans.sql import STAR, cube_of
+from salescube.plans.sql import STAR, cube_of, sold_before
 
 DIM_CATEGORY = f"{STAR} SELECT category_key, category_id, category_name FROM category_keys"
 
@@ -57,6 +57,26 @@ SELECT table_name, 0::BIGINT AS rows_created, row_count AS rows_loaded,
 FROM ({TABLE_SIZES})
 """
 
+RECLAIM_OLD_LOADS = f"""
+WITH visible AS (
+    SELECT 1 AS stage, table_name, row_count FROM ({sold_before("2024-01-01", TABLE_SIZES)})
+    UNION ALL SELECT 2, table_name, row_count FROM ({sold_before("2025-01-01", TABLE_SIZES)})
+    UNION ALL SELECT 3, table_name, row_count FROM ({TABLE_SIZES})
+)
+SELECT stage, table_name, row_count AS visible_rows,
+       row_count + lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY stage) AS stored_rows
+FROM visible UNION ALL SELECT DISTINCT 4, table_name, 0, 0 FROM visible
+"""
+
+REFRESH_OVERLAP_WARNINGS = f"""{STAR}
+SELECT product_id, product_name, type_count, count(sale_id) AS sale_count,
+       (coalesce(sum(quantity), 0) * (type_count - 1))::BIGINT AS extra_quantity,
+       (coalesce(sum(amount), 0) * (type_count - 1))::DECIMAL(33, 4) AS extra_amount
+FROM products JOIN (SELECT product_id, count(*)::INT AS type_count FROM types GROUP BY 1) USING (product_id)
+LEFT JOIN (FROM sales SEMI JOIN employees USING (employee_id)) USING (product_id)
+WHERE type_count > 1 GROUP BY product_id, product_name, type_count
+"""
+
 UPSERT_DIM_EMPLOYEE = """
 WITH opening AS (
     SELECT employee_id, role_id, employee_name, role_name, 1 AS load_no, false AS is_current
@@ -81,6 +101,20 @@ SELECT row_number() OVER (ORDER BY customer_name IS NULL, customer_id) AS custom
 FROM customers FULL JOIN (SELECT customer_id, count(*) AS sold FROM sale_records GROUP BY 1) USING (customer_id)
 """
 
+REFRESH_KEEPING_KEYS = f"""{STAR},
+rekeyed AS (
+    SELECT type_key::BIGINT AS type_key, category_key, employee_key, customer_key, store_key,
+           if(channel_name = 'Loja Virtual', 2, 1)::BIGINT AS channel_key,
+           month::BIGINT AS month_key, year::BIGINT AS year_key, quantity, amount
+    FROM counted
+    LEFT JOIN category_keys USING (category_id)
+    LEFT JOIN store_keys USING (store_id)
+    JOIN ({INFERRED_CUSTOMER_MEMBERS}) USING (customer_id)
+    JOIN (FROM ({UPSERT_DIM_EMPLOYEE}) WHERE is_current) USING (employee_id)
+)
+{REPORT_CELLS.replace("FROM keyed", "FROM rekeyed")}
+"""
+
 EMPLOYEE_ROLE_HISTORY = """
 WITH held AS (
     FROM employee_roles SEMI JOIN employees USING (employee_id)

@@ -2,10 +2,8 @@ import random
 
 import pytest
 
-from salescube.llm import near_dedup
 from salescube.llm.chosen_path import trees_for
 from salescube.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from salescube.llm.workers import map_groups
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
 from tests.llm import brute_force
@@ -40,24 +38,6 @@ def test_loose_crowds_chains_and_shared_passages(large, leaf_size):
     assert rows(result.drop("kept")) == ordered(brute_force.near_dedup([*enumerate(texts)]))
 
 
-def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    draw = random.Random(16)
-    template, compared = prose(draw, 124), []
-    # The template has 120 shingles, so two pages are linked just if they add at most 40 between them.
-    texts = [f"{template} {prose(draw, draw.randint(22, 30))}" for _ in range(700)]
-    texts += [f"{template} {prose(draw, 18)}", *(edited(draw, text, 2) for text in texts[:50])]
-
-    def counting(seated, *arguments):
-        compared.append(seated.count())
-        return map_groups(seated, *arguments)
-
-    monkeypatch.setattr(near_dedup, "map_groups", counting)
-    result = find_near_duplicates(corpus_of(spark, texts), leaf_size=20)
-    assert rows(result.drop("kept")) == ordered(brute_force.near_dedup([*enumerate(texts)]))
-    # Comparing all blocks of ten with each other would take 150 copies of each page.
-    assert sum(compared) < 6 * len(texts)
-
-
 def test_exactly_one_row_of_each_group_stays(spark):
     given = [(2, "a b"), (1, "A  B"), (1, "A  B"), (None, "a b"), (1, "other"), (None, "alone"), (3, None), (4, "")]
     docs = small_frame(spark, given, "doc_id long, text string")

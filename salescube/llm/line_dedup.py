@@ -1,14 +1,17 @@
 """Keep one occurrence of each group of equal or nearly equal lines, with built-in Spark functions only.
 
 A line is normalised to its lower-cased runs of letters, so case, spacing, punctuation and numbers do
-not matter. Two lines are linked if their SimHashes differ in a few bits (Manku, Jain and Das Sarma,
-2007) and few word edits turn one into the other. A group is a connected set of links.
+not matter. Two lines are linked if few word edits turn one into the other. A group is a connected set
+of links.
+
+The search misses no link. An edit spoils only the few grams, or runs of words, that cover it, so a line
+can lose only so many grams to a linked one. With one more than that of its rarest grams taken from each
+line, linked lines have one in common (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
 """
 
 from __future__ import annotations
 
-import math
-from itertools import combinations, count
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,31 +21,28 @@ from salescube.operators.graphs import connected_components
 from salescube.operators.joins import lookup
 from salescube.runtime.actions import stack
 
-SIMHASH_BITS = 63
-
-_LANE_BITS = 9
-_LANE_ONES = sum(1 << bit for bit in range(0, SIMHASH_BITS, _LANE_BITS))
-_SPARE_KEY_BITS = 2
+_GRAM_WORDS = 3
+# All grams take several times the room of their text, so they are shuffled a slice at a time.
+_GRAM_SLICES = 4
+_BITMAP_LONGS = 4
 _SAMPLED_IN_CROWD = 3
 _CROWD_PIECE = 512
 _NEIGHBOURS = 2
 _STRETCH_WORDS = 512
 
 
-def remove_duplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, max_bucket: int = 16
-) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, *, min_similarity: float = 0.8, max_bucket: int = 16) -> DataFrame:
     """Remove from ``text`` every line but the first of its group, and add ``n_lines`` and ``n_removed``.
 
     Lines are separated by line feeds. The first occurrence is the one with the least ``doc_id`` (null
-    last) and then the least line number. A link needs SimHashes at most ``max_distance`` bits apart and
-    an edit similarity, one minus the word edits over the longer line's words, of ``min_similarity``.
+    last) and then the least line number. Two lines are linked just if their edit similarity, one minus
+    the word edits over the longer line's words, is at least ``min_similarity``.
     Lines without a letter always stay. A null text stays null and has no lines. Rows equal in id and
     text are one document, so each keeps the same lines. Buckets of about ``max_bucket`` lines or more
     are not expanded into pairs, which never changes the result.
     """
     found = unused_name()
-    marked = attach(docs, _removals(docs, max_distance, min_similarity, max_bucket), found)
+    marked = attach(docs, _removals(docs, min_similarity, max_bucket), found)
     numbers = F.col(found)["numbers"]
     result = F.struct(
         _without(numbers).alias("text"),
@@ -52,36 +52,33 @@ def remove_duplicate_lines(
     return with_fields(marked, result).drop(found)
 
 
-def drop_duplicate_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8, max_bucket: int = 16
-) -> DataFrame:
+def drop_duplicate_lines(docs: DataFrame, *, min_similarity: float = 0.8, max_bucket: int = 16) -> DataFrame:
     """As :func:`remove_duplicate_lines`, but without further columns or the rows that the removal leaves blank."""
     found = unused_name()
-    marked = attach(docs, _removals(docs, max_distance, min_similarity, max_bucket), found)
+    marked = attach(docs, _removals(docs, min_similarity, max_bucket), found)
     shortened = marked.withColumn("text", F.explode(F.array(_without(F.col(found)["numbers"]))))
     return shortened.where(F.col(found).isNull() | F.col("text").rlike(r"\S")).drop(found)
 
 
-def _removals(docs: DataFrame, max_distance: int, min_similarity: float, max_bucket: int) -> DataFrame:
+def _removals(docs: DataFrame, min_similarity: float, max_bucket: int) -> DataFrame:
     """The ``numbers`` of the lines that go, for each document ``id`` that loses any."""
-    if not 0 <= max_distance <= 5 or not 0 <= min_similarity <= 1:
-        raise ValueError("max_distance must be between 0 and 5, and min_similarity between 0 and 1")
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("min_similarity must be between 0 and 1")
+    edit_share = 1 - Decimal(f"{min_similarity:.6f}")
     texts = docs.select(document_key().alias("id"), F.col("text").cast("string"))
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = texts.dropDuplicates(["id"])
     occurrences = stored(hash_lines(texts))
-    lines = stored(occurrences.groupBy("line", "simhash").count())
-    pairs, crowds = _candidates(lines, max_distance, max_bucket)
-
-    # Most lines have neither a copy nor a candidate, and need no further attention.
-    paired = pairs.select(F.explode(F.array("id", "other")).alias("line")).union(crowds.select("id"))
-    involved = stack([paired.withColumn("paired", F.lit(True)), lines.where("count > 1").select("line")])
-    involved = involved.groupBy("line").agg(F.max("paired").alias("paired"))
-    places = stored(lookup(occurrences.drop("simhash"), involved, "line"))
-    firsts = stored(places.groupBy("line", "paired").agg(F.min(F.struct("id", "number")).alias("first")))
-    spellings = stored(_spell(texts, firsts.where("paired")))
-
-    groups = _groups(pairs, crowds, spellings, max_distance, min_similarity).toDF("line", "group")
+
+    # Most lines have no copy and too many grams of their own for a link, and need no further attention.
+    involved = stored(_screened(occurrences, edit_share).where("linkable OR repeated").drop("repeated"))
+    places = stored(lookup(occurrences.select("id", "number", "line"), involved, "line"))
+    firsts = stored(places.groupBy("line", "linkable").agg(F.min(F.struct("id", "number")).alias("first")))
+    linkable = occurrences.join(firsts.where("linkable").select("first.*").hint("shuffle_hash"), ["id", "number"])
+    lines = stored(linkable.select("line", "length", "words", _bitmap().alias("bitmap"), _spelling().alias("spelling")))
+
+    pairs, crowds = _candidates(stored(_slots(lines, edit_share)), edit_share, max_bucket)
+    groups = _groups(pairs, crowds, lines.select("line", "spelling"), edit_share).toDF("line", "group")
     grouped = firsts.join(groups, "line", "left").groupBy(F.coalesce("group", "line"))
     survivors = grouped.agg(F.min("first").alias("first")).selectExpr("first.id", "first.number AS survivor")
     numbers = F.array_except(F.collect_list("number"), F.collect_list("survivor")).alias("numbers")
@@ -104,75 +101,95 @@ def _normalised_words(line: Column) -> Column:
 
 
 def hash_lines(texts: DataFrame) -> DataFrame:
-    """From distinct (id, text) rows, each line with words as (id, number, line, simhash).
+    """From distinct (id, text) rows, each line with words as (id, number, line, length, words).
 
-    ``line`` is a 64-bit fingerprint of its words. A bit of ``simhash`` is set if it is set in the hashes
-    of most of its distinct words. A compiled aggregation counts those votes, seven bits to a sum in
-    lanes of nine. The rare line with more words than a lane can count is polled bit by bit first, and
-    casts the outcome as its only vote.
+    ``line`` is a 64-bit fingerprint of its words. ``words`` holds for each of them one of nearly a million
+    supplementary code points, picked by its hash.
     """
-    lines = texts.select("id.*", F.posexplode(F.split("text", "\n")).alias("number", "content"))
-    words = F.transform(_normalised_words(F.col("content")), lambda word: F.xxhash64(word))
 
-    def described(hashes: Column) -> Column:
-        voters = let(F.array_distinct(hashes), lambda v: F.when(F.size(v) < 1 << _LANE_BITS, v).otherwise(_polled(v)))
-        return F.array(F.struct(F.xxhash64(hashes).alias("line"), voters.alias("voters")))
+    def described(words: Column) -> Column:
+        codes = F.transform(words, lambda word: (F.pmod(F.xxhash64(word), 0xF0000) + 0x10000).cast("int"))
+        return F.array(F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("length"), codes.alias("words")))
 
-    def majorities(offset: int) -> Column:
-        # From this start, a lane's top bit is set just if it gets more than half of the votes.
-        start = ((1 << _LANE_BITS - 1) - 1 - F.shiftright(F.count("*"), 1)) * _LANE_ONES
-        votes = start + F.sum(F.shiftright("vote", offset).bitwiseAND(_LANE_ONES))
-        return F.shiftleft(F.shiftright(votes, _LANE_BITS - 1).bitwiseAND(_LANE_ONES), offset)
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+    hashed = lines.select("id", "number", F.inline(let(_normalised_words(F.col("content")), described)))
+    return hashed.where("length > 0")
 
-    cast = lines.select("*", F.inline(let(words, described))).withColumn("vote", F.explode("voters"))
-    simhash = sum(map(majorities, range(_LANE_BITS))).alias("simhash")
-    hashed = cast.groupBy("doc_id", "digest", "number").agg(F.max("line").alias("line"), simhash)
-    return hashed.select(F.struct("doc_id", "digest").alias("id"), "number", "line", "simhash")
 
+def _gram_size(edit_share: Decimal) -> int:
+    """The longest grams of which the allowed edits always leave one."""
+    return max(size for size in range(1, _GRAM_WORDS + 1) if size * edit_share <= 1)
 
-def _polled(voters: Column) -> Column:
-    def with_next(bits: Column, bit: Column) -> Column:
-        ayes = F.size(F.filter(voters, lambda vote: F.bit_get(vote, bit) == 1))
-        return bits * 2 + (ayes > F.size(voters) / 2).cast("long")
 
-    return F.array(F.aggregate(F.sequence(F.lit(SIMHASH_BITS - 1), F.lit(0)), F.lit(0).cast("long"), with_next))
+def _gram_starts(size: int) -> Column:
+    """Grams overhang both ends of a line. Single words come with an empty gram, for lines that need share none."""
+    return F.sequence(F.lit(min(1 - size, -1)), F.col("length") - 1)
 
 
-def block_masks(lines: int, max_distance: int) -> list[int]:
-    """Bit masks such that SimHashes within ``max_distance`` agree under at least one of them.
+def _gram(start: Column, size: int) -> Column:
+    return F.xxhash64(*(F.nvl(F.get("words", start + offset), F.lit(0)) for offset in range(size)))
 
-    The bits are cut into blocks. The differing bits spoil at most ``max_distance`` of those, and for
-    any such blocks there is a mask that leaves them out. The masks are as few as will give the keys
-    four times more values than there are lines, which keeps chance meetings in proportion to the lines.
+
+def _losable_grams(edit_share: Decimal) -> Column:
+    """The most grams of a line that a linked one can lack.
+
+    A longer partner allows more edits, but each of its further words is an insertion, which spoils a gram less.
     """
-    share = min((math.log2(max(lines, 1)) + _SPARE_KEY_BITS) / SIMHASH_BITS, 3 / 4)
-    size = next(n for n in count(max_distance + 1) if (n - max_distance) / n >= share)
-    choices = list(combinations(range(size), size - max_distance))
-    if share <= 1 / 2 and (parities := 2 ** (max_distance + 1) - 1) < len(choices):
-        # Any k numbers of k + 1 bits have an even overlap with some other such number (Pagh, 2016).
-        size, numbers = parities, range(1, parities + 1)
-        choices = [[block - 1 for block in numbers if (block & mask).bit_count() % 2] for mask in numbers]
-    edges = [1 << SIMHASH_BITS * block // size for block in range(size + 1)]
-    return [sum(edges[block + 1] - edges[block] for block in chosen) for chosen in choices]
-
-
-def _candidates(lines: DataFrame, max_distance: int, max_bucket: int) -> tuple[DataFrame, DataFrame]:
+    return F.floor(F.col("length") * (_gram_size(edit_share) * edit_share))
+
+
+def _screened(occurrences: DataFrame, edit_share: Decimal) -> DataFrame:
+    """Each distinct ``line``, whether it is ``repeated``, and whether its length and grams leave it ``linkable``."""
+    size = _gram_size(edit_share)
+    starts = occurrences.withColumn("start", F.explode(_gram_starts(size)))
+    grams = starts.select("line", _gram(F.col("start"), size).alias("gram"))
+
+    def own_grams(part: int) -> DataFrame:
+        holders = grams.where(F.pmod("gram", F.lit(_GRAM_SLICES)) == part).groupBy("gram")
+        own = holders.agg(F.min("line").alias("line"), F.max("line").alias("last")).where("line = last")
+        return stored(own.groupBy("line").agg(F.count("*").alias("own")))
+
+    tallies = stack([occurrences.select("line", "length"), *map(own_grams, range(_GRAM_SLICES))]).groupBy("line")
+    lines = tallies.agg(F.max("length").alias("length"), F.count("length").alias("count"), F.sum("own").alias("own"))
+    editable = (F.col("length") + 1) * edit_share >= 1
+    linkable = editable & (F.nvl("own", F.lit(0)) <= _losable_grams(edit_share))
+    return lines.select("line", (F.col("count") > 1).alias("repeated"), linkable.alias("linkable"))
+
+
+def _slots(lines: DataFrame, edit_share: Decimal) -> DataFrame:
+    """Rows of (group, id, length, bitmap) in which linked lines share a group: one of their rarest grams."""
+    size = _gram_size(edit_share)
+    distinct = F.array_distinct(F.transform(_gram_starts(size), lambda start: _gram(start, size)))
+    grams = stored(lines.select("line", F.explode(distinct).alias("group")))
+    counted = lookup(grams, stored(grams.groupBy("group").count().where("count > 1")), "group", "left")
+    rank = F.row_number().over(Window.partitionBy("line").orderBy(F.asc_nulls_first("count"), "group"))
+    shared = counted.withColumn("rank", rank).where("count > 1").join(lines.select("line", "length", "bitmap"), "line")
+    rarest = shared.where(F.col("rank") <= _losable_grams(edit_share) + 1)
+    return rarest.selectExpr("group", "line AS id", "length", "bitmap")
+
+
+def _bitmap() -> Column:
+    """A few longs in which each of a line's words sets one bit."""
+
+    def part(index: int) -> Column:
+        bit = f"if(shiftright(word, 6) % {_BITMAP_LONGS} = {index}, shiftleft(1L, word & 63), 0L)"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})")
+
+    return F.array(*map(part, range(_BITMAP_LONGS)))
+
+
+def _candidates(slots: DataFrame, edit_share: Decimal, max_bucket: int) -> tuple[DataFrame, DataFrame]:
     """Close pairs of lines as (id, other), and the members of the crowded buckets, whose pairs are not all listed."""
-    keys = [
-        F.xxhash64(F.lit(table), F.col("simhash").bitwiseAND(mask))
-        for table, mask in enumerate(block_masks(lines.count(), max_distance))
-    ]
-    slots = lines.select(F.explode(F.array(*keys)).alias("group"), F.col("line").alias("id"), "simhash")
     # A sample tells which buckets are crowded and into how many pieces to cut them.
     step = max(1, max_bucket // _SAMPLED_IN_CROWD)
     sizes = slots.where(F.pmod("id", F.lit(step)) == 0).groupBy("group").agg((F.count("*") * step).alias("size"))
     crowded = sizes.where(F.col("size") >= max_bucket).withColumn("pieces", F.ceil(F.col("size") / _CROWD_PIECE))
     members = lookup(slots, stored(crowded.drop("size")), "group", "left")
-    close = _distance() <= max_distance
+    close = _close(edit_share)
 
     few = members.where("pieces IS NULL").drop("pieces")
-    met = few.alias("one").join(few.hint("shuffle_hash").alias("two"), "group")
-    pairs = met.selectExpr("one.id", "one.simhash", "two.id AS other", "two.simhash AS other_simhash")
+    others = few.selectExpr("group", "id AS other", "length AS other_length", "bitmap AS other_bitmap")
+    pairs = few.join(others.hint("shuffle_hash"), "group")
     pairs = pairs.where(close & (F.col("id") < F.col("other"))).select("id", "other")
 
     # In a crowded bucket, links between sorted neighbours connect nearly everything.
@@ -180,11 +197,9 @@ def _candidates(lines: DataFrame, max_distance: int, max_bucket: int) -> tuple[D
     return stored(_distinct_pairs(pairs.union(_sorted_neighbours(crowds).where(close).select("id", "other")))), crowds
 
 
-def _groups(
-    pairs: DataFrame, crowds: DataFrame, spellings: DataFrame, max_distance: int, min_similarity: float
-) -> DataFrame:
+def _groups(pairs: DataFrame, crowds: DataFrame, spellings: DataFrame, edit_share: Decimal) -> DataFrame:
     """The connected components of the links between different lines, as (node, component)."""
-    components = connected_components(_verified(pairs, spellings, min_similarity))
+    components = connected_components(_verified(pairs, spellings, edit_share))
     if crowds.isEmpty():
         return components
 
@@ -194,55 +209,56 @@ def _groups(
         "group",
         "explode(sequence(0, pieces - 1)) AS piece",
         "id AS other",
-        "simhash AS other_simhash",
+        "length AS other_length",
+        "bitmap AS other_bitmap",
         "component AS other_component",
     )
     apart = crowds.join(outsiders, ["group", "piece"]).where("component != other_component")
-    pairs = stored(_distinct_pairs(apart.where(_distance() <= max_distance)))
-    links = stored(_verified(pairs, spellings, min_similarity))
+    pairs = stored(_distinct_pairs(apart.where(_close(edit_share))))
+    links = stored(_verified(pairs, spellings, edit_share))
     return components if links.isEmpty() else connected_components(components.union(links))
 
 
-def _distance() -> Column:
-    return F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash")))
+def _close(edit_share: Decimal) -> Column:
+    """Whether two lines may be linked, by a lower bound on their edits.
+
+    Each bit that only one bitmap has stands for a word that must be replaced or deleted there, and the
+    shorter line needs insertions besides.
+    """
+    longer = F.greatest("length", "other_length")
+
+    def least_edits(length: str, bitmap: str, rival: str) -> Column:
+        own = (F.expr(f"bit_count({bitmap}[{index}] & ~{rival}[{index}])") for index in range(_BITMAP_LONGS))
+        return longer - F.col(length) + sum(own)
+
+    bounds = least_edits("length", "bitmap", "other_bitmap"), least_edits("other_length", "other_bitmap", "bitmap")
+    numerator, denominator = edit_share.as_integer_ratio()
+    return F.greatest(*bounds).cast("long") * denominator <= longer.cast("long") * numerator
 
 
 def _sorted_neighbours(crowds: DataFrame) -> DataFrame:
-    """Each line with the lines just before it in its piece. Buckets sort by different rotations of the SimHash."""
-    rotated = F.expr("shiftleft(simhash, int(group & 63)) | shiftrightunsigned(simhash, 64 - int(group & 63))")
-    order = Window.partitionBy("group", "piece").orderBy(rotated, "id")
-    line = F.struct(F.col("id").alias("other"), F.col("simhash").alias("other_simhash"))
+    """Each line with the lines just before it in its piece. Buckets sort by different parts of the bitmap."""
+    order = Window.partitionBy("group", "piece").orderBy(F.expr(f"bitmap[int(pmod(group, {_BITMAP_LONGS}))]"), "id")
+    line = F.expr("struct(id AS other, length AS other_length, bitmap AS other_bitmap)")
     before = F.array(*(F.lag(line, offset + 1).over(order) for offset in range(_NEIGHBOURS)))
-    return crowds.withColumn("before", before).select("id", "simhash", F.inline("before"))
+    return crowds.withColumn("before", before).select("id", "length", "bitmap", F.inline("before"))
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
 
 
-def _spell(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each line as a string with one character per word, on which ``levenshtein`` counts word edits.
-
-    A word's character is one of nearly a million supplementary code points, picked by its hash.
-    """
-
-    def spelled(line: Column, contents: Column) -> Column:
-        words = _normalised_words(contents[line.number])
-        codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), 0xF0000) + 0x10000))
-        spelling = F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
-        return F.struct(line.line.alias("line"), spelling.alias("spelling"))
-
-    wanted = lines.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    # The lines are picked before they become rows, or each row would carry its whole document.
-    spellings = let(F.split("text", "\n"), lambda contents: F.transform("wanted", lambda line: spelled(line, contents)))
-    return texts.join(wanted.hint("shuffle_hash"), "id").select(F.inline(spellings))
+def _spelling() -> Column:
+    """A line as a string with one character per word, on which ``levenshtein`` counts word edits."""
+    digits = F.concat(F.lit("000"), F.array_join(F.transform("words", lambda word: F.hex(word)), "000"))
+    return F.decode(F.unhex(digits), "UTF-32")
 
 
-def _verified(pairs: DataFrame, spellings: DataFrame, min_similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, spellings: DataFrame, edit_share: Decimal) -> DataFrame:
     spelled = lookup(pairs, spellings.toDF("id", "one"), "id")
     spelled = lookup(spelled, spellings.toDF("other", "two"), "other", like=pairs, spread_by=["id"])
     longer = F.greatest(F.length("one"), F.length("two"))
-    allowed = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7,6)"))).cast("int")
+    allowed = F.floor(longer * edit_share).cast("int")
     exactly = F.call_function("levenshtein", "one", "two", allowed) >= 0
     # The exact distance is quadratic, so long lines get the chance to pass on an upper bound first.
     surely = F.when(longer > _STRETCH_WORDS, _edits_by_stretch(F.col("one"), F.col("two")) <= allowed)

@@ -1,35 +1,46 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
-import xxhash
 
-from salescube.llm.corpus import document_key
-from salescube.llm.line_dedup import SIMHASH_BITS, block_masks, drop_duplicate_lines, hash_lines, remove_duplicate_lines
+from salescube.llm.line_dedup import drop_duplicate_lines, remove_duplicate_lines
 from salescube.runtime.actions import small_frame
 from tests.comparison import rows
 from tests.llm.brute_force import components, edit_distance
 from tests.llm.corpora import corpus_of, edited, prose
 
 
-def simhash(words: list[str]) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(words)]
-    return sum(1 << bit for bit in range(SIMHASH_BITS) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+def firsts_of(lines: list[str], percent: int = 80) -> set[int]:
+    """The first line of each group, from the edit distances of all pairs."""
+    links = [
+        (a, b)
+        for (a, one), (b, two) in combinations(enumerate(map(str.split, lines)), 2)
+        if 100 * edit_distance(one, two) <= (100 - percent) * max(len(one), len(two))
+    ]
+    return set(components(len(lines), links))
 
 
-def test_simhash_on_both_sides_of_what_a_lane_can_count(spark):
-    vocabulary = sorted(set(prose(random.Random(13), 9000).split()))
-    lines = [vocabulary[:size] * 2 for size in (1, 2, 3, 510, 511, 512, 3000)]
-    texts = corpus_of(spark, ["\n".join(map(" ".join, lines))]).withColumn("id", document_key())
-    assert rows(hash_lines(texts).select("number", "simhash")) == [*enumerate(map(simhash, lines))]
+def test_lines_at_the_threshold_go_and_those_one_edit_beyond_stay(spark):
+    draw, pairs = random.Random(13), []
+    for length in [*range(4, 42), 100, 600]:
+        for kind, edits in product(["replace", "insert", "delete"], {length // 5, length // 5 + 1, length // 4 + 1}):
+            words, new = ([prose(draw, 6).replace(" ", "") for _ in range(count)] for count in (length, edits))
+            changed = list(words)
+            # Evenly spread edits spoil the most runs of words.
+            for n in reversed(range(edits)):
+                at = (2 * n + 1) * length // (2 * edits)
+                changed[at : at + (kind != "insert")] = [] if kind == "delete" else [new[n]]
+            pairs.append([" ".join(words), " ".join(changed)])
+    result = remove_duplicate_lines(corpus_of(spark, map("\n".join, pairs)))
+    assert rows(result.select("doc_id", "n_removed")) == [(n, 2 - len(firsts_of(two))) for n, two in enumerate(pairs)]
 
 
-@pytest.mark.parametrize(("lines", "tables"), [(10, 4), (2 * 10**6, 10), (10**8, 15), (10**10, 35), (10**12, 84)])
-def test_close_hashes_agree_under_some_mask(lines, tables):
-    masks = block_masks(lines, 3)
-    assert len(masks) == tables
-    for bits in combinations(range(0, SIMHASH_BITS, 2), 3):
-        assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
+@pytest.mark.parametrize("percent", [0, 40, 60, 80, 100])
+def test_lines_of_few_different_words_at_any_similarity(spark, percent):
+    draw = random.Random(16)
+    lines = [" ".join(draw.choices("abcd"[: draw.randint(1, 4)], k=draw.randint(1, 16))) for _ in range(120)]
+    result = remove_duplicate_lines(corpus_of(spark, lines), min_similarity=percent / 100)
+    assert {row.doc_id for row in result.where("n_removed = 0").collect()} == firsts_of(lines, percent)
 
 
 @pytest.mark.parametrize("max_bucket", [1000, 2], ids=["pairs", "crowds"])
@@ -38,16 +49,12 @@ def test_one_line_of_each_connected_group_stays(large, max_bucket):
     for length, variants in [(70, 60), (100, 6), (12, 10), (300, 2)]:
         original = prose(draw, length)
         lines += [original, *(edited(draw, original, draw.randint(0, 2)) for _ in range(variants))]
-        # The same words in another order have the same SimHash, and must fail the verification.
+        # The same words in another order must not be linked.
         lines += [" ".join(draw.sample(original.split(), length)) for _ in range(4)]
         lines.append(lines[-1] + " " + lines[-1].split()[0])
     draw.shuffle(lines)
-    split = [line.split() for line in lines]
-    hashes = list(map(simhash, split))
-    close = [(a, b) for a, b in combinations(range(len(lines)), 2) if (hashes[a] ^ hashes[b]).bit_count() <= 3]
-    links = [(a, b) for a, b in close if 5 * edit_distance(split[a], split[b]) <= max(len(split[a]), len(split[b]))]
-    firsts = set(components(len(lines), links))
-    assert len(links) < len(close) and len(firsts) < len(set(lines)) - 10
+    firsts = firsts_of(lines)
+    assert len(firsts) < len(set(lines)) - 10
 
     pages = [range(start, min(start + 4, len(lines))) for start in range(0, len(lines), 4)]
     docs = corpus_of(large, ["\n".join(lines[n] for n in page) for page in pages])

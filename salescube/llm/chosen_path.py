@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +46,19 @@ def minhash(shingles: np.ndarray) -> bytes:
 
 
 def trees_for(threshold: float, recall: float, depth: int) -> int:
-    """How many trees keep a pair of the threshold's similarity together down to ``depth`` with that chance."""
+    """How many trees find a pair of the threshold's similarity at ``depth`` with that chance.
+
+    All trees read one sketch, so they are independent only once the pair's number of equal tokens is
+    given. The miss chance is averaged over that number; with too few, a leaf drops the pair anyway.
+    """
     certain, chance = divmod(1 / threshold, 1)
-    parted = 0.0
+    agreement, parted = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE, np.zeros(SKETCH_SIZE + 1)
     for _ in range(depth):
-        per_position = 1 - threshold * (1 - parted)
+        per_position = 1 - agreement * (1 - parted)
         parted = per_position**certain * (1 - chance + chance * per_position)
-    return max(1, math.ceil(math.log(1 - recall, parted))) if parted else 1
+    parted[: _least_agreement(threshold, recall)] = 1
+    chances = _agreement_chances(threshold)
+    return next(trees for trees in count(1) if np.dot(chances, parted**trees) <= 1 - recall)
 
 
 def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_size: int) -> DataFrame:
@@ -81,7 +87,7 @@ def neighbourhoods(sketches: DataFrame, threshold: float, recall: float, leaf_si
     rosters = members.where(is_leaf).groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     seats = rosters.select("ids").distinct().select(F.xxhash64("ids").alias("leaf"), F.explode("ids").alias("id"))
     seated = seats.join(sketches, "id").withColumn("rank", F.xxhash64("id"))
-    compare = partial(_compare_sketches, _least_agreement(threshold))
+    compare = partial(_compare_sketches, _least_agreement(threshold, recall))
     alike = map_groups(seated, "leaf", compare, f"node long, leader long, id {KEY}")
     return _merge_overlapping(stored(alike.union(members.where(~is_leaf).select(alike.columns))))
 
@@ -129,13 +135,18 @@ def _descend(threshold: float, levels: int, batch: pa.RecordBatch) -> tuple:
     return nodes.view(np.int64), batch["id"].take(rows)
 
 
-def _least_agreement(threshold: float) -> int:
-    """The number of equal tokens below which a pair at the threshold practically never falls."""
-    chances = (
+def _agreement_chances(threshold: float) -> list[float]:
+    """The chance of each number of equal tokens in the sketches of a pair at the threshold."""
+    return [
         math.comb(SKETCH_SIZE, equal) * threshold**equal * (1 - threshold) ** (SKETCH_SIZE - equal)
         for equal in range(SKETCH_SIZE + 1)
-    )
-    return sum(total <= _SKETCH_MISS for total in accumulate(chances))
+    ]
+
+
+def _least_agreement(threshold: float, recall: float) -> int:
+    """The number of equal tokens below which a pair at the threshold practically never falls."""
+    allowed = min(_SKETCH_MISS, (1 - recall) / 2)
+    return sum(total <= allowed for total in accumulate(_agreement_chances(threshold)))
 
 
 def _compare_sketches(least: int, leaves: pa.RecordBatch) -> tuple:

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from salescube.llm.chosen_path import trees_for
+from salescube.llm.chosen_path import SKETCH_SIZE, _descend, trees_for
 from salescube.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
@@ -16,6 +18,27 @@ def test_more_recall_more_depth_and_lower_thresholds_take_more_trees():
     assert trees[0] == 1 and trees == sorted(set(trees))
 
 
+def test_deep_trees_over_one_sketch_reach_the_recall():
+    draw, pairs, depth, recall = np.random.default_rng(17), 4000, 18, 0.99
+    one = draw.integers(1 << 16, size=(pairs, SKETCH_SIZE), dtype=np.uint16)
+    other = one ^ (draw.random(one.shape) >= 0.75)
+    # Each pair has trees of its own, so only its two documents can meet in a node.
+    ids = np.repeat(np.arange(pairs), trees_for(0.75, recall, depth))
+    nodes = np.arange(len(ids)) + 1
+
+    def children(tokens):
+        present = pa.ListArray.from_arrays(np.searchsorted(ids, np.arange(pairs + 1)), nodes)
+        batch = pa.record_batch({"id": np.arange(pairs), "sketch": [row.tobytes() for row in tokens], "nodes": present})
+        return _descend(0.75, 1, batch)
+
+    for _ in range(depth):
+        (reached, owners), (rivals, _) = children(one), children(other)
+        nodes, ids = reached[reached == rivals], owners.to_numpy()[reached == rivals]
+    missed = pairs - len(set(ids))
+    expected = pairs * (1 - recall)
+    assert missed <= expected + 3 * expected**0.5
+
+
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     draw = random.Random(10)
     originals = [prose(draw, 44) for _ in range(600)]

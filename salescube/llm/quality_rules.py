@@ -52,7 +52,7 @@ def apply_quality_rules(
     min_words: int = 20,
     max_repeated_percent: int = 30,
     band_width: float = 1.5,
-    tolerance: float = 3.0,
+    tolerance: float = 1.0,
 ) -> DataFrame:
     """One verdict per input row; of the input's columns only ``doc_id`` and ``lang`` are kept.
 

@@ -94,3 +94,12 @@ def test_bands_keep_good_documents_and_reject_many_bad_ones(spark, medium_data):
     labelled = judged.join(read_table(spark, medium_data, "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.7
+
+
+def test_most_pipe_separated_lists_are_rejected(spark, big_data):
+    docs = read_table(spark, big_data, "documents")
+    lists = docs.where("regexp_count(text, '[|]') >= 10 + regexp_count(text, '[#*$%&<>]')").select("doc_id")
+    junk = lists.join(read_table(spark, big_data, "labels").where("quality = 0"), "doc_id")
+    judged = apply_quality_rules(docs).where("NOT base_failed").join(junk, "doc_id", "left_semi")
+    kept = [row.kept for row in judged.collect()]
+    assert len(kept) > 100 and sum(kept) < len(kept) / 2

@@ -1,8 +1,10 @@
 import random
+from decimal import Decimal
 from itertools import combinations, product
 
 import pytest
 
+from salescube.llm import line_dedup
 from salescube.llm.line_dedup import drop_duplicate_lines, remove_duplicate_lines
 from salescube.runtime.actions import small_frame
 from tests.comparison import rows
@@ -85,3 +87,26 @@ def test_very_long_document_with_candidates_on_every_line(spark):
     echoes = [f"{line} {line.split()[0]}" for line in lines]
     [row] = remove_duplicate_lines(corpus_of(spark, ["\n".join(lines + echoes)])).collect()
     assert row.text == "\n".join(lines)
+
+
+def test_lines_that_repeat_their_words_are_not_all_compared(spark, monkeypatch):
+    draw, verified, verify = random.Random(18), [], line_dedup._verified
+    # Made up for the test: junk that says each word eight times. All its lines have six words in common.
+    words = [[*"abcdef", *(prose(draw, 6).replace(" ", "") for _ in range(14))] for _ in range(80)]
+    lines = [" ".join(word for word in draw.sample(own, len(own)) for _ in range(8)) for own in words]
+    lines.append(edited(draw, lines[0], 30))
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    assert rows(remove_duplicate_lines(corpus_of(spark, lines)).where("n_removed > 0").select("doc_id")) == [(80,)]
+    assert sum(verified) < len(lines)
+
+
+def test_lines_that_share_many_crowded_buckets_meet_once(spark):
+    seats = [(group, line, 10, [0] * line_dedup._BITMAP_LONGS) for group in range(30) for line in range(20)]
+    crowds = small_frame(spark, seats, "group long, id long, length int, bitmap array<long>")
+    pairs = line_dedup._unsettled_pairs(crowds, small_frame(spark, [], "node long, component long"), Decimal("0.2"))
+    assert sorted(tuple(sorted(pair)) for pair in rows(pairs.select("id", "other"))) == [*combinations(range(20), 2)]

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from salescube.llm import chosen_path
 from salescube.llm.chosen_path import SKETCH_SIZE, _descend, trees_for
 from salescube.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from salescube.runtime.actions import small_frame
@@ -65,3 +66,19 @@ def test_exactly_one_row_of_each_group_stays(spark):
     given = [(2, "a b"), (1, "A  B"), (1, "A  B"), (None, "a b"), (1, "other"), (None, "alone"), (3, None), (4, "")]
     docs = small_frame(spark, given, "doc_id long, text string")
     assert rows(drop_near_duplicates(docs)) == [(None, "alone"), (1, "A  B"), (1, "other"), (3, None), (4, "")]
+
+
+def test_only_pages_of_a_template_pay_for_deep_trees(spark, monkeypatch):
+    draw, planted, branch = random.Random(19), [], chosen_path._branch
+    passage = prose(draw, 60)
+    pages = [f"{passage} {prose(draw, draw.randint(5, 60))}" for _ in range(40)]
+    texts = pages + [prose(draw, 40) for _ in range(300)]
+
+    def counting(frontier, *others):
+        planted.append(frontier.where(f"id.doc_id >= {len(pages)}").selectExpr("sum(size(nodes))").first()[0] or 0)
+        return branch(frontier, *others)
+
+    monkeypatch.setattr(chosen_path, "_branch", counting)
+    result = find_near_duplicates(corpus_of(spark, texts), leaf_size=4)
+    assert rows(result.drop("kept")) == ordered(brute_force.near_dedup([*enumerate(texts)]))
+    assert len(planted) > 1 and sum(planted) <= 300 * trees_for(0.75, 0.99995, 3)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salescube.functions.dates import sale_period
 from salescube.functions.labels import VARIANT_KINDS, sales_channel, type_of_kind, with_names
 from salescube.functions.measures import COUNTED_MEASURES, sale_measures, sale_totals, scale_measures
-from salescube.operators.joins import lookup
+from salescube.operators.joins import lookup, with_true_size
 from salescube.operators.lattice import Lattice
 from salescube.runtime.sizing import is_small
 from salescube.sources.source import Source, SourceLike, open_source, scan_table
@@ -108,12 +108,12 @@ def join_product(sales: DataFrame, source: Source) -> DataFrame:
 
 def join_employee_store(sales: DataFrame, source: Source) -> DataFrame:
     """The sales whose employee exists, with the employee's ``store_id``."""
-    return join_to_sales(sales, source, employee_store(source), "employee_id")
+    return join_to_sales(sales, source, with_true_size(employee_store(source)), "employee_id")
 
 
 def join_channel(sales: DataFrame, source: Source) -> DataFrame:
     """Add ``channel_key``. Several logins never multiply a sale."""
-    flagged = join_to_sales(sales, source, login_holders(source), "customer_id", "left")
+    flagged = join_to_sales(sales, source, with_true_size(login_holders(source)), "customer_id", "left")
     return flagged.withColumn("channel_key", sales_channel(F.col("has_login"))).drop("has_login")
 
 
@@ -128,7 +128,7 @@ def measured(sales: DataFrame) -> DataFrame:
 
 def typed_sales(source: Source) -> DataFrame:
     """The measured sales whose product exists, once per ``type_key``, with ``category_id``."""
-    products = join_product_type(product_category(source), source)
+    products = with_true_size(join_product_type(product_category(source), source))
     return measured(join_to_sales(source["sale_records"], source, products, "product_id"))
 
 

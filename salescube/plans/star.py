@@ -12,6 +12,7 @@ from salescube.functions.labels import sales_channel
 from salescube.functions.measures import MEASURES, round_measures, sums
 from salescube.operators.constraints import Tables
 from salescube.operators.cube import full_cube
+from salescube.operators.joins import with_true_size
 from salescube.operators.keys import key_map, lookup_keys
 from salescube.operators.lattice import GID, Lattice
 from salescube.plans.dimensions import CATEGORY, CUSTOMER, DIMENSIONS, EMPLOYEE, STORE, Dimension, dimensions_named
@@ -82,7 +83,8 @@ def base_fact(source: Source, dimensions: Tables) -> DataFrame:
     """One row each time a sale counts, under the keys of ``dimensions``; null where a member is missing.
 
     Keys are attached to products, employees and customers first, so the sales are joined three
-    times rather than once per dimension.
+    times rather than once per dimension. Both sides of those joins hold only what the fact needs, so
+    the keys can be broadcast long after their tables cannot, and sales that must be shuffled are narrow.
     """
 
     def keys(dimension: Dimension) -> DataFrame:
@@ -93,9 +95,10 @@ def base_fact(source: Source, dimensions: Tables) -> DataFrame:
     employees = lookup_keys(employee_store(source), {"employee_id": mapped, "store_id": keys(STORE)})
     customers = keys(CUSTOMER).join(login_holders(source), "customer_id", "full")
 
-    sales = join_to_sales(source["sale_records"], source, products, "product_id")
-    sales = join_to_sales(sales, source, employees, "employee_id")
-    sales = join_to_sales(sales, source, customers, "customer_id", "left")
+    sales = source["sale_records"].drop("sale_id").withColumn("sold_at", F.trunc("sold_at", "month"))
+    sales = join_to_sales(sales, source, with_true_size(products.drop("category_id")), "product_id")
+    sales = join_to_sales(sales.drop("product_id"), source, with_true_size(employees.drop("store_id")), "employee_id")
+    sales = join_to_sales(sales.drop("employee_id"), source, with_true_size(customers), "customer_id", "left")
     return project_fact(measured(sales).withColumn("channel_key", sales_channel(F.col("has_login"))))
 
 

@@ -11,11 +11,12 @@ from salescube.functions.dates import month_number, year_and_month
 from salescube.functions.labels import with_names
 from salescube.functions.measures import ratio, sums, to_cents
 from salescube.operators.cube import cube
-from salescube.operators.joins import lookup
+from salescube.operators.joins import lookup, with_true_size
 from salescube.operators.lattice import GID
 from salescube.operators.timelines import fill_periods
 from salescube.plans.sales import counted_sales, natural_lattice
 from salescube.runtime.scratch import materialize
+from salescube.runtime.sizing import task_count
 from salescube.sources.source import SourceLike, open_source
 
 _DIMENSIONS = ("type_key", "category_id", "store_id", "channel_key")
@@ -23,6 +24,8 @@ _MEASURES = ("sale_count", "amount", "squares")
 
 # Every cell borrows this many of the chain's average sales, which widens the limits of thin cells.
 _BORROWED_SALES = 2
+# Bytes that the months take while they are sorted, empty ones included, per byte of stored cells.
+_FILLED_GROWTH = 80
 
 
 def unusual_cube_cells(
@@ -41,16 +44,22 @@ def unusual_cube_cells(
     cannot move. ``expected_amount`` is the nearest amount in the range of those predictions, and
     ``score`` the departure from it in standard deviations.
     """
-    months = materialize(_with_history(spark, source, list(dimensions), history_months))
+    history = _with_history(spark, source, list(dimensions), history_months)
 
     # More predictions can only shrink a departure, so just the cells that depart from the chain need them.
-    suspects = materialize(months.where(F.abs(_score(F.col("usual") * F.col("chain_growth"))) >= threshold))
-    parents = F.explode(_parents(dimensions)).alias("parent")
-    families = materialize(suspects.select(parents).distinct())
-    siblings = months.select("*", parents)
-    growths = materialize(_growth_by_parent(lookup(siblings, families, "parent", "left_semi")))
+    # Of all others, only what they tell about their siblings is stored.
+    departs = F.abs(_score(F.col("usual") * F.col("chain_growth"))) >= threshold
+    as_sibling = *dimensions, "period", F.col("amount").cast("double"), "usual", "sale_square"
+    months = materialize(history.select(*as_sibling, F.when(departs, F.struct(*history.columns)).alias("suspect")))
+    suspects = materialize(months.where("suspect.period IS NOT NULL").select("suspect.*"))
+
+    def with_parents(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("parent", F.explode(_parents(dimensions))).where("parent IS NOT NULL")
+
+    families = materialize(with_parents(suspects).select("parent").distinct())
+    growths = materialize(_growth_by_parent(with_parents(months.drop("suspect")), families))
     ranges = (
-        lookup(suspects.select(F.struct("*").alias("cell"), parents), growths, "parent")
+        lookup(with_parents(suspects.withColumn("cell", F.struct("*"))).select("cell", "parent"), growths, "parent")
         .groupBy("cell")
         .agg(F.min("least").alias("least"), F.max("most").alias("most"))
         .selectExpr("cell.*", "least(least, cell.chain_growth) AS least", "greatest(most, cell.chain_growth) AS most")
@@ -86,8 +95,9 @@ def _with_history(spark: SparkSession, source: SourceLike, dimensions: list[str]
         _growth(amount, F.avg(amount).over(past)).alias("chain_growth"),
         F.coalesce(ratio(F.sum("squares").over(past), F.sum("sale_count").over(past)), F.lit(0.0)).alias("sale_square"),
     )
+    filled = fill_periods(cells.where(~is_chain), dimensions, "period", _MEASURES, task_count(cells, _FILLED_GROWTH))
     # The chain has one row per calendar month.
-    series = fill_periods(cells.where(~is_chain), dimensions, "period", _MEASURES).join(F.broadcast(chain), "period")
+    series = filled.join(F.broadcast(chain), "period")
 
     def mean(value: Column) -> Column:
         return F.try_divide(F.sum(value).over(earlier(*dimensions)), "history")
@@ -98,25 +108,49 @@ def _with_history(spark: SparkSession, source: SourceLike, dimensions: list[str]
 
 
 def _parents(dimensions: Sequence[str]) -> Column:
-    """A cell's direct parents in its month, each with the dimension along which the cell has its siblings."""
+    """Per dimension, a cell's direct parent in its month with the dimension's name; null if it is not grouped."""
 
     def parent(along: str) -> Column:
         members = [F.when(F.lit(name != along), F.col(name)).alias(name) for name in dimensions]
         return F.when(F.col(along).isNotNull(), F.struct(F.lit(along).alias("along"), "period", *members))
 
-    return F.array_compact(F.array(*map(parent, dimensions)))
+    return F.array(*map(parent, dimensions))
 
 
-def _growth_by_parent(siblings: DataFrame) -> DataFrame:
-    """The ``least`` and the ``most`` of each parent's own growth and its children's median growth.
+def _growth_by_parent(siblings: DataFrame, families: DataFrame) -> DataFrame:
+    """The ``least`` and the ``most`` of each chosen parent's own growth and its children's median growth.
 
     A thin child votes for little change. Of two middle votes, the one nearer to no change is the median.
+    The votes are first counted in bands, so that only those of the middle bands need to be shuffled.
     """
-    amount, borrowed = F.col("amount").cast("double"), _BORROWED_SALES * F.sqrt("sale_square")
-    vote = _growth(amount + borrowed, F.col("usual") + borrowed)
-    median = F.least(F.greatest(F.lit(1.0), F.percentile_approx(vote, 0.5)), -F.percentile_approx(-vote, 0.5))
-    growths = median, _growth(F.sum(amount), F.sum("usual"))
-    return siblings.groupBy("parent").agg(F.least(*growths).alias("least"), F.greatest(*growths).alias("most"))
+    borrowed, change = _BORROWED_SALES * F.sqrt("sale_square"), F.col("vote") - 1
+    votes = siblings.withColumn("vote", _growth(F.col("amount") + borrowed, F.col("usual") + borrowed))
+    votes = votes.withColumn("band", F.signum(change) * F.ceil(4 * F.log1p(100 * F.abs(change))))
+
+    def before(order: str) -> Column:
+        return F.sum("votes").over(Window.partitionBy("parent").orderBy(order)) - F.col("votes")
+
+    holds_middle = F.expr("votes > 0 AND 2 * below <= voters AND 2 * (below + votes) >= voters")
+    bands = lookup(votes, families, "parent", "left_semi").groupBy("parent", "band")
+    bands = bands.agg(F.count("vote").alias("votes"), *sums(["amount", "usual"]))
+    bands = bands.withColumns({"below": before("band"), "voters": F.sum("votes").over(Window.partitionBy("parent"))})
+    parents = materialize(
+        bands.groupBy("parent", "voters").agg(
+            F.min(F.when(holds_middle, F.col("band"))).alias("first_band"),
+            F.max(F.when(holds_middle, F.col("band"))).alias("last_band"),
+            F.min(F.when(holds_middle, F.col("below"))).alias("skipped"),
+            _growth(F.sum("amount"), F.sum("usual")).alias("growth"),
+        )
+    )
+
+    wanted = with_true_size(parents.select("parent", "first_band", "last_band"))
+    central = lookup(votes, wanted, "parent").where("band BETWEEN first_band AND last_band")
+    central = central.groupBy("parent", "vote").agg(F.count("*").alias("votes")).join(parents, "parent")
+    middle = central.withColumn("below", F.col("skipped") + before("vote")).where(holds_middle)
+    medians = middle.groupBy("parent").agg(F.expr("least(greatest(1D, min(vote)), max(vote)) AS median"))
+    growths = F.coalesce("median", F.lit(1.0)), F.col("growth")
+    judged = parents.join(medians, "parent", "left")
+    return judged.select("parent", F.least(*growths).alias("least"), F.greatest(*growths).alias("most"))
 
 
 def _growth(amount: Column, usual: Column) -> Column:

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from salescube.functions.measures import sums
 
 
-def fill_periods(totals: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str]) -> DataFrame:
+def fill_periods(
+    totals: DataFrame, keys: Sequence[str], period: str, measures: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Give each key a row for every numbered period from its first to the last of any key; gaps hold zeros.
 
-    ``totals`` has one row per key and period, and is read twice.
+    ``totals`` has one row per key and period, and is read twice. Where the gaps far outnumber its rows,
+    give the number of ``tasks`` that should share the result.
     """
     last = totals.agg(F.max(period)).first()[0] or 0
+    if tasks:
+        totals = totals.repartition(tasks, *keys)
     following = F.lead(period, 1, last + 1).over(Window.partitionBy(*keys).orderBy(period))
     spans = totals.withColumns({"_from": F.col(period), "_until": following - 1})
     is_own = F.col(period) == F.col("_from")

@@ -19,14 +19,18 @@ from pyspark.sql.types import DecimalType
 
 from salescube.functions.measures import sums
 from salescube.operators.lattice import GID, Lattice
+from salescube.operators.skew import pieces_per_key
 from salescube.runtime.actions import stack
-from salescube.runtime.sizing import task_count
+from salescube.runtime.scratch import materialize
+from salescube.runtime.sizing import is_scan, is_small, task_count, tasks_to_hold
 
 Groupings = Iterable[Iterable[str]]
 
 _MONEY_SCALE = 4
 # Bytes of hash table, roughly, per grouping, column and byte of Parquet input.
 _MEMORY_PER_VALUE = 0.75
+# Bytes of hash table, roughly, per cell and column.
+_MEMORY_PER_FIELD = 16
 # Bytes that a grouping takes when stored, roughly, per byte of Parquet input.
 _STORED_PER_GROUPING = 0.1
 _WRITTEN_PER_TASK = 1 << 30
@@ -94,6 +98,9 @@ def aggregate_cells(
     holds all that its coarser cells need, so these are aggregated where they lie. Groupings that
     differ only in a determined dimension are copies of one another and are not aggregated at all.
 
+    A large fact is measured first. Where the first aggregation would not even halve a family's rows, they
+    go straight to their blocks, in one shuffle instead of two; only those of hot blocks are still combined.
+
     ``extras`` names further columns, each with an aggregate that accepts its own output. ``keep_block``
     is given a window over a block and may rule out all its cells before they are made.
     """
@@ -104,23 +111,28 @@ def aggregate_cells(
 
     fact, terms, restored = _as_machine_numbers(fact.withColumn(GID, F.lit(0)), measures)
     aggregates = [*sums(terms), *(aggregate(name).alias(name) for name, aggregate in (extras or {}).items())]
+    keys = [*lattice.dimensions, GID]
+    fact = fact.select(*keys, *terms, *(extras or ()))
 
-    def roll_up(rows: DataFrame, targets: Mapping[int, Sequence[int]]) -> DataFrame:
-        copied, keys = fan_out(rows, lattice, targets), [*lattice.dimensions, GID]
-        return copied.groupBy(*keys).agg(*aggregates) if aggregates else copied.select(*keys).distinct()
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
     if len(copies) <= 2 * len(members):
         # Shuffling so few groupings once is cheaper than shuffling their families twice.
-        cells = roll_up(fact, {0: list(copies)})
+        cells = combine(fan_out(fact, lattice, {0: list(copies)}))
     else:
-        finest = roll_up(fact, {0: list(members)})
-        tasks = task_count(fact, growth=_MEMORY_PER_VALUE * len(copies) * len(finest.columns))
+        if lattice.large and not is_small(fact):
+            finest, most_cells = _family_rows(fact if is_scan(fact) else materialize(fact), lattice, members, combine)
+            tasks = tasks_to_hold(fact.sparkSession, _MEMORY_PER_FIELD * most_cells * len(finest.columns))
+        else:
+            finest = combine(fan_out(fact, lattice, {0: list(members)}))
+            tasks = task_count(fact, growth=_MEMORY_PER_VALUE * len(copies) * len(finest.columns))
         block = lattice.large or lattice.dimensions
         blocks = finest.repartitionByRange(tasks, *block) if clustered else finest.repartition(tasks, *block)
         blocks = blocks.sortWithinPartitions(GID, *block)
         if keep_block and lattice.large:
             blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(GID, *block))).where("_keep")
-        cells = roll_up(blocks, members)
+        cells = combine(fan_out(blocks, lattice, members))
         if clustered:
             # A task writes one file for each grouping that it has cells of.
             cells = cells.coalesce(task_count(fact, _STORED_PER_GROUPING * len(gids), _WRITTEN_PER_TASK))
@@ -129,6 +141,28 @@ def aggregate_cells(
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))
 
 
+def _family_rows(
+    fact: DataFrame, lattice: Lattice, members: Mapping[int, Sequence[int]], combine: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
+    """Rows that add up to each family's finest grouping, and about how many cells all families can have.
+
+    The estimates only steer which rows are combined early; every row is passed on in one way or the other.
+    """
+    estimates = (F.approx_count_distinct(F.xxhash64(F.lit(0), *lattice.grouped(gid))) for gid in members)
+    rows, *distinct = fact.agg(F.count("*"), *estimates).first()
+    sizes = dict(zip(members, distinct))
+    most_cells = sum(sizes[gid] * len(family) for gid, family in members.items())
+
+    copied = fan_out(fact, lattice, {0: list(members)})
+    sparse = [gid for gid, size in sizes.items() if 2 * size > rows]
+    if not sparse:
+        return combine(copied), most_cells
+    direct = F.col(GID).isin(sparse)
+    if (pieces := pieces_per_key(copied.where(direct), lattice.large)) is not None:
+        direct &= pieces == 1
+    return stack([combine(copied.where(~direct)), copied.where(direct)]), most_cells
+
+
 def _as_machine_numbers(fact: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, list[str], dict[str, Column]]:
     """Split money into whole units and a fraction, two integers that sum exactly and much faster.
 

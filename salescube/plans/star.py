@@ -25,6 +25,7 @@ from salescube.plans.sales import (
     product_category,
 )
 from salescube.runtime.actions import side_by_side
+from salescube.runtime.sizing import is_small
 from salescube.sources.source import Source, SourceLike, open_source
 from salescube.tables import Field, ForeignKey, Table, decimal, integer, optional
 
@@ -110,7 +111,7 @@ def project_fact(sales: DataFrame) -> DataFrame:
 
 def sales_cube(fact: DataFrame, gids: Sequence[int], clustered: bool = False) -> DataFrame:
     """The rounded cells of some groupings of the base fact, in the stored layout."""
-    if 0 in gids:
+    if 0 in gids and is_small(fact):
         # Every family of groupings then starts from the finest cells, which are fewer than the sales.
         fact = fact.groupBy(*KEY_LATTICE.dimensions).agg(*sums(MEASURES))
     cells = full_cube(fact, KEY_LATTICE, MEASURES, map(KEY_LATTICE.grouped, gids), clustered)

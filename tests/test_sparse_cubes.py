@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from salescube.operators.compact_cubes import closed_cube
 from salescube.operators.cube import cube
 from salescube.runtime.actions import small_frame
 from tests.comparison import rows
@@ -35,3 +36,10 @@ def cells_after_one_shuffle(large, fact, build) -> list[tuple]:
 def test_cube(large, fact):
     cells = cells_after_one_shuffle(large, fact, lambda given: cube(given, HINTED, MEASURES))
     assert cells == totalled(brute_force(fact))
+
+
+def test_closed_cube(spark, large, fact):
+    def build(given):
+        return closed_cube(given, HINTED, MEASURES)
+
+    assert cells_after_one_shuffle(large, fact, build) == rows(build(small_frame(spark, fact, SCHEMA)))

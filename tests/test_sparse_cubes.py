@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from salescube.operators.compact_cubes import closed_cube
+from salescube.operators.compact_cubes import closed_cube, iceberg_cube
 from salescube.operators.cube import cube
 from salescube.runtime.actions import small_frame
 from tests.comparison import rows
@@ -43,3 +43,8 @@ def test_closed_cube(spark, large, fact):
         return closed_cube(given, HINTED, MEASURES)
 
     assert cells_after_one_shuffle(large, fact, build) == rows(build(small_frame(spark, fact, SCHEMA)))
+
+
+def test_iceberg_cube(large, fact):
+    cells = cells_after_one_shuffle(large, fact, lambda given: iceberg_cube(given, HINTED, MEASURES, "n", 4))
+    assert cells == [cell for cell in totalled(brute_force(fact)) if cell[5] >= 4]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -26,6 +26,8 @@ from salescube.runtime.sizing import is_scan, is_small, task_count, tasks_to_hol
 
 Groupings = Iterable[Iterable[str]]
 
+_ROUTE = "_route"
+_ROUTES_PER_TASK = 64
 _MONEY_SCALE = 4
 # Bytes of hash table, roughly, per grouping, column and byte of Parquet input.
 _MEMORY_PER_VALUE = 0.75
@@ -100,6 +102,7 @@ def aggregate_cells(
 
     A large fact is measured first. Where the first aggregation would not even halve a family's rows, they
     go straight to their blocks, in one shuffle instead of two; only those of hot blocks are still combined.
+    Such families with a large dimension in common share one copy of each row, sent to that member's task.
 
     ``extras`` names further columns, each with an aggregate that accepts its own output. ``keep_block``
     is given a window over a block and may rule out all its cells before they are made.
@@ -115,24 +118,24 @@ def aggregate_cells(
     fact = fact.select(*keys, *terms, *(extras or ()))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
+        by = [*keys, *_route_of(rows)]
+        return rows.groupBy(*by).agg(*aggregates) if aggregates else rows.select(*by).distinct()
 
     if len(copies) <= 2 * len(members):
         # Shuffling so few groupings once is cheaper than shuffling their families twice.
         cells = combine(fan_out(fact, lattice, {0: list(copies)}))
     else:
+        block = lattice.large or lattice.dimensions
         if lattice.large and not is_small(fact):
-            finest, most_cells = _family_rows(fact if is_scan(fact) else materialize(fact), lattice, members, combine)
-            tasks = tasks_to_hold(fact.sparkSession, _MEMORY_PER_FIELD * most_cells * len(finest.columns))
+            blocks = _family_blocks(fact if is_scan(fact) else materialize(fact), lattice, members, combine, clustered)
         else:
             finest = combine(fan_out(fact, lattice, {0: list(members)}))
             tasks = task_count(fact, growth=_MEMORY_PER_VALUE * len(copies) * len(finest.columns))
-        block = lattice.large or lattice.dimensions
-        blocks = finest.repartitionByRange(tasks, *block) if clustered else finest.repartition(tasks, *block)
-        blocks = blocks.sortWithinPartitions(GID, *block)
+            blocks = _deal(finest, tasks, block, clustered)
+        blocks = blocks.sortWithinPartitions(place := [GID, *block, *_route_of(blocks)])
         if keep_block and lattice.large:
-            blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(GID, *block))).where("_keep")
-        cells = combine(fan_out(blocks, lattice, members))
+            blocks = blocks.withColumn("_keep", keep_block(Window.partitionBy(*place))).where("_keep")
+        cells = combine(fan_out(blocks, lattice, members)).drop(_ROUTE)
         if clustered:
             # A task writes one file for each grouping that it has cells of.
             cells = cells.coalesce(task_count(fact, _STORED_PER_GROUPING * len(gids), _WRITTEN_PER_TASK))
@@ -141,26 +144,68 @@ def aggregate_cells(
     return fan_out(cells, lattice, copies).where(null_bits(lattice) == F.col(GID))
 
 
-def _family_rows(
-    fact: DataFrame, lattice: Lattice, members: Mapping[int, Sequence[int]], combine: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, int]:
-    """Rows that add up to each family's finest grouping, and about how many cells all families can have.
+def _family_blocks(
+    fact: DataFrame,
+    lattice: Lattice,
+    members: Mapping[int, Sequence[int]],
+    combine: Callable[[DataFrame], DataFrame],
+    clustered: bool,
+) -> DataFrame:
+    """Rows that add up to each family's finest grouping, each block in one task that has room for its cells.
 
-    The estimates only steer which rows are combined early; every row is passed on in one way or the other.
+    The estimates only steer how rows get there; every row is passed on in one way or another.
     """
     estimates = (F.approx_count_distinct(F.xxhash64(F.lit(0), *lattice.grouped(gid))) for gid in members)
     rows, *distinct = fact.agg(F.count("*"), *estimates).first()
     sizes = dict(zip(members, distinct))
     most_cells = sum(sizes[gid] * len(family) for gid, family in members.items())
+    tasks = tasks_to_hold(fact.sparkSession, _MEMORY_PER_FIELD * most_cells * len(fact.columns))
 
     copied = fan_out(fact, lattice, {0: list(members)})
     sparse = [gid for gid, size in sizes.items() if 2 * size > rows]
     if not sparse:
-        return combine(copied), most_cells
+        return _deal(combine(copied), tasks, lattice.large, clustered)
     direct = F.col(GID).isin(sparse)
     if (pieces := pieces_per_key(copied.where(direct), lattice.large)) is not None:
         direct &= pieces == 1
-    return stack([combine(copied.where(~direct)), copied.where(direct)]), most_cells
+
+    # A row that travels for several families has a negative gid until it arrives.
+    shared, families = [], F.array(GID)
+    for tag, (name, gids) in enumerate([] if clustered else _common_dimensions(lattice, sparse), start=1):
+        pieces = pieces_per_key(fact, [name], tasks)
+        fits = F.lit(True) if pieces is None else pieces == 1
+        carried = fan_out(fact.where(fits), lattice, {0: [reduce(operator.and_, gids)]})
+        shared.append(_routed(carried, [name], tasks).withColumn(GID, F.lit(-tag)))
+        families = F.when(F.col(GID) == -tag, F.lit(gids)).otherwise(families)
+        copied = copied.where(~(F.col(GID).isin(gids) & fits))
+    single = stack([combine(copied.where(~direct)), copied.where(direct)])
+    if not shared:
+        return _deal(single, tasks, lattice.large, clustered)
+    arrived = stack([_routed(single, lattice.large, tasks), *shared]).repartition(tasks, _ROUTE)
+    return _blank(arrived.withColumn(GID, F.explode(families)), lattice, lattice.dimensions)
+
+
+def _common_dimensions(lattice: Lattice, gids: Sequence[int]) -> Iterator[tuple[str, list[int]]]:
+    """Large dimensions, each with several groupings that show it. No grouping is listed twice."""
+    showing = {name: [gid for gid in gids if name in lattice.grouped(gid)] for name in lattice.large}
+    # A determined dimension has fewer members, so more of them would be too hot for one task.
+    for name in sorted(showing, key=lambda name: (name in lattice.determined_by, -len(showing[name]))):
+        if len(shown := [gid for gid in gids if gid in showing[name]]) > 1:
+            gids = [gid for gid in gids if gid not in shown]
+            yield name, shown
+
+
+def _deal(rows: DataFrame, tasks: int, block: Sequence[str], clustered: bool) -> DataFrame:
+    return rows.repartitionByRange(tasks, *block) if clustered else rows.repartition(tasks, *block)
+
+
+def _routed(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    return rows.withColumn(_ROUTE, F.pmod(F.xxhash64(*by), F.lit(_ROUTES_PER_TASK * tasks)))
+
+
+def _route_of(rows: DataFrame) -> list[str]:
+    """The column by which rows were dealt, if any. All rows of a cell agree in it, and naming it spares a shuffle."""
+    return [_ROUTE] if _ROUTE in rows.columns else []
 
 
 def _as_machine_numbers(fact: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, list[str], dict[str, Column]]:
@@ -190,8 +235,11 @@ def fan_out(cells: DataFrame, lattice: Lattice, targets: Mapping[int, Sequence[i
         return cells
     table = json.dumps([list(targets.get(source, ())) for source in range(max(targets) + 1)])
     copied = cells.withColumn(GID, F.explode(F.get(F.from_json(F.lit(table), "array<array<int>>"), F.col(GID))))
-    affected = lattice.grouped(lattice.total - blanked)
-    return copied.withColumns({d: F.expr(f"if({GID} & {lattice.bits([d])} = 0, `{d}`, NULL)") for d in affected})
+    return _blank(copied, lattice, lattice.grouped(lattice.total - blanked))
+
+
+def _blank(cells: DataFrame, lattice: Lattice, affected: Sequence[str]) -> DataFrame:
+    return cells.withColumns({d: F.expr(f"if({GID} & {lattice.bits([d])} = 0, `{d}`, NULL)") for d in affected})
 
 
 def null_bits(lattice: Lattice) -> Column:

@@ -48,3 +48,12 @@ def test_closed_cube(spark, large, fact):
 def test_iceberg_cube(large, fact):
     cells = cells_after_one_shuffle(large, fact, lambda given: iceberg_cube(given, HINTED, MEASURES, "n", 4))
     assert cells == [cell for cell in totalled(brute_force(fact)) if cell[5] >= 4]
+
+
+def test_families_with_a_common_dimension_share_one_copy_of_the_fact(spark, large, fact):
+    def cells_in(session):
+        return rows(closed_cube(small_frame(session, fact, SCHEMA), HINTED, MEASURES))
+
+    cells = []
+    assert shuffled_rows(large, lambda: cells.extend(cells_in(large))) < 1.9 * SIZE
+    assert cells == cells_in(spark)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from salescube.functions.labels import sales_channel
-from salescube.functions.measures import MEASURES, round_measures, sums
+from salescube.functions.measures import MEASURES, round_measures, sale_totals, sums
 from salescube.operators.constraints import Tables
 from salescube.operators.cube import full_cube
 from salescube.operators.joins import with_true_size
@@ -17,6 +17,7 @@ from salescube.operators.keys import key_map, lookup_keys
 from salescube.operators.lattice import GID, Lattice
 from salescube.plans.dimensions import CATEGORY, CUSTOMER, DIMENSIONS, EMPLOYEE, STORE, Dimension, dimensions_named
 from salescube.plans.sales import (
+    distinct_keys,
     employee_store,
     join_product_type,
     join_to_sales,
@@ -24,7 +25,8 @@ from salescube.plans.sales import (
     measured,
     product_category,
 )
-from salescube.runtime.actions import side_by_side
+from salescube.runtime.actions import side_by_side, stack
+from salescube.runtime.scratch import materialize
 from salescube.runtime.sizing import is_small
 from salescube.sources.source import Source, SourceLike, open_source
 from salescube.tables import Field, ForeignKey, Table, decimal, integer, optional
@@ -62,6 +64,14 @@ REPORTS = {
 
 REPORT_GROUPINGS = (*REPORTS.values(), ())
 
+# The keys that each id of a sale leads to, and how it is joined: a sale counts without its customer.
+_KEYS_BY_ID = {
+    "product_id": ("type_key", "category_key"),
+    "employee_id": ("employee_key", "store_key"),
+    "customer_id": ("customer_key", "channel_key"),
+}
+_JOIN_BY_ID = {"product_id": "inner", "employee_id": "inner", "customer_id": "left"}
+
 
 def keys_of(grouping: Grouping) -> list[str]:
     """The fact's key columns for some dimension names."""
@@ -87,6 +97,14 @@ def base_fact(source: Source, dimensions: Tables) -> DataFrame:
     times rather than once per dimension. Both sides of those joins hold only what the fact needs, so
     the keys can be broadcast long after their tables cannot, and sales that must be shuffled are narrow.
     """
+    sales = _monthly_sales(source).drop("lacking")
+    for key, table in _key_tables(source, dimensions).items():
+        sales = _join_keys(sales, source, table, key)
+    return project_fact(measured(sales))
+
+
+def _key_tables(source: Source, dimensions: Tables) -> dict[str, DataFrame]:
+    """The products, employees and customers with their keys, each under the id by which sales name them."""
 
     def keys(dimension: Dimension) -> DataFrame:
         return dimensions[dimension.table.name].select(dimension.natural, dimension.key)
@@ -95,12 +113,55 @@ def base_fact(source: Source, dimensions: Tables) -> DataFrame:
     mapped = key_map(dimensions[EMPLOYEE.table.name].where("is_mapped"), EMPLOYEE.natural, EMPLOYEE.key)
     employees = lookup_keys(employee_store(source), {"employee_id": mapped, "store_id": keys(STORE)})
     customers = keys(CUSTOMER).join(login_holders(source), "customer_id", "full")
+    tables = products.drop("category_id"), employees.drop("store_id"), customers
+    return dict(zip(_KEYS_BY_ID, map(with_true_size, tables)))
+
 
-    sales = source["sale_records"].drop("sale_id").withColumn("sold_at", F.trunc("sold_at", "month"))
-    sales = join_to_sales(sales, source, with_true_size(products.drop("category_id")), "product_id")
-    sales = join_to_sales(sales.drop("product_id"), source, with_true_size(employees.drop("store_id")), "employee_id")
-    sales = join_to_sales(sales.drop("employee_id"), source, with_true_size(customers), "customer_id", "left")
-    return project_fact(measured(sales).withColumn("channel_key", sales_channel(F.col("has_login"))))
+def _join_keys(sales: DataFrame, source: Source, table: DataFrame, key: str) -> DataFrame:
+    """Sales or their totals with the keys that one of their ids leads to, in its place."""
+    keyed = join_to_sales(sales, source, table, key, _JOIN_BY_ID[key]).drop(key)
+    return keyed.withColumn("channel_key", sales_channel(F.col("has_login"))) if key == "customer_id" else keyed
+
+
+def _counter(source: Source, table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops and repeats sales as joining ``table`` would, without fetching its keys.
+
+    It adds the gid bits of the keys that would be null to ``lacking``. An id with exactly one complete
+    row changes nothing, so only the other ids are looked up, and those can usually be broadcast.
+    """
+    keys = [name for name in table.columns if name in KEY_LATTICE.dimensions]
+    bits = sum((F.col(name).isNull().cast("int") * KEY_LATTICE.bits([name]) for name in keys), F.lit(0))
+    unknown = [KEY_LATTICE.bits(keys)] if _JOIN_BY_ID[key] == "left" else []
+    complete, missing = F.lit([0]), F.lit(unknown).cast("array<int>")
+
+    members = table.groupBy(key).agg(F.collect_list(bits).alias("gaps"))
+    if unknown != [0]:
+        sold = distinct_keys(source["sale_records"], key).join(members, key, "left")
+        members = sold.withColumn("gaps", F.coalesce("gaps", missing))
+    irregular = materialize(members.where(F.col("gaps") != complete).hint("rebalance"))
+
+    def count(sales: DataFrame) -> DataFrame:
+        gaps = F.when(F.col(key).isNull(), missing).otherwise(F.coalesce("gaps", complete))
+        counted = join_to_sales(sales, source, irregular, key, "left").withColumn("gap", F.explode(gaps))
+        return counted.withColumn("lacking", F.col("lacking") + F.col("gap")).drop("gap", "gaps")
+
+    return count
+
+
+def _monthly_sales(source: Source) -> DataFrame:
+    """The sales without what no key needs, and with nothing ``lacking`` yet."""
+    sales = source["sale_records"].drop("sale_id")
+    return sales.withColumns({"sold_at": F.trunc("sold_at", "month"), "lacking": F.lit(0)})
+
+
+def totals_by_lacking_keys(source: Source, dimensions: Tables) -> DataFrame:
+    """The base fact's exact totals for each pattern of null keys, which ``lacking`` spells as a gid."""
+    sales, tables = _monthly_sales(source), _key_tables(source, dimensions)
+    for count in side_by_side(source.spark, lambda key: _counter(source, tables[key], key), tables):
+        sales = count(sales)
+    undated = F.col("sold_at").isNull().cast("int") * KEY_LATTICE.bits(["month_key", "year_key"])
+    totals = measured(sales).groupBy((F.col("lacking") + undated).alias("lacking")).agg(*sale_totals())
+    return totals.select("lacking", *MEASURES)
 
 
 def project_fact(sales: DataFrame) -> DataFrame:

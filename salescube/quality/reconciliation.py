@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescube.functions.measures import EXACT_TOTAL, MEASURES, exact_total, sums
-from salescube.operators.cube import null_bits, zero_total
+from salescube.operators.cube import zero_total
 from salescube.operators.lattice import GID
 from salescube.operators.running import trailing_medians
 from salescube.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, STORE
@@ -19,7 +19,7 @@ from salescube.plans.sales import (
     measured,
     product_category,
 )
-from salescube.plans.star import KEY_LATTICE, REPORT_GROUPINGS, base_fact
+from salescube.plans.star import REPORT_GROUPINGS, totals_by_lacking_keys
 from salescube.runtime.actions import small_frame, stack
 from salescube.runtime.scratch import output_folder
 from salescube.sources.snapshots import Snapshot
@@ -35,7 +35,7 @@ def reconcile_warehouse(warehouse: Snapshot, source: Source) -> DataFrame:
     Raises :class:`IntegrityError` if stored and omitted units do not add up to those of the sales.
     """
     # Sales that lack the same members are omitted from the same groupings: 256 patterns at most.
-    patterns = base_fact(source, warehouse).groupBy(null_bits(KEY_LATTICE).alias("lacking")).agg(*sums(MEASURES))
+    patterns = totals_by_lacking_keys(source, warehouse)
     gids = F.lit(stored_gids(warehouse)).cast("array<int>")
     omitted = F.expr(f"lacking & ~{GID} != 0")
     expected = (

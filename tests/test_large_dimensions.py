@@ -8,6 +8,7 @@ import pytest
 from salescube.jobs import JOBS
 from salescube.quality import sql as quality_sql
 from salescube.sources.schemas import DATABASE_TABLES
+from salescube.warehouse import sql as warehouse_sql
 from tests.comparison import assert_matches_sql
 from tests.shuffles import stages_of
 
@@ -44,3 +45,7 @@ def assert_sales_stay_in_place(spark, folder: str, job: Callable, statement: str
 
 def test_reconcile_cube(spark, chain):
     assert_sales_stay_in_place(spark, chain, JOBS["reconcile_cube"], quality_sql.RECONCILE_CUBE)
+
+
+def test_reclaim_old_loads(spark, chain):
+    assert_sales_stay_in_place(spark, chain, JOBS["reclaim_old_loads"], warehouse_sql.RECLAIM_OLD_LOADS)

@@ -49,3 +49,7 @@ def test_reconcile_cube(spark, chain):
 
 def test_reclaim_old_loads(spark, chain):
     assert_sales_stay_in_place(spark, chain, JOBS["reclaim_old_loads"], warehouse_sql.RECLAIM_OLD_LOADS)
+
+
+def test_reset_warehouse(spark, chain):
+    assert_sales_stay_in_place(spark, chain, JOBS["reset_warehouse"], warehouse_sql.RESET_WAREHOUSE)

@@ -31,8 +31,8 @@ _ROUTES_PER_TASK = 64
 _MONEY_SCALE = 4
 # Bytes of hash table, roughly, per grouping, column and byte of Parquet input.
 _MEMORY_PER_VALUE = 0.75
-# Bytes of hash table, roughly, per cell and column.
-_MEMORY_PER_FIELD = 16
+# Bytes of hash table, roughly, per cell and column. A task holds its cells twice, as partial and as final sums.
+_MEMORY_PER_FIELD = 2 * 16
 # Bytes that a grouping takes when stored, roughly, per byte of Parquet input.
 _STORED_PER_GROUPING = 0.1
 _WRITTEN_PER_TASK = 1 << 30

@@ -20,7 +20,7 @@ from salescube.functions.labels import VARIANT_KINDS, sales_channel, type_of_kin
 from salescube.functions.measures import COUNTED_MEASURES, sale_measures, sale_totals, scale_measures
 from salescube.operators.joins import lookup, with_true_size
 from salescube.operators.lattice import Lattice
-from salescube.runtime.sizing import is_small
+from salescube.runtime.sizing import is_small, task_count
 from salescube.sources.source import Source, SourceLike, open_source, scan_table
 
 NATURAL_LATTICE = Lattice(
@@ -32,6 +32,9 @@ NATURAL_LATTICE = Lattice(
 # Sales in order of time, with a column that breaks ties.
 SALE_ORDER = ("sold_at", "sale_id")
 
+# Bytes of hash table, roughly, per byte of Parquet input when few sales share a total.
+_MEMORY_PER_BYTE = 24
+
 _KEY_IN_SALES = {
     "products": "product_id",
     "product_variants": "product_id",
@@ -150,13 +153,27 @@ def sales_summary(source: Source, dimensions: Sequence[str]) -> DataFrame:
     for key, join in joins.items():
         if key not in dimensions:
             rows = join(rows, source)
+    if dealt_by := _key_for_fine_totals(source, dimensions):
+        rows = rows.repartition(task_count(rows, _MEMORY_PER_BYTE), dealt_by)
     rows = rows.groupBy(*(name for name in dimensions if name in rows.columns)).agg(*sale_totals())
-    for key, join in joins.items():
+    for key in sorted(joins, key=lambda key: key != dealt_by):
         if key in dimensions:
-            rows = join(rows, source)
+            rows = joins[key](rows, source)
     return rows.select(*dimensions, *COUNTED_MEASURES)
 
 
+def _key_for_fine_totals(source: Source, dimensions: Sequence[str]) -> str | None:
+    """A key without hot members by which to deal out many sales before they are summed per customer and employee.
+
+    Few sales share such a total, so summing them as they are read would hold a whole input split in memory
+    for nothing. Dealt out first, they are summed in tasks of a bounded size, where that key's table joins them.
+    """
+    keys, sales = ("customer_id", "employee_id"), source["sale_records"]
+    if not set(keys) <= set(dimensions) or sales.isStreaming or is_small(sales):
+        return None
+    return next((key for key in keys if source.hot_members.pieces([key]) is None), None)
+
+
 def atomic_sales(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Flatten every counted sale with its eight natural keys and two measures."""
     flat = counted_sales(open_source(spark, source)).select(

@@ -7,6 +7,7 @@ import pytest
 
 from salescube.jobs import JOBS
 from salescube.quality import sql as quality_sql
+from salescube.reports import sql as reports_sql
 from salescube.sources.schemas import DATABASE_TABLES
 from salescube.warehouse import sql as warehouse_sql
 from tests.comparison import assert_matches_sql
@@ -53,3 +54,7 @@ def test_reclaim_old_loads(spark, chain):
 
 def test_reset_warehouse(spark, chain):
     assert_sales_stay_in_place(spark, chain, JOBS["reset_warehouse"], warehouse_sql.RESET_WAREHOUSE)
+
+
+def test_publish_sql_tables(spark, chain):
+    assert_sales_stay_in_place(spark, chain, JOBS["publish_sql_tables"], reports_sql.PUBLISH_SQL_TABLES)

@@ -58,3 +58,7 @@ def test_reset_warehouse(spark, chain):
 
 def test_publish_sql_tables(spark, chain):
     assert_sales_stay_in_place(spark, chain, JOBS["publish_sql_tables"], reports_sql.PUBLISH_SQL_TABLES)
+
+
+def test_refresh_keeping_keys(spark, chain):
+    assert_sales_stay_in_place(spark, chain, JOBS["refresh_keeping_keys"], warehouse_sql.REFRESH_KEEPING_KEYS)

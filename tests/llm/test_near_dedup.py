@@ -6,11 +6,13 @@ import pytest
 
 from salescube.llm import chosen_path
 from salescube.llm.chosen_path import SKETCH_SIZE, _descend, trees_for
+from salescube.llm.corpus import stored
 from salescube.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
 from tests.llm import brute_force
 from tests.llm.corpora import corpus_of, edited, prose
+from tests.shuffles import stages_of
 
 
 def test_more_recall_more_depth_and_lower_thresholds_take_more_trees():
@@ -82,3 +84,28 @@ def test_only_pages_of_a_template_pay_for_deep_trees(spark, monkeypatch):
     result = find_near_duplicates(corpus_of(spark, texts), leaf_size=4)
     assert rows(result.drop("kept")) == ordered(brute_force.near_dedup([*enumerate(texts)]))
     assert len(planted) > 1 and sum(planted) <= 300 * trees_for(0.75, 0.99995, 3)
+
+
+def test_texts_without_candidates_stay_in_place_however_many_others_have_one(spark):
+    draw, session = random.Random(21), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    texts = [prose(draw, 1500) for _ in range(2000)]
+    docs = stored(corpus_of(session, texts + [edited(draw, text, 2) for text in texts[:60]]))
+    dropped = []
+    stages = stages_of(session, lambda: dropped.extend(rows(find_near_duplicates(docs).where("NOT kept"))))
+    assert [(row[0], row[2]) for row in dropped] == [(2000 + n, n) for n in range(60)]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 2
+
+
+def test_near_copies_enter_their_group_a_few_times_and_not_once_per_node(spark, monkeypatch):
+    draw, entries, merge = random.Random(22), [], chosen_path._merge_overlapping
+    original = prose(draw, 400)
+    texts = [f"{original} {prose(draw, 6)}" for _ in range(600)]
+
+    def counting(members):
+        entries.append(members.count())
+        return merge(members)
+
+    monkeypatch.setattr(chosen_path, "_merge_overlapping", counting)
+    assert rows(find_near_duplicates(corpus_of(spark, texts)).select("component_id").distinct()) == [(0,)]
+    assert sum(entries) < 5 * len(texts)

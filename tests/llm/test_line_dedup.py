@@ -7,6 +7,7 @@ import pytest
 from salescube.llm import line_dedup
 from salescube.llm.line_dedup import drop_duplicate_lines, remove_duplicate_lines
 from salescube.runtime.actions import small_frame
+from salescube.runtime.scratch import temporary_scope
 from tests.comparison import rows
 from tests.llm.brute_force import components, edit_distance
 from tests.llm.corpora import corpus_of, edited, prose
@@ -110,3 +111,14 @@ def test_lines_that_share_many_crowded_buckets_meet_once(spark):
     crowds = small_frame(spark, seats, "group long, id long, length int, bitmap array<long>")
     pairs = line_dedup._unsettled_pairs(crowds, small_frame(spark, [], "node long, component long"), Decimal("0.2"))
     assert sorted(tuple(sorted(pair)) for pair in rows(pairs.select("id", "other"))) == [*combinations(range(20), 2)]
+
+
+def test_working_tables_are_freed_once_they_have_been_read(spark, tmp_path):
+    draw, session = random.Random(23), spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    lines = [prose(draw, 30) for _ in range(20)]
+    with temporary_scope(session):
+        result = remove_duplicate_lines(corpus_of(session, [*lines, edited(draw, lines[0], 2)]))
+        assert rows(result.where("n_removed > 0").select("doc_id")) == [(20,)]
+        assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 1

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 
 from salescube.llm import chosen_path
 from salescube.llm.chosen_path import SKETCH_SIZE, _descend, trees_for
-from salescube.llm.corpus import stored
+from salescube.llm.corpus import KEY, stored
 from salescube.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from salescube.runtime.actions import small_frame
 from tests.comparison import ordered, rows
@@ -109,3 +110,23 @@ def test_near_copies_enter_their_group_a_few_times_and_not_once_per_node(spark,
     monkeypatch.setattr(chosen_path, "_merge_overlapping", counting)
     assert rows(find_near_duplicates(corpus_of(spark, texts)).select("component_id").distinct()) == [(0,)]
     assert sum(entries) < 5 * len(texts)
+
+
+@pytest.mark.parametrize(("tasks", "batch"), [(8, 10_000), (200, 10_000), (8, 97)], ids=["whole", "hot", "cut"])
+def test_nodes_of_near_copies_take_a_few_rows_that_lose_no_document(spark, tasks, batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    tokens = np.random.default_rng(24).integers(1 << 16, size=(300, SKETCH_SIZE), dtype=np.uint16)
+    # One large group, a hundred pairs, and documents that stand alone.
+    sketches = [tokens[n].tobytes() for n in [*[0] * 5000, *range(1, 101), *range(1, 300)]]
+    given = [({"doc_id": n, "digest": 0}, sketch, [1, 2, 3]) for n, sketch in enumerate(sketches)]
+    frontier = small_frame(session, given, f"id {KEY}, sketch binary, nodes array<long>")
+    reached, ids = _descend(0.75, 3, frontier.toArrow().combine_chunks().to_batches()[0])
+    sizes = Counter(reached.tolist())
+    paths = zip(reached.tolist(), ids.field("doc_id").to_pylist())
+    expected = [(node, doc_id, sizes[node]) for node, doc_id in paths if sizes[node] > 1]
+
+    nodes = chosen_path._branch(frontier, 0.75, 3)
+    assert nodes.count() < len(expected) / 10
+    assert rows(nodes.selectExpr("node", "explode(ids.doc_id)", "size")) == ordered(expected)

@@ -5,6 +5,7 @@ import pytest
 
 from salescube.jobs import JOBS
 from salescube.operators.joins import parted
+from salescube.reports import sql as reports_sql
 from salescube.sources.schemas import DATABASE_TABLES
 from salescube.warehouse import sql as warehouse_sql
 from tests.comparison import rows
@@ -54,3 +55,7 @@ def test_parting_loses_no_row_and_no_wanted_or_null_key(spark):
 
 def test_reset_warehouse(spark, untidy):
     assert_sales_stay_in_place(spark, untidy, JOBS["reset_warehouse"], warehouse_sql.RESET_WAREHOUSE)
+
+
+def test_publish_sql_tables(spark, untidy):
+    assert_sales_stay_in_place(spark, untidy, JOBS["publish_sql_tables"], reports_sql.PUBLISH_SQL_TABLES)

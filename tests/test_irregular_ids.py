@@ -59,3 +59,7 @@ def test_reset_warehouse(spark, untidy):
 
 def test_publish_sql_tables(spark, untidy):
     assert_sales_stay_in_place(spark, untidy, JOBS["publish_sql_tables"], reports_sql.PUBLISH_SQL_TABLES)
+
+
+def test_refresh_keeping_keys(spark, untidy):
+    assert_sales_stay_in_place(spark, untidy, JOBS["refresh_keeping_keys"], warehouse_sql.REFRESH_KEEPING_KEYS)
